@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import is_filled
 from platterwatch.functions.smart import smart_columns
-from platterwatch.operators.conform import pack
 from platterwatch.operators.dedup import possible_matches
-from platterwatch.operators.headers import column_no, with_column_names
+from platterwatch.operators.headers import TABLE_COLUMNS, with_column_names
+from platterwatch.operators.packing import pack
 from platterwatch.schema import COLUMNS, KEY, LEADING_COLUMNS
+from platterwatch.workspace import spread
 
 # The copies of one key are spread over up to this many tasks.
 KEY_SALTS = 4096
@@ -20,15 +21,15 @@ def header_drift(headers: DataFrame, records: DataFrame) -> DataFrame:
     Only records as wide as their header count, and of a repeated name only its first position.
     Cells are counted per unit and position where they lie; just the counts meet the headers.
     """
-    named = with_column_names(headers).selectExpr(
-        "unit_id", "column_names", "size(column_names) AS width", "posexplode(column_names) AS (position, column_name)"
+    firsts = "transform(column_names, (name, i) -> if(array_position(column_names, name) = i + 1, name, ''))"
+    named = with_column_names(spread(headers)).selectExpr(
+        "unit_id", "size(column_names) AS width", f"posexplode({firsts}) AS (position, column_name)"
     )
-    named = named.where("column_name != '' AND array_position(column_names, column_name) = position + 1").drop("column_names")
     cells = records.selectExpr("unit_id", "size(cells) AS width", "posexplode(cells) AS (position, cell)")
     place = ["unit_id", "width", "position"]
     counts = cells.groupBy(*place).agg(F.count("*").alias("records"), F.count_if(F.expr(is_filled("cell"))).alias("filled"))
-    return named.join(counts, place, "left").groupBy("column_name").agg(
-        F.expr(f"{column_no('column_name')} > 0 AS is_known"),
+    return named.where("column_name != ''").join(counts, place, "left").groupBy("column_name").agg(
+        F.expr(f"array_contains({TABLE_COLUMNS}, column_name) AS is_known"),
         F.count("*").alias("units"),
         F.min("unit_id").alias("first_unit_id"),
         F.max("unit_id").alias("last_unit_id"),
@@ -46,16 +47,16 @@ def ignored_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     values = [name for name in feed.columns if name in COLUMNS and name not in KEY]
     content = f"struct({', '.join(values)})"
     incoming = feed.selectExpr("load_seq", *KEY, f"{content} AS content", f"pmod(hash(load_seq), {KEY_SALTS}) AS salt")
-    held = possible_matches(stored.selectExpr(*KEY, f"{content} AS content"), feed)
-
-    # A stored row has no load_seq, and null sorts first.
-    keys = incoming.unionByName(held, allowMissingColumns=True).groupBy(*KEY).agg(
-        F.min(F.struct("load_seq", "content")).alias("kept"), F.collect_set("salt").alias("salts"), F.count("*").alias("copies")
+    keys = incoming.groupBy(*KEY).agg(
+        F.expr("min_by(content, load_seq) AS first_fed"), F.expr("collect_set(salt) AS salts"), F.expr("count(*) AS copies")
+    )
+    held = possible_matches(stored.selectExpr(*KEY, f"{content} AS held"), feed)
+    kept = keys.join(held, KEY, "left").where("copies > 1 OR held IS NOT NULL").selectExpr(
+        *KEY, "coalesce(held, first_fed) AS kept", "if(held IS NULL, 'feed', 'store') AS kept_from", "explode(salts) AS salt"
     )
-    kept = keys.where("copies > 1").selectExpr(*KEY, "kept", "explode(salts) AS salt")
-    changed = ", ".join(f"if(content.{name} <=> kept.content.{name}, NULL, '{name}')" for name in values)
+    changed = ", ".join(f"if(content.{name} <=> kept.{name}, NULL, '{name}')" for name in values)
     compared = incoming.join(kept.hint("merge"), [*KEY, "salt"]).selectExpr(
-        "load_seq", *KEY, "if(kept.load_seq IS NULL, 'store', 'feed') AS kept_from", f"concat_ws(',', {changed}) AS changed_columns"
+        "load_seq", *KEY, "kept_from", f"concat_ws(',', {changed}) AS changed_columns"
     )
     return compared.where("changed_columns != ''")
 
@@ -67,10 +68,13 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """
     values = [name for name in LEADING_COLUMNS if name not in KEY]
     held = pack(possible_matches(stored, delivered).selectExpr(*LEADING_COLUMNS, *smart_columns(stored)))
-    pairs = delivered.alias("new").join(held.hint("merge").alias("old"), KEY, "left")
-    unequal_smart = "size(array_remove(map_values(map_zip_with(new.smart, old.smart, (n, a, b) -> a <=> b)), true))"
+    pairs = delivered.alias("new").join(held.alias("old"), KEY, "left")
+    cells = ", ".join(f"map_from_arrays({side}.smart_nos, {side}.smart_values)" for side in ("new", "old"))
+    unequal_smart = f"""
+        if(new.smart_nos = old.smart_nos AND new.smart_values = old.smart_values, 0,
+           size(array_remove(map_values(map_zip_with({cells}, (n, a, b) -> a <=> b)), true)))"""
     unequal = F.expr(" + ".join([unequal_smart, *(f"int(NOT new.{name} <=> old.{name})" for name in values)]))
-    compared = pairs.select("date", F.when(F.col("old.smart").isNotNull(), unequal).alias("unequal")).groupBy("date").agg(
+    compared = pairs.select("date", F.when(F.col("old.smart_nos").isNotNull(), unequal).alias("unequal")).groupBy("date").agg(
         F.expr("count_if(unequal IS NULL) AS only_delivered"),
         F.expr("count_if(unequal = 0) AS same_rows"),
         F.expr("count_if(unequal > 0) AS different_rows"),

@@ -10,8 +10,8 @@ from platterwatch.functions.smart import celsius, smart_columns
 from platterwatch.operators.dedup import possible_matches
 from platterwatch.operators.lives import rows_of_failed_drives
 from platterwatch.schema import DRIVE, KEY
+from platterwatch.workspace import checkpoint
 
-_YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
@@ -40,13 +40,13 @@ def serial_model_conflicts(rows: DataFrame) -> DataFrame:
 
 def date_spellings(rows: DataFrame) -> DataFrame:
     """Date texts that are no calendar day: the day they mean, if any, and their rows stored under that day too."""
-    year_first = F.regexp_replace("written", _MONTH_DAY_YEAR, "20$3-$1-$2")
-    padded = F.when(year_first.rlike(_YEAR_MONTH_DAY), F.regexp_replace(year_first, r"-([0-9])\b", "-0$1"))
-    odd = rows.where(calendar_day().isNull()).select(F.col("date").alias("written"), *DRIVE).withColumn("date", padded)
-    odd = odd.withColumn("meant_day", calendar_day())
+    year_first = F.regexp_replace("date", _MONTH_DAY_YEAR, "20$3-$1-$2")
+    padded = F.regexp_replace(year_first, r"-([0-9])\b", "-0$1")
+    odd = rows.where(calendar_day().isNull()).select(F.col("date").alias("written"), padded.alias("date"), *DRIVE)
+    odd = checkpoint(odd.withColumn("meant_day", calendar_day()))
 
     respelled = odd.where("meant_day IS NOT NULL")
-    twins = respelled.join(possible_matches(rows.select(*KEY), respelled).hint("merge"), KEY, "left_semi")
+    twins = respelled.join(possible_matches(rows.select(*KEY), respelled), KEY, "left_semi")
     counted = odd.selectExpr("written", "meant_day", "false AS is_twin").union(twins.selectExpr("written", "meant_day", "true"))
     return counted.groupBy(F.col("written").alias("date"), "meant_day").agg(
         F.expr("count_if(NOT is_twin) AS row_count"), F.expr("count_if(is_twin) AS double_counted")
@@ -66,7 +66,7 @@ def incomplete_days(rows: DataFrame, neighbour_days: int = 3) -> DataFrame:
 
 def implausible_values(rows: DataFrame) -> DataFrame:
     """Per model, its usual capacity and how many rows have each kind of implausible value."""
-    lowest_cell = F.expr(f"least({', '.join([*smart_columns(rows), 'bigint(NULL)', 'bigint(NULL)'])})")
+    lowest_cell = F.expr(f"array_min(array({', '.join(smart_columns(rows)) or 'bigint(NULL)'}))")
     findings = {
         "no_capacity": F.expr("(capacity_bytes > 0) IS NOT TRUE"),
         "odd_failure": F.expr("(failure IN (0, 1)) IS NOT TRUE"),

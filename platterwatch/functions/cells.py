@@ -59,8 +59,8 @@ def only_digits(cells: str) -> str:
     return rf"concat_ws('', {cells}) RLIKE r'^[0-9]*+\z'"
 
 
-def whole_number(text: str, sql_type: str) -> str:
-    """The exact value of a decimal number such as ``01``, ``1.0`` or ``4e3``, if it is whole and fits the type.
+def whole_number(text: str) -> str:
+    """The exact value of a decimal number such as ``01``, ``1.0`` or ``4e3``, if it is whole and fits 64 bits.
 
     Anything else is null. The point is moved in the text, as doubles and decimals would lose digits.
     """
@@ -73,7 +73,7 @@ def whole_number(text: str, sql_type: str) -> str:
                       WHEN {text} RLIKE r'^[^1-9eE]*+(?:[eE]|\z)' THEN '0'
                       ELSE transform(array({zeros}), zeros ->
                           if(zeros >= 0 AND zeros <= 18, concat({sign}, {digits}, repeat('0', int(zeros))), NULL))[0]
-                 END AS {sql_type})"""
+                 END AS BIGINT)"""
 
 
 def text_literal(value: str) -> str:

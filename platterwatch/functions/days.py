@@ -5,16 +5,9 @@ from pyspark.sql import functions as F
 
 
 def calendar_day(text: str = "date") -> Column:
-    """The day that a column spells exactly as yyyy-MM-dd, in the years 0001 to 9999; else null.
-
-    The cast alone would also take ``2024-1-3`` or ``2024-01-03 00:00``. Checking the length, the
-    dashes and both ends rules these out at a third of the cost of a regular expression.
-    """
-    return F.expr(f"""
-        CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-              AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-              AND contains('0123456789', substr({text}, 10, 1))
-             THEN try_cast({text} AS DATE) END""")
+    """The day that a column spells exactly as yyyy-MM-dd, in the years 0001 to 9999; else null."""
+    # The cast alone would also take 2024-1-3 and 2024-01-03 00:00.
+    return F.expr(rf"if({text} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z', try_cast({text} AS DATE), NULL)")
 
 
 def month_number(text: str = "date") -> Column:
@@ -25,12 +18,13 @@ def month_number(text: str = "date") -> Column:
 
 def dated(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """The rows that have a calendar day: that ``day`` and the given columns."""
-    return rows.select(calendar_day().alias("day"), *columns).where("day IS NOT NULL")
+    # Spark copies a plain expression into every filter that uses it. Exploded, the date is parsed once.
+    return rows.select(F.explode(F.array(calendar_day())).alias("day"), *columns).where("day IS NOT NULL")
 
 
 def latest_day(rows: DataFrame) -> Column:
     """The latest calendar day among the rows, as a scalar subquery."""
-    return rows.select(F.max(calendar_day())).scalar()
+    return rows.select("date").distinct().select(F.max(calendar_day())).scalar()
 
 
 def fill_calendar(daily_counts: DataFrame) -> DataFrame:

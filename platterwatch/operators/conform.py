@@ -1,32 +1,19 @@
-"""Turning records of any layout into rows of the drive table: bind, clean, require, type, align.
-
-Between the steps a record is *packed*: it has the eleven leading columns, and its filled SMART cells
-in a map ``smart`` from column number to value. One narrow plan thus serves every layout, and the
-hundreds of empty columns cost nothing until they are asked for.
-"""
-
-from collections.abc import Collection, Mapping
-from functools import reduce
+"""Turning records of any layout into packed rows of the drive table: bind, clean, require, type."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.functions.cells import cleaned_all, only_digits, stripped, whole_number
-from platterwatch.functions.smart import smart_columns
+from platterwatch.functions.cells import cleaned_all, is_filled, only_digits, stripped, whole_number
 from platterwatch.operators.headers import LAYOUT
-from platterwatch.schema import COLUMNS, LEADING_COLUMNS, REQUIRED, SMART_COLUMNS, SQL_TYPES
+from platterwatch.schema import LEADING_COLUMNS, REQUIRED, SQL_TYPES
 
 _LEADING_INTEGERS = [name for name in LEADING_COLUMNS if SQL_TYPES[name] != "string"]
-_SMART_NOS = {name: number for number, name in enumerate(SMART_COLUMNS, start=len(LEADING_COLUMNS) + 1)}
-
-# A column is rare if it has under this share of the values that the fullest one has.
-RARE_SHARE = 0.01
 
 
 def clean_cells(records: DataFrame) -> DataFrame:
     """Strip every one of ``cells`` and make blank ones null; count ``cells_trimmed`` and ``cells_null``."""
-    both = records.selectExpr("* EXCEPT (cells)", "cells AS written", f"{cleaned_all('coalesce(cells, array())')} AS cells")
-    return both.selectExpr(
+    cleaned = cleaned_all("coalesce(cells, array())")
+    return records.selectExpr("* EXCEPT (cells)", "cells AS written", f"{cleaned} AS cells").selectExpr(
         "* EXCEPT (written)",
         "size(filter(cells, (cell, i) -> coalesce(cell, '') != written[i])) AS cells_trimmed",
         "size(cells) - size(array_compact(cells)) AS cells_null",
@@ -34,17 +21,18 @@ def clean_cells(records: DataFrame) -> DataFrame:
 
 
 def bind_cells(records: DataFrame) -> DataFrame:
-    """Pack records that have ``cells`` and a layout. Values are cleaned text; null cells give a null record."""
-    bound = records.selectExpr(
-        f"* EXCEPT (cells, {', '.join(LAYOUT)})",
+    """Pack records that have ``cells`` and a layout. All values are cleaned text."""
+    located = records.selectExpr("*", f"filter(smart_at, i -> {is_filled('cells[i]')}) AS filled_at")
+    bound = located.selectExpr(
+        f"* EXCEPT (cells, filled_at, {', '.join(LAYOUT)})",
         f"{cleaned_all('transform(leading_at, i -> get(cells, i))')} AS leading_cells",
-        f"map_filter(map_from_arrays(column_nos, cells), (n, cell) -> n > {len(LEADING_COLUMNS)} AND cell != '') AS smart",
+        "transform(filled_at, i -> column_nos[i]) AS smart_nos",
+        "transform(filled_at, i -> cells[i]) AS written",
     )
-    cleaned = f"map_filter(transform_values(smart, (n, cell) -> {stripped('cell')}), (n, cell) -> cell != '')"
     return bound.selectExpr(
-        "* EXCEPT (leading_cells, smart)",
+        "* EXCEPT (leading_cells, written)",
         *(f"leading_cells[{index}] AS {name}" for index, name in enumerate(LEADING_COLUMNS)),
-        f"if({only_digits('map_values(smart)')}, smart, {cleaned}) AS smart",
+        f"if({only_digits('written')}, written, transform(written, cell -> {stripped('cell')})) AS smart_values",
     )
 
 
@@ -67,89 +55,26 @@ def separate_incomplete(packed: DataFrame, location: str) -> tuple[DataFrame, Da
 
 def coerce_types(packed: DataFrame) -> DataFrame:
     """Type the integer columns of packed text. What is no whole number becomes null and is counted."""
-    as_numbers = f"""
-        if({only_digits('map_values(smart)')},
-           transform_values(smart, (n, cell) -> try_cast(cell AS BIGINT)),
-           transform_values(smart, (n, cell) -> {whole_number('cell', 'BIGINT')}))"""
+    numbers = f"""
+        if({only_digits("smart_values")},
+           try_cast(smart_values AS ARRAY<BIGINT>),
+           transform(smart_values, cell -> {whole_number("cell")}))"""
     both = packed.selectExpr(
         "*",
-        *(f"{whole_number(name, SQL_TYPES[name])} AS typed_{name}" for name in _LEADING_INTEGERS),
-        f"map_filter({as_numbers}, (n, value) -> value IS NOT NULL) AS typed_smart",
-    )
-    lost = [f"int({name} IS NOT NULL AND typed_{name} IS NULL)" for name in _LEADING_INTEGERS]
-    retyped = {*_LEADING_INTEGERS, "smart"}
+        f"transform(array({', '.join(_LEADING_INTEGERS)}), cell -> {whole_number('cell')}) AS leading_numbers",
+        f"{numbers} AS numbers",
+    ).selectExpr("*", "array_compact(numbers) AS kept")
+
+    typed = {name: f"try_cast(leading_numbers[{i}] AS {SQL_TYPES[name]})" for i, name in enumerate(_LEADING_INTEGERS)}
+    lost = " + ".join(f"int({name} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items())
+    typed["smart_values"] = "kept"
+    typed["smart_nos"] = "if(size(kept) = size(numbers), smart_nos, filter(smart_nos, (n, i) -> numbers[i] IS NOT NULL))"
     return both.selectExpr(
-        *(f"typed_{name} AS {name}" if name in retyped else name for name in packed.columns),
-        f"size(smart) - size(typed_smart) + {' + '.join(lost)} AS cells_uncastable",
+        *(f"{typed.get(name, name)} AS {name}" for name in packed.columns),
+        f"size(numbers) - size(kept) + {lost} AS cells_uncastable",
     )
 
 
-def count_columns(rows: DataFrame, column_nos: Column) -> dict[str, int]:
-    """How often each table column's number occurs in an array column. There are at most 521 entries."""
-    counts = rows.select(F.explode(column_nos).alias("number")).groupBy("number").count().collect()
-    return {COLUMNS[number - 1]: count for number, count in counts}
-
-
-def pack(rows: DataFrame) -> DataFrame:
-    """Gather whichever SMART columns the rows have into the map ``smart``."""
-    columns = smart_columns(rows)
-    numbers = ", ".join(str(_SMART_NOS[name]) for name in columns) or "0"
-    cells = f"map_from_arrays(array({numbers}), array({', '.join(columns) or 'bigint(NULL)'}))"
-    others = [name for name in rows.columns if name not in _SMART_NOS]
-    return rows.selectExpr(*others, f"map_filter({cells}, (n, value) -> value IS NOT NULL) AS smart")
-
-
-def unpack(packed: DataFrame, columns: Collection[str], padded: bool = False) -> DataFrame:
-    """Give the named SMART cells columns of their own, last and in table order.
-
-    If ``padded``, the other SMART columns are there too, as nulls.
-    """
-    null = f"CAST(NULL AS {packed.schema['smart'].dataType.valueType.simpleString()})"
-    cells = {name: f"try_element_at(smart, {number})" for name, number in _SMART_NOS.items() if name in columns}
-    wanted = SMART_COLUMNS if padded else cells
-    return packed.selectExpr("* EXCEPT (smart)", *(f"{cells.get(name, null)} AS {name}" for name in wanted))
-
-
-def unpack_by_width(packed: DataFrame, padded: bool = False) -> list[DataFrame]:
-    """Unpack staged records in one or two parts, each with just the columns that are filled in it.
-
-    Every column costs every row time, filled or not. So where a few records fill hundreds of columns
-    that the others leave empty, they get a wide part of their own.
-    """
-    counts = count_columns(packed, F.map_keys("smart"))
-    usual = usual_columns(counts)
-    if len(usual) == len(counts):
-        return [unpack(packed, usual, padded)]
-    is_usual = F.expr(f"forall(map_keys(smart), n -> n IN ({', '.join(str(_SMART_NOS[name]) for name in usual)}))")
-    return [unpack(packed.where(is_usual), usual, padded), unpack(packed.where(~is_usual), counts, padded)]
-
-
-def usual_columns(counts: Mapping[str, int]) -> list[str]:
-    """Of columns with these numbers of values, those that are not rare; all if that would not halve them."""
-    least = RARE_SHARE * max(counts.values(), default=0)
-    usual = [name for name, count in counts.items() if count >= least]
-    return usual if 2 * len(usual) <= len(counts) else list(counts)
-
-
-def align_schema(packed: DataFrame) -> DataFrame:
-    """Spread staged, packed records over all 521 columns, in table order. Absent cells are null."""
-    return reduce(DataFrame.union, unpack_by_width(packed, padded=True))
-
-
-def smart_text() -> Column:
-    """A packed record's SMART cells as ``smart_5_raw=8;smart_9_raw=120``, in table order."""
-    index = f"(n - {_SMART_NOS[SMART_COLUMNS[0]]})"
-    cell = f"concat('smart_', {index} div 2 + 1, if({index} % 2 = 0, '_raw=', '_normalized='), smart[n])"
-    return F.expr(f"concat_ws(';', transform(sort_array(map_keys(smart)), n -> {cell}))")
-
-
-def smart_sum() -> Column:
-    """The exact sum of a packed, typed record's SMART cells.
-
-    No 510 values below 2^54 overflow 64 bits, so only records with larger ones are added in decimals.
-    """
-    values = "map_values(smart)"
-    return F.expr(f"""
-        if(array_max({values}) < {2**54} AND array_min({values}) > -{2**54},
-           CAST(aggregate({values}, 0L, (total, value) -> total + value) AS DECIMAL(38, 0)),
-           aggregate({values}, CAST(0 AS DECIMAL(38, 0)), (total, value) -> total + value))""")
+def typed_records(records: DataFrame) -> DataFrame:
+    """Bind, clean and type records, noting first whether each ``is_complete``."""
+    return coerce_types(bind_cells(records).withColumn("is_complete", is_complete()))

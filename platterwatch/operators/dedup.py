@@ -11,8 +11,9 @@ from platterwatch.schema import KEY
 
 # A batch with more distinct date texts than this is matched against the whole table.
 MAX_LISTED_DATES = 10_000
-# No more 8-byte key hashes than this are ever broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
+# No more 8-byte key hashes, and no more rows, than this are ever broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def first_wins(rows: DataFrame, *load_order: str) -> DataFrame:
@@ -26,7 +27,11 @@ def first_wins(rows: DataFrame, *load_order: str) -> DataFrame:
 
 
 def new_rows_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's rows whose key is not stored. Rows that share a new key all stay."""
+    """The batch's rows whose key is not stored. Rows that share a new key all stay.
+
+    A small batch is not shuffled at all. For a large one both sides of the join are plain shuffles,
+    the shape in which adaptive execution splits a much repeated key over many tasks.
+    """
     return without_keys(batch, possible_matches(stored, batch))
 
 
@@ -37,8 +42,7 @@ def first_new_rows(batch: DataFrame, stored: DataFrame, *load_order: str) -> Dat
 
 def without_keys(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """The rows whose key does not occur in ``taken``."""
-    # Spark takes 3 of 521 columns to be a sliver of the table's bytes and would broadcast far too many.
-    return rows.join(taken.select(*KEY).hint("merge"), KEY, "left_anti").selectExpr(*rows.columns)
+    return rows.join(taken.select(*KEY), KEY, "left_anti").selectExpr(*rows.columns)
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -48,21 +52,24 @@ def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     partitions. That alone saves little once a few late rows touch every date of the past. So for the
     dates on which the batch has the fewest rows, as many as fit the broadcast bound, stored rows
     must also match the hash of a batch key.
+
+    The result says how to join it: by broadcast if the batch's size bounds it, else by shuffle. Left
+    to itself, Spark takes a few of 521 columns for a sliver of the table and broadcasts far too much.
     """
     counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number())
     dates = counted.orderBy("size", "date").limit(MAX_LISTED_DATES + 1).collect()
     if len(dates) > MAX_LISTED_DATES:
-        return stored
+        return stored.hint("merge")
     if "month" in stored.columns:
         stored = stored.where(F.col("month").isin(sorted({row.month for row in dates})))
 
-    texts = [row.date for row in dates]
-    sparse_count = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(row.size for row in dates))
+    texts, sizes = [row.date for row in dates], [row.size for row in dates]
+    sparse_count = sum(total <= MAX_BROADCAST_HASHES for total in accumulate(sizes))
     on_busy_date = _date_in(texts[sparse_count:])
     hashes = batch.where(~on_busy_date).select(F.xxhash64(*KEY).alias("key_hash"))
     on_sparse_dates = stored.where(_date_in(texts[:sparse_count]))
     by_hash = on_sparse_dates.join(F.broadcast(hashes), F.xxhash64(*KEY) == F.col("key_hash"), "left_semi")
-    return stored.where(on_busy_date).union(by_hash)
+    return stored.where(on_busy_date).union(by_hash).hint("broadcast" if sum(sizes) <= MAX_BROADCAST_ROWS else "merge")
 
 
 def _date_in(texts: list[str]) -> Column:

@@ -3,22 +3,13 @@
 from pyspark.sql import DataFrame
 
 from platterwatch.functions.cells import column_name
-from platterwatch.schema import ATTRIBUTES, LEADING_COLUMNS
+from platterwatch.schema import COLUMNS, LEADING_COLUMNS
 
 # What `with_layout` works out once per header, and what binding a record needs.
-LAYOUT = ["column_nos", "leading_at"]
+LAYOUT = ["column_nos", "leading_at", "smart_at"]
 
-_SMART_NAME = r"^smart_([1-9][0-9]{0,2})_(?:raw|normalized)\z"
-
-
-def column_no(name: str) -> str:
-    """SQL for the position, from 1, of the named column in the drive table; 0 if there is none."""
-    attribute = f"int(regexp_extract({name}, r'{_SMART_NAME}', 1))"
-    leading = ", ".join(f"'{column}'" for column in LEADING_COLUMNS)
-    return f"""
-        CASE WHEN {name} NOT RLIKE r'{_SMART_NAME}' THEN int(array_position(array({leading}), {name}))
-             WHEN {attribute} > {max(ATTRIBUTES)} THEN 0
-             ELSE {len(LEADING_COLUMNS)} + 2 * {attribute} - if(endswith({name}, '_raw'), 1, 0) END"""
+# The table's column names as an SQL array. Spark folds the split into a constant.
+TABLE_COLUMNS = f"split('{' '.join(COLUMNS)}', ' ')"
 
 
 def with_column_names(headers: DataFrame) -> DataFrame:
@@ -30,15 +21,18 @@ def with_column_names(headers: DataFrame) -> DataFrame:
 def with_layout(headers: DataFrame) -> DataFrame:
     """Replace ``header_names`` by what they mean for the records below them.
 
-    ``column_nos`` holds the table column of each cell, and ``leading_at`` the cell, from 0, of each
-    leading column, or -1. ``bad_name`` is the first name that is blank, repeated or unknown, if any.
+    ``column_nos`` holds the table column of each cell. ``leading_at`` holds the position, from 0, of
+    each leading column, or -1, and ``smart_at`` those of the SMART cells, in table order.
+    ``bad_name`` is the first name that is blank, repeated or unknown, if there is one.
     """
     numbered = with_column_names(headers).selectExpr(
-        "*", f"transform(column_names, name -> {column_no('name')}) AS column_nos"
+        "*", f"transform(column_names, name -> int(array_position({TABLE_COLUMNS}, name))) AS column_nos"
     )
     is_bad = "column_nos[i] = 0 OR array_position(column_nos, column_nos[i]) <= i"
+    places = "sort_array(transform(column_nos, (n, i) -> named_struct('n', n, 'position', i)))"
     return numbered.selectExpr(
         "* EXCEPT (column_names)",
         f"transform(sequence(1, {len(LEADING_COLUMNS)}), n -> int(array_position(column_nos, n)) - 1) AS leading_at",
+        f"filter({places}, place -> place.n > {len(LEADING_COLUMNS)}).position AS smart_at",
         f"get(filter(column_names, (name, i) -> {is_bad}), 0) AS bad_name",
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.operators import conform, dedup
+from platterwatch.operators import conform, dedup, packing
 from platterwatch.operators.headers import LAYOUT
 from platterwatch.operators.validation import SOUND, check_units, report_rejects, sound_records
-from platterwatch.schema import KEY, LEADING_COLUMNS
+from platterwatch.schema import KEY, LEADING_COLUMNS, SMART_COLUMNS
 from platterwatch.sources import tables
 from platterwatch.workspace import Workspace, checkpoint, fresh_location, spread
 
@@ -42,16 +42,17 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
         "capacity_bytes",
         "failure",
         "is_legacy_format",
-        F.size("smart").alias("smart_cells"),
-        conform.smart_sum().alias("smart_sum"),
+        F.size("smart_values").alias("smart_cells"),
+        packing.smart_sum().alias("smart_sum"),
         "cells_uncastable",
     )
 
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map records of any column subset and order onto the 521 columns; show the SMART cells as one text."""
-    aligned = conform.align_schema(checkpoint(conform.bind_cells(accepted_records(spark, data_dir))))
-    return conform.pack(aligned).select(*_RECORD, *LEADING_COLUMNS, conform.smart_text().alias("smart"))
+    aligned = packing.align_schema(checkpoint(conform.bind_cells(accepted_records(spark, data_dir))))
+    labelled = ", ".join(f"concat('{name}=', {name})" for name in SMART_COLUMNS)
+    return aligned.selectExpr(*_RECORD, *LEADING_COLUMNS, f"concat_ws(';', array_compact(array({labelled}))) AS smart")
 
 
 def dedup_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:

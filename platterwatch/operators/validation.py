@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from platterwatch.operators.headers import LAYOUT, with_layout
+from platterwatch.workspace import spread
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def check_units(headers: DataFrame, records: DataFrame) -> DataFrame:
     Returns each unit's layout, ``status``, ``reason``, ``records`` and ``first_ragged_row``.
     Only counts per unit and record width are shuffled, never cells.
     """
-    layouts = with_layout(headers)
+    layouts = with_layout(spread(headers))
     widths = records.groupBy("unit_id", F.coalesce(F.array_size("cells"), F.lit(0)).alias("width")).agg(
         F.count("*").alias("records"), F.min("row_no").alias("first_row")
     )

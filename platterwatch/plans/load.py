@@ -15,9 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from platterwatch.operators.conform import bind_cells, coerce_types, is_complete, unpack_by_width
-from platterwatch.operators.dedup import first_wins, possible_matches, without_keys
+from platterwatch.operators.conform import typed_records
 from platterwatch.operators.ordering import with_running_total
+from platterwatch.operators.packing import PACKED_COLUMNS
 from platterwatch.operators.validation import BAD_HEADER, SOUND
 from platterwatch.sinks.store import Run, Store
 from platterwatch.sources.archives import list_units
@@ -88,11 +88,6 @@ def load(
     return run.report()
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """Bind, clean and type records, noting first whether each ``is_complete``."""
-    return coerce_types(bind_cells(records).withColumn("is_complete", is_complete()))
-
-
 def read_typed(units: DataFrame, workspace: Workspace) -> Delivery:
     """Read units into typed, packed records."""
     return read_delivery(
@@ -112,15 +107,10 @@ def commit(delivery: Delivery, run: Run, workspace: Workspace, last_unit_id: str
     """
     reached = F.col("unit_id") <= last_unit_id if last_unit_id else F.lit(True)
     candidates = delivery.records.where(reached & F.col("is_complete"))
-    new_rows = first_wins(candidates, *LOAD_ORDER)
-    stored = run.generation.table().select("date", "model", "serial_number", "month")
-    if not stored.isEmpty():
-        new_rows = without_keys(new_rows, possible_matches(stored, candidates))
-
+    new_rows = run.new_rows(candidates, *LOAD_ORDER).selectExpr("unit_id", *PACKED_COLUMNS)
     new_rows, totals = workspace.stage_and_measure(new_rows, "new", rows=F.count("*"))
     if inserted := totals["rows"]:
-        for part in unpack_by_width(new_rows):
-            run.append(part)
+        run.append_packed(new_rows)
     run.append_report(_account(delivery.units.withColumn("reached", reached), new_rows))
     log.info("Run %s stored %d rows", run.run_id, inserted)
     if delivery.rejected_units:

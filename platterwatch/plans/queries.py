@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platterwatch.audits.totals import control_totals
-from platterwatch.operators.conform import smart_text
+from platterwatch.operators.conform import typed_records
 from platterwatch.operators.dedup import first_wins
+from platterwatch.operators.packing import pack, smart_text
 from platterwatch.operators.queries import accepted_records
 from platterwatch.operators.validation import BAD_HEADER
-from platterwatch.plans.load import LOADED, NOT_REACHED, LoadHalted, load, typed_records
+from platterwatch.plans.load import LOADED, NOT_REACHED, LoadHalted, load
 from platterwatch.schema import LEADING_COLUMNS
 from platterwatch.sinks.jdbc import embedded_table
 from platterwatch.sinks.store import REPORT_COUNTS, Store
@@ -137,7 +138,7 @@ def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_table(spark, fresh_location(spark, "database")) as table:
         table.deliver(rows)
         table.deliver(rows)
-        return checkpoint(control_totals(table.packed_rows()))
+        return checkpoint(control_totals(pack(table.read())))
 
 
 def new_store(spark: SparkSession) -> Store:

@@ -6,15 +6,20 @@ from pyspark.sql import SparkSession
 
 from platterwatch.schema import SQL_TYPES
 
-# `failure_rates` equals the join of the other two, but scans the table once. Its constants are
-# doubles: as decimals, they would make Spark cut the quotient short.
+_TABLE_PREFIX = "platterwatch_files_"
+
+# `drive_stats` has exactly the 521 columns; `drive_stats_by_month` adds the partition column, for queries
+# that can skip months. `failure_rates` equals the join of the two counts but scans the table once. Its
+# constants are doubles: as decimals, they would make Spark cut the quotient short.
 VIEWS = {
-    "drive_days": "SELECT model, count(*) AS drive_days FROM {drive_stats} GROUP BY model",
-    "failures": "SELECT model, count(*) AS failures FROM {drive_stats} WHERE failure = 1 GROUP BY model",
+    "drive_stats": "SELECT * EXCEPT (month) FROM {table}",
+    "drive_stats_by_month": "SELECT * FROM {table}",
+    "drive_days": "SELECT model, count(*) AS drive_days FROM {table} GROUP BY model",
+    "failures": "SELECT model, count(*) AS failures FROM {table} WHERE failure = 1 GROUP BY model",
     "failure_rates": """
         SELECT *, (100e0 * failures) / (drive_days / 365e0) AS annual_failure_rate
         FROM (SELECT model, count(*) AS drive_days, count_if(failure = 1) AS failures
-              FROM {drive_stats} GROUP BY model)
+              FROM {table} GROUP BY model)
         WHERE failures > 0
         ORDER BY model""",
 }
@@ -26,34 +31,27 @@ def qualified(*names: str) -> str:
 
 
 def publish(spark: SparkSession, database: str, table_location: str) -> None:
-    """Register a table's files and define the views that are missing. Doing it again changes nothing.
-
-    ``drive_stats`` has exactly the table's 521 columns. ``drive_stats_by_month`` adds the partition
-    column, for queries that can skip months.
-    """
-    table = _table_name(database, table_location)
-    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in SQL_TYPES.items())
-    location = table_location.replace("\\", "\\\\").replace("'", "\\'")
-    drive_stats = qualified(database, "drive_stats")
-    for statement in (
-        f"CREATE DATABASE IF NOT EXISTS {qualified(database)}",
-        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (month int) LOCATION '{location}'",
-        f"ALTER TABLE {table} RECOVER PARTITIONS",
-        f"CREATE OR REPLACE VIEW {qualified(database, 'drive_stats_by_month')} AS SELECT * FROM {table}",
-        f"CREATE OR REPLACE VIEW {drive_stats} AS SELECT * EXCEPT (month) FROM {table}",
-    ):
-        spark.sql(statement)
-    for name, query in VIEWS.items():
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified(database, name)} AS {query.format(drive_stats=drive_stats)}")
-
-
-def withdraw(spark: SparkSession, database: str, table_location: str) -> None:
-    """Take a table and its views out of the catalog. The table is external, so its files stay."""
-    if spark.catalog.databaseExists(qualified(database)):
-        for name in (*VIEWS, "drive_stats", "drive_stats_by_month"):
-            spark.sql(f"DROP VIEW IF EXISTS {qualified(database, name)}")
-        spark.sql(f"DROP TABLE IF EXISTS {_table_name(database, table_location)}")
-
-
-def _table_name(database: str, table_location: str) -> str:
-    return qualified(database, f"files_{hashlib.sha256(table_location.encode()).hexdigest()[:12]}")
+    """Register a table's files and define the views that are missing. Doing it again changes nothing."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)}")
+    known = {row.tableName for row in spark.sql(f"SHOW TABLES IN {qualified(database)}").collect() if not row.isTemporary}
+    name = _TABLE_PREFIX + hashlib.sha256(table_location.encode()).hexdigest()[:12]
+    table = qualified(database, name)
+    if name not in known:
+        _withdraw(spark, database, known)
+        known = set()
+        columns = ", ".join(f"{column} {sql_type}" for column, sql_type in SQL_TYPES.items())
+        location = table_location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (month int) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    for view, query in VIEWS.items():
+        if view not in known:
+            spark.sql(f"CREATE VIEW {qualified(database, view)} AS {query.format(table=table)}")
+
+
+def _withdraw(spark: SparkSession, database: str, known: set[str]) -> None:
+    """Drop what was published for an earlier table. That table is external, so its files stay."""
+    for view in known.intersection(VIEWS):
+        spark.sql(f"DROP VIEW {qualified(database, view)}")
+    for table in known:
+        if table.startswith(_TABLE_PREFIX):
+            spark.sql(f"DROP TABLE {qualified(database, table)}")

@@ -12,25 +12,33 @@ moment its journal is written, so a reload that fails costs nothing. A store tak
 
 import hashlib
 import json
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from platterwatch import files
 from platterwatch.functions.days import month_number
-from platterwatch.operators.dedup import first_new_rows
-from platterwatch.schema import DRIVE_STATS, KEY, SCHEMA_VERSION, subschema
+from platterwatch.operators.dedup import first_new_rows, first_wins
+from platterwatch.operators.packing import PACKED_COLUMNS, split_by_width, unpack
+from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, LEADING_COLUMNS, SCHEMA_VERSION, subschema
 from platterwatch.sinks import catalog
 from platterwatch.sources.sparse import read_packed, without_empty_columns
+from platterwatch.workspace import checkpoint
+
+# Small loads are cut only as far as keeps the cores busy; large ones into files of about 100 MB.
+MIN_FILE_ROWS = 10_000
+MAX_FILE_ROWS = 3_000_000
 
 REPORT_COUNTS = ["rows_read", "rows_incomplete", "rows_duplicate", "rows_inserted", "cells_uncastable"]
 _REPORT_SCHEMA = (
@@ -39,7 +47,7 @@ _REPORT_SCHEMA = (
     "modified_at timestamp_ntz, status string, reason string, " + ", ".join(f"{name} bigint" for name in REPORT_COUNTS)
 )
 _JOURNAL_SCHEMA = "event string, run_id string, at timestamp, schema_version int"
-_PARTITIONED_SCHEMA = StructType([*DRIVE_STATS, StructField("month", IntegerType())])
+_SCHEMA_FILE = "all-columns.parquet"
 
 
 class SchemaTooNew(Exception):
@@ -72,11 +80,16 @@ class Generation:
         """
         buffer = pa.BufferOutputStream()
         pq.ParquetWriter(buffer, to_arrow_schema(DRIVE_STATS), store_schema=False).close()
-        files.write_bytes(f"{self.table_location}/month=0/all-columns.parquet", buffer.getvalue())
+        files.write_bytes(f"{self.table_location}/month=0/{_SCHEMA_FILE}", buffer.getvalue())
 
-    def table(self) -> DataFrame:
+    def table(self, columns: Iterable[str] = COLUMNS) -> DataFrame:
         """The rows stored at this moment, with their ``month`` partition."""
-        return self.spark.read.schema(_PARTITIONED_SCHEMA).parquet(self.table_location)
+        return self.spark.read.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
+
+    def is_empty(self) -> bool:
+        months = (entry.base_name for entry in files.children(self.table_location) if entry.base_name.startswith("month="))
+        entries = (entry for month in months for entry in files.children(f"{self.table_location}/{month}"))
+        return not any(entry.extension == "parquet" and entry.base_name != _SCHEMA_FILE for entry in entries)
 
     def reports(self) -> DataFrame:
         if files.exists(self.report_location):
@@ -111,20 +124,27 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def add(self, batch: DataFrame, *load_order: str) -> None:
-        """Store, for each key that is new, the batch's first row in load order."""
-        self.append(first_new_rows(batch, self.generation.table(), *load_order))
+        """Store the new rows of a batch that has the key and any other columns of the table."""
+        self.append(checkpoint(self.new_rows(batch, *load_order)))
+
+    def new_rows(self, batch: DataFrame, *load_order: str) -> DataFrame:
+        """For each of the batch's keys that is not stored, its first row in load order."""
+        if self.generation.is_empty():
+            return first_wins(batch, *load_order)
+        return first_new_rows(batch, self.generation.table(KEY), *load_order)
 
     def append(self, rows: DataFrame) -> None:
-        """Store rows whose keys are known to be unique and new.
+        """Store staged rows whose keys are known to be unique and new. Table columns that they lack are null.
 
-        Table columns that the rows lack are null. They are left out of the files, from which they
-        read back as null, because encoding 450 empty columns takes longer than all the rest.
-        Partitions are months, not dates: any text can be a date, but not any text a folder's name.
-        Rebalancing splits a large month over many tasks, and sorting lets readers skip by date.
+        Such columns are left out of the files and read back as null, because encoding 450 empty
+        columns takes several times as long as all the rest.
         """
-        by_month = rows.to(subschema(rows.columns)).withColumn("month", month_number()).hint("rebalance", "month")
-        writer = by_month.sortWithinPartitions("month", *KEY).write.partitionBy("month")
-        writer.mode("append").parquet(self.generation.table_location)
+        self._write(rows.to(subschema(rows.columns)))
+
+    def append_packed(self, packed: DataFrame) -> None:
+        """The same for packed rows, which are widened only after the shuffle."""
+        for part, columns in split_by_width(packed.selectExpr(*PACKED_COLUMNS)):
+            self._write(part, partial(unpack, columns=columns))
 
     def append_report(self, units: DataFrame) -> None:
         """Add an account of some units to the store's ``load_report``."""
@@ -141,6 +161,20 @@ class Run:
         """This run's rows of ``load_report``."""
         return self.generation.reports().where(F.col("run_id") == self.run_id)
 
+    def _write(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Append rows in equal ranges of their keys, which spreads a busy date and lets readers skip files by date.
+
+        Partitions are months, not dates: any text can be a date, but not any text a folder's name.
+        """
+        size = rows.count()
+        if not size:
+            return
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(size / MAX_FILE_ROWS), min(cores, size // MIN_FILE_ROWS))
+        ranges = rows.withColumn("month", month_number()).repartitionByRange(tasks, "month", *KEY)
+        writer = widen(ranges.sortWithinPartitions("month", *KEY)).write.partitionBy("month")
+        writer.mode("append").parquet(self.generation.table_location)
+
 
 class Store:
     """A store at a location that all executors can reach. The first run creates it.
@@ -176,14 +210,13 @@ class Store:
         yield run
         if replacing:
             generation.note("opened", run.schema_version, run.run_id, run.started_at)
-            catalog.withdraw(self.spark, self.database, current.table_location)
         generation.note("closed", run.schema_version, run.run_id)
         self.publish_views()
 
     def import_history(self, rows: DataFrame) -> None:
         """Fill an empty store with typed rows whose keys are already unique, such as an export."""
         with self.run() as run:
-            if not run.generation.table().select("date").isEmpty():
+            if not run.generation.is_empty():
                 raise ValueError(f"{self.location} already holds rows; add to it with Run.add or a load.")
             run.append(rows)
 
@@ -196,8 +229,8 @@ class Store:
         return without_empty_columns(self.rows())
 
     def packed_rows(self) -> DataFrame:
-        """The same with the filled SMART cells in one map, for jobs that treat them all alike."""
-        return read_packed(self.rows())
+        """The same packed, for jobs that treat all SMART cells alike."""
+        return read_packed(self._current().table(LEADING_COLUMNS))
 
     def load_report(self) -> DataFrame:
         """What every run did with every file and archive member."""

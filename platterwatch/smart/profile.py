@@ -8,26 +8,29 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.smart import raw, raw_attributes, raw_readings, smart_columns
 from platterwatch.schema import ATTRIBUTES, KEY
-from platterwatch.workspace import checkpoint, spread
+from platterwatch.workspace import spread
 
 # The warning attributes, with power-on hours, power cycles and temperature.
 HEALTH_ATTRIBUTES = (5, 9, 12, 187, 188, 194, 197, 198)
 
 QUANTILES = {"raw_p50": 0.5, "raw_p90": 0.9, "raw_p99": 0.99}
 
-# Doubles hold every whole number below this exactly.
-_EXACT_IN_DOUBLES = 2**53
-
 
 def write_long_table(rows: DataFrame, location: str) -> DataFrame:
     """Write one row per drive day and reported attribute, partitioned by attribute, and return that table."""
-    present = set(smart_columns(rows))
-    pairs = {number: [f"smart_{number}_{kind}" for kind in ("raw", "normalized")] for number in ATTRIBUTES}
-    reported = [number for number, pair in pairs.items() if present.intersection(pair)] or [min(ATTRIBUTES)]
-    cells = (f"{number}, " + ", ".join(name if name in present else "bigint(NULL)" for name in pairs[number]) for number in reported)
-    stacked = f"stack({len(reported)}, {', '.join(cells)}) AS (attribute_no, raw_value, normalized_value)"
-    readings = spread(rows.selectExpr(*KEY, *smart_columns(rows))).selectExpr(*KEY, stacked)
-    readings.where("coalesce(raw_value, normalized_value) IS NOT NULL").write.partitionBy("attribute_no").parquet(location)
+    present = smart_columns(rows)
+    reported = sorted({int(name.split("_")[1]) for name in present}) or [min(ATTRIBUTES)]
+
+    def cells(kind: str) -> str:
+        names = (f"smart_{number}_{kind}" for number in reported)
+        return f"array({', '.join(name if name in present else 'bigint(NULL)' for name in names)})"
+
+    arrays = spread(rows.selectExpr(*KEY, f"{cells('raw')} AS raws", f"{cells('normalized')} AS normalized"))
+    readings = arrays.selectExpr(*KEY, "normalized", "posexplode(raws) AS (place, raw_value)").selectExpr(
+        *KEY, f"array({', '.join(map(str, reported))})[place] AS attribute_no", "raw_value", "normalized[place] AS normalized_value"
+    )
+    readings = readings.where("coalesce(raw_value, normalized_value) IS NOT NULL")
+    readings.write.partitionBy("attribute_no").parquet(location)
     return rows.sparkSession.read.schema(readings.schema).parquet(location).select(*readings.columns)
 
 
@@ -65,51 +68,17 @@ def correlations(rows: DataFrame, attributes: Sequence[int] = HEALTH_ATTRIBUTES)
     return every_pair.join(measured, ["attribute_a", "attribute_b"], "left").fillna({"row_count": 0})
 
 
-def quantiles(rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per model and attribute, readings whose rank is within ``rank_error`` of the 50%, 90% and 99% marks.
+def quantiles(rows: DataFrame, sketch_size: int = 4000) -> DataFrame:
+    """Per model and attribute, readings at about the 50%, 90% and 99% marks; by default within 0.1% in rank.
 
-    Each task sketches its own rows, and only the sketches are shuffled.
+    Each task sketches its own rows, and only the sketches are shuffled. They are KLL sketches of
+    64-bit integers: ``approx_percentile`` works in doubles and would return values no drive reported.
     """
-    attributes = raw_attributes(rows)
-    if not attributes:
-        return quantiles(rows.withColumn(raw(1), F.expr("bigint(NULL)")), rank_error)
-    marks = f"array({', '.join(map(str, QUANTILES.values()))})"
     sketches = (
-        f"struct({number} AS attribute_no, count({raw(number)}) AS readings, "
-        f"approx_percentile({raw(number)}, {marks}, {int(1 / rank_error)}) AS estimates)"
-        for number in attributes
-    )
-    models = rows.groupBy("model").agg(F.expr(f"array({', '.join(sketches)})").alias("attributes"))
-    named = (f"estimates[{index}] AS {name}" for index, name in enumerate(QUANTILES))
-    estimates = models.selectExpr("model", "inline(attributes)").where("readings > 0")
-    estimates = checkpoint(estimates.selectExpr("model", "attribute_no", "readings", *named))
-
-    is_exact = F.expr(f"raw_p50 > -{_EXACT_IN_DOUBLES} AND raw_p99 < {_EXACT_IN_DOUBLES}")
-    blurred = estimates.where(~is_exact)
-    affected = [row.attribute_no for row in blurred.select("attribute_no").distinct().collect()]
-    if not affected:
-        return estimates
-    return estimates.where(is_exact).union(_sharpen(blurred, raw_readings(rows, affected, "model")))
-
-
-def _sharpen(estimates: DataFrame, readings: DataFrame) -> DataFrame:
-    """Replace estimates by real readings. Spark sketches in doubles, which blur the largest values.
-
-    At most 1,025 values share a double, so the readings that do are counted exactly, the others only
-    by the side of the estimate they lie on, and the reading nearest the wanted rank is taken.
-    """
-    group = ["model", "attribute_no", "readings"]
-    marks = ", ".join(f"double({share}), {name}" for name, share in QUANTILES.items())
-    compared = readings.join(estimates, ["model", "attribute_no"]).selectExpr(
-        *group, "raw_value", f"stack({len(QUANTILES)}, {marks}) AS (share, estimate)"
-    )
-    side = "signum(double(raw_value) - double(estimate))"
-    bins = compared.selectExpr(*group, "share", f"{side} AS side", f"if({side} = 0, raw_value, NULL) AS candidate")
-    bins = bins.groupBy(*bins.columns).count()
-    bins = bins.withColumn("rank", F.sum("count").over(Window.partitionBy(*group, "share").orderBy("side", "candidate")))
-    picks = (
-        f"coalesce(min(candidate) FILTER (WHERE share = {share} AND rank >= share * readings), "
-        f"max(candidate) FILTER (WHERE share = {share})) AS {name}"
-        for name, share in QUANTILES.items()
+        f"struct({number} AS attribute_no, count({cell}) AS readings, kll_sketch_agg_bigint({cell}, {sketch_size}) AS sketch)"
+        for number, cell in [(number, raw(number)) for number in raw_attributes(rows)] or [(0, "bigint(NULL)")]
     )
-    return bins.groupBy(*group).agg(*map(F.expr, picks))
+    models = rows.groupBy("model").agg(F.expr(f"array({', '.join(sketches)}) AS attributes"))
+    estimates = (f"kll_sketch_get_quantile_bigint(sketch, double({share})) AS {name}" for name, share in QUANTILES.items())
+    reported = models.selectExpr("model", "inline(attributes)").where("readings > 0")
+    return reported.selectExpr("model", "attribute_no", "readings", *estimates)

@@ -24,6 +24,8 @@ from platterwatch.sources.archives import damage_report, open_archive
 BLOCK_BYTES = 1 << 20
 MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 128 << 20
+# Several pieces to a task even out the tasks' sizes.
+PIECES_PER_TASK = 4
 # One stray quote makes the rest of a file a single record. Beyond this size the unit counts as malformed.
 MAX_RECORD_BYTES = 64 << 20
 
@@ -54,8 +56,7 @@ def read_blocks(units: DataFrame, total_bytes: int, largest_bytes: int) -> DataF
     cores = units.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(math.ceil(total_bytes / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(math.ceil(total_bytes / task_bytes), 1)
-    # Several pieces to a task even out the tasks' sizes.
-    piece_bytes = max(task_bytes // 4, MIN_TASK_BYTES)
+    piece_bytes = max(task_bytes // PIECES_PER_TASK, MIN_TASK_BYTES)
 
     pieces = units.where("read_error IS NULL").selectExpr(
         "unit_id", *ORIGIN, "location", "0L AS start", "text_bytes AS stop", "0L AS quotes"

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.operators.conform import bind_cells, count_columns, unpack
+from platterwatch.operators.conform import bind_cells
 from platterwatch.operators.headers import LAYOUT
+from platterwatch.operators.packing import smart_cell
 from platterwatch.operators.validation import report_rejects
-from platterwatch.schema import KEY, LEADING_COLUMNS
+from platterwatch.schema import COLUMNS, KEY, LEADING_COLUMNS
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.delivery import read_delivery
 from platterwatch.sources.discovery import path_order
@@ -40,7 +41,9 @@ def union_layouts(sources: DataFrame, workspace: Workspace) -> DataFrame:
         return bind_cells(records.selectExpr("*", "if(record_no = 0, column_nos, NULL) AS named"))
 
     delivery = read_delivery(list_units(sources, path_order()), workspace, packed)
-    named = count_columns(delivery.records, F.col("named"))
-    filled_cells = F.size("smart") + F.size(F.array_compact(F.array(*LEADING_COLUMNS)))
-    records = delivery.numbered_records(load_rank=True).withColumn("filled_cells", filled_cells).drop("named")
-    return unpack(records, named)
+    named = sorted(number for number, in delivery.records.select(F.explode("named")).distinct().collect())
+    smart_names = [COLUMNS[number - 1] for number in named if number > len(LEADING_COLUMNS)]
+    filled_cells = F.size("smart_nos") + F.size(F.array_compact(F.array(*LEADING_COLUMNS)))
+    records = delivery.numbered_records(load_rank=True).withColumn("filled_cells", filled_cells)
+    cells = (f"{smart_cell(name)} AS {name}" for name in smart_names)
+    return records.selectExpr("* EXCEPT (named, smart_nos, smart_values)", *cells)

@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import files
-from platterwatch.operators.conform import pack
+from platterwatch.operators.packing import MAX_NARROW_CELLS, pack
 from platterwatch.schema import LEADING_COLUMNS, SMART_COLUMNS, subschema
 
 # Reading more footers than this is worth a Spark job.
 FOOTERS_WITHOUT_A_JOB = 128
 
-# A file that fills more SMART columns than this is wide.
-MAX_NARROW_COLUMNS = len(SMART_COLUMNS) // 2
-
 _BITS = {name: 1 << index for index, name in enumerate(SMART_COLUMNS)}
 
 
@@ -37,7 +34,7 @@ def without_empty_columns(scan: DataFrame) -> DataFrame:
 def read_packed(scan: DataFrame) -> DataFrame:
     """The scan's rows, packed. Wide files are read apart, so that they do not make every row wide."""
     filled = _filled_by_file(scan)
-    wide = {location for location, bits in filled.items() if bits.bit_count() > MAX_NARROW_COLUMNS}
+    wide = {location for location, bits in filled.items() if bits.bit_count() > MAX_NARROW_CELLS}
     parts = [
         scan.sparkSession.read.schema(subschema(_columns_of(map(filled.get, group)))).parquet(*sorted(group))
         for group in (filled.keys() - wide, wide)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platterwatch.operators.dedup import first_wins, possible_matches, without_keys
+from platterwatch.operators.dedup import first_new_rows, first_wins, possible_matches
 from platterwatch.schema import KEY
 from platterwatch.sinks.batches import BatchLog
 
@@ -26,7 +26,7 @@ class Ledger:
         columns = [*(f"{name} string" for name in KEY), "load_seq bigint", *values]
         self._log = BatchLog(spark, location, ", ".join([*columns, "weight int"]))
         self._values = [name for name in self._log.schema.names if name not in (*KEY, "weight")]
-        self._history = history and history.select(*KEY, *{"month"}.intersection(history.columns))
+        self._history = None if history is None else history.select(*KEY, *{"month"}.intersection(history.columns))
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch, once, and return the weighted changes that it made."""
@@ -40,16 +40,17 @@ class Ledger:
         return entries.where("weight = 1").join(entries.where("weight = -1"), "load_seq", "left_anti").drop("weight")
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        challengers = first_wins(batch, "load_seq")
-        if self._history:
-            challengers = without_keys(challengers, possible_matches(self._history, batch))
+        if self._history is None:
+            challengers = first_wins(batch, "load_seq")
+        else:
+            challengers = first_new_rows(batch, self._history, "load_seq")
         if not self._log.batches():
             return challengers.withColumn("weight", F.lit(1))
 
         holders = first_wins(possible_matches(self._log.read(before=batch_id).where("weight = 1"), batch), "load_seq")
         values = ", ".join(self._values)
         contests = challengers.selectExpr(*KEY, f"struct({values}, 1 AS weight) AS challenger").join(
-            holders.selectExpr(*KEY, f"struct({values}, -1 AS weight) AS holder").hint("merge"), KEY, "left"
+            holders.selectExpr(*KEY, f"struct({values}, -1 AS weight) AS holder"), KEY, "left"
         )
         won = contests.where("holder IS NULL OR challenger.load_seq < holder.load_seq")
         return won.selectExpr(*KEY, "inline(array(challenger, holder))").where("weight IS NOT NULL")
