@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import is_filled
 from platterwatch.functions.smart import smart_columns
+from platterwatch.operators.conform import bind_cells
 from platterwatch.operators.dedup import possible_matches
 from platterwatch.operators.headers import TABLE_COLUMNS, with_column_names
-from platterwatch.operators.packing import pack
+from platterwatch.operators.joins import measured
+from platterwatch.operators.packing import PACKED_COLUMNS, pack
+from platterwatch.operators.validation import SOUND
 from platterwatch.schema import COLUMNS, KEY, LEADING_COLUMNS
-from platterwatch.workspace import spread
+from platterwatch.sources.archives import list_units
+from platterwatch.sources.blocks import ORIGIN
+from platterwatch.sources.delivery import read_delivery
+from platterwatch.sources.discovery import path_order
+from platterwatch.workspace import Workspace, spread
 
 # The copies of one key are spread over up to this many tasks.
 KEY_SALTS = 4096
@@ -27,7 +34,9 @@ def header_drift(headers: DataFrame, records: DataFrame) -> DataFrame:
     )
     cells = records.selectExpr("unit_id", "size(cells) AS width", "posexplode(cells) AS (position, cell)")
     place = ["unit_id", "width", "position"]
-    counts = cells.groupBy(*place).agg(F.count("*").alias("records"), F.count_if(F.expr(is_filled("cell"))).alias("filled"))
+    counts = cells.groupBy(*place).agg(
+        F.count("*").alias("records"), F.count_if(F.expr(is_filled("cell"))).alias("filled")
+    )
     return named.where("column_name != ''").join(counts, place, "left").groupBy("column_name").agg(
         F.expr(f"array_contains({TABLE_COLUMNS}, column_name) AS is_known"),
         F.count("*").alias("units"),
@@ -38,6 +47,29 @@ def header_drift(headers: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def repeated_units(sources: DataFrame, workspace: Workspace) -> DataFrame:
+    """Sound units with the same records as an earlier one: files sent twice, however renamed or zipped.
+
+    Records are compared cleaned and bound to their columns, so layout, padding and the order of the
+    records do not matter. Each is hashed to 128 bits where it is read, and a unit's hashes are added up.
+    """
+
+    def hashed(records: DataFrame) -> DataFrame:
+        text = f"to_json(struct({', '.join(PACKED_COLUMNS)}))"
+        return bind_cells(records).selectExpr(f"* EXCEPT ({', '.join(PACKED_COLUMNS)})", f"md5({text}) AS digest")
+
+    halves = {f"sum_{at}": F.expr(f"CAST(conv(substr(digest, {at}, 16), 16, 10) AS DECIMAL(28, 0))") for at in (1, 17)}
+    units = read_delivery(list_units(sources, path_order()), workspace, hashed, **halves).units
+    sound, content = units.where(F.col("status") == SOUND), ["records", *halves]
+    contents = sound.groupBy(*content).agg(
+        F.expr("min(struct(unit_id, file_path, member_no)) AS first"), F.count("*").alias("copies")
+    )
+    repeats = sound.join(measured(contents.where("copies > 1")), content).where("unit_id != first.unit_id")
+    return repeats.selectExpr(
+        *ORIGIN, "records", "first.file_path AS first_file_path", "first.member_no AS first_member_no", "copies"
+    )
+
+
 def ignored_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed rows that a load drops although they differ from the row it keeps, and in which columns.
 
@@ -48,11 +80,16 @@ def ignored_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     content = f"struct({', '.join(values)})"
     incoming = feed.selectExpr("load_seq", *KEY, f"{content} AS content", f"pmod(hash(load_seq), {KEY_SALTS}) AS salt")
     keys = incoming.groupBy(*KEY).agg(
-        F.expr("min_by(content, load_seq) AS first_fed"), F.expr("collect_set(salt) AS salts"), F.expr("count(*) AS copies")
+        F.expr("min_by(content, load_seq) AS first_fed"),
+        F.expr("collect_set(salt) AS salts"),
+        F.expr("count(*) AS copies"),
     )
     held = possible_matches(stored.selectExpr(*KEY, f"{content} AS held"), feed)
     kept = keys.join(held, KEY, "left").where("copies > 1 OR held IS NOT NULL").selectExpr(
-        *KEY, "coalesce(held, first_fed) AS kept", "if(held IS NULL, 'feed', 'store') AS kept_from", "explode(salts) AS salt"
+        *KEY,
+        "coalesce(held, first_fed) AS kept",
+        "if(held IS NULL, 'feed', 'store') AS kept_from",
+        "explode(salts) AS salt",
     )
     changed = ", ".join(f"if(content.{name} <=> kept.{name}, NULL, '{name}')" for name in values)
     compared = incoming.join(kept.hint("merge"), [*KEY, "salt"]).selectExpr(
@@ -74,7 +111,8 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
         if(new.smart_nos = old.smart_nos AND new.smart_values = old.smart_values, 0,
            size(array_remove(map_values(map_zip_with({cells}, (n, a, b) -> a <=> b)), true)))"""
     unequal = F.expr(" + ".join([unequal_smart, *(f"int(NOT new.{name} <=> old.{name})" for name in values)]))
-    compared = pairs.select("date", F.when(F.col("old.smart_nos").isNotNull(), unequal).alias("unequal")).groupBy("date").agg(
+    differences = pairs.select("date", F.when(F.col("old.smart_nos").isNotNull(), unequal).alias("unequal"))
+    compared = differences.groupBy("date").agg(
         F.expr("count_if(unequal IS NULL) AS only_delivered"),
         F.expr("count_if(unequal = 0) AS same_rows"),
         F.expr("count_if(unequal > 0) AS different_rows"),

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.capacity import usual_capacity
 from platterwatch.functions.days import calendar_day, dated, fill_calendar
-from platterwatch.functions.rates import is_failure
+from platterwatch.functions.rates import annual_rate, is_failure, with_annual_rate
 from platterwatch.functions.smart import celsius, smart_columns
 from platterwatch.operators.dedup import possible_matches
+from platterwatch.operators.joins import measured
 from platterwatch.operators.lives import rows_of_failed_drives
+from platterwatch.reliability.rates import model_exposure
 from platterwatch.schema import DRIVE, KEY
 from platterwatch.workspace import checkpoint
 
@@ -19,7 +21,9 @@ def rows_after_failure(rows: DataFrame) -> DataFrame:
     """Drives that went on reporting after their first failure, with how often they did and failed again."""
     later = rows_of_failed_drives(rows, "failure").where("day > failed_day")
     return later.groupBy(*DRIVE, "failed_day").agg(
-        F.count("*").alias("later_rows"), F.count_if(is_failure()).alias("later_failures"), F.max("day").alias("last_day")
+        F.count("*").alias("later_rows"),
+        F.count_if(is_failure()).alias("later_failures"),
+        F.max("day").alias("last_day"),
     )
 
 
@@ -28,16 +32,33 @@ def serial_model_conflicts(rows: DataFrame) -> DataFrame:
 
     Conflicts are found from a row per drive, and only their rows are compared date by date.
     """
-    drives = rows.select(*DRIVE).distinct()
-    serials = drives.groupBy("serial_number").agg(F.count("*").alias("models")).where("models > 1")
-    suspects = rows.select(*KEY).join(drives.join(serials, "serial_number"), DRIVE)
-    # Keys are unique, so this window holds one row per model at most.
+    # Drives and keys are unique, so either window holds one row per model at most.
+    drives = rows.select(*DRIVE).distinct().withColumn("models", F.count("*").over(Window.partitionBy("serial_number")))
+    suspects = rows.select(*KEY).join(measured(drives.where("models > 1")), DRIVE)
     is_shared = F.count("*").over(Window.partitionBy("serial_number", "date")) > 1
     return suspects.withColumn("is_shared", is_shared).groupBy("serial_number", "model", "models").agg(
         F.count("*").alias("drive_days"), F.count_if("is_shared").alias("shared_dates")
     )
 
 
+def model_name_variants(rows: DataFrame) -> DataFrame:
+    """Model names that differ only in case, spacing or invisible characters, and so split one model's record.
+
+    Each comes with the spelling that has the most rows, and with the rate of all spellings together.
+    """
+    alike = Window.partitionBy(F.lower(F.regexp_replace("model", r"[\p{Z}\p{C}]", "")))
+    spellings = with_annual_rate(model_exposure(rows)).select(
+        "model",
+        F.first("model").over(alike.orderBy(F.desc("drive_days"), "model")).alias("usual_name"),
+        F.count("*").over(alike).alias("spellings"),
+        "drive_days",
+        "failures",
+        "annual_failure_rate",
+        annual_rate(F.sum("failures").over(alike), F.sum("drive_days").over(alike)).alias("merged_rate"),
+    )
+    return spellings.where("spellings > 1")
+
+
 def date_spellings(rows: DataFrame) -> DataFrame:
     """Date texts that are no calendar day: the day they mean, if any, and their rows stored under that day too."""
     year_first = F.regexp_replace("date", _MONTH_DAY_YEAR, "20$3-$1-$2")
@@ -47,7 +68,9 @@ def date_spellings(rows: DataFrame) -> DataFrame:
 
     respelled = odd.where("meant_day IS NOT NULL")
     twins = respelled.join(possible_matches(rows.select(*KEY), respelled), KEY, "left_semi")
-    counted = odd.selectExpr("written", "meant_day", "false AS is_twin").union(twins.selectExpr("written", "meant_day", "true"))
+    counted = odd.selectExpr("written", "meant_day", "false AS is_twin").union(
+        twins.selectExpr("written", "meant_day", "true")
+    )
     return counted.groupBy(F.col("written").alias("date"), "meant_day").agg(
         F.expr("count_if(NOT is_twin) AS row_count"), F.expr("count_if(is_twin) AS double_counted")
     )
@@ -66,11 +89,13 @@ def incomplete_days(rows: DataFrame, neighbour_days: int = 3) -> DataFrame:
 
 def implausible_values(rows: DataFrame) -> DataFrame:
     """Per model, its usual capacity and how many rows have each kind of implausible value."""
-    lowest_cell = F.expr(f"array_min(array({', '.join(smart_columns(rows)) or 'bigint(NULL)'}))")
+    if "smart_194_raw" not in rows.columns:
+        rows = rows.withColumn("smart_194_raw", F.lit(None).cast("bigint"))
+    lowest_cell = F.expr(f"array_min(array({', '.join(smart_columns(rows))}))")
     findings = {
         "no_capacity": F.expr("(capacity_bytes > 0) IS NOT TRUE"),
         "odd_failure": F.expr("(failure IN (0, 1)) IS NOT TRUE"),
-        "odd_temperature": F.col("smart_194_raw").isNotNull() & celsius().isNull() if "smart_194_raw" in rows.columns else F.lit(False),
+        "odd_temperature": F.col("smart_194_raw").isNotNull() & celsius().isNull(),
         "no_smart": F.col("lowest_cell").isNull(),
         "negative_smart": F.col("lowest_cell") < 0,
     }

@@ -23,6 +23,11 @@ def serial_model_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.serial_model_conflicts(tables.drive_stats(spark, data_dir))
 
 
+def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find models stored under several spellings, and the failure rate they would have as one."""
+    return history.model_name_variants(tables.drive_stats(spark, data_dir))
+
+
 def date_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find oddly spelled dates, and the drive days stored twice because of them."""
     return history.date_spellings(tables.drive_stats(spark, data_dir))
@@ -43,6 +48,12 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_drift(tables.unit_headers(spark, data_dir), tables.unit_records(spark, data_dir))
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files and archive members that only repeat an earlier one, so that senders can stop sending them."""
+    workspace = Workspace(spark, "repeats")
+    return deliveries.repeated_units(find_sources(restored_roots(spark, data_dir), workspace), workspace)
+
+
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List feed rows that disagree with the row kept for their key, and that a load drops unremarked."""
     return deliveries.ignored_corrections(tables.incoming_stats(spark, data_dir), tables.drive_stats(spark, data_dir))

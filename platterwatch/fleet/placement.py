@@ -4,13 +4,14 @@ Only dated rows with a whole slot count. A slot should hold one drive, but a pla
 any number, so slots are always reduced to a row per day before they are put in order.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.rates import is_failure
+from platterwatch.operators.joins import measured
 from platterwatch.schema import DRIVE, SLOT
-from platterwatch.workspace import checkpoint
+from platterwatch.workspace import checkpoint_and_count
 
 _SLOT_DAY = [*SLOT, "day"]
 
@@ -27,14 +28,16 @@ def placement_history(rows: DataFrame) -> DataFrame:
 
 def slot_replacements(rows: DataFrame) -> DataFrame:
     """For each failure, the next drive with another serial number in its slot, and the days until then."""
-    failed = _placed(rows.where("failure = 1"))
+    failed = measured(_placed(rows.where("failure = 1")))
     slot_days = _two_occupants(_placed(rows).join(failed.select(*SLOT), SLOT, "left_semi"))
 
     # Looking back from the end, carry along the nearest day on which the slot's occupancy changes.
     backwards = Window.partitionBy(*SLOT).orderBy(F.desc("day"))
     sole_serial = F.when(F.col("second").isNull(), F.col("first.serial_number"))
     changes = F.coalesce(sole_serial != F.lead(sole_serial).over(backwards), F.lit(True))
-    marked = slot_days.select(*_SLOT_DAY, F.struct("day", "first", "second").alias("occupants"), changes.alias("changes"))
+    marked = slot_days.select(
+        *_SLOT_DAY, F.struct("day", "first", "second").alias("occupants"), changes.alias("changes")
+    )
     change = F.last(F.when(F.col("changes"), F.col("occupants")), ignorenulls=True)
     outlook = marked.select(
         *_SLOT_DAY,
@@ -62,12 +65,9 @@ def replacement_chains(rows: DataFrame) -> DataFrame:
     chain of n drives takes log2(n) passes. A predecessor always starts earlier: there are no cycles.
     """
     links = _predecessor_links(_placed(rows, is_failure().alias("failed")))
-    while True:
-        progress = Observation()
-        links = checkpoint(links.observe(progress, F.expr("count_if(NOT is_origin) AS unfinished")))
-        if not progress.get["unfinished"]:
-            break
-        links = _skip_ancestors(links)
+    links, unfinished = checkpoint_and_count(links, "NOT is_origin")
+    while unfinished:
+        links, unfinished = checkpoint_and_count(_skip_ancestors(links), "NOT is_origin")
     return links.selectExpr(
         *DRIVE,
         "ancestor.model AS origin_model",
@@ -122,7 +122,8 @@ def _predecessor_links(placed: DataFrame) -> DataFrame:
 def _skip_ancestors(links: DataFrame) -> DataFrame:
     # Both sides are plain shuffles, so adaptive execution can split an ancestor with very many heirs.
     is_ancestor = F.expr("heir.ancestor.model = elder.model AND heir.ancestor.serial_number = elder.serial_number")
-    advanced = links.where("NOT is_origin").alias("heir").join(links.alias("elder").hint("merge"), is_ancestor).selectExpr(
+    heirs, elders = links.where("NOT is_origin").alias("heir"), links.alias("elder")
+    advanced = heirs.join(elders.hint("merge"), is_ancestor).selectExpr(
         "heir.model",
         "heir.serial_number",
         "heir.failed",

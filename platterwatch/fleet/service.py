@@ -18,8 +18,12 @@ def drive_lifetimes(rows: DataFrame) -> DataFrame:
         F.count("*").alias("days_reported"),
         F.expr("max_by(smart_9_raw, if(smart_9_raw IS NOT NULL, day, NULL)) AS power_on_hours"),
     )
-    outcome = F.when(F.col("failed"), "failed").when(F.col("last_day") == latest_day(rows), "active").otherwise("removed")
-    return drives.select(*DRIVE, "first_day", "last_day", "days_reported", "failed_day", "power_on_hours", outcome.alias("outcome"))
+    outcome = F.when(F.col("failed"), "failed").when(
+        F.col("last_day") == latest_day(rows), "active"
+    ).otherwise("removed")
+    return drives.select(
+        *DRIVE, "first_day", "last_day", "days_reported", "failed_day", "power_on_hours", outcome.alias("outcome")
+    )
 
 
 def census(rows: DataFrame) -> DataFrame:
@@ -54,7 +58,9 @@ def reporting_gaps(rows: DataFrame) -> DataFrame:
 
     # At most one row per calendar day, so this is safe to number in one task and to broadcast.
     heard = reports.select("day").distinct().withColumn("day_no", F.row_number().over(Window.orderBy("day")))
-    gaps = gaps.join(F.broadcast(heard), "day").join(F.broadcast(heard.toDF("previous_day", "previous_no")), "previous_day")
+    gaps = gaps.join(F.broadcast(heard), "day").join(
+        F.broadcast(heard.toDF("previous_day", "previous_no")), "previous_day"
+    )
     return gaps.selectExpr(
         *DRIVE,
         "date_add(previous_day, 1) AS gap_start",

@@ -13,7 +13,9 @@ SKETCH_BITS = 14
 def write_drive_sketches(rows: DataFrame, location: str) -> DataFrame:
     """Store a HyperLogLog sketch of the drives, and the exact drive days, per model and month; return that table."""
     # Counting per drive first runs in generated code and leaves the sketches a thirtieth of the rows.
-    months = dated(rows, *DRIVE).groupBy("model", F.trunc("day", "month").alias("month_start"), F.xxhash64(*DRIVE).alias("drive"))
+    months = dated(rows, *DRIVE).groupBy(
+        "model", F.trunc("day", "month").alias("month_start"), F.xxhash64(*DRIVE).alias("drive")
+    )
     sketches = months.count().groupBy("model", "month_start").agg(
         F.sum("count").alias("drive_days"), F.hll_sketch_agg("drive", SKETCH_BITS).alias("drives")
     )
@@ -25,6 +27,8 @@ def estimate_drives(sketches: DataFrame) -> DataFrame:
     """Distinct drives per model and month, per model, per month and in the fleet, by merging the sketches."""
     grain = F.expr("elt(int(grouping_id()) + 1, 'model_month', 'model', 'month', 'fleet') AS grain")
     merged = sketches.cube("model", "month_start").agg(
-        grain, F.sum("drive_days").alias("drive_days"), F.hll_sketch_estimate(F.hll_union_agg("drives")).alias("drives_estimate")
+        grain, F.sum("drive_days").alias("drive_days"), F.hll_sketch_estimate(
+            F.hll_union_agg("drives")
+        ).alias("drives_estimate")
     )
     return merged.select("grain", "model", "month_start", "drive_days", "drives_estimate")

@@ -2,7 +2,9 @@ WITH failed AS (SELECT vault_id, pod_id, model, serial_number, day FROM dated WH
 starts AS (
     SELECT DISTINCT vault_id, day AS first_day
     FROM failed
-    WHERE NOT EXISTS (FROM failed AS other WHERE other.vault_id = failed.vault_id AND failed.day - other.day IN (1, 2, 3))
+    WHERE NOT EXISTS (
+        FROM failed AS other WHERE other.vault_id = failed.vault_id AND failed.day - other.day BETWEEN 1 AND 3
+    )
 )
 SELECT failed.vault_id, first_day,
        max(day) AS last_day,

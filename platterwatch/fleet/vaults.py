@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.smart import celsius
+from platterwatch.operators.joins import measured
 from platterwatch.schema import DRIVE, KEY
 
 
@@ -16,7 +17,7 @@ def failure_bursts(rows: DataFrame, max_gap_days: int = 3) -> DataFrame:
     days = failed.select("vault_id", "day").distinct()
     days = days.withColumn("start", F.when(continues, None).otherwise(F.col("day")))
     days = days.select("vault_id", "day", F.max("start").over(in_order).alias("first_day"))
-    bursts = failed.join(days, ["vault_id", "day"]).groupBy("vault_id", "first_day").agg(
+    bursts = failed.join(measured(days), ["vault_id", "day"]).groupBy("vault_id", "first_day").agg(
         F.max("day").alias("last_day"),
         F.count("*").alias("failures"),
         F.count_distinct(*DRIVE).alias("drives"),
@@ -31,12 +32,16 @@ def overheating_drives(rows: DataFrame, margin_celsius: int = 10, min_peers: int
 
     The median comes from a histogram of at most 99 temperatures, however many drives a vault holds.
     """
-    readings = rows.select(*KEY, "vault_id", celsius().alias("celsius")).where("vault_id IS NOT NULL AND celsius IS NOT NULL")
+    readings = rows.select(*KEY, "vault_id", celsius().alias("celsius")).where(
+        "vault_id IS NOT NULL AND celsius IS NOT NULL"
+    )
     bin_columns = ["vault_id", "date", "celsius"]
     bins = readings.groupBy(*bin_columns).agg(F.count("*").alias("drives"))
     peers = Window.partitionBy("vault_id", "date")
-    bins = bins.withColumns({"peers": F.sum("drives").over(peers), "up_to": F.sum("drives").over(peers.orderBy("celsius"))})
+    bins = bins.withColumns(
+        {"peers": F.sum("drives").over(peers), "up_to": F.sum("drives").over(peers.orderBy("celsius"))}
+    )
     lower, upper = (F.expr(f"min(if(2 * up_to {sign} peers, celsius, NULL))").over(peers) for sign in (">=", ">"))
     hot = bins.withColumn("vault_median", (lower + upper) / 2)
     hot = hot.where(f"peers >= {min_peers} AND celsius >= vault_median + {margin_celsius}")
-    return readings.join(hot, bin_columns).select(*KEY, "vault_id", "celsius", "vault_median", "peers")
+    return readings.join(measured(hot), bin_columns).select(*KEY, "vault_id", "celsius", "vault_median", "peers")

@@ -59,5 +59,7 @@ def raw_readings(rows: DataFrame, attributes: Sequence[int], *keep: str) -> Data
     """One row per non-null raw value: the kept columns, ``attribute_no`` and ``raw_value``."""
     # Exploding a plain array is twice as fast as stack or unpivot.
     values = ", ".join(map(raw, attributes)) or "bigint(NULL)"
-    readings = rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, raw_value)").where("raw_value IS NOT NULL")
-    return readings.selectExpr(*keep, f"array({', '.join(map(str, attributes)) or 0})[place] AS attribute_no", "raw_value")
+    numbers = ", ".join(map(str, attributes)) or "0"
+    cells = rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, raw_value)")
+    readings = cells.selectExpr(*keep, f"array({numbers})[place] AS attribute_no", "raw_value")
+    return readings.where("raw_value IS NOT NULL")

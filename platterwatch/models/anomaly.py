@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.smart import raw, raw_attributes, raw_readings
+from platterwatch.operators.joins import measured
 from platterwatch.operators.ordering import with_rank
 from platterwatch.schema import DRIVE
 
@@ -31,7 +32,8 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
 
     # Attribute 0 has no normal level and so no z-score; it keeps drives without readings in the result.
     readings = raw_readings(latest.withColumn(raw(0), F.expr("0L")), [0, *attributes], *DRIVE, "day")
-    departures = readings.join(normal, ["model", "attribute_no"], "left").withColumn("z", F.expr(f"({_LEVEL} - usual) / spread"))
+    departures = readings.join(measured(normal), ["model", "attribute_no"], "left")
+    departures = departures.withColumn("z", F.expr(f"({_LEVEL} - usual) / spread"))
     drives = departures.groupBy(*DRIVE, F.col("day").alias("last_day")).agg(
         F.expr("int(count(z)) AS attributes"),
         # The order of a sum changes its last digits, which must not reorder drives that are alike.

@@ -22,14 +22,17 @@ def hazard_ratios(rows: DataFrame) -> DataFrame:
     Lives whose first report lacks one of the three are left out. Ties are treated as by Breslow.
     """
     values = [power_on_hours() / 8760, celsius(), F.col("smart_5_raw") > 0]
-    reports = dated(rows, *DRIVE, "failure", *(value.cast("double").alias(name) for name, value in zip(FACTORS, values)))
+    reports = dated(
+        rows, *DRIVE, "failure", *(value.cast("double").alias(name) for name, value in zip(FACTORS, values))
+    )
     subjects = lives(reports, *(F.min_by(name, "day").alias(name) for name in FACTORS))
     subjects = checkpoint(subjects.select("duration_days", "failed", *FACTORS).dropna())
 
     coefficients = maximize(lambda trial: _partial_likelihood(subjects, trial), np.zeros(len(FACTORS)))
     ratios = ", ".join(f"'{name}', exp({value:.17e})" for name, value in zip(FACTORS, coefficients))
     counts = subjects.selectExpr("count(*) AS drives", "count_if(failed) AS failed")
-    return counts.selectExpr("*", f"stack({len(FACTORS)}, {ratios}) AS (factor, hazard_ratio)").select("factor", "drives", "failed", "hazard_ratio")
+    factors = counts.selectExpr("*", f"stack({len(FACTORS)}, {ratios}) AS (factor, hazard_ratio)")
+    return factors.select("factor", "drives", "failed", "hazard_ratio")
 
 
 def _partial_likelihood(subjects: DataFrame, coefficients: np.ndarray) -> Evaluation:
@@ -37,8 +40,12 @@ def _partial_likelihood(subjects: DataFrame, coefficients: np.ndarray) -> Evalua
     terms = ["1e0", *FACTORS]
     pairs = list(combinations_with_replacement(range(len(terms)), 2))
     weight = "exp(" + " + ".join(f"{value:.17e} * {name}" for name, value in zip(FACTORS, coefficients)) + ")"
-    sums = [f"sum(if(failed, {term}, 0))" for term in terms] + [f"sum(weight * {terms[i]} * {terms[j]})" for i, j in pairs]
-    durations = subjects.withColumn("weight", F.expr(weight)).groupBy("duration_days").agg(F.expr(f"array({', '.join(sums)})"))
+    sums = [f"sum(if(failed, {term}, 0))" for term in terms] + [
+        f"sum(weight * {terms[i]} * {terms[j]})" for i, j in pairs
+    ]
+    durations = subjects.withColumn("weight", F.expr(weight)).groupBy("duration_days").agg(
+        F.expr(f"array({', '.join(sums)})")
+    )
     longest_first = np.array([row[1] for row in sorted(durations.collect(), reverse=True)]).reshape(-1, len(sums))
 
     # The risk set of a duration is all lives that are at least as long.

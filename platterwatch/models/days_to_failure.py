@@ -37,7 +37,11 @@ def countdown_examples(rows: DataFrame) -> DataFrame:
         F.log1p(F.datediff("day", F.first("day").over(so_far))),
     )
     return reports.where("warnings > 0 AND day < failed_day").select(
-        *DRIVE, "day", "failed_day", F.datediff("failed_day", "day").alias("days_left"), array_to_vector(features).alias("features")
+        *DRIVE,
+        "day",
+        "failed_day",
+        F.datediff("failed_day", "day").alias("days_left"),
+        array_to_vector(features).alias("features"),
     )
 
 
@@ -52,6 +56,8 @@ def backtest(rows: DataFrame, first_day: date) -> DataFrame:
     if learning.isEmpty():
         predicted = F.lit(None).cast("double")
     else:
-        later = LinearRegression(solver="normal", regParam=0.01).fit(learning.withColumn("label", F.log("days_left"))).transform(later)
+        later = LinearRegression(solver="normal", regParam=0.01).fit(
+            learning.withColumn("label", F.log("days_left"))
+        ).transform(later)
         predicted = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(MAX_PREDICTED_DAYS))))
     return later.select(*DRIVE, F.col("day").alias("report_day"), "days_left", predicted.alias("predicted_days"))

@@ -49,8 +49,12 @@ class RiskModel:
             F.expr(f"count(fails_soon) + double({2 * SMOOTHING}) AS reports"),
             F.expr(f"count_if(fails_soon) + double({SMOOTHING}) AS failures"),
         )
-        examples = kinds.select(array_to_vector("kind").alias("features"), "reports", F.expr("failures / reports AS label"))
-        fit = GeneralizedLinearRegression(family="binomial", weightCol="reports", predictionCol="risk", regParam=1e-3, tol=1e-3)
+        examples = kinds.select(
+            array_to_vector("kind").alias("features"), "reports", F.expr("failures / reports AS label")
+        )
+        fit = GeneralizedLinearRegression(
+            family="binomial", weightCol="reports", predictionCol="risk", regParam=1e-3, tol=1e-3
+        )
         return cls(fit.fit(checkpoint(examples)))
 
     @classmethod
@@ -77,10 +81,18 @@ def backtest(rows: DataFrame, first_day: date, last_day: date, quality_location:
     tested = reports.where(F.col("date").between(first_day.isoformat(), last_day.isoformat()) & ~F.col("has_failed"))
     scores = checkpoint(model.score(tested).select(*DRIVE, "day", "fails_soon", "warning_count", "risk"))
 
-    rankings = scores.selectExpr("fails_soon", f"stack(2, 'risk', bigint(risk * {2**31}), 'warning_count', bigint(warning_count)) AS (score, value)")
+    rankings = scores.selectExpr(
+        "fails_soon",
+        f"stack(2, 'risk', bigint(risk * {2**31}), 'warning_count', bigint(warning_count)) AS (score, value)",
+    )
     quality = checkpoint(area_under_roc(rankings, "value", "fails_soon", ["score"], score_bits=32))
     quality.write.parquet(quality_location)
-    log.info("Area under the ROC curve from %s to %s: %s", first_day, last_day, {row.score: row.auc for row in quality.collect()})
+    log.info(
+        "Area under the ROC curve from %s to %s: %s",
+        first_day,
+        last_day,
+        {row.score: row.auc for row in quality.collect()},
+    )
     return scores.withColumnsRenamed({"day": "report_day", "fails_soon": f"fails_in_{HORIZON_DAYS}_days"})
 
 
@@ -97,4 +109,6 @@ def _features() -> Column:
     warnings = (F.expr(f"if({name} > 0, 1, 0)") for name in WARNING_COLUMNS)
     magnitudes = (F.expr(f"if({name} > 0, least(int(log2({name})), 10), 0)") for name in WARNING_COLUMNS)
     age = F.least(F.floor(F.coalesce(power_on_hours(), F.lit(0)) / 8760), F.lit(8))
-    return F.array(*warnings, *magnitudes, (warning_count() > 1).cast("int"), age, F.when(celsius() >= 40, 1).otherwise(0))
+    return F.array(
+        *warnings, *magnitudes, (warning_count() > 1).cast("int"), age, F.when(celsius() >= 40, 1).otherwise(0)
+    )

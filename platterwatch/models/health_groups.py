@@ -7,13 +7,13 @@ run empty. It iterates over distinct points with their numbers of drives; most o
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.smart import WARNING_COLUMNS
 from platterwatch.schema import DRIVE
-from platterwatch.workspace import checkpoint
+from platterwatch.workspace import checkpoint, checkpoint_and_count
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +30,16 @@ def health_groups(rows: DataFrame, group_count: int = 5) -> DataFrame:
     A drive's point is ln(1 + raw) of the warning attributes in its latest report.
     """
     latest = (F.expr(f"log1p(greatest(max_by({name}, day), 0)) AS {name}") for name in WARNING_COLUMNS)
-    drives = checkpoint(dated(rows, *DRIVE, *WARNING_COLUMNS).groupBy(*DRIVE).agg(F.max("day").alias("last_day"), *latest))
-    distinct = Observation()
-    points = drives.groupBy(*WARNING_COLUMNS).agg(F.count("*").alias("drives"))
-    points = checkpoint(points.observe(distinct, F.count("*").alias("points")))
-    centres, means = _settle(points, min(group_count, distinct.get["points"]))
+    drives = checkpoint(
+        dated(rows, *DRIVE, *WARNING_COLUMNS).groupBy(*DRIVE).agg(F.max("day").alias("last_day"), *latest)
+    )
+    points, point_count = checkpoint_and_count(drives.groupBy(*WARNING_COLUMNS).agg(F.count("*").alias("drives")))
+    centres, means = _settle(points, min(group_count, point_count))
 
     grouped = drives.selectExpr("*", f"{_nearest(centres)} AS health_group")
-    return grouped.selectExpr(*DRIVE, "last_day", "health_group", f"sqrt({_squared_distances(means)}[health_group]) AS distance")
+    return grouped.selectExpr(
+        *DRIVE, "last_day", "health_group", f"sqrt({_squared_distances(means)}[health_group]) AS distance"
+    )
 
 
 def _settle(points: DataFrame, group_count: int) -> tuple[list[Point], list[Point]]:
@@ -60,7 +62,9 @@ def _settle(points: DataFrame, group_count: int) -> tuple[list[Point], list[Poin
 
 def _summarize(points: DataFrame, group: str, previous_group: str = "NULL", squared_distance: str = "0") -> list[Row]:
     """One row per group that has points, in the order of their numbers."""
-    assigned = points.selectExpr("*", f"{group} AS number", f"{previous_group} AS previous", f"drives * {squared_distance} AS error")
+    assigned = points.selectExpr(
+        "*", f"{group} AS number", f"{previous_group} AS previous", f"drives * {squared_distance} AS error"
+    )
     mean = ", ".join(f"sum(drives * {name}) / sum(drives)" for name in WARNING_COLUMNS)
     worst = f"max(struct(error, array({', '.join(WARNING_COLUMNS)}) AS point))"
     aggregates = [
@@ -80,5 +84,8 @@ def _nearest(centres: list[Point]) -> str:
 
 
 def _squared_distances(centres: list[Point]) -> str:
-    sums = (" + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(WARNING_COLUMNS, centre)) for centre in centres)
+    sums = (
+        " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(WARNING_COLUMNS, centre))
+        for centre in centres
+    )
     return f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)"

@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platterwatch.models import anomaly, cox, days_to_failure, failure_risk, health_groups, risk_factors, shrinkage, weibull
+from platterwatch.models import (
+    anomaly,
+    cox,
+    days_to_failure,
+    failure_risk,
+    health_groups,
+    risk_factors,
+    shrinkage,
+    weibull,
+)
 from platterwatch.sources.tables import drive_stats, populated_drive_stats
 from platterwatch.workspace import fresh_location
 
@@ -32,9 +41,13 @@ def shrunk_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return shrinkage.shrunk_rates(drive_stats(spark, data_dir))
 
 
-def predict_failure(spark: SparkSession, data_dir: str, first_day: date = TEST_FROM, last_day: date = TEST_TO) -> DataFrame:
+def predict_failure(
+    spark: SparkSession, data_dir: str, first_day: date = TEST_FROM, last_day: date = TEST_TO
+) -> DataFrame:
     """Learn which reports precede a failure within 30 days, and try that on later months."""
-    return failure_risk.backtest(drive_stats(spark, data_dir), first_day, last_day, fresh_location(spark, "model_quality"))
+    return failure_risk.backtest(
+        drive_stats(spark, data_dir), first_day, last_day, fresh_location(spark, "model_quality")
+    )
 
 
 def predict_days_to_failure(spark: SparkSession, data_dir: str, first_day: date = TEST_FROM) -> DataFrame:

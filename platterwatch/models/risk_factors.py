@@ -64,7 +64,9 @@ def _by_newton(cells: DataFrame, models: list[tuple[str, int, float]]) -> DataFr
         for position, value in parts.groupBy("position").sum("value").collect():
             sums[position] = value
         explained, coupling = factors + sums[1 : 1 + len(logs)], sums[1 + len(logs) :].reshape(len(logs), len(logs))
-        return Evaluation(evidence @ logs - factors.sum() - sums[0], evidence - explained, np.diag(explained) - coupling)
+        return Evaluation(
+            evidence @ logs - factors.sum() - sums[0], evidence - explained, np.diag(explained) - coupling
+        )
 
     factors = np.exp(maximize(evaluate, np.log(evidence / expected)))
     return spark.createDataFrame(pa.table({"model": names, "risk_factor": factors}))
@@ -80,7 +82,9 @@ def _vault_sums(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Itera
         rates[batch["cells"].value_parent_indices().to_numpy(), model_no] = expected * factors[model_no]
         totals = 1 + rates.sum(axis=1)
         shares = rates / totals[:, None]
-        sums += np.concatenate([[evidence @ np.log(totals)], evidence @ shares, ((shares.T * evidence) @ shares).ravel()])
+        sums += np.concatenate(
+            [[evidence @ np.log(totals)], evidence @ shares, ((shares.T * evidence) @ shares).ravel()]
+        )
     positions = np.flatnonzero(sums)
     yield pa.record_batch({"position": positions, "value": sums[positions]})
 

@@ -24,7 +24,9 @@ def shrunk_rates(rows: DataFrame) -> DataFrame:
     expected = F.col("drive_days") * fleet_rate
     strength = _best_strength(models.select("failures", expected.alias("expected")))
     believed = expected * (strength + F.col("failures")) / (strength + expected)
-    return models.withColumns({"prior_strength": F.lit(strength), "shrunk_rate": annual_rate(believed, F.col("drive_days"))})
+    return models.withColumns(
+        {"prior_strength": F.lit(strength), "shrunk_rate": annual_rate(believed, F.col("drive_days"))}
+    )
 
 
 def _best_strength(models: DataFrame) -> float:
@@ -36,7 +38,8 @@ def _best_strength(models: DataFrame) -> float:
 
     def slopes(log_strengths: np.ndarray) -> list[float]:
         strengths = ", ".join(f"{value:.17e}" for value in np.exp(log_strengths))
-        slope = f"{_digamma('(a + failures)')} - {_digamma('a')} - log1p(expected / a) + (expected - failures) / (a + expected)"
+        gamma_part = f"{_digamma('(a + failures)')} - {_digamma('a')}"
+        slope = f"{gamma_part} - log1p(expected / a) + (expected - failures) / (a + expected)"
         trials = models.selectExpr("*", f"posexplode(array({strengths})) AS (point, a)")
         return [total for _, total in sorted(trials.groupBy("point").agg(F.expr(f"sum(a * ({slope}))")).collect())]
 
@@ -50,6 +53,8 @@ def _best_strength(models: DataFrame) -> float:
 def _digamma(x: str) -> str:
     """SQL for the derivative of lnGamma: its asymptotic series, taken ten steps up where it is accurate."""
     y = f"({x} + 10)"
-    series = " + ".join(f"pow({y}, {-power}) / {divisor}" for power, divisor in {1: 2, 2: 12, 4: -120, 6: 252, 8: -240, 10: 132}.items())
+    series = " + ".join(
+        f"pow({y}, {-power}) / {divisor}" for power, divisor in {1: 2, 2: 12, 4: -120, 6: 252, 8: -240, 10: 132}.items()
+    )
     steps = " + ".join(f"1 / ({x} + {step})" for step in range(10))
     return f"(ln{y} - ({series}) - ({steps}))"

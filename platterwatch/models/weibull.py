@@ -27,15 +27,27 @@ def weibull_fit(rows: DataFrame) -> DataFrame:
         F.expr(f"min_by(hours, {measured_day}) AS entry_hours"),
     ).where("entry_day <= end_day")
     exit_hours = "entry_hours + 24 * (datediff(end_day, entry_day) + 1)"
-    events = aged.selectExpr("model", f"stack(2, entry_hours, 1, 0, 0, {exit_hours}, 0, 1, int(failed)) AS (hours, entries, exits, failures)")
-    counts = events.groupBy("model", "hours").agg(*(F.sum(name).alias(name) for name in ("entries", "exits", "failures")))
-    return counts.groupBy("model").applyInPandas(_fit_model, "model string, drives bigint, failed bigint, shape double, scale_days double")
+    events = aged.selectExpr(
+        "model", f"stack(2, entry_hours, 1, 0, 0, {exit_hours}, 0, 1, int(failed)) AS (hours, entries, exits, failures)"
+    )
+    counts = events.groupBy("model", "hours").agg(
+        *(F.sum(name).alias(name) for name in ("entries", "exits", "failures"))
+    )
+    return counts.groupBy("model").applyInPandas(
+        _fit_model, "model string, drives bigint, failed bigint, shape double, scale_days double"
+    )
 
 
 def _fit_model(counts: pd.DataFrame) -> pd.DataFrame:
     failed = counts["failures"].sum()
     shape, scale_days = _maximize(counts[counts["hours"] > 0]) if failed >= MIN_FAILURES else (np.nan, np.nan)
-    fit = {"model": counts["model"].iloc[0], "drives": counts["exits"].sum(), "failed": failed, "shape": shape, "scale_days": scale_days}
+    fit = {
+        "model": counts["model"].iloc[0],
+        "drives": counts["exits"].sum(),
+        "failed": failed,
+        "shape": shape,
+        "scale_days": scale_days,
+    }
     return pd.DataFrame([fit])
 
 

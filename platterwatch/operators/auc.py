@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 DIGIT_BITS = 16
 
 
-def area_under_roc(rows: DataFrame, score: str, is_positive: str, group: Sequence[str], score_bits: int = 64) -> DataFrame:
-    """Per group: ``positives``, ``negatives``, and ``auc``, the share of their pairs that an integer score orders rightly.
+def area_under_roc(
+    rows: DataFrame, score: str, is_positive: str, group: Sequence[str], score_bits: int = 64
+) -> DataFrame:
+    """Per group: ``positives``, ``negatives``, and ``auc``, the share of their pairs that the score orders rightly.
 
-    Scores lie within 2^``score_bits`` of 0, and ties count half. The pairs are counted as in a merge sort: from counts per distinct score, ranges
-    of neighbouring scores are merged into ever wider ones, and at each merge a range's positives
-    win against all negatives of the lower ranges.
+    Scores are integers less than 2^``score_bits`` from 0, and ties count half. The pairs are counted
+    as in a merge sort: from counts per distinct score, ranges of neighbouring scores are merged into
+    ever wider ones, and at each merge a range's positives win against all negatives of the lower ranges.
     """
     ranges = rows.groupBy(*group, F.col(score).cast("bigint").alias("prefix")).agg(
         F.count_if(is_positive).alias("positives"), F.count_if(~F.col(is_positive)).alias("negatives")
@@ -22,7 +24,11 @@ def area_under_roc(rows: DataFrame, score: str, is_positive: str, group: Sequenc
     ranges = ranges.withColumn("wins", F.expr("5e-1 * positives * negatives"))
     lower = Window.partitionBy(*group, "wider").orderBy("prefix").rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
-    merged = [F.expr(text) for text in ("sum(positives) AS positives", "sum(negatives) AS negatives", "sum(wins + positives * beaten) AS wins")]
+    merged = [
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(negatives) AS negatives"),
+        F.expr("sum(wins + positives * beaten) AS wins"),
+    ]
     for _ in range(0, score_bits, DIGIT_BITS):
         # Division, unlike a shift, takes negative and positive scores to the same range in the end.
         ranges = ranges.withColumn("wider", F.expr(f"prefix div {2**DIGIT_BITS}")).withColumn("beaten", beaten)

@@ -68,7 +68,8 @@ def coerce_types(packed: DataFrame) -> DataFrame:
     typed = {name: f"try_cast(leading_numbers[{i}] AS {SQL_TYPES[name]})" for i, name in enumerate(_LEADING_INTEGERS)}
     lost = " + ".join(f"int({name} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items())
     typed["smart_values"] = "kept"
-    typed["smart_nos"] = "if(size(kept) = size(numbers), smart_nos, filter(smart_nos, (n, i) -> numbers[i] IS NOT NULL))"
+    typed["smart_nos"] = """
+        if(size(kept) = size(numbers), smart_nos, filter(smart_nos, (n, i) -> numbers[i] IS NOT NULL))"""
     return both.selectExpr(
         *(f"{typed.get(name, name)} AS {name}" for name in packed.columns),
         f"size(numbers) - size(kept) + {lost} AS cells_uncastable",

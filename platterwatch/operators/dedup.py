@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import text_literal
 from platterwatch.functions.days import month_number
+from platterwatch.operators.joins import bounded
 from platterwatch.schema import KEY
 
 # A batch with more distinct date texts than this is matched against the whole table.
 MAX_LISTED_DATES = 10_000
-# No more 8-byte key hashes, and no more rows, than this are ever broadcast.
+# No more 8-byte key hashes than this are ever broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
-MAX_BROADCAST_ROWS = 200_000
 
 
 def first_wins(rows: DataFrame, *load_order: str) -> DataFrame:
@@ -53,8 +53,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     dates on which the batch has the fewest rows, as many as fit the broadcast bound, stored rows
     must also match the hash of a batch key.
 
-    The result says how to join it: by broadcast if the batch's size bounds it, else by shuffle. Left
-    to itself, Spark takes a few of 521 columns for a sliver of the table and broadcasts far too much.
+    The result is marked for a join: to be broadcast if the batch is small, and else to be shuffled.
     """
     counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number())
     dates = counted.orderBy("size", "date").limit(MAX_LISTED_DATES + 1).collect()
@@ -69,7 +68,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     hashes = batch.where(~on_busy_date).select(F.xxhash64(*KEY).alias("key_hash"))
     on_sparse_dates = stored.where(_date_in(texts[:sparse_count]))
     by_hash = on_sparse_dates.join(F.broadcast(hashes), F.xxhash64(*KEY) == F.col("key_hash"), "left_semi")
-    return stored.where(on_busy_date).union(by_hash).hint("broadcast" if sum(sizes) <= MAX_BROADCAST_ROWS else "merge")
+    return bounded(stored.where(on_busy_date).union(by_hash), max_rows=sum(sizes))
 
 
 def _date_in(texts: list[str]) -> Column:

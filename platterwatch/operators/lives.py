@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.rates import is_failure
+from platterwatch.operators.joins import measured
 from platterwatch.schema import DRIVE
 
 
@@ -37,16 +38,17 @@ def with_life_end(dated_rows: DataFrame) -> DataFrame:
     """Give every dated row its drive's ``failed_day`` and ``end_day``."""
     drive = Window.partitionBy(*DRIVE)
     failed_day = first_failure().over(drive)
-    return dated_rows.withColumns({"failed_day": failed_day, "end_day": F.coalesce(failed_day, F.max("day").over(drive))})
+    return dated_rows.withColumns(
+        {"failed_day": failed_day, "end_day": F.coalesce(failed_day, F.max("day").over(drive))}
+    )
 
 
 def failed_drives(rows: DataFrame) -> DataFrame:
-    """The drives that failed, with their ``failed_day``.
+    """The drives that failed, with their ``failed_day``, ready to be joined to the table.
 
-    Failures are rare, so they get a scan of their own with the filter pushed down. Where the result
-    is small, Spark joins it to the table without shuffling that.
+    Failures are rare, so a scan of their own, with the filter pushed down, is cheaper than a window.
     """
-    return dated(rows.where("failure = 1"), *DRIVE).groupBy(*DRIVE).agg(F.min("day").alias("failed_day"))
+    return measured(dated(rows.where("failure = 1"), *DRIVE).groupBy(*DRIVE).agg(F.min("day").alias("failed_day")))
 
 
 def rows_of_failed_drives(rows: DataFrame, *columns: str | Column) -> DataFrame:

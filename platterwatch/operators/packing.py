@@ -51,7 +51,9 @@ def unpack(packed: DataFrame, columns: Collection[str]) -> DataFrame:
     # Picking the cells inside a lambda keeps them out of whole-stage code, where they would make one
     # method too long for the JVM to compile.
     fields = ", ".join(f"get(cells, {index}) AS {name}" for index, name in enumerate(wanted))
-    return packed.selectExpr("* EXCEPT (smart_nos, smart_values)", f"inline(transform(array({spaced}), cells -> struct({fields})))")
+    return packed.selectExpr(
+        "* EXCEPT (smart_nos, smart_values)", f"inline(transform(array({spaced}), cells -> struct({fields})))"
+    )
 
 
 def smart_cell(name: str) -> str:
@@ -77,7 +79,9 @@ def align_schema(packed: DataFrame) -> DataFrame:
     others = packed.drop("smart_nos", "smart_values").columns
     null = f"CAST(NULL AS {packed.schema['smart_values'].dataType.elementType.simpleString()})"
     parts = (
-        unpack(part, filled).selectExpr(*others, *(name if name in filled else f"{null} AS {name}" for name in SMART_COLUMNS))
+        unpack(part, filled).selectExpr(
+            *others, *(name if name in filled else f"{null} AS {name}" for name in SMART_COLUMNS)
+        )
         for part, filled in split_by_width(packed) or [(packed, set())]
     )
     return reduce(DataFrame.union, parts)

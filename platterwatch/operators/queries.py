@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.operators import conform, dedup, packing
 from platterwatch.operators.headers import LAYOUT
-from platterwatch.operators.validation import SOUND, check_units, report_rejects, sound_records
+from platterwatch.operators.validation import SOUND, accepted_records, check_units, report_rejects, sound_records
 from platterwatch.schema import KEY, LEADING_COLUMNS, SMART_COLUMNS
 from platterwatch.sources import tables
 from platterwatch.workspace import Workspace, checkpoint, fresh_location, spread
@@ -30,14 +30,14 @@ def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate the records that have all five required fields from the others, and say what those lack."""
-    packed = conform.bind_cells(accepted_records(spark, data_dir))
+    packed = _packed_text(spark, data_dir)
     complete, set_aside = conform.separate_incomplete(packed, fresh_location(spark, "records"))
     return complete.union(set_aside).select(*_RECORD, "is_complete", "missing_fields")
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every record's integers without failing on dirty cells, and count what could not be converted."""
-    return conform.coerce_types(conform.bind_cells(accepted_records(spark, data_dir))).select(
+    return conform.coerce_types(_packed_text(spark, data_dir)).select(
         *_RECORD,
         "capacity_bytes",
         "failure",
@@ -50,7 +50,7 @@ def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map records of any column subset and order onto the 521 columns; show the SMART cells as one text."""
-    aligned = packing.align_schema(checkpoint(conform.bind_cells(accepted_records(spark, data_dir))))
+    aligned = packing.align_schema(checkpoint(_packed_text(spark, data_dir)))
     labelled = ", ".join(f"concat('{name}=', {name})" for name in SMART_COLUMNS)
     return aligned.selectExpr(*_RECORD, *LEADING_COLUMNS, f"concat_ws(';', array_compact(array({labelled}))) AS smart")
 
@@ -65,7 +65,6 @@ def new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.new_rows_only(tables.incoming_stats(spark, data_dir), tables.drive_stats(spark, data_dir).select(*KEY))
 
 
-def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the data folder's sound units, each with its unit's layout."""
-    records = tables.unit_records(spark, data_dir)
-    return sound_records(check_units(tables.unit_headers(spark, data_dir), records), records)
+def _packed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = accepted_records(tables.unit_headers(spark, data_dir), tables.unit_records(spark, data_dir))
+    return conform.bind_cells(records)

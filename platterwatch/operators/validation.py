@@ -69,6 +69,11 @@ def sound_records(units: DataFrame, records: DataFrame) -> DataFrame:
     return striped.join(stripes.hint("merge"), ["unit_id", "stripe"]).drop("stripe")
 
 
+def accepted_records(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of the sound units, for callers that need no verdicts."""
+    return sound_records(check_units(headers, records), records)
+
+
 def report_rejects(units: DataFrame, location: str) -> None:
     """Write the units that are not sound, with their reasons, to a new table, and log where it is."""
     observation = Observation()

@@ -10,9 +10,9 @@ from platterwatch.audits.totals import control_totals
 from platterwatch.operators.conform import typed_records
 from platterwatch.operators.dedup import first_wins
 from platterwatch.operators.packing import pack, smart_text
-from platterwatch.operators.queries import accepted_records
-from platterwatch.operators.validation import BAD_HEADER
+from platterwatch.operators.validation import BAD_HEADER, accepted_records
 from platterwatch.plans.load import LOADED, NOT_REACHED, LoadHalted, load
+from platterwatch.plans.stores import new_store, store_of_history
 from platterwatch.schema import LEADING_COLUMNS
 from platterwatch.sinks.jdbc import embedded_table
 from platterwatch.sinks.store import REPORT_COUNTS, Store
@@ -56,7 +56,9 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load(roots, store)
 
     totals = control_totals(store.packed_rows())
-    earlier = before.selectExpr("date", "model", "true AS is_history").union(between.selectExpr("date", "model", "false"))
+    earlier = before.selectExpr("date", "model", "true AS is_history").union(
+        between.selectExpr("date", "model", "false")
+    )
     counts = earlier.groupBy("date", "model").agg(
         F.expr("count_if(is_history) AS rows_before"), F.expr("count_if(NOT is_history) AS rows_between")
     )
@@ -123,6 +125,15 @@ def live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.union(reading("after"))
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to the history, merge the small files its late rows leave behind, and return control totals."""
+    store = store_of_history(spark, data_dir)
+    with store.run() as run:
+        run.add(tables.incoming_stats(spark, data_dir), "load_seq")
+    store.compact()
+    return control_totals(store.packed_rows())
+
+
 def user_sql_over_store(spark: SparkSession, data_dir: str, query: str = MODEL_OVERVIEW_SQL) -> DataFrame:
     """Reopen a store of the history in a new session, and answer SQL over its table and views."""
     location = store_of_history(spark, data_dir).location
@@ -133,21 +144,9 @@ def user_sql_over_store(spark: SparkSession, data_dir: str, query: str = MODEL_O
 
 def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the units' rows to an embedded database twice; return control totals read back from it."""
-    records = checkpoint(typed_records(accepted_records(spark, data_dir)))
-    rows = first_wins(records.where("is_complete"), "unit_id", "row_no")
+    records = accepted_records(tables.unit_headers(spark, data_dir), tables.unit_records(spark, data_dir))
+    rows = first_wins(checkpoint(typed_records(records)).where("is_complete"), "unit_id", "row_no")
     with embedded_table(spark, fresh_location(spark, "database")) as table:
         table.deliver(rows)
         table.deliver(rows)
         return checkpoint(control_totals(pack(table.read())))
-
-
-def new_store(spark: SparkSession) -> Store:
-    """A store, not yet created, in a fresh place in the shared folder."""
-    return Store(spark, fresh_location(spark, "store"))
-
-
-def store_of_history(spark: SparkSession, data_dir: str) -> Store:
-    """A new store that holds the data folder's ``drive_stats``."""
-    store = new_store(spark)
-    store.import_history(tables.populated_drive_stats(spark, data_dir))
-    return store

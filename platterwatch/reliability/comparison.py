@@ -76,5 +76,8 @@ def rate_shifts(rows: DataFrame, min_days: int = 30) -> DataFrame:
     scored = candidates.withColumn("gain", F.expr(f"{apart} - {together}"))
     best = scored.withColumn("top_gain", F.max("gain").over(model)).where(f"gain >= top_gain - {GAIN_TOLERANCE}")
     earliest = best.withColumn("shift_day", F.min("day").over(model)).where("day = shift_day")
-    rates = (annual_rate(F.col(f"failures_{side}"), F.col(f"rows_{side}")).alias(f"rate_{side}") for side in ("before", "after"))
+    rates = (
+        annual_rate(F.col(f"failures_{side}"), F.col(f"rows_{side}")).alias(f"rate_{side}")
+        for side in ("before", "after")
+    )
     return earliest.select("model", "shift_day", "gain", *rates)

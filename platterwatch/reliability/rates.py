@@ -46,7 +46,9 @@ def by_quarter(rows: DataFrame) -> DataFrame:
     """Each model's rate in each calendar quarter, and over its whole history up to that quarter's end."""
     per_drive = dated(rows, *DRIVE, "failure").groupBy(*DRIVE, F.trunc("day", "quarter").alias("quarter_start"))
     quarters = _over_drives(per_drive.agg(*count_exposure()), "model", "quarter_start")
-    return quarters.withColumn("rate_to_date", annual_rate(*_sums_over(Window.partitionBy("model").orderBy("quarter_start"))))
+    return quarters.withColumn(
+        "rate_to_date", annual_rate(*_sums_over(Window.partitionBy("model").orderBy("quarter_start")))
+    )
 
 
 def by_brand(rows: DataFrame, brand_prefixes: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def by_brand(rows: DataFrame, brand_prefixes: DataFrame) -> DataFrame:
     starts = model_exposure(rows).withColumn("lengths", lengths).withColumn("length", F.explode_outer("lengths"))
     matches = starts.withColumn("model_prefix", F.left("model", "length")).join(brands, "model_prefix", "left")
     longest = F.max_by("brand", F.when(F.col("brand").isNotNull(), F.col("length")))
-    models = matches.groupBy("model", "drive_days", "failures").agg(F.coalesce(longest, F.lit("unknown")).alias("brand"))
+    models = matches.groupBy("model", "drive_days", "failures").agg(
+        F.coalesce(longest, F.lit("unknown")).alias("brand")
+    )
     return with_annual_rate(models.groupBy("brand").agg(F.count("*").alias("models"), *sum_exposure()))
 
 
@@ -88,14 +92,18 @@ def by_temperature(rows: DataFrame, lookback_days: int = 30, band_width: int = 5
         )
         return through_yesterday - before_lookback
 
-    sums = readings.select("failure", recent(F.sum("celsius")).alias("total"), recent(F.count("celsius")).alias("readings"))
+    sums = readings.select(
+        "failure", recent(F.sum("celsius")).alias("total"), recent(F.count("celsius")).alias("readings")
+    )
     band = F.expr(f"if(readings > 0, int(total div (readings * {band_width})) * {band_width}, -1)")
     return with_annual_rate(sums.groupBy(band.alias("band_celsius")).agg(*count_exposure()))
 
 
 def by_cohort(rows: DataFrame) -> DataFrame:
     """Each model's rate by the month its drives were first seen and the calendar months since."""
-    months = dated(rows, *DRIVE, "failure").groupBy(*DRIVE, F.trunc("day", "month").alias("month")).agg(*count_exposure())
+    months = dated(rows, *DRIVE, "failure").groupBy(
+        *DRIVE, F.trunc("day", "month").alias("month")
+    ).agg(*count_exposure())
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*DRIVE)))
     months = months.withColumn("months_in_service", F.months_between("month", "cohort_month").cast("int"))
     return _over_drives(months, "model", "cohort_month", "months_in_service")

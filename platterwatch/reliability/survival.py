@@ -40,8 +40,12 @@ def log_rank(rows: DataFrame) -> DataFrame:
     fleet_at_risk, fleet_failed = F.sum("at_risk").over(fleet), F.sum("failed").over(fleet)
     share = F.col("at_risk") / fleet_at_risk
     tie_correction = F.coalesce(F.try_divide(fleet_at_risk - fleet_failed, fleet_at_risk - 1), F.lit(0.0))
-    terms = days.withColumns({"expected": fleet_failed * share, "variance": fleet_failed * share * (1 - share) * tie_correction})
+    terms = days.withColumns(
+        {"expected": fleet_failed * share, "variance": fleet_failed * share * (1 - share) * tie_correction}
+    )
     models = terms.groupBy("model").agg(
-        F.sum("failed").alias("observed"), F.sum("expected").alias("expected"), F.sum("variance").alias("score_variance")
+        F.sum("failed").alias("observed"), F.sum("expected").alias("expected"), F.sum("variance").alias(
+            "score_variance"
+        )
     )
     return models.withColumn("chi_square", F.expr("try_divide(pow(observed - expected, 2), score_variance)"))

@@ -25,7 +25,9 @@ class BatchLog:
 
     def batches(self) -> dict[int, str]:
         """The folder of each complete batch."""
-        folders = sorted(f"{self.location}/{entry.base_name}" for entry in files.children(self.location) if not entry.is_file)
+        folders = sorted(
+            f"{self.location}/{entry.base_name}" for entry in files.children(self.location) if not entry.is_file
+        )
         complete = (folder for folder in folders if files.exists(f"{folder}/_SUCCESS"))
         return {int(folder.rpartition("/")[2].partition("_")[0]): folder for folder in complete}
 
@@ -51,7 +53,9 @@ class BatchLog:
     def _scan(self, folders: list[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)).limit(0)
+        return self.spark.range(0).select(
+            *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        ).limit(0)
 
 
 class VersionedTable(BatchLog):

@@ -30,24 +30,30 @@ def qualified(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
-def publish(spark: SparkSession, database: str, table_location: str) -> None:
+def publish(spark: SparkSession, database: str, database_location: str, table_location: str) -> None:
     """Register a table's files and define the views that are missing. Doing it again changes nothing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)}")
-    known = {row.tableName for row in spark.sql(f"SHOW TABLES IN {qualified(database)}").collect() if not row.isTemporary}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION {_quoted(database_location)}")
+    known = {
+        row.tableName for row in spark.sql(f"SHOW TABLES IN {qualified(database)}").collect() if not row.isTemporary
+    }
     name = _TABLE_PREFIX + hashlib.sha256(table_location.encode()).hexdigest()[:12]
     table = qualified(database, name)
     if name not in known:
         _withdraw(spark, database, known)
         known = set()
         columns = ", ".join(f"{column} {sql_type}" for column, sql_type in SQL_TYPES.items())
-        location = table_location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (month int) LOCATION '{location}'")
+        layout = f"USING parquet PARTITIONED BY (month int) LOCATION {_quoted(table_location)}"
+        spark.sql(f"CREATE TABLE {table} ({columns}) {layout}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     for view, query in VIEWS.items():
         if view not in known:
             spark.sql(f"CREATE VIEW {qualified(database, view)} AS {query.format(table=table)}")
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _withdraw(spark: SparkSession, database: str, known: set[str]) -> None:
     """Drop what was published for an earlier table. That table is external, so its files stay."""
     for view in known.intersection(VIEWS):

@@ -4,7 +4,7 @@
 
     <store>/generation-000001/drive_stats/month=202407/*.parquet
                               load_report/*.parquet
-                              journal/000001.json
+                              journal/*.json
 
 Files are only ever added. A clean load fills the next generation, which replaces the old one at the
 moment its journal is written, so a reload that fails costs nothing. A store takes one writer at a time.
@@ -16,7 +16,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -87,7 +87,9 @@ class Generation:
         return self.spark.read.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
 
     def is_empty(self) -> bool:
-        months = (entry.base_name for entry in files.children(self.table_location) if entry.base_name.startswith("month="))
+        months = (
+            entry.base_name for entry in files.children(self.table_location) if entry.base_name.startswith("month=")
+        )
         entries = (entry for month in months for entry in files.children(f"{self.table_location}/{month}"))
         return not any(entry.extension == "parquet" and entry.base_name != _SCHEMA_FILE for entry in entries)
 
@@ -98,20 +100,23 @@ class Generation:
 
     def schema_version(self) -> int | None:
         """The version in the latest journal entry; None if the generation never came into use."""
-        entries = self._journal_entries()
-        if not entries:
-            return None
-        return json.loads(files.read_bytes(f"{self.journal_location}/{max(entries)}"))["schema_version"]
+        entries = self._read_entries(self._journal_files()[-1:])
+        return entries[-1]["schema_version"] if entries else None
 
-    def note(self, event: str, schema_version: int, run_id: str | None = None, at: datetime | None = None) -> None:
-        """Add an entry to the journal."""
-        at = at or datetime.now(UTC)
-        entry = {"event": event, "run_id": run_id, "at": at.isoformat(), "schema_version": schema_version}
-        name = f"{len(self._journal_entries()) + 1:09d}.json"
-        files.write_bytes(f"{self.journal_location}/{name}", json.dumps(entry).encode())
+    def journal(self) -> list[dict]:
+        return self._read_entries(self._journal_files())
+
+    def note(self, *entries: dict) -> None:
+        """Add entries to the journal, all at once."""
+        location = f"{self.journal_location}/{len(self._journal_files()) + 1:09d}.json"
+        files.write_bytes(location, "\n".join(map(json.dumps, entries)).encode())
 
-    def _journal_entries(self) -> list[str]:
-        return [entry.base_name for entry in files.children(self.journal_location) if entry.extension == "json"]
+    def _journal_files(self) -> list[str]:
+        return sorted(entry.base_name for entry in files.children(self.journal_location) if entry.extension == "json")
+
+    def _read_entries(self, names: list[str]) -> list[dict]:
+        contents = (files.read_bytes(f"{self.journal_location}/{name}") for name in names)
+        return [json.loads(line) for content in contents for line in content.splitlines()]
 
 
 @dataclass(frozen=True)
@@ -123,6 +128,11 @@ class Run:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    def event(self, name: str, at: datetime | None = None) -> dict:
+        """A journal entry about this run, by default timed now."""
+        at = at or datetime.now(UTC)
+        return {"event": name, "run_id": self.run_id, "at": at.isoformat(), "schema_version": self.schema_version}
+
     def add(self, batch: DataFrame, *load_order: str) -> None:
         """Store the new rows of a batch that has the key and any other columns of the table."""
         self.append(checkpoint(self.new_rows(batch, *load_order)))
@@ -197,20 +207,15 @@ class Store:
         """
         current = self._find_current()
         generation = self._start_generation() if clean or not current else current
-        stored_version = generation.schema_version()
-        run = Run(generation, SCHEMA_VERSION if stored_version is None else stored_version)
-        if run.schema_version > SCHEMA_VERSION:
-            raise SchemaTooNew(
-                f"The schema of {self.location} is too new: it has version {run.schema_version}, "
-                f"and this library knows up to {SCHEMA_VERSION}."
-            )
-        replacing = clean and current is not None
-        if not replacing:
-            generation.note("opened", run.schema_version, run.run_id, run.started_at)
-        yield run
-        if replacing:
-            generation.note("opened", run.schema_version, run.run_id, run.started_at)
-        generation.note("closed", run.schema_version, run.run_id)
+        run = self._begin(generation)
+        opened = run.event("opened", run.started_at)
+        if clean and current:
+            yield run
+            generation.note(opened, run.event("closed"))
+        else:
+            generation.note(opened)
+            yield run
+            generation.note(run.event("closed"))
         self.publish_views()
 
     def import_history(self, rows: DataFrame) -> None:
@@ -220,6 +225,20 @@ class Store:
                 raise ValueError(f"{self.location} already holds rows; add to it with Run.add or a load.")
             run.append(rows)
 
+    def compact(self) -> None:
+        """Rewrite the table in few large files. Every load adds a file to each month that it has a late row for.
+
+        Rows, reports, journal and schema version carry over to a new generation, which takes over
+        only once it is whole.
+        """
+        current = self._current()
+        run = self._begin(current)
+        successor = self._start_generation()
+        replace(run, generation=successor).append_packed(checkpoint(self.packed_rows()))
+        current.reports().hint("rebalance").write.parquet(successor.report_location)
+        successor.note(*current.journal(), run.event("opened", run.started_at), run.event("closed"))
+        self.publish_views()
+
     def rows(self) -> DataFrame:
         """The rows stored at this moment, in all 521 columns."""
         return self._current().table().drop("month")
@@ -240,23 +259,24 @@ class Store:
         """When each run opened and closed the store. One that broke off has no ``closed_at``."""
         journal = self.spark.read.schema(_JOURNAL_SCHEMA).json(self._current().journal_location)
         times = (F.expr(f"max(if(event = '{event}', at, NULL)) AS {event}_at") for event in ("opened", "closed"))
-        return journal.where("run_id IS NOT NULL").groupBy("run_id", "schema_version").agg(*times)
+        return journal.where("event != 'migrated'").groupBy("run_id", "schema_version").agg(*times)
 
     def schema_version(self) -> int:
         return self._current().schema_version()
 
     def set_schema_version(self, version: int) -> None:
         """Record a new schema version, as a migration does when it has finished."""
-        self._current().note("migrated", version)
+        current = self._current()
+        current.note(Run(current, version).event("migrated"))
 
     def retired_locations(self) -> list[str]:
-        """Generations that a clean load has replaced. Remove them once no reader needs them."""
+        """Generations that a clean load or a compaction has replaced. Remove them once no reader needs them."""
         current = self._current().location
         return [generation.location for generation in self._generations() if generation.location < current]
 
     def publish_views(self) -> None:
         """Make the table and its views known to this session, and show them the latest files."""
-        catalog.publish(self.spark, self.database, self._current().table_location)
+        catalog.publish(self.spark, self.database, f"{self.location}/catalog", self._current().table_location)
 
     def view(self, name: str) -> DataFrame:
         """One of the published views, such as ``failure_rates``."""
@@ -271,6 +291,15 @@ class Store:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
+    def _begin(self, generation: Generation) -> Run:
+        version = generation.schema_version()
+        if version is not None and version > SCHEMA_VERSION:
+            raise SchemaTooNew(
+                f"The schema of {self.location} is too new: it has version {version}, "
+                f"and this library knows up to {SCHEMA_VERSION}."
+            )
+        return Run(generation, SCHEMA_VERSION if version is None else version)
+
     def _generations(self) -> list[Generation]:
         names = sorted(entry.base_name for entry in files.children(self.location))
         return [Generation(self.spark, f"{self.location}/{name}") for name in names if name.startswith("generation-")]

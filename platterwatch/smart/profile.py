@@ -27,7 +27,10 @@ def write_long_table(rows: DataFrame, location: str) -> DataFrame:
 
     arrays = spread(rows.selectExpr(*KEY, f"{cells('raw')} AS raws", f"{cells('normalized')} AS normalized"))
     readings = arrays.selectExpr(*KEY, "normalized", "posexplode(raws) AS (place, raw_value)").selectExpr(
-        *KEY, f"array({', '.join(map(str, reported))})[place] AS attribute_no", "raw_value", "normalized[place] AS normalized_value"
+        *KEY,
+        f"array({', '.join(map(str, reported))})[place] AS attribute_no",
+        "raw_value",
+        "normalized[place] AS normalized_value",
     )
     readings = readings.where("coalesce(raw_value, normalized_value) IS NOT NULL")
     readings.write.partitionBy("attribute_no").parquet(location)
@@ -55,11 +58,14 @@ def coverage(rows: DataFrame) -> DataFrame:
 def correlations(rows: DataFrame, attributes: Sequence[int] = HEALTH_ATTRIBUTES) -> DataFrame:
     """Pearson's coefficient of ln(1 + raw) for each two attributes, over the rows where both are 0 or more."""
     pairs = list(combinations(sorted(attributes), 2))
-    logs = rows.selectExpr(*(f"if({raw(number)} >= 0, log1p({raw(number)}), NULL) AS log_{number}" for number in attributes))
+    logs = rows.selectExpr(
+        *(f"if({raw(number)} >= 0, log1p({raw(number)}), NULL) AS log_{number}" for number in attributes)
+    )
     cells = ", ".join(f"{a}, {b}, log_{a}, log_{b}" for a, b in pairs)
     points = logs.selectExpr(f"stack({len(pairs)}, {cells}) AS (attribute_a, attribute_b, x, y)").dropna()
     # Rounding can leave a constant a tiny variance, so constants are told by their range.
-    coefficient = "if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
+    coefficient = """
+        if(min(x) < max(x) AND min(y) < max(y), try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"""
     measured = points.groupBy("attribute_a", "attribute_b").agg(
         F.count("*").alias("row_count"), F.expr(coefficient).alias("correlation")
     )
@@ -75,10 +81,13 @@ def quantiles(rows: DataFrame, sketch_size: int = 4000) -> DataFrame:
     64-bit integers: ``approx_percentile`` works in doubles and would return values no drive reported.
     """
     sketches = (
-        f"struct({number} AS attribute_no, count({cell}) AS readings, kll_sketch_agg_bigint({cell}, {sketch_size}) AS sketch)"
+        f"struct({number} AS attribute_no, count({cell}) AS readings, "
+        f"kll_sketch_agg_bigint({cell}, {sketch_size}) AS sketch)"
         for number, cell in [(number, raw(number)) for number in raw_attributes(rows)] or [(0, "bigint(NULL)")]
     )
     models = rows.groupBy("model").agg(F.expr(f"array({', '.join(sketches)}) AS attributes"))
-    estimates = (f"kll_sketch_get_quantile_bigint(sketch, double({share})) AS {name}" for name, share in QUANTILES.items())
+    estimates = (
+        f"kll_sketch_get_quantile_bigint(sketch, double({share})) AS {name}" for name, share in QUANTILES.items()
+    )
     reported = models.selectExpr("model", "inline(attributes)").where("readings > 0")
     return reported.selectExpr("model", "attribute_no", "readings", *estimates)

@@ -10,6 +10,9 @@ SELECT attribute_no, threshold,
        (SELECT count(failed_day) FROM lives) - caught AS missed,
        caught / nullif(caught + false_alarms, 0) AS rule_precision,
        caught / (SELECT nullif(count(failed_day), 0) FROM lives) AS rule_recall
-FROM (SELECT unnest([1, 2, 5, 10, 20, 50, 100]) AS threshold, * FROM unnest([5, 187, 188, 197, 198]) AS _ (attribute_no))
+FROM (
+    SELECT attribute_no, unnest([1, 2, 5, 10, 20, 50, 100]) AS threshold
+    FROM (SELECT unnest([5, 187, 188, 197, 198]) AS attribute_no)
+)
 LEFT JOIN peaks USING (attribute_no)
 GROUP BY attribute_no, threshold

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
@@ -52,7 +52,9 @@ def lead_times(rows: DataFrame) -> DataFrame:
 def before_failure(rows: DataFrame, max_days: int = 60) -> DataFrame:
     """Per warning attribute and day before the first failure: the share above 0 and exact quantiles."""
     countdown = rows_of_failed_drives(rows, *WARNING_COLUMNS).withColumn("days_before", F.datediff("failed_day", "day"))
-    readings = raw_readings(countdown.where(F.col("days_before").between(0, max_days)), WARNING_ATTRIBUTES, "days_before")
+    readings = raw_readings(
+        countdown.where(F.col("days_before").between(0, max_days)), WARNING_ATTRIBUTES, "days_before"
+    )
     group = ["attribute_no", "days_before"]
     values = readings.groupBy(*group, "raw_value").agg(F.count("*").alias("drives"))
     ranked = with_running_total(values, "up_to", F.col("drives"), ["raw_value"], within=group, total_name="total")
@@ -72,7 +74,8 @@ def threshold_sweep(rows: DataFrame, thresholds: Sequence[int] = THRESHOLDS) ->
     """
     rules = list(product(WARNING_ATTRIBUTES, thresholds))
     fired = (
-        f"struct({number} AS attribute_no, {limit} AS threshold, min(if({raw(number)} >= {limit}, day, NULL)) AS fired_day)"
+        f"struct({number} AS attribute_no, {limit} AS threshold, "
+        f"min(if({raw(number)} >= {limit}, day, NULL)) AS fired_day)"
         for number, limit in rules
     )
     drives = lives(dated(rows, *DRIVE, "failure", *WARNING_COLUMNS), F.expr(f"array({', '.join(fired)}) AS rules"))
@@ -83,5 +86,7 @@ def threshold_sweep(rows: DataFrame, thresholds: Sequence[int] = THRESHOLDS) ->
     )
     every_rule = rows.sparkSession.sql(f"VALUES {', '.join(map(str, rules))} AS rules (attribute_no, threshold)")
     return every_rule.join(verdicts, ["attribute_no", "threshold"], "left").fillna(0).selectExpr(
-        "*", "try_divide(caught, caught + false_alarms) AS rule_precision", "try_divide(caught, caught + missed) AS rule_recall"
+        "*",
+        "try_divide(caught, caught + false_alarms) AS rule_precision",
+        "try_divide(caught, caught + missed) AS rule_recall",
     )

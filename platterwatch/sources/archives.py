@@ -36,7 +36,9 @@ def damage_report(error: Exception) -> str:
 
     Then the task fails and Spark retries it; a timeout must never pass for a bad file.
     """
-    is_bad_offset_or_bzip2 = isinstance(error, OSError) and (error.errno == errno.EINVAL or str(error) == "Invalid data stream")
+    is_bad_offset_or_bzip2 = isinstance(error, OSError) and (
+        error.errno == errno.EINVAL or str(error) == "Invalid data stream"
+    )
     if is_bad_offset_or_bzip2 or isinstance(error, _LASTING_ERRORS):
         return f"{type(error).__name__}: {error}"
     raise error

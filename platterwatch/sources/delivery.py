@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import csv_cells, csv_records
 from platterwatch.operators.headers import LAYOUT, with_layout
+from platterwatch.operators.joins import bounded
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.operators.validation import SOUND, unit_status
 from platterwatch.sources.blocks import BLOCK_BYTES, read_blocks
@@ -16,9 +17,6 @@ from platterwatch.workspace import Workspace
 # Together these sort records in load order.
 LOAD_ORDER = ["unit_id", "block_at", "record_no"]
 
-# Tables with a row per unit or block are broadcast up to this many rows, and shuffled beyond.
-MAX_BROADCAST_ROWS = 200_000
-
 _FAULTS = ["read_error", "is_malformed", "bad_name"]
 
 
@@ -43,7 +41,7 @@ class Delivery:
             blocks = with_running_total(blocks, "load_rank", F.col("block_size"), ["unit_id", "block_at"])
         from_block_end = F.col("block_size") - 1 - F.col("record_no")
         numbers = {name: F.col(name) - from_block_end for name in ("row_no", "load_rank") if name in blocks.columns}
-        placed = self.records.join(_lookup(blocks, self.max_blocks), ["unit_id", "block_at"])
+        placed = self.records.join(bounded(blocks, self.max_blocks), ["unit_id", "block_at"])
         return placed.withColumns(numbers).drop("block_size", *LOAD_ORDER)
 
 
@@ -67,7 +65,7 @@ def read_delivery(
     units, found = workspace.stage_and_measure(
         _judge(units, staged, unit_sums), "verdicts", rejected=F.count_if(is_rejected)
     )
-    rejected = _lookup(units.where(is_rejected).select("unit_id"), found["rejected"])
+    rejected = bounded(units.where(is_rejected).select("unit_id"), found["rejected"])
     records = staged.where("record_no IS NOT NULL").drop(*_FAULTS).join(rejected, "unit_id", "left_anti")
     return Delivery(units, records, found["rejected"], sizes["units"] + 2 * total_bytes // BLOCK_BYTES)
 
@@ -101,7 +99,3 @@ def _judge(units: DataFrame, staged: DataFrame, unit_sums: dict[str, Column]) ->
     error = F.coalesce("open_error", "read_error")
     verdict = unit_status(error, F.col("is_malformed"), F.col("records"), F.col("bad_name"))
     return joined.select("*", *verdict).drop("open_error", "read_error", "is_malformed")
-
-
-def _lookup(table: DataFrame, max_rows: int) -> DataFrame:
-    return table.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "merge")

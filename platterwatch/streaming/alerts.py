@@ -23,7 +23,9 @@ class SmartAlerts(StreamJob):
         super().__init__(spark, folder)
         self._span = span
         self._alerts = BatchLog(spark, f"{self.folder}/alerts", f"{_READING}, previous_high bigint")
-        self._highs = VersionedTable(spark, f"{self.folder}/highs", "model string, serial_number string, attribute_no int, raw_value bigint")
+        self._highs = VersionedTable(
+            spark, f"{self.folder}/highs", "model string, serial_number string, attribute_no int, raw_value bigint"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return raw_readings(stream, WARNING_ATTRIBUTES, "load_seq", *KEY).where("raw_value > 0")
@@ -44,7 +46,9 @@ class SmartAlerts(StreamJob):
         """
         readings = readings.withColumn("span", F.expr(f"load_seq div {self._span}"))
         # The stored highs have no span, and null sorts first.
-        spans = readings.unionByName(highs, allowMissingColumns=True).groupBy(*_COUNTER, "span").agg(F.max("raw_value").alias("high"))
+        spans = readings.unionByName(highs, allowMissingColumns=True).groupBy(*_COUNTER, "span").agg(
+            F.max("raw_value").alias("high")
+        )
         earlier_spans = Window.partitionBy(*_COUNTER).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
         carried = spans.select(*_COUNTER, "span", F.max("high").over(earlier_spans).alias("carried"))
 

@@ -77,12 +77,16 @@ class WarnedFailures(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         reports = dated(stream, *DRIVE, "load_seq", F.expr("failure <=> 1 AS failed"), warns().alias("warned"))
-        return reports.groupBy(*DRIVE, "day").agg(*(F.min_by(name, "load_seq").alias(name) for name in ("failed", "warned")))
+        return reports.groupBy(*DRIVE, "day").agg(
+            *(F.min_by(name, "load_seq").alias(name) for name in ("failed", "warned"))
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         signals = ("failed", "warned")
         news = batch.groupBy(*DRIVE).agg(
-            F.expr("collect_list(day) AS touched"), *(F.expr(f"collect_list(if({name}, day, NULL)) AS {name}") for name in signals)
+            F.expr("collect_list(day) AS touched"), *(
+                F.expr(f"collect_list(if({name}, day, NULL)) AS {name}") for name in signals
+            )
         )
         revised = (
             f"CASE WHEN touched IS NULL THEN {name}_days WHEN {name}_days IS NULL THEN {name} "
@@ -90,11 +94,11 @@ class WarnedFailures(StreamJob):
             for name in signals
         )
         merged = self._signals.read().join(news, DRIVE, "full").selectExpr(*DRIVE, *revised)
-        _write_or_drain(self._signals, batch_id, merged.where("size(failed_days) + size(warned_days) > 0"), batch)
+        self._signals.write(batch_id, merged.where("size(failed_days) + size(warned_days) > 0"))
 
     def result(self) -> DataFrame:
         failures = self._signals.read().selectExpr(*DRIVE, "explode(failed_days) AS failed_day", "warned_days")
-        recent = f"filter(warned_days, day -> datediff(failed_day, day) >= 1 AND datediff(failed_day, day) <= {self._lookback_days})"
+        recent = f"filter(warned_days, day -> day < failed_day AND day >= failed_day - {self._lookback_days})"
         return failures.withColumn("recent", F.expr(recent)).selectExpr(
             *DRIVE,
             "failed_day",
@@ -116,12 +120,14 @@ class SilentDrives(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=72)):
         super().__init__(spark, folder)
         self._patience = f"{int(patience.total_seconds())} seconds"
-        times = ", ".join(f"{name} timestamp_ntz" for name in ("last_heard", "heard_again", "failed_at"))
-        self._spells = VersionedTable(spark, f"{self.folder}/spells", f"{_DRIVE_COLUMNS}, {times}")
+        schema = f"{_DRIVE_COLUMNS}, last_heard timestamp_ntz, heard_again timestamp_ntz"
+        self._silences = VersionedTable(spark, f"{self.folder}/silences", schema)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         # Without this, sessions are merged only after the shuffle. A query copies its settings as it starts.
-        with setting(stream.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"):
+        with setting(
+            stream.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
+        ):
             return super().start(stream, **trigger)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -133,17 +139,12 @@ class SilentDrives(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         in_order = Window.partitionBy(*DRIVE).orderBy("last_heard")
-        spells = batch.withColumns({"heard_again": F.lead("first_heard").over(in_order), "failed_at": F.min("failed_at").over(in_order)})
-        _write_or_drain(self._spells, batch_id, spells, batch)
-
-    def result(self) -> DataFrame:
-        spells = self._spells.read()
-        now = spells.select(F.max("last_heard")).scalar()
+        spells = batch.withColumns(
+            {"heard_again": F.lead("first_heard").over(in_order), "failed_at": F.min("failed_at").over(in_order)}
+        )
+        now = batch.select(F.max("last_heard")).scalar()
         overdue = F.coalesce("heard_again", now) > F.expr(f"last_heard + INTERVAL {self._patience}")
-        return spells.where(overdue & F.col("failed_at").isNull()).drop("failed_at")
-
+        self._silences.write(batch_id, spells.where(overdue & F.col("failed_at").isNull()))
 
-def _write_or_drain(table: VersionedTable, batch_id: int, rows: DataFrame, batch: DataFrame) -> None:
-    """Write a version. A stateful batch must be read to its end even if replayed, or its state is not saved."""
-    if not table.write(batch_id, rows):
-        batch.write.format("noop").mode("append").save()
+    def result(self) -> DataFrame:
+        return self._silences.read()

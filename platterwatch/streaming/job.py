@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from platterwatch import files
 from platterwatch.sources.tables import FEED_SCHEMA
+from platterwatch.workspace import Workspace
 
 
 class StreamJob(ABC):
@@ -38,7 +39,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run the job on any stream with the input's columns. ``trigger`` is passed on to Spark."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -46,3 +47,11 @@ class StreamJob(ABC):
         """Process the Parquet files that have arrived in a folder since the last run, then stop."""
         reader = self.spark.readStream.schema(self.input_schema).option("maxBytesPerTrigger", max_batch_bytes)
         self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.output_mode == "append":
+            self.process(batch, batch_id)
+            return
+        # Reading an aggregated batch updates Spark's state, so it must be read exactly once and to its end.
+        with Workspace(self.spark, "batch") as workspace:
+            self.process(workspace.stage(batch, "rows"), batch_id)

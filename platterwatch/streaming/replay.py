@@ -16,7 +16,10 @@ def in_waves(rows: DataFrame, order: str, waves: int) -> list[DataFrame]:
     # As text, the cuts pass through Python without any loss of digits or shift of time zone.
     cuts = rows.select(F.expr(f"CAST(approx_percentile({order}, array({shares}), 100) AS ARRAY<STRING>)")).first()[0]
     is_later = [F.col(order) > F.lit(cut).cast(rows.schema[order].dataType) for cut in (cuts or [])[1:]]
-    return [rows.where(after_start & ~after_end) for after_start, after_end in pairwise([F.lit(True), *is_later, F.lit(False)])]
+    return [
+        rows.where(after_start & ~after_end)
+        for after_start, after_end in pairwise([F.lit(True), *is_later, F.lit(False)])
+    ]
 
 
 def replay(

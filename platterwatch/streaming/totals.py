@@ -48,7 +48,9 @@ class MonthlySummary(StreamJob):
         schema = f"model string, month_start date, {_RATE_COLUMNS}, rows_added bigint"
         self._summary = VersionedTable(spark, f"{self.folder}/summary", schema)
         months = dated(history, "model", "failure").groupBy("model", F.trunc("day", "month").alias("month_start"))
-        self._summary.write(HISTORY_BATCH, with_annual_rate(months.agg(*count_exposure(), F.lit(0).alias("rows_added"))))
+        self._summary.write(
+            HISTORY_BATCH, with_annual_rate(months.agg(*count_exposure(), F.lit(0).alias("rows_added")))
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = dated(self._ledger.record(batch, batch_id), "model", "failure", "weight")
@@ -70,11 +72,20 @@ class DailyFleet(StreamJob):
         self._days = VersionedTable(spark, f"{self.folder}/days", f"report_day date, datacenter string, {counts}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("load_seq", "date", "model", "serial_number", "datacenter", "failure", "capacity_bytes", warns().alias("warns"))
+        return stream.select(
+            "load_seq",
+            "date",
+            "model",
+            "serial_number",
+            "datacenter",
+            "failure",
+            "capacity_bytes",
+            warns().alias("warns"),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entries = self._ledger.record(batch, batch_id)
-        changes = dated(entries, "datacenter", "failure", "warns", "weight", known_capacity().alias("capacity")).selectExpr(
+        changes = dated(entries, "*", known_capacity().alias("capacity")).selectExpr(
             "day AS report_day",
             "coalesce(datacenter, 'unknown') AS datacenter",
             "weight AS reporting",
@@ -82,7 +93,9 @@ class DailyFleet(StreamJob):
             "if(warns, weight, 0) AS warnings",
             "if(weight > 0, capacity, -capacity) AS capacity_bytes",
         )
-        self._days.write(batch_id, add_up(self._days.read(), changes, ["report_day", "datacenter"]).where("reporting > 0"))
+        self._days.write(
+            batch_id, add_up(self._days.read(), changes, ["report_day", "datacenter"]).where("reporting > 0")
+        )
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -102,7 +115,9 @@ class ArrivalMonitor(StreamJob):
         # date_trunc would go through the session's time zone, in which some hours do not exist.
         hour = "make_timestamp_ntz(year(arrived_at), month(arrived_at), day(arrived_at), hour(arrived_at), 0, 0)"
         lag = F.datediff(F.col("arrived_at").cast("date"), calendar_day())
-        return stream.select("load_seq", "date", "model", "serial_number", F.expr(hour).alias("hour_start"), lag.alias("lag_days"))
+        return stream.select(
+            "load_seq", "date", "model", "serial_number", F.expr(hour).alias("hour_start"), lag.alias("lag_days")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Every row is a repeat until the ledger says that it counts.

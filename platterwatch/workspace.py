@@ -11,6 +11,7 @@ import uuid
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from platterwatch import files
 
@@ -40,6 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Checkpoint rows and, in the same pass, count those that meet an SQL condition."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
+    return kept, observation.get["matching"]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is read from only a few files, ahead of heavy work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from platterwatch import build_session
+from platterwatch.jobs import all_jobs
 from tests import hostile_tables
 
 
@@ -42,3 +44,22 @@ def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFa
     folder = tmp_path_factory.mktemp(request.param)
     hostile_tables.write(folder, empty=request.param == "empty")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def result_of(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[str], list[Row]]]:
+    """Gives the rows that the named job returns for the data folder.
+
+    Jobs this small leave most cores idle, so a run of many tests starts them ahead, several at a time.
+    """
+    jobs = all_jobs()
+
+    def run(name: str) -> list[Row]:
+        return jobs[name](spark.newSession(), data_dir).collect()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {name: pool.submit(run, name) for name in jobs} if len(request.session.items) > len(jobs) else {}
+    yield lambda name: started[name].result() if name in started else run(name)
+    pool.shutdown(cancel_futures=True)

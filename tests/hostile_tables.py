@@ -15,20 +15,29 @@ from tests.support import zip_bytes
 
 LONG_MAX = 2**63 - 1
 FIRST_DAY = date(2023, 12, 20)
-MODELS = ["A", "A", "A", "a", "A B", "AB", "NULL", 'Q,"x"\ny', "é", "é", "\U0001f4be", "￮", "M" * 300]
-ODD_DATES = ["1/17/24", "01/7/24", "13/1/24", "2024-1-3", "2024-01-3", "2024-02-30", "2024-01-05\n", "2024-01-5T",
-             "0000-01-01", "unknown", "2024-01-05 00:00:00", "٢٠٢٤-٠١-٠٥", "it's a \\ date", "x/" * 200]
-NUMBER_TEXTS = ["01", "+1", "-0", "1.", "1.0", ".5e1", "4e3", "10e-1", "4.00079E+12", "0e99999999999", "1e19", "1.5", "0x10",
-                "7d", "NaN", "1 2", "\x1f1", "​1", "１", "-", ".", "32768", str(LONG_MAX), str(LONG_MAX + 1), str(-LONG_MAX - 1)]
-PADDING = [" ", "\t", "\n", "\x85", "\xa0", "　", " "]
+MODELS = ["A", "A", "A", "a", "A B", "AB", "NULL", 'Q,"x"\ny', "\xe9", "e\u0301", "\U0001f4be", "\uffee", "M" * 300]
+ODD_DATES = [
+    *("1/17/24", "01/7/24", "13/1/24", "2024-1-3", "2024-01-3", "2024-02-30", "2024-01-05\n", "2024-01-5T"),
+    *("0000-01-01", "unknown", "2024-01-05 00:00:00", "\u0662\u0660\u0662\u0664-01-05", "it's a \\ date", "x/" * 200),
+]
+NUMBER_TEXTS = [
+    *("01", "+1", "-0", "1.", "1.0", ".5e1", "4e3", "10e-1", "4.00079E+12", "0e99999999999"),
+    *("1e19", "1.5", "0x10", "7d", "NaN", "1 2", "\x1f1", "\u200b1", "\uff11", "-", "."),
+    *map(str, (32768, LONG_MAX, LONG_MAX + 1, -LONG_MAX - 1)),
+]
+PADDING = [" ", "\t", "\n", "\x85", "\xa0", "\u3000", "\u2028"]
 COUNTERS = [f"smart_{number}_raw" for number in (5, 12, 187, 188, 197, 198)]
 
 _TABLE = to_arrow_schema(DRIVE_STATS)
 _TEXTS = pa.list_(pa.string())
 _SCHEMAS = {
     "drive_stats": _TABLE,
-    "incoming_stats": pa.schema([("load_seq", pa.int64()), ("arrived_at", pa.timestamp("us")), *map(_TABLE.field, FEED_VALUES)]),
-    "source_files": pa.schema({"file_path": pa.string(), "root_no": pa.int32(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()}),
+    "incoming_stats": pa.schema(
+        [("load_seq", pa.int64()), ("arrived_at", pa.timestamp("us")), *map(_TABLE.field, FEED_VALUES)]
+    ),
+    "source_files": pa.schema(
+        {"file_path": pa.string(), "root_no": pa.int32(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()}
+    ),
     "unit_headers": pa.schema({"unit_id": pa.int64(), "source_name": pa.string(), "header_names": _TEXTS}),
     "unit_records": pa.schema({"unit_id": pa.int64(), "row_no": pa.int64(), "cells": _TEXTS}),
     "brand_prefixes": pa.schema({"model_prefix": pa.string(), "brand": pa.string()}),
@@ -41,12 +50,24 @@ def write(folder: Path, empty: bool = False, seed: int = 7) -> None:
     reports = _reports(rng)
     stored = [report for report in reports if rng.random() < 0.85]
     units = {rng.randrange(-50, 10**12): unit for unit in _units(rng, reports)}
-    prefixes = [("A", "Zed"), ("A", "Acme"), ("A B", "Bee"), ("AB", None), (None, "None"), ("e", "Eh"), ("_", "Wild"), ("A", "Acme")]
+    prefixes = [
+        ("A", "Zed"),
+        ("A", "Acme"),
+        ("A B", "Bee"),
+        ("AB", None),
+        (None, "None"),
+        ("e", "Eh"),
+        ("_", "Wild"),
+        ("A", "Acme"),
+    ]
     tables = {
         "drive_stats": stored,
         "incoming_stats": _feed(rng, reports),
         "source_files": _files(rng, reports),
-        "unit_headers": [{"unit_id": key, "source_name": "x.csv", "header_names": lines[0] if lines else None} for key, lines in units.items()],
+        "unit_headers": [
+            {"unit_id": key, "source_name": "x.csv", "header_names": lines[0] if lines else None}
+            for key, lines in units.items()
+        ],
         "unit_records": [
             {"unit_id": key, "row_no": 7000 * row_no, "cells": [cell or rng.choice(["", None]) for cell in cells]}
             for key, lines in (units | {-99: [[], ["orphan"]]}).items()
@@ -101,7 +122,10 @@ def _feed(rng: random.Random, reports: list[dict]) -> list[dict]:
     fed += [rng.choice(reports) | {name: twin[name] for name in KEY} for twin in fed[:300] + fed[:1] * 600] + fed[:50]
     positions = rng.sample(range(-(10**7), 10**7), len(fed))
     # The steps of 12 hours give gaps of exactly 72 hours, and hit an hour that daylight saving skips.
-    times = (datetime(2024, 3, 1, 2, 30) + timedelta(hours=12 * rng.randrange(120), microseconds=rng.randrange(2)) for _ in fed)
+    times = (
+        datetime(2024, 3, 1, 2, 30) + timedelta(hours=12 * rng.randrange(120), microseconds=rng.randrange(2))
+        for _ in fed
+    )
     return [row | {"load_seq": position, "arrived_at": time} for row, position, time in zip(fed, positions, times)]
 
 
@@ -121,11 +145,14 @@ def _unit(rng: random.Random, reports: list[dict], columns: list[str] | None = N
         columns = REQUIRED + rng.sample(LEADING_COLUMNS[5:] + COUNTERS + SMART_COLUMNS[-3:], rng.randrange(15))
         rng.shuffle(columns)
     header = [padded(rng.choice([name, name.upper()])) for name in columns]
-    return [header, *([padded(cell(report, name)) for name in columns] for report in rng.choices(reports[:700], k=size))]
+    return [
+        header,
+        *([padded(cell(report, name)) for name in columns] for report in rng.choices(reports[:700], k=size)),
+    ]
 
 
 def _units(rng: random.Random, reports: list[dict]) -> list[list[list[str]]]:
-    bad_names = ["smart_256_raw", "smart_05_raw", "smart_0_raw", "date", "", "serİal_number", "K"]
+    bad_names = ["smart_256_raw", "smart_05_raw", "smart_0_raw", "date", "", "ser\u0130al_number", "\u212a"]
     return [
         *(_unit(rng, reports) for _ in range(14)),
         *(_unit(rng, reports, [*REQUIRED, name], 2) for name in bad_names),
@@ -145,12 +172,17 @@ def _files(rng: random.Random, reports: list[dict]) -> list[dict]:
             return '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\n') or rng.random() < 0.05 else cell
 
         records = (",".join(map(quoted, cells)) for cells in (_unit(rng, reports) if lines is None else lines))
-        text = rng.choice(["", "﻿", "\n\r\n"]) + rng.choice(["\n", "\r\n", "\n\n"]).join(records)
+        text = rng.choice(["", "\ufeff", "\n\r\n"]) + rng.choice(["\n", "\r\n", "\n\n"]).join(records)
         return (text + rng.choice(["", "\n"])).encode()
 
     header = ",".join(REQUIRED).encode()
-    stored_archive = zip_bytes(("good.csv", csv()), ("bad.csv", header + b"\nd,INTACT,m,1,0"), ("b.CSV", csv()), method=zipfile.ZIP_STORED)
+    stored_archive = zip_bytes(
+        ("good.csv", csv()), ("bad.csv", header + b"\nd,INTACT,m,1,0"), ("b.CSV", csv()), method=zipfile.ZIP_STORED
+    )
+    resent = _unit(rng, reports)
     contents = {
+        "z/sent.csv": csv(resent),
+        "b/resent.zip": zip_bytes(("mirrored.csv", csv([cells[::-1] for cells in resent[:1] + resent[:0:-1]]))),
         "z/a/x.csv": csv(),
         "z/a.csv": csv(),
         "z/a b.csv": csv(),
@@ -166,8 +198,15 @@ def _files(rng: random.Random, reports: list[dict]) -> list[dict]:
         "z/quote_in_header.csv": b'da"te',
         "z/blank_line.csv": header + b"\n \n",
         "b/pack.ZIP": zip_bytes(
-            ("z.csv", csv()), ("old.csv/", b""), ("same.csv", csv()), ("same.csv", csv()), ("__MACOSX_x.csv", csv()),
-            ("x/__MACOSX/größe.csv", csv()), ("inner.zip", zip_bytes(("x.csv", csv()))), ("nothing.csv", b""), ("a.csv", csv()),
+            ("z.csv", csv()),
+            ("old.csv/", b""),
+            ("same.csv", csv()),
+            ("same.csv", csv()),
+            ("__MACOSX_x.csv", csv()),
+            ("x/__MACOSX/größe.csv", csv()),
+            ("inner.zip", zip_bytes(("x.csv", csv()))),
+            ("nothing.csv", b""),
+            ("a.csv", csv()),
         ),
         "b/checksum.zip": stored_archive.replace(b"INTACT", b"BROKEN"),
         "b/cut.zip": stored_archive[:-30],
@@ -180,6 +219,11 @@ def _files(rng: random.Random, reports: list[dict]) -> list[dict]:
     root_nos = {"z": 0, "b": 1, "m": 3, "root.csv": 4}
     times = [datetime(2024, 3, 10, 2, 30) + timedelta(seconds=step) for step in (0, 0, 0.25, 0.5, 10, 86400)]
     return [
-        {"file_path": path, "root_no": root_nos[path.split("/")[0]], "modified_at": rng.choice(times), "file_bytes": content}
+        {
+            "file_path": path,
+            "root_no": root_nos[path.split("/")[0]],
+            "modified_at": rng.choice(times),
+            "file_bytes": content,
+        }
         for path, content in contents.items()
     ]

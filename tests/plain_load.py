@@ -88,7 +88,9 @@ class Unit:
         """The filled cells of each record by column, if the unit is sound."""
         names = self.names
         records = self.records.items() if self.status == "sound" else ()
-        return {row_no: {name: clean(cell) for name, cell in zip(names, cells) if clean(cell)} for row_no, cells in records}
+        return {
+            row_no: {name: clean(cell) for name, cell in zip(names, cells) if clean(cell)} for row_no, cells in records
+        }
 
 
 def typed_record(cleaned: dict[str, str]) -> dict:
@@ -108,7 +110,9 @@ def load_order(file: dict) -> tuple:
 
 
 def sources(data_dir: str, order: Callable[[dict], tuple] = load_order) -> list[dict]:
-    found = [file for file in read_table(data_dir, "source_files") if file["file_path"].lower().endswith((".csv", ".zip"))]
+    found = [
+        file for file in read_table(data_dir, "source_files") if file["file_path"].lower().endswith((".csv", ".zip"))
+    ]
     return sorted((file for file in found if "__MACOSX" not in file["file_path"].split("/")[:-1]), key=order)
 
 
@@ -138,11 +142,15 @@ def table_units(data_dir: str) -> list[Unit]:
     for record in sorted(read_table(data_dir, "unit_records"), key=lambda record: record["row_no"]):
         records[record["unit_id"]][record["row_no"]] = record["cells"]
     headers = sorted(read_table(data_dir, "unit_headers"), key=lambda header: header["unit_id"])
-    return [Unit((header["unit_id"],), header.get("header_names") or [], records[header["unit_id"]]) for header in headers]
+    return [
+        Unit((header["unit_id"],), header.get("header_names") or [], records[header["unit_id"]]) for header in headers
+    ]
 
 
 def history(data_dir: str) -> dict[tuple, dict]:
-    rows = ({name: value for name, value in row.items() if value is not None} for row in read_table(data_dir, "drive_stats"))
+    rows = (
+        {name: value for name, value in row.items() if value is not None} for row in read_table(data_dir, "drive_stats")
+    )
     return {tuple(row[name] for name in KEY): row for row in rows}
 
 

@@ -1,11 +1,10 @@
 """Building small inputs and comparing results."""
 
-import importlib
 import io
 import math
 import warnings
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -15,13 +14,6 @@ import platterwatch
 from platterwatch.schema import SQL_TYPES
 
 
-def jobs() -> list[Callable]:
-    """Every function of the packages' ``queries`` modules."""
-    paths = sorted(Path(platterwatch.__file__).parent.glob("*/queries.py"))
-    modules = [importlib.import_module(f"platterwatch.{path.parent.name}.queries") for path in paths]
-    return [job for module in modules for job in vars(module).values() if getattr(job, "__module__", "") == module.__name__]
-
-
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -39,7 +31,9 @@ def query_terms(data_dir: str, sql: str) -> list[tuple]:
 
 def drive_rows(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     """Rows with some of the drive table's columns, named in one text."""
-    return spark.createDataFrame(list(rows), ", ".join(f"{name} {SQL_TYPES.get(name, 'bigint')}" for name in columns.split()))
+    return spark.createDataFrame(
+        list(rows), ", ".join(f"{name} {SQL_TYPES.get(name, 'bigint')}" for name in columns.split())
+    )
 
 
 def zip_bytes(*members: tuple[str, bytes | str], method: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -62,7 +56,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     """Equal as multisets of rows, with floats compared within a tolerance."""
 
     def in_order(rows: Iterable[tuple]) -> list[tuple]:
-        return sorted(map(tuple, rows), key=lambda row: [f"{cell:.4g}" if isinstance(cell, float) else str(cell) for cell in row])
+        return sorted(
+            map(tuple, rows), key=lambda row: [f"{cell:.4g}" if isinstance(cell, float) else str(cell) for cell in row]
+        )
 
     def same(one: object, other: object) -> bool:
         if isinstance(one, float) and other is not None:

@@ -3,12 +3,15 @@
 import pytest
 
 from platterwatch.definitions import sql_definition
-from tests.support import assert_same_rows, jobs, run_sql
+from platterwatch.jobs import all_jobs
+from tests.support import assert_same_rows, run_sql
 
+DEFINITIONS = {name: sql for name, job in all_jobs().items() if (sql := sql_definition(job))}
 
-@pytest.mark.parametrize("job", [job for job in jobs() if sql_definition(job)], ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, data_dir, job):
-    columns, rows = run_sql(data_dir, sql_definition(job))
-    result = job(spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_job_matches_its_definition(data_dir, result_of, name):
+    columns, expected = run_sql(data_dir, DEFINITIONS[name])
+    rows = result_of(name)
+    assert_same_rows(rows, expected)
+    assert all(list(row.asDict()) == columns for row in rows[:1])

@@ -10,13 +10,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platterwatch.fleet.queries import approx_drive_counts, spare_demand_forecast
 from platterwatch.functions.smart import WARNING_COLUMNS
 from platterwatch.models import failure_risk
 from platterwatch.models import queries as models
 from platterwatch.models.risk_factors import model_and_vault_factors
-from platterwatch.reliability.queries import failure_rate_intervals
-from platterwatch.smart.queries import approx_smart_quantiles
 from platterwatch.sources.tables import drive_stats
 from platterwatch.streaming.queries import stream_failure_risk
 from tests.support import assert_same_rows, drive_rows, query_terms
@@ -34,17 +31,20 @@ def auc(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
 
 
-def test_rate_limits_are_the_exact_poisson_limits(spark, data_dir):
-    rows = failure_rate_intervals(spark, data_dir).collect()
+def test_rate_limits_are_the_exact_poisson_limits(data_dir, result_of):
+    rows = result_of("failure_rate_intervals")
     assert_same_rows([row[:3] for row in rows], query_terms(data_dir, MODEL_COUNTS))
     for _, days, failures, rate, low, high in rows:
         assert low <= rate < high
         assert poisson_at_most(failures, high * days / 36500) == pytest.approx(0.025, abs=1e-10)
-        assert poisson_at_most(failures - 1, low * days / 36500) == pytest.approx(0.975, abs=1e-10) if failures else low == 0
+        if failures:
+            assert poisson_at_most(failures - 1, low * days / 36500) == pytest.approx(0.975, abs=1e-10)
+        else:
+            assert low == 0
 
 
-def test_spares_are_the_smallest_stock_that_suffices(spark, data_dir):
-    rows = spare_demand_forecast(spark, data_dir).collect()
+def test_spares_are_the_smallest_stock_that_suffices(data_dir, result_of):
+    rows = result_of("spare_demand_forecast")
     expected = """
         SELECT coalesce(datacenter, 'unknown'), model, count(*), count(*) * 90 * any_value(rate)
         FROM (SELECT *, avg(if(failure = 1, 1, 0)) OVER (PARTITION BY model) AS rate FROM dated)
@@ -54,21 +54,24 @@ def test_spares_are_the_smallest_stock_that_suffices(spark, data_dir):
         assert poisson_at_most(spares - 1, mean) < 0.95 <= poisson_at_most(spares, mean) if mean else spares == 0
 
 
-def test_drive_counts_are_close_at_every_grain(spark, data_dir):
+def test_drive_counts_are_close_at_every_grain(data_dir, result_of):
     exact = """
         SELECT ['model_month', 'model', 'month', 'fleet'][grouping(model, month) + 1], model, month,
                count(*), count(DISTINCT (model, serial_number))
-        FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM dated) GROUP BY CUBE (model, month) HAVING count(*) > 0"""
+        FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM dated)
+        GROUP BY CUBE (model, month) HAVING count(*) > 0"""
     drives = {row[:4]: row[4] for row in query_terms(data_dir, exact)}
-    rows = approx_drive_counts(spark, data_dir).collect()
+    rows = result_of("approx_drive_counts")
     assert_same_rows([row[:4] for row in rows], drives)
     assert all(abs(row[4] - drives[row[:4]]) <= max(2, 0.05 * drives[row[:4]]) for row in rows)
 
 
-def test_quantiles_are_real_readings_of_nearly_the_right_rank(spark, data_dir):
-    lists = query_terms(data_dir, "SELECT model, attribute_no, count(*), list(raw_value) FROM raw_readings GROUP BY 1, 2")
+def test_quantiles_are_real_readings_of_nearly_the_right_rank(data_dir, result_of):
+    lists = query_terms(
+        data_dir, "SELECT model, attribute_no, count(*), list(raw_value) FROM raw_readings GROUP BY 1, 2"
+    )
     readings = {row[:3]: sorted(row[3]) for row in lists}
-    rows = approx_smart_quantiles(spark, data_dir).collect()
+    rows = result_of("approx_smart_quantiles")
     assert_same_rows([row[:3] for row in rows], readings)
     for row in rows:
         assert row.raw_p50 <= row.raw_p90 <= row.raw_p99
@@ -77,7 +80,7 @@ def test_quantiles_are_real_readings_of_nearly_the_right_rank(spark, data_dir):
             assert any(abs(rank - share * row.readings) <= 0.005 * row.readings + 1 for rank in ranks), row
 
 
-def test_weibull_parameters_maximize_the_likelihood(spark, data_dir):
+def test_weibull_parameters_maximize_the_likelihood(data_dir, result_of):
     ages = """
         SELECT model, arg_min(smart_9_raw, day) / 24 AS entry, entry + (end_day - min(day)) + 1, failed
         FROM dated JOIN lives USING (model, serial_number)
@@ -85,11 +88,16 @@ def test_weibull_parameters_maximize_the_likelihood(spark, data_dir):
     lives = defaultdict(list)
     for model, *life in query_terms(data_dir, ages):
         lives[model].append(life)
-    rows = models.weibull_life_fit(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(model, len(own), sum(life[2] for life in own)) for model, own in lives.items()])
+    rows = result_of("weibull_life_fit")
+    assert_same_rows(
+        [row[:3] for row in rows], [(model, len(own), sum(life[2] for life in own)) for model, own in lives.items()]
+    )
 
     def likelihood(model, k, s):
-        terms = (failed * (math.log(k / s) + (k - 1) * math.log(t / s)) - (t / s) ** k + (e / s) ** k for e, t, failed in lives[model])
+        terms = (
+            failed * (math.log(k / s) + (k - 1) * math.log(t / s)) - (t / s) ** k + (e / s) ** k
+            for e, t, failed in lives[model]
+        )
         return math.fsum(terms)
 
     for model, _, failed, shape, scale in rows:
@@ -102,46 +110,58 @@ def test_weibull_parameters_maximize_the_likelihood(spark, data_dir):
             assert other <= likelihood(model, shape, scale) + 1e-10
 
 
-def test_cox_coefficients_zero_the_score(spark, data_dir):
+def test_cox_coefficients_zero_the_score(data_dir, result_of):
     subjects = """
         SELECT duration_days, failed::INT, smart_9_raw / 8760, smart_194_raw, (smart_5_raw > 0)::INT
         FROM dated JOIN lives USING (model, serial_number)
-        WHERE day = first_day AND smart_9_raw BETWEEN 0 AND 1000000 AND smart_194_raw BETWEEN 1 AND 99 AND smart_5_raw IS NOT NULL"""
+        WHERE day = first_day AND smart_9_raw BETWEEN 0 AND 1000000 AND smart_194_raw BETWEEN 1 AND 99
+          AND smart_5_raw IS NOT NULL"""
     lives = np.array(query_terms(data_dir, subjects), float).reshape(-1, 5)
-    rows = models.cox_hazard_ratios(spark, data_dir).collect()
-    assert [row[:3] for row in rows] == [(name, len(lives), lives[:, 1].sum()) for name in ("age_years", "celsius", "reallocated")]
+    rows = result_of("cox_hazard_ratios")
+    assert [row[:3] for row in rows] == [
+        (name, len(lives), lives[:, 1].sum()) for name in ("age_years", "celsius", "reallocated")
+    ]
     factors = lives[:, 2:]
     weights = np.exp(factors @ np.log([row.hazard_ratio for row in rows]))
     score = sum(life[2:] - np.average(factors, 0, weights * (lives[:, 0] >= life[0])) for life in lives if life[1])
     assert np.abs(score).max() < 1e-7
 
 
-def test_risk_factors_solve_their_equations(spark, data_dir):
-    cells = query_terms(data_dir, "SELECT model, vault_id, count(*), count(*) FILTER (failure = 1) FROM drive_stats WHERE vault_id IS NOT NULL GROUP BY 1, 2")
-    rows = models.model_vault_risk_factors(spark, data_dir).collect()
+def test_risk_factors_solve_their_equations(data_dir, result_of):
+    cells = """
+        SELECT model, vault_id, count(*), count(*) FILTER (failure = 1)
+        FROM drive_stats WHERE vault_id IS NOT NULL GROUP BY 1, 2"""
+    rows = result_of("model_vault_risk_factors")
     factors = {row[:2]: row.risk_factor for row in rows}
     days, failures, weighted = Counter(), Counter(), Counter()
-    for model, vault, cell_days, cell_failures in cells:
+    for model, vault, cell_days, cell_failures in query_terms(data_dir, cells):
         for subject, other in ((("model", model), ("vault", vault)), (("vault", vault), ("model", model))):
             days[subject] += cell_days
             failures[subject] += cell_failures
             weighted[subject] += cell_days * factors[other]
     rate = failures.total() / (days.total() or 1)
-    assert_same_rows(rows, [(*key, days[key], failures[key], (1 + failures[key]) / (1 + rate * weighted[key])) for key in days])
+    assert_same_rows(
+        rows, [(*key, days[key], failures[key], (1 + failures[key]) / (1 + rate * weighted[key])) for key in days]
+    )
 
 
 def test_risk_factors_are_the_same_when_models_are_too_many_to_collect(spark):
-    rows = drive_rows(spark, "model vault_id failure", ("A", "1", 1), ("A", "2", 0), ("B", "2", 0), ("B", "3", None), ("C", None, 1))
+    rows = drive_rows(
+        spark, "model vault_id failure", ("A", "1", 1), ("A", "2", 0), ("B", "2", 0), ("B", "3", None), ("C", None, 1)
+    )
     assert_same_rows(model_and_vault_factors(rows, max_newton_models=1), model_and_vault_factors(rows).collect(), 1e-8)
 
 
-def test_prior_strength_maximizes_the_likelihood(spark, data_dir):
-    rows = models.shrunk_failure_rates(spark, data_dir).collect()
+def test_prior_strength_maximizes_the_likelihood(data_dir, result_of):
+    rows = result_of("shrunk_failure_rates")
     assert_same_rows([row[:3] for row in rows], query_terms(data_dir, MODEL_COUNTS))
     rate = sum(row.failures for row in rows) / (sum(row.drive_days for row in rows) or 1)
 
     def likelihood(a):
-        return math.fsum(math.lgamma(a + f) - math.lgamma(a) + a * math.log(a) - (a + f) * math.log(a + rate * n) for _, n, f, *_ in rows)
+        return math.fsum(
+            math.lgamma(a + f) - math.lgamma(a) + a * math.log(a) - (a + f) * math.log(a + rate * n)
+            for _, n, f, *_ in rows
+        )
 
     for strength in {row.prior_strength for row in rows}:
         rivals = [*np.geomspace(0.1, 1000, 200), *np.clip([strength * 0.999, strength * 1.001], 0.1, 1000)]
@@ -150,11 +170,13 @@ def test_prior_strength_maximizes_the_likelihood(spark, data_dir):
         assert shrunk == pytest.approx(36500 * rate * (strength + failures) / (strength + rate * days))
 
 
-def test_health_groups_are_settled_and_beat_the_plain_split(spark, data_dir):
+def test_health_groups_are_settled_and_beat_the_plain_split(data_dir, result_of):
     logs = ", ".join(f"ln(1e0 + greatest({name}, 0))" for name in WARNING_COLUMNS)
-    latest = f"SELECT model, serial_number, day, {logs} FROM dated QUALIFY day = max(day) OVER (PARTITION BY model, serial_number)"
+    latest = f"""
+        SELECT model, serial_number, day, {logs} FROM dated
+        QUALIFY day = max(day) OVER (PARTITION BY model, serial_number)"""
     point_of = {row[:3]: row[3:] for row in query_terms(data_dir, latest)}
-    rows = models.cluster_drive_health(spark, data_dir).collect()
+    rows = result_of("cluster_drive_health")
     assert_same_rows([row[:3] for row in rows], point_of)
     group_count = min(5, len(set(point_of.values())))
     assert {row.health_group for row in rows} == set(range(group_count))
@@ -170,7 +192,7 @@ def test_health_groups_are_settled_and_beat_the_plain_split(spark, data_dir):
         assert (own**2).sum() <= ((erring - erring.mean(axis=0)) ** 2).sum()
 
 
-def test_anomaly_scores_are_root_mean_square_z_scores(spark, data_dir):
+def test_anomaly_scores_are_root_mean_square_z_scores(data_dir, result_of):
     scores = """
         WITH levels AS (SELECT *, sign(raw_value) * ln(1e0 + abs(raw_value::DOUBLE)) AS level FROM raw_readings),
         departures AS (
@@ -179,18 +201,18 @@ def test_anomaly_scores_are_root_mean_square_z_scores(spark, data_dir):
         SELECT model, serial_number, day, count(z), coalesce(sqrt(avg(z * z)), 0)
         FROM (FROM dated QUALIFY day = max(day) OVER (PARTITION BY model, serial_number))
         LEFT JOIN departures USING (date, model, serial_number) GROUP BY 1, 2, 3"""
-    rows = models.smart_anomaly_scores(spark, data_dir).collect()
+    rows = result_of("smart_anomaly_scores")
     assert_same_rows([row[:5] for row in rows], query_terms(data_dir, scores), 1e-8)
     rows.sort(key=lambda row: (-row.anomaly_score, row.model, row.serial_number))
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
 
 
-def test_failure_risk_covers_the_working_drives_of_the_test_months(spark, data_dir):
+def test_failure_risk_covers_the_working_drives_of_the_test_months(data_dir, result_of):
     expected = f"""
         SELECT model, serial_number, day, coalesce(failed_day - day <= 30, false), {WARNING_COUNT}
         FROM dated JOIN lives USING (model, serial_number)
         WHERE day BETWEEN '2024-03-01' AND '2024-05-31' AND coalesce(failed_day > day, true)"""
-    rows = models.predict_failure(spark, data_dir).collect()
+    rows = result_of("predict_failure")
     assert_same_rows([row[:5] for row in rows], query_terms(data_dir, expected))
     assert all(0 <= row.risk <= 1 for row in rows)
 
@@ -215,11 +237,11 @@ def test_failure_risk_learns_nothing_from_the_test_months(spark, sample_data, tm
     assert_same_rows(risks, other_risks)
 
 
-def test_days_to_failure_cover_the_warnings_of_later_failures(spark, data_dir):
+def test_days_to_failure_cover_the_warnings_of_later_failures(data_dir, result_of):
     expected = f"""
         SELECT model, serial_number, day, failed_day - day FROM dated JOIN lives USING (model, serial_number)
         WHERE failed_day >= '2024-03-01' AND day < failed_day AND {WARNING_COUNT} > 0"""
-    rows = models.predict_days_to_failure(spark, data_dir).collect()
+    rows = result_of("predict_days_to_failure")
     assert_same_rows([row[:4] for row in rows], query_terms(data_dir, expected))
     assert all(0 <= row.predicted_days < math.inf for row in rows)
 
@@ -234,16 +256,20 @@ def test_days_to_failure_beat_the_median(spark, sample_data):
     assert (result.predicted_days - result.days_left).abs().mean() < 0.9 * (median - result.days_left).abs().mean()
 
 
-def test_streamed_risk_scores_every_counted_report(spark, data_dir):
-    rows = stream_failure_risk(spark, data_dir).collect()
-    assert_same_rows([row[:4] for row in rows], query_terms(data_dir, f"SELECT model, serial_number, day, {WARNING_COUNT} FROM dated_fed"))
+def test_streamed_risk_scores_every_counted_report(data_dir, result_of):
+    rows = result_of("stream_failure_risk")
+    assert_same_rows(
+        [row[:4] for row in rows],
+        query_terms(data_dir, f"SELECT model, serial_number, day, {WARNING_COUNT} FROM dated_fed"),
+    )
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
 def test_streamed_risk_holds_up_on_the_feed(spark, sample_data):
     data_dir = str(sample_data / "sf0.1")
     doomed = """
-        SELECT model, serial_number, report.day FROM dated_fed AS report JOIN dated_fed AS later USING (model, serial_number)
+        SELECT model, serial_number, report.day
+        FROM dated_fed AS report JOIN dated_fed AS later USING (model, serial_number)
         WHERE later.failure = 1 AND later.day - report.day BETWEEN 0 AND 30"""
     positives = set(query_terms(data_dir, doomed))
     scores = stream_failure_risk(spark, data_dir).toPandas()

@@ -2,12 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from platterwatch.audits.queries import reconcile_store
-from platterwatch.operators.queries import coerce_types
-from platterwatch.plans import queries as loads
-from platterwatch.schema import LEADING_COLUMNS
-from platterwatch.sources import queries as scans
-from platterwatch.streaming.queries import stream_load
+from platterwatch.schema import KEY, LEADING_COLUMNS
 from tests import plain_load as plain
 from tests.support import assert_same_rows
 
@@ -23,101 +18,129 @@ def text_records(data_dir):
             yield unit.origin, (row_no, *map(by_name.get, ("date", "serial_number", "model")), cells)
 
 
-def test_discover_files(spark, data_dir):
+def test_discover_files(data_dir, result_of):
     expected = [
         (file["file_path"], file["root_no"], file["file_path"][-3:].lower(), len(file["file_bytes"]), rank)
         for rank, file in enumerate(plain.sources(data_dir), start=1)
     ]
-    assert_same_rows(scans.discover_files(spark, data_dir), expected)
+    assert_same_rows(result_of("discover_files"), expected)
 
 
-def test_scan_csv(spark, data_dir):
+def test_scan_csv(data_dir, result_of):
     expected = [(path, *record) for (path, member_no, _), record in text_records(data_dir) if not member_no]
-    assert_same_rows(scans.scan_csv(spark, data_dir), expected)
+    assert_same_rows(result_of("scan_csv"), expected)
 
 
-def test_scan_zip_csv(spark, data_dir):
+def test_scan_zip_csv(data_dir, result_of):
     expected = [(*origin, *record) for origin, record in text_records(data_dir) if origin[1]]
-    assert_same_rows(scans.scan_zip_csv(spark, data_dir), expected)
+    assert_same_rows(result_of("scan_zip_csv"), expected)
 
 
-def test_union_sources(spark, data_dir):
+def test_union_sources(data_dir, result_of):
     shown = ["date", "serial_number", "model", "failure", "datacenter", "smart_9_raw"]
     records = [(unit, *record) for unit in delivered_units(data_dir) for record in unit.cleaned_records().items()]
     expected = [
         (*unit.origin[:2], row_no, rank, *map(cells.get, shown), len(cells))
         for rank, (unit, row_no, cells) in enumerate(records, start=1)
     ]
-    assert_same_rows(scans.union_sources(spark, data_dir), expected)
+    assert_same_rows(result_of("union_sources"), expected)
 
 
-def test_coerce_types(spark, data_dir):
+def test_coerce_types(data_dir, result_of):
     expected = []
     for unit in plain.table_units(data_dir):
         for row_no, cells in unit.cleaned_records().items():
             row = plain.typed_record(cells)
             integers, smart = map(row.get, ("capacity_bytes", "failure", "is_legacy_format")), plain.smart_cells(row)
             expected.append((*unit.origin, row_no, *integers, len(smart), sum(smart.values()), len(cells) - len(row)))
-    assert_same_rows(coerce_types(spark, data_dir), expected)
+    assert_same_rows(result_of("coerce_types"), expected)
 
 
-def test_initial_load(spark, data_dir):
+def test_initial_load(data_dir, result_of):
     rows = plain.loaded(delivered_units(data_dir)).values()
-    assert_same_rows(loads.initial_load(spark, data_dir), [(*map(row.get, LEADING_COLUMNS), plain.smart_text(row)) for row in rows])
+    assert_same_rows(
+        result_of("initial_load"), [(*map(row.get, LEADING_COLUMNS), plain.smart_text(row)) for row in rows]
+    )
 
 
-def test_files_to_failure_rates(spark, data_dir):
+def test_files_to_failure_rates(data_dir, result_of):
     rows = plain.loaded(delivered_units(data_dir)).values()
     days = Counter(row["model"] for row in rows)
     failures = Counter(row["model"] for row in rows if row.get("failure") == 1)
-    expected = [(model, days[model], failures[model], 100 * failures[model] / (days[model] / 365)) for model in sorted(failures)]
-    assert list(map(tuple, loads.files_to_failure_rates(spark, data_dir).collect())) == expected
+    expected = [
+        (model, days[model], failures[model], 100 * failures[model] / (days[model] / 365)) for model in sorted(failures)
+    ]
+    assert list(map(tuple, result_of("files_to_failure_rates"))) == expected
 
 
-def test_incremental_load(spark, data_dir):
+def test_incremental_load(data_dir, result_of):
     history = plain.history(data_dir)
     store = plain.loaded(delivered_units(data_dir), history)
     added = Counter(key[:2] for key in store.keys() - history.keys())
-    assert_same_rows(loads.incremental_load(spark, data_dir), [(*row, added[row[:2]], 0) for row in plain.control_totals(store)])
+    assert_same_rows(result_of("incremental_load"), [(*row, added[row[:2]], 0) for row in plain.control_totals(store)])
 
 
-def test_full_reload(spark, data_dir):
-    assert_same_rows(loads.full_reload(spark, data_dir), plain.control_totals(plain.loaded(delivered_units(data_dir))))
+def test_full_reload(data_dir, result_of):
+    assert_same_rows(result_of("full_reload"), plain.control_totals(plain.loaded(delivered_units(data_dir))))
 
 
-def test_resume_load(spark, data_dir):
-    assert_same_rows(loads.resume_load(spark, data_dir), plain.control_totals(plain.loaded(delivered_units(data_dir))))
+def test_resume_load(data_dir, result_of):
+    assert_same_rows(result_of("resume_load"), plain.control_totals(plain.loaded(delivered_units(data_dir))))
 
 
-def test_halt_on_bad_header(spark, data_dir):
+def test_halt_on_bad_header(data_dir, result_of):
     store, expected, halted = {}, [], False
     for unit in delivered_units(data_dir):
         outcome = "not_reached" if halted else {"sound": "loaded", "bad_header": "halted"}.get(unit.status, "skipped")
         expected.append((*unit.origin[:2], outcome, plain.insert(unit, store)[3] if outcome == "loaded" else 0))
         halted = halted or outcome == "halted"
-    assert_same_rows(loads.halt_on_bad_header(spark, data_dir), expected)
+    assert_same_rows(result_of("halt_on_bad_header"), expected)
+
+
+def test_load_report(data_dir, result_of):
+    store = plain.history(data_dir)
+    expected = [
+        (*unit.origin, unit.status.replace("sound", "loaded"), *plain.insert(unit, store))
+        for unit in delivered_units(data_dir)
+    ]
+    assert_same_rows(result_of("load_report"), expected)
+
+
+def test_jdbc_sink(data_dir, result_of):
+    assert_same_rows(result_of("jdbc_sink"), plain.control_totals(plain.loaded(plain.table_units(data_dir))))
 
 
-def test_load_report(spark, data_dir):
+def test_compact_store(data_dir, result_of):
     store = plain.history(data_dir)
-    expected = [(*unit.origin, unit.status.replace("sound", "loaded"), *plain.insert(unit, store)) for unit in delivered_units(data_dir)]
-    assert_same_rows(loads.load_report(spark, data_dir), expected)
+    for row in sorted(plain.read_table(data_dir, "incoming_stats"), key=lambda row: row["load_seq"]):
+        filled = {name: value for name, value in row.items() if value is not None}
+        store.setdefault(tuple(row[name] for name in KEY), filled)
+    assert_same_rows(result_of("compact_store"), plain.control_totals(store))
 
 
-def test_jdbc_sink(spark, data_dir):
-    assert_same_rows(loads.jdbc_sink(spark, data_dir), plain.control_totals(plain.loaded(plain.table_units(data_dir))))
+def test_repeated_deliveries(data_dir, result_of):
+    alike = defaultdict(list)
+    for unit in delivered_units(data_dir):
+        if records := sorted(sorted(cells.items()) for cells in unit.cleaned_records().values()):
+            alike[repr(records)].append(unit)
+    expected = [
+        (*unit.origin, len(unit.records), *first.origin[:2], 1 + len(later))
+        for first, *later in alike.values()
+        for unit in later
+    ]
+    assert_same_rows(result_of("repeated_deliveries"), expected)
 
 
-def test_stream_load(spark, data_dir):
+def test_stream_load(data_dir, result_of):
     by_arrival = plain.sources(data_dir, lambda file: (file["modified_at"], plain.load_order(file)))
-    assert_same_rows(stream_load(spark, data_dir), plain.control_totals(plain.loaded(plain.file_units(by_arrival))))
+    assert_same_rows(result_of("stream_load"), plain.control_totals(plain.loaded(plain.file_units(by_arrival))))
 
 
-def test_reconcile_store(spark, data_dir):
+def test_reconcile_store(data_dir, result_of):
     delivered, stored = plain.loaded(delivered_units(data_dir)), plain.history(data_dir)
     dates = defaultdict(list)
     for key in delivered.keys() | stored.keys():
         new, old = delivered.get(key), stored.get(key)
         unequal = sum(new.get(name) != old.get(name) for name in new | old) if new and old else 0
         dates[key[0]].append((old is None, new is None, new == old, unequal > 0, unequal))
-    assert_same_rows(reconcile_store(spark, data_dir), [(date, *map(sum, zip(*rows))) for date, rows in dates.items()])
+    assert_same_rows(result_of("reconcile_store"), [(date, *map(sum, zip(*rows))) for date, rows in dates.items()])

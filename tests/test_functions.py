@@ -27,7 +27,13 @@ def assert_agrees(spark, texts, expression, in_python):
 
 
 def test_whole_numbers(spark):
-    extremes = ["1" + "0" * 60 + "e-60", "0." + "0" * 60 + "7e61", "1." + "0" * 60 + "1", "0" * 60 + "5", "1e-99999999999"]
+    extremes = [
+        "1" + "0" * 60 + "e-60",
+        "0." + "0" * 60 + "7e61",
+        "1." + "0" * 60 + "1",
+        "0" * 60 + "5",
+        "1e-99999999999",
+    ]
     limits = ["-9.223372036854775808e18", "9.223372036854775808e18", "9007199254740993.0", "1e2147483647", "1\n"]
     texts = all_texts("01.e-+", 5) + NUMBER_TEXTS + extremes + limits
     assert_agrees(spark, texts, cells.whole_number("text"), lambda text: plain.typed(text, "bigint"))
@@ -58,17 +64,24 @@ def test_calendar_days(spark):
         except ValueError:
             return None
 
-    parts = product(["0000", "0001", "1582", "1900", "2024", "9999", "+024"], ["00", "2", "02", "10", "13"], ["00", "1", "1 ", "10", "29", "31"])
+    parts = product(
+        ["0000", "0001", "1582", "1900", "2024", "9999", "+024"],
+        ["00", "2", "02", "10", "13"],
+        ["00", "1", "1 ", "10", "29", "31"],
+    )
     assert_agrees(spark, ["-".join(part) for part in parts] + ODD_DATES, calendar_day("text"), in_python)
 
 
 def test_poisson_limits_match_published_and_asymptotic_values(spark):
     counts = spark.createDataFrame([(0,), (1,), (10,), (10**9,)], "n bigint")
     limits = counts.select(poisson_mean(F.col("n") - 1, 0.975), poisson_mean(F.col("n"), 0.025)).collect()
-    assert [limit for row in limits[:3] for limit in row] == pytest.approx([0, 3.6889, 0.0253, 5.5716, 4.7954, 18.3904], abs=1e-4)
+    assert [limit for row in limits[:3] for limit in row] == pytest.approx(
+        [0, 3.6889, 0.0253, 5.5716, 4.7954, 18.3904], abs=1e-4
+    )
     assert limits[3] == pytest.approx([10**9 + side * 1.959964 * math.sqrt(10**9) for side in (-1, 1)], abs=3)
 
 
 def test_poisson_quantiles(spark):
     means = spark.createDataFrame([(0.0,), (1e-12,), (0.051,), (0.052,), (10.0,), (1e6,)], "mean double")
-    assert [row[0] for row in means.select(poisson_quantile(F.col("mean"), 0.95)).collect()] == [0, 0, 0, 1, 15, 1001645]
+    quantiles = means.select(poisson_quantile(F.col("mean"), 0.95)).collect()
+    assert [row[0] for row in quantiles] == [0, 0, 0, 1, 15, 1001645]

@@ -117,7 +117,11 @@ def test_a_load_without_roots_still_makes_the_table_and_views(spark, store):
 
 
 def test_a_strict_load_keeps_what_came_before_the_bad_header(store, tmp_path):
-    members = [("ok.csv", HEADER + "d,2,M,1,0"), ("new.csv", "date,Smart_256_raw\nd,1"), ("z.csv", HEADER + "d,3,M,1,0")]
+    members = [
+        ("ok.csv", HEADER + "d,2,M,1,0"),
+        ("new.csv", "date,Smart_256_raw\nd,1"),
+        ("z.csv", HEADER + "d,3,M,1,0"),
+    ]
     root = write_files(tmp_path / "in", {"a.csv": HEADER + "d,1,M,1,0", "b.zip": zip_bytes(*members)})
     with pytest.raises(LoadHalted, match="in/b.zip!new.csv.*smart_256_raw") as halt:
         load([root], store, strict=True)
@@ -176,6 +180,17 @@ def test_an_older_schema_is_accepted_and_kept(store):
     assert (store.schema_version(), serial_numbers(store)) == (0, ["new", "old"])
 
 
+def test_compaction_merges_files_and_keeps_everything_else(store, tmp_path):
+    load([write_files(tmp_path / "in", {"a.csv": HEADER + "d,1,M,1,0"})], store)
+    store.set_schema_version(0)
+    add_drive(store, "2")
+    files_before, report, runs = store.rows().inputFiles(), store.load_report().collect(), store.runs().collect()
+    store.compact()
+    assert len(store.rows().inputFiles()) == len(files_before) - 1
+    assert (serial_numbers(store), store.schema_version(), store.load_report().collect()) == (["1", "2"], 0, report)
+    assert set(runs) < set(store.runs().collect())
+
+
 def test_a_catalog_that_never_saw_the_store_can_publish_it(spark, store):
     add_drive(store, "one")
     reopened = Store(spark.newSession(), store.location, database="elsewhere")

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from platterwatch import Store
-from platterwatch.operators import dedup
+from platterwatch.definitions import sql_definition
+from platterwatch.jobs import all_jobs
+from platterwatch.operators import dedup, joins
 from platterwatch.operators.auc import area_under_roc
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.operators.validation import check_units, sound_records
@@ -19,7 +21,7 @@ from platterwatch.schema import KEY
 from platterwatch.session import setting
 from platterwatch.sources.tables import drive_stats, incoming_stats
 from platterwatch.workspace import Workspace, shared_folder
-from tests.support import assert_same_rows, drive_rows, query_terms
+from tests.support import assert_same_rows, drive_rows, query_terms, run_sql
 
 
 def plan_of(rows):
@@ -55,13 +57,10 @@ def test_a_load_reads_only_the_keys_of_its_own_months(spark, tmp_path):
     assert "ReadSchema: struct<date:string,serial_number:string,model:string>" in plan
 
 
-@pytest.mark.parametrize(
-    "bounds",
-    [{"MAX_LISTED_DATES": 3}, {"MAX_BROADCAST_HASHES": 300, "MAX_BROADCAST_ROWS": 0}, {"MAX_BROADCAST_HASHES": 0, "MAX_BROADCAST_ROWS": 0}],
-)
-def test_new_rows_are_the_same_beyond_every_size_bound(spark, sample_data, monkeypatch, bounds):
-    for name, value in bounds.items():
-        monkeypatch.setattr(dedup, name, value)
+@pytest.mark.parametrize("bound", [("MAX_LISTED_DATES", 3), ("MAX_BROADCAST_HASHES", 300), ("MAX_BROADCAST_HASHES", 0)])
+def test_new_rows_are_the_same_beyond_every_size_bound(spark, sample_data, monkeypatch, bound):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(dedup, *bound)
     data_dir = sample_data / "sf0.01"
     new_rows = dedup.new_rows_only(incoming_stats(spark, data_dir), drive_stats(spark, data_dir).select(*KEY))
     assert re.search("SortMergeJoin.*LeftAnti", plan_of(new_rows))
@@ -69,12 +68,31 @@ def test_new_rows_are_the_same_beyond_every_size_bound(spark, sample_data, monke
     assert_same_rows(new_rows.select("load_seq"), query_terms(data_dir, expected))
 
 
+@pytest.mark.parametrize(
+    "name", [
+        "slot_replacements",
+        "failure_bursts",
+        "overheating_drives",
+        "rows_after_failure",
+        "serial_model_conflicts",
+    ]
+)
+def test_joins_give_the_same_when_their_smaller_side_is_too_large_to_broadcast(spark, sample_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    job, data_dir = all_jobs()[name], sample_data / "sf0.01"
+    result = job(spark, data_dir)
+    assert "Broadcast" not in plan_of(result)
+    assert_same_rows(result, run_sql(data_dir, sql_definition(job))[1])
+
+
 def test_a_much_repeated_key_is_split_in_the_search_for_new_rows(spark, monkeypatch):
-    monkeypatch.setattr(dedup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    batch = session.range(0, 50_000, 1, 8).selectExpr("id", "'d' date", "'M' model", "string(if(id % 20 > 0, 1, id)) serial_number")
+    batch = session.range(0, 50_000, 1, 8).selectExpr(
+        "id", "'d' date", "'M' model", "string(if(id % 20 > 0, 1, id)) serial_number"
+    )
     new_rows = dedup.new_rows_only(batch, batch.where("id % 40 = 0"))
     assert len(new_rows.collect()) == 50_000 - 1250
     assert "skew=true" in plan_of(new_rows)

@@ -36,8 +36,10 @@ def tiny_pieces(monkeypatch):
 
 def random_csv(rng):
     cells = ["", "a", "é€", '"b"', '""', '"c,\n"', '"\r\n""\n\n"', "d\r", " "]
-    lines = [rng.choice(["date,model", '"date\n","model"'])] + [",".join(rng.choices(cells, k=2)) for _ in range(rng.randrange(9))]
-    text = rng.choice(["", "﻿", "\n" * 30]) + "".join(line + rng.choice(["\n", "\r\n", "\n\n"]) for line in lines)
+    lines = [rng.choice(["date,model", '"date\n","model"'])] + [
+        ",".join(rng.choices(cells, k=2)) for _ in range(rng.randrange(9))
+    ]
+    text = rng.choice(["", "\ufeff", "\n" * 30]) + "".join(line + rng.choice(["\n", "\r\n", "\n\n"]) for line in lines)
     spot = rng.randrange(len(text))
     return rng.choice([text, text, text[:-1], text[:spot] + rng.choice('",\n') + text[spot:]]).encode()
 
@@ -75,7 +77,11 @@ def test_one_large_unit_is_parsed_by_many_tasks(workspace, tmp_path, tiny_pieces
 def test_a_record_beyond_all_bounds_makes_its_unit_malformed(workspace, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 10)
     monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 100)
-    contents = {"long.csv": "date\n" + "x" * 500, "stray.csv": 'date\nx"\n' + "y\n" * 500, "fine.csv": "date\n" + "y\n" * 500}
+    contents = {
+        "long.csv": "date\n" + "x" * 500,
+        "stray.csv": 'date\nx"\n' + "y\n" * 500,
+        "fine.csv": "date\n" + "y\n" * 500,
+    }
     records, rejects = scan(workspace, tmp_path, contents)
     assert_same_rows(rejects, [("in/long.csv", 0, "malformed"), ("in/stray.csv", 0, "malformed")])
     assert records.count() == 500
@@ -126,7 +132,9 @@ def test_locations_are_neither_unescaped_nor_globbed(location):
 def test_only_columns_proven_empty_are_left_unread(spark, tmp_path, monkeypatch, footers_without_a_job):
     monkeypatch.setattr(sparse, "FOOTERS_WITHOUT_A_JOB", footers_without_a_job)
     nulls = pa.nulls(2, pa.int64())
-    pq.write_table(pa.table({"smart_1_raw": [None, 1], "smart_2_raw": nulls}), tmp_path / "a %41.parquet", row_group_size=1)
+    pq.write_table(
+        pa.table({"smart_1_raw": [None, 1], "smart_2_raw": nulls}), tmp_path / "a %41.parquet", row_group_size=1
+    )
     pq.write_table(pa.table({"smart_3_raw": nulls}), tmp_path / "b.parquet", write_statistics=False)
     rows = sparse.without_empty_columns(spark.read.schema(DRIVE_STATS).parquet(str(tmp_path)))
     assert rows.columns == [*LEADING_COLUMNS, "smart_1_raw", "smart_3_raw"]

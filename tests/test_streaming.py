@@ -28,7 +28,8 @@ def feed(job, *rows):
     """Deliver rows, which default to a healthy report of one drive, and let the job catch up."""
     usual = {"load_seq": 0, "arrived_at": NOON, "date": "2024-07-01", "model": "M", "serial_number": "1", "failure": 0}
     inbox = f"{job.folder}-inbox"
-    job.spark.createDataFrame([usual | row for row in rows], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    delivery = job.spark.createDataFrame([usual | row for row in rows], FEED_SCHEMA)
+    delivery.coalesce(1).write.mode("append").parquet(inbox)
     job.catch_up(inbox)
     return job.result().collect()
 
@@ -73,13 +74,16 @@ def test_other_cuts_and_a_replayed_batch_change_nothing(spark, tmp_path, job_cla
 def test_a_silence_is_listed_while_it_lasts_and_closed_on_return(spark, tmp_path):
     job, limit = SilentDrives(spark, tmp_path / "job"), NOON + timedelta(hours=72)
     assert feed(job, {}, {"serial_number": "2", "arrived_at": limit}) == []
-    assert feed(job, {"serial_number": "2", "arrived_at": limit + timedelta(microseconds=1)}) == [("M", "1", NOON, None)]
+    assert feed(
+        job, {"serial_number": "2", "arrived_at": limit + timedelta(microseconds=1)}
+    ) == [("M", "1", NOON, None)]
     assert feed(job, {"arrived_at": limit + timedelta(hours=1)}) == [("M", "1", NOON, limit + timedelta(hours=1))]
 
 
 def test_a_row_that_should_have_come_first_displaces_its_repeat(spark, tmp_path):
     job, day = DailyFleet(spark, tmp_path / "job"), date(2024, 7, 1)
-    assert feed(job, {"load_seq": 5, "datacenter": "east", "failure": 1, "capacity_bytes": 8}) == [(day, "east", 1, 1, 0, 8)]
+    repeat = {"load_seq": 5, "datacenter": "east", "failure": 1, "capacity_bytes": 8}
+    assert feed(job, repeat) == [(day, "east", 1, 1, 0, 8)]
     assert feed(job, {"load_seq": 2, "smart_5_raw": 3}, {"load_seq": 9, "failure": 1}) == [(day, "unknown", 1, 0, 1, 0)]
 
 
@@ -95,7 +99,10 @@ def test_followed_roots_are_loaded_by_arrival_and_each_file_once(spark, tmp_path
     StreamLoader(store, tmp_path / "job").follow([root])
     assert_same_rows(store.sql("SELECT serial_number, capacity_bytes FROM drive_stats"), [("1", 2), ("2", 3)])
     report = store.load_report().groupBy("file_path", "status").agg({"*": "count"})
-    assert_same_rows(report, [("in/a.csv", "loaded", 2), ("in/_b.csv", "loaded", 2), ("in/c.csv", "empty", 2), ("in/0.csv", "loaded", 1)])
+    assert_same_rows(
+        report,
+        [("in/a.csv", "loaded", 2), ("in/_b.csv", "loaded", 2), ("in/c.csv", "empty", 2), ("in/0.csv", "loaded", 1)],
+    )
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
