@@ -4,11 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
-from platterwatch.plans.load import LoadHalted, load
+from platterwatch.plans.load import LoadHalted, load, load_database
 from platterwatch.session import build_session
+from platterwatch.sinks.jdbc import DatabaseTable
 from platterwatch.sinks.store import SchemaTooNew, Store
 
-__all__ = ["LoadHalted", "SchemaTooNew", "Store", "build_session", "load"]
+__all__ = ["DatabaseTable", "LoadHalted", "SchemaTooNew", "Store", "build_session", "load", "load_database"]
 
 # The few functions that run in Python tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

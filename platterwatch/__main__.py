@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from platterwatch import LoadHalted, SchemaTooNew, Store, build_session, load
@@ -20,8 +21,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = _execute(arguments)
-    except (LoadHalted, SchemaTooNew, FileNotFoundError) as error:
-        print(error, file=sys.stderr)
+    except (LoadHalted, SchemaTooNew, FileNotFoundError, AnalysisException) as error:
+        print(str(error).partition(";\n")[0], file=sys.stderr)
         return 1
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -47,6 +48,12 @@ def _execute(arguments: argparse.Namespace) -> DataFrame:
     )
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number above 0")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
@@ -63,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--clean", action="store_true", help="discard what the store holds")
     loading.add_argument("--strict", action="store_true", help="fail at the first header that does not fit")
     loading.add_argument("--resume", action="store_true", help="skip files that an earlier run has loaded")
-    loading.add_argument("--installments", type=int, default=1, help="commit in this many steps")
+    loading.add_argument("--installments", type=_positive, default=1, help="commit in this many steps")
 
     querying = commands.add_parser("sql", parents=[store, result], help="query a store's table and views")
     querying.add_argument("query")

@@ -10,10 +10,9 @@ def calendar_day(text: str = "date") -> Column:
     return F.expr(rf"if({text} RLIKE r'^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\z', try_cast({text} AS DATE), NULL)")
 
 
-def month_number(text: str = "date") -> Column:
-    """The month of a date text as a number such as 202407, or 0 if the text is no calendar day."""
-    in_digits = F.expr(f"int(substr({text}, 1, 4)) * 100 + int(substr({text}, 6, 2))")
-    return F.when(calendar_day(text).isNotNull(), in_digits).otherwise(0)
+def month_number(day: Column) -> Column:
+    """The month of a day as a number such as 202407, or 0 if there is no day."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def dated(rows: DataFrame, *columns: str | Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import text_literal
-from platterwatch.functions.days import month_number
+from platterwatch.functions.days import calendar_day, month_number
 from platterwatch.operators.joins import bounded
 from platterwatch.schema import KEY
 
@@ -55,7 +55,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     The result is marked for a join: to be broadcast if the batch is small, and else to be shuffled.
     """
-    counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number())
+    counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number(calendar_day()))
     dates = counted.orderBy("size", "date").limit(MAX_LISTED_DATES + 1).collect()
     if len(dates) > MAX_LISTED_DATES:
         return stored.hint("merge")

@@ -42,18 +42,8 @@ def pack(rows: DataFrame) -> DataFrame:
 def unpack(packed: DataFrame, columns: Collection[str]) -> DataFrame:
     """Give packed rows the named SMART columns, last and in table order. They must fill no others."""
     wanted = [name for name in SMART_COLUMNS if name in columns]
-    if not wanted:
-        return packed.drop("smart_nos", "smart_values")
-    # Each value is preceded by a null for every wanted column that was skipped since the value before it.
-    places = f"array({', '.join(map(str, accumulate((name in columns for name in COLUMNS), initial=0)))})"
-    skipped = f"{places}[n] - {places}[coalesce(get(smart_nos, i - 1), 0)] - 1"
-    spaced = f"flatten(transform(smart_nos, (n, i) -> concat(array_repeat(NULL, {skipped}), array(smart_values[i]))))"
-    # Picking the cells inside a lambda keeps them out of whole-stage code, where they would make one
-    # method too long for the JVM to compile.
-    fields = ", ".join(f"get(cells, {index}) AS {name}" for index, name in enumerate(wanted))
-    return packed.selectExpr(
-        "* EXCEPT (smart_nos, smart_values)", f"inline(transform(array({spaced}), cells -> struct({fields})))"
-    )
+    cells = _looked_up(wanted) if len(wanted) <= MAX_NARROW_CELLS else [_spaced_out(wanted)]
+    return packed.selectExpr("* EXCEPT (smart_nos, smart_values)", *cells)
 
 
 def smart_cell(name: str) -> str:
@@ -102,3 +92,21 @@ def smart_sum() -> Column:
         if(array_max(smart_values) < {2**54} AND array_min(smart_values) > -{2**54},
            CAST(aggregate(smart_values, 0L, (total, value) -> total + value) AS DECIMAL(38, 0)),
            aggregate(smart_values, CAST(0 AS DECIMAL(38, 0)), (total, value) -> total + value))""")
+
+
+def _looked_up(columns: list[str]) -> list[str]:
+    """SQL that searches a row for each cell, which is fastest while rows are short."""
+    cells = [smart_cell(name) for name in columns]
+    # Whole-stage code would put all searches in one method, too long for the JVM to compile, and run ten
+    # times slower. A lambda anywhere in the projection makes Spark generate many short methods instead.
+    cells[:1] = [f"transform(array({cell}), cell -> cell)[0]" for cell in cells[:1]]
+    return [f"{cell} AS {name}" for cell, name in zip(cells, columns)]
+
+
+def _spaced_out(columns: list[str]) -> str:
+    """SQL that walks a row once, putting a null before each value for every column skipped since the last."""
+    places = f"array({', '.join(map(str, accumulate((name in columns for name in COLUMNS), initial=0)))})"
+    skipped = f"{places}[n] - {places}[coalesce(get(smart_nos, i - 1), 0)] - 1"
+    spaced = f"flatten(transform(smart_nos, (n, i) -> concat(array_repeat(NULL, {skipped}), array(smart_values[i]))))"
+    fields = ", ".join(f"get(cells, {index}) AS {name}" for index, name in enumerate(columns))
+    return f"inline(transform(array({spaced}), cells -> struct({fields})))"

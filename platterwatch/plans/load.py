@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platterwatch.operators.conform import typed_records
+from platterwatch.operators.dedup import first_wins
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.operators.packing import PACKED_COLUMNS
 from platterwatch.operators.validation import BAD_HEADER, SOUND
+from platterwatch.sinks.jdbc import DatabaseTable
 from platterwatch.sinks.store import Run, Store
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.blocks import ORIGIN
 from platterwatch.sources.delivery import LOAD_ORDER, Delivery, read_delivery
 from platterwatch.sources.discovery import Roots, find_sources, path_order
-from platterwatch.workspace import Workspace
+from platterwatch.workspace import Workspace, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +90,18 @@ def load(
     return run.report()
 
 
+def load_database(roots: Roots, table: DatabaseTable) -> DataFrame:
+    """Load the files below the roots into a relational database instead, by the same rules and with the same views.
+
+    Returns each unit's ``status``, ``reason`` and number of ``records``.
+    """
+    with Workspace(table.spark, "load") as workspace:
+        delivery = read_typed(list_units(find_sources(roots, workspace), path_order()), workspace)
+        table.deliver(first_wins(delivery.records.where("is_complete"), *LOAD_ORDER))
+        table.publish_views()
+        return checkpoint(delivery.units.select(*ORIGIN, "status", "reason", "records"))
+
+
 def read_typed(units: DataFrame, workspace: Workspace) -> Delivery:
     """Read units into typed, packed records."""
     return read_delivery(

@@ -1,7 +1,7 @@
 """Loads over the tables of a data folder. Each writes a store in a fresh place and reads its result back."""
 
 import logging
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from platterwatch.operators.validation import BAD_HEADER, accepted_records
 from platterwatch.plans.load import LOADED, NOT_REACHED, LoadHalted, load
 from platterwatch.plans.stores import new_store, store_of_history
 from platterwatch.schema import LEADING_COLUMNS
-from platterwatch.sinks.jdbc import embedded_table
+from platterwatch.sinks.jdbc import DERBY_DRIVER, DatabaseTable, embedded_table
 from platterwatch.sinks.store import REPORT_COUNTS, Store
 from platterwatch.sources import tables
 from platterwatch.sources.tree import restored_roots
@@ -142,11 +142,15 @@ def user_sql_over_store(spark: SparkSession, data_dir: str, query: str = MODEL_O
     return reopened.sql(query)
 
 
-def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the units' rows to an embedded database twice; return control totals read back from it."""
+def jdbc_sink(spark: SparkSession, data_dir: str, url: str | None = None, driver: str = DERBY_DRIVER) -> DataFrame:
+    """Deliver the units' rows twice to a database, by default an embedded one; return its control totals."""
     records = accepted_records(tables.unit_headers(spark, data_dir), tables.unit_records(spark, data_dir))
     rows = first_wins(checkpoint(typed_records(records)).where("is_complete"), "unit_id", "row_no")
-    with embedded_table(spark, fresh_location(spark, "database")) as table:
+    if url:
+        database = nullcontext(DatabaseTable(spark, url, driver))
+    else:
+        database = embedded_table(spark, fresh_location(spark, "database"))
+    with database as table:
         table.deliver(rows)
         table.deliver(rows)
         return checkpoint(control_totals(pack(table.read())))

@@ -5,6 +5,7 @@
 readers never see half a batch, and this holds on object stores too.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from platterwatch import files
 
+_ATTEMPT = re.compile(r"(-?[0-9]+)_[0-9a-f]+")
+
 
 class BatchLog:
     """An append-only table: the rows of all its batches together."""
@@ -22,14 +25,16 @@ class BatchLog:
         self.spark = spark
         self.location = files.qualify(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._complete: dict[int, str] = {}
 
     def batches(self) -> dict[int, str]:
         """The folder of each complete batch."""
-        folders = sorted(
-            f"{self.location}/{entry.base_name}" for entry in files.children(self.location) if not entry.is_file
-        )
-        complete = (folder for folder in folders if files.exists(f"{folder}/_SUCCESS"))
-        return {int(folder.rpartition("/")[2].partition("_")[0]): folder for folder in complete}
+        for entry in files.children(self.location):
+            attempt = _ATTEMPT.fullmatch(entry.base_name)
+            folder = f"{self.location}/{entry.base_name}"
+            if attempt and int(attempt[1]) not in self._complete and files.exists(f"{folder}/_SUCCESS"):
+                self._complete[int(attempt[1])] = folder
+        return dict(self._complete)
 
     def write(self, batch_id: int, rows: DataFrame) -> str | None:
         """Write a batch unless it is there already; return the new folder, if any."""
@@ -67,7 +72,7 @@ class VersionedTable(BatchLog):
     def __init__(self, spark: SparkSession, location: str, schema: str | StructType, versions_kept: int = 5):
         super().__init__(spark, location, schema)
         self._versions_kept = versions_kept
-        self._written: list[str] = []
+        self._written: list[tuple[int, str]] = []
 
     def is_applied(self, batch_id: int) -> bool:
         """Whether the table already reflects a batch. Batch ids only rise."""
@@ -76,11 +81,14 @@ class VersionedTable(BatchLog):
     def write(self, batch_id: int, rows: DataFrame) -> str | None:
         if self.is_applied(batch_id):
             return None
-        self._written.append(super().write(batch_id, rows))
+        folder = super().write(batch_id, rows)
+        self._written.append((batch_id, folder))
         if len(self._written) > self._versions_kept:
-            filesystem, path = files.resolve(self._written.pop(0))
+            old_id, old_folder = self._written.pop(0)
+            self._complete.pop(old_id, None)
+            filesystem, path = files.resolve(old_folder)
             filesystem.delete_dir(path)
-        return self._written[-1]
+        return folder
 
     def _folders(self, before: float) -> list[str]:
         return super()._folders(before)[-1:]

@@ -8,20 +8,24 @@ from platterwatch.schema import SQL_TYPES
 
 _TABLE_PREFIX = "platterwatch_files_"
 
-# `drive_stats` has exactly the 521 columns; `drive_stats_by_month` adds the partition column, for queries
-# that can skip months. `failure_rates` equals the join of the two counts but scans the table once. Its
-# constants are doubles: as decimals, they would make Spark cut the quotient short.
+# In standard SQL, so that relational databases can have them too. `failure_rates` equals the join of the
+# other two but scans the table once. Its constants are doubles: decimals would cut the quotient short.
+RELIABILITY_VIEWS = {
+    "drive_days": "SELECT {model}, count(*) AS drive_days FROM {table} GROUP BY {model}",
+    "failures": "SELECT {model}, count(*) AS failures FROM {table} WHERE {failure} = 1 GROUP BY {model}",
+    "failure_rates": """
+        SELECT counts.*, (100e0 * failures) / (drive_days / 365e0) AS annual_failure_rate
+        FROM (SELECT {model}, count(*) AS drive_days, count(CASE WHEN {failure} = 1 THEN 1 END) AS failures
+              FROM {table} GROUP BY {model}) counts
+        WHERE failures > 0
+        ORDER BY {model}""",
+}
+
+# `drive_stats` has exactly the 521 columns; the next adds the partition column, for queries that can skip months.
 VIEWS = {
     "drive_stats": "SELECT * EXCEPT (month) FROM {table}",
     "drive_stats_by_month": "SELECT * FROM {table}",
-    "drive_days": "SELECT model, count(*) AS drive_days FROM {table} GROUP BY model",
-    "failures": "SELECT model, count(*) AS failures FROM {table} WHERE failure = 1 GROUP BY model",
-    "failure_rates": """
-        SELECT *, (100e0 * failures) / (drive_days / 365e0) AS annual_failure_rate
-        FROM (SELECT model, count(*) AS drive_days, count_if(failure = 1) AS failures
-              FROM {table} GROUP BY model)
-        WHERE failures > 0
-        ORDER BY model""",
+    **RELIABILITY_VIEWS,
 }
 
 
@@ -47,7 +51,8 @@ def publish(spark: SparkSession, database: str, database_location: str, table_lo
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     for view, query in VIEWS.items():
         if view not in known:
-            spark.sql(f"CREATE VIEW {qualified(database, view)} AS {query.format(table=table)}")
+            definition = query.format(table=table, model="model", failure="failure")
+            spark.sql(f"CREATE VIEW {qualified(database, view)} AS {definition}")
 
 
 def _quoted(text: str) -> str:

@@ -12,13 +12,11 @@ moment its journal is written, so a reload that fails costs nothing. A store tak
 
 import hashlib
 import json
-import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,18 +26,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platterwatch import files
-from platterwatch.functions.days import month_number
 from platterwatch.operators.dedup import first_new_rows, first_wins
 from platterwatch.operators.packing import PACKED_COLUMNS, split_by_width, unpack
 from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, LEADING_COLUMNS, SCHEMA_VERSION, subschema
 from platterwatch.sinks import catalog
+from platterwatch.sinks.append import append_parquet
+from platterwatch.sinks.layout import arrange_for_files
 from platterwatch.sources.sparse import read_packed, without_empty_columns
 from platterwatch.workspace import checkpoint
 
-# Small loads are cut only as far as keeps the cores busy; large ones into files of about 100 MB.
-MIN_FILE_ROWS = 10_000
-MAX_FILE_ROWS = 3_000_000
-
 REPORT_COUNTS = ["rows_read", "rows_incomplete", "rows_duplicate", "rows_inserted", "cells_uncastable"]
 _REPORT_SCHEMA = (
     "run_id string, schema_version int, started_at timestamp, finished_at timestamp, "
@@ -84,7 +79,10 @@ class Generation:
 
     def table(self, columns: Iterable[str] = COLUMNS) -> DataFrame:
         """The rows stored at this moment, with their ``month`` partition."""
-        return self.spark.read.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
+        # Spark takes scans of one folder to be equal, whatever files they listed, and would reuse the
+        # result of an earlier moment for a later one. An option of its own keeps each scan apart.
+        reader = self.spark.read.option("moment", uuid.uuid4().hex)
+        return reader.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
 
     def is_empty(self) -> bool:
         months = (
@@ -149,12 +147,12 @@ class Run:
         Such columns are left out of the files and read back as null, because encoding 450 empty
         columns takes several times as long as all the rest.
         """
-        self._write(rows.to(subschema(rows.columns)))
+        self._write(arrange_for_files(rows.to(subschema(rows.columns))))
 
     def append_packed(self, packed: DataFrame) -> None:
         """The same for packed rows, which are widened only after the shuffle."""
         for part, columns in split_by_width(packed.selectExpr(*PACKED_COLUMNS)):
-            self._write(part, partial(unpack, columns=columns))
+            self._write(unpack(arrange_for_files(part), columns))
 
     def append_report(self, units: DataFrame) -> None:
         """Add an account of some units to the store's ``load_report``."""
@@ -165,25 +163,14 @@ class Run:
             "finished_at": F.current_timestamp(),
         }
         report = units.withColumns(stamps).to(StructType.fromDDL(_REPORT_SCHEMA))
-        report.write.mode("append").parquet(self.generation.report_location)
+        append_parquet(report, self.generation.report_location)
 
     def report(self) -> DataFrame:
         """This run's rows of ``load_report``."""
         return self.generation.reports().where(F.col("run_id") == self.run_id)
 
-    def _write(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Append rows in equal ranges of their keys, which spreads a busy date and lets readers skip files by date.
-
-        Partitions are months, not dates: any text can be a date, but not any text a folder's name.
-        """
-        size = rows.count()
-        if not size:
-            return
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(size / MAX_FILE_ROWS), min(cores, size // MIN_FILE_ROWS))
-        ranges = rows.withColumn("month", month_number()).repartitionByRange(tasks, "month", *KEY)
-        writer = widen(ranges.sortWithinPartitions("month", *KEY)).write.partitionBy("month")
-        writer.mode("append").parquet(self.generation.table_location)
+    def _write(self, arranged: DataFrame) -> None:
+        append_parquet(arranged, self.generation.table_location, "month")
 
 
 class Store:

@@ -2,6 +2,9 @@
 
 This is all that Python does for a load: fetch bytes, inflate them and decode them. Splitting,
 checking, cleaning and typing are Spark expressions over the blocks.
+
+Spark's CSV source cannot do this job. It opens no archives, reads one layout per scan, lets stray
+quotes pass, and gives a whole file to one task as soon as cells may hold line breaks.
 """
 
 import codecs

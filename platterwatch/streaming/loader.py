@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platterwatch import files
 from platterwatch.plans.load import commit, read_typed
+from platterwatch.sinks.append import append_parquet
 from platterwatch.sinks.store import Store
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.discovery import SOURCES_SCHEMA, Roots, find_sources, path_order
@@ -41,10 +42,10 @@ class StreamLoader(StreamJob):
         if files.exists(self.inbox):
             announced = self.spark.read.schema(SOURCES_SCHEMA).parquet(self.inbox)
             sources = sources.join(announced, ["location", "size_bytes", "modified_at"], "left_anti")
-        sources.to(SOURCES_SCHEMA).write.mode("append").parquet(self.inbox)
+        append_parquet(sources.to(SOURCES_SCHEMA), self.inbox)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrival_order = F.concat(F.expr("rpad(string(modified_at), 26)"), path_order())
+        arrival_order = F.concat(F.expr("rpad(coalesce(string(modified_at), ''), 26)"), path_order())
         with self.store.run() as run, Workspace(self.spark, "arrivals") as workspace:
             commit(read_typed(list_units(batch, arrival_order), workspace), run, workspace)
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterwatch.session import setting
 from platterwatch.streaming.job import StreamJob
 from platterwatch.workspace import fresh_location
 
@@ -28,8 +29,11 @@ def replay(
     """Deliver a feed to a fresh inbox in waves, starting the job anew from its checkpoint after each."""
     spark = feed.sparkSession
     inbox, folder = fresh_location(spark, "inbox"), fresh_location(spark, "job")
+    # A stream's state has as many partitions as a shuffle and commits each in every batch, even if empty.
+    partitions = max(spark.sparkContext.defaultParallelism, feed.rdd.getNumPartitions())
     for wave in in_waves(feed, order, waves):
         wave.write.mode("append").parquet(inbox)
         job = make_job(spark, folder)
-        job.catch_up(inbox)
+        with setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            job.catch_up(inbox)
     return job.result()

@@ -152,6 +152,15 @@ def test_a_resumed_load_reads_only_what_was_not_reported(spark, store, tmp_path,
     assert sorted(run.closed_at is None for run in reopened.runs().collect()) == [False, True]
 
 
+def test_tasks_left_by_a_killed_run_are_not_published_by_the_next(store):
+    add_drive(store, "1")
+    table = Path(store.location, "generation-000001", "drive_stats")
+    [stored_file] = table.glob("month=0/part-*.parquet")
+    write_files(table, {"_temporary/0/task_1_0001_m_000000/month=0/part-left.parquet": stored_file.read_bytes()})
+    add_drive(store, "2")
+    assert serial_numbers(store) == ["1", "2"]
+
+
 def test_a_clean_load_that_fails_leaves_the_store_as_it_was(store, tmp_path, monkeypatch):
     add_drive(store, "kept")
     monkeypatch.setattr(load_module, "read_typed", lambda *_: 1 / 0)
@@ -180,6 +189,13 @@ def test_an_older_schema_is_accepted_and_kept(store):
     assert (store.schema_version(), serial_numbers(store)) == (0, ["new", "old"])
 
 
+def test_rows_read_at_two_moments_stay_apart_in_one_query(store):
+    add_drive(store, "1")
+    earlier = store.rows()
+    add_drive(store, "2")
+    assert_same_rows(earlier.selectExpr("count(*)").union(store.rows().selectExpr("count(*)")), [(1,), (2,)])
+
+
 def test_compaction_merges_files_and_keeps_everything_else(store, tmp_path):
     load([write_files(tmp_path / "in", {"a.csv": HEADER + "d,1,M,1,0"})], store)
     store.set_schema_version(0)
