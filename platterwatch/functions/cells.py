@@ -18,6 +18,7 @@ WHITE_SPACE = "".join(
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
 _DECIMAL = r"^([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+_NO_SPACE_AT_A_CELL_END = r"(?U)^\S*+(?:(?<=[^|])\s++(?=[^|])\S++)*+\z"
 
 
 def csv_records(text: str) -> str:
@@ -48,8 +49,13 @@ def is_filled(text: str) -> str:
 
 
 def cleaned_all(cells: str) -> str:
-    """An array's cells stripped, and null where nothing is left."""
-    return f"transform(transform({cells}, cell -> {stripped('cell')}), cell -> nullif(cell, ''))"
+    """An array's cells stripped, and null where nothing is left.
+
+    Few records have any padding, and one look at the joined cells is much cheaper than stripping each.
+    """
+    unpadded = f"concat_ws('|', {cells}) RLIKE r'{_NO_SPACE_AT_A_CELL_END}'"
+    bare = f"if({unpadded}, {cells}, transform({cells}, cell -> {stripped('cell')}))"
+    return f"transform({bare}, cell -> nullif(cell, ''))"
 
 
 def column_name(text: str) -> str:

@@ -17,7 +17,7 @@ from platterwatch.models import (
 from platterwatch.sources.tables import drive_stats, populated_drive_stats
 from platterwatch.workspace import fresh_location
 
-# Unless told otherwise, back-tests learn from what came before this period and are judged on it.
+# Unless told otherwise, back-tests learn from what came before this period and are measured on it.
 TEST_FROM, TEST_TO = date(2024, 3, 1), date(2024, 5, 31)
 
 

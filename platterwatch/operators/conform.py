@@ -22,10 +22,14 @@ def clean_cells(records: DataFrame) -> DataFrame:
 
 def bind_cells(records: DataFrame) -> DataFrame:
     """Pack records that have ``cells`` and a layout. All values are cleaned text."""
-    located = records.selectExpr("*", f"filter(smart_at, i -> {is_filled('cells[i]')}) AS filled_at")
+    located = records.selectExpr(
+        "*",
+        "transform(leading_at, i -> get(cells, i)) AS leading_cells",
+        f"filter(smart_at, i -> {is_filled('cells[i]')}) AS filled_at",
+    )
     bound = located.selectExpr(
-        f"* EXCEPT (cells, filled_at, {', '.join(LAYOUT)})",
-        f"{cleaned_all('transform(leading_at, i -> get(cells, i))')} AS leading_cells",
+        f"* EXCEPT (cells, leading_cells, filled_at, {', '.join(LAYOUT)})",
+        f"{cleaned_all('leading_cells')} AS leading_cells",
         "transform(filled_at, i -> column_nos[i]) AS smart_nos",
         "transform(filled_at, i -> cells[i]) AS written",
     )
@@ -47,9 +51,9 @@ def separate_incomplete(packed: DataFrame, location: str) -> tuple[DataFrame, Da
     Both have ``is_complete`` and ``missing_fields``, the required fields they lack joined by commas.
     """
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in REQUIRED))
-    judged = packed.withColumns({"missing_fields": missing, "is_complete": is_complete()})
-    judged.write.partitionBy("is_complete").parquet(location)
-    written = packed.sparkSession.read.schema(judged.schema).parquet(location)
+    checked = packed.withColumns({"missing_fields": missing, "is_complete": is_complete()})
+    checked.write.partitionBy("is_complete").parquet(location)
+    written = packed.sparkSession.read.schema(checked.schema).parquet(location)
     return written.where("is_complete"), written.where("NOT is_complete")
 
 

@@ -38,7 +38,7 @@ def unit_status(read_error: Column, is_malformed: Column, records: Column, bad_n
 
 
 def check_units(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Judge units that are already split into cells.
+    """Check units that are already split into cells.
 
     Takes headers (``unit_id``, ``header_names``) and records (``unit_id``, ``row_no``, ``cells``).
     Returns each unit's layout, ``status``, ``reason``, ``records`` and ``first_ragged_row``.

@@ -2,7 +2,7 @@
 
 ::
 
-    find sources -> list units -> read, bind, type and stage the records -> judge each unit
+    find sources -> list units -> read, bind, type and stage the records -> check each unit
       -> complete records of sound units -> first per key -> minus stored keys -> append, report
 
 Every file is read once. Everything after that works from the staged records, so the rows that are
@@ -63,6 +63,7 @@ def load(
 
     :param roots: folders or single files, in load order. Missing ones are ignored.
     :param clean: discard the store's rows, reports and views, and fill it from these roots alone.
+        A clean load that breaks off changes nothing, and has to start over.
     :param strict: stop at the first bad header and raise ``LoadHalted``, rather than skip that unit.
     :param resume: do not read units again that an earlier run has loaded, unless their file changed.
     :param installments: commit in this many steps, so that a crash loses only the current one.

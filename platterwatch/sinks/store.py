@@ -33,7 +33,7 @@ from platterwatch.sinks import catalog
 from platterwatch.sinks.append import append_parquet
 from platterwatch.sinks.layout import arrange_for_files
 from platterwatch.sources.sparse import read_packed, without_empty_columns
-from platterwatch.workspace import checkpoint
+from platterwatch.workspace import Workspace
 
 REPORT_COUNTS = ["rows_read", "rows_incomplete", "rows_duplicate", "rows_inserted", "cells_uncastable"]
 _REPORT_SCHEMA = (
@@ -85,9 +85,8 @@ class Generation:
         return reader.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
 
     def is_empty(self) -> bool:
-        months = (
-            entry.base_name for entry in files.children(self.table_location) if entry.base_name.startswith("month=")
-        )
+        names = (entry.base_name for entry in files.children(self.table_location))
+        months = (name for name in names if name.startswith("month="))
         entries = (entry for month in months for entry in files.children(f"{self.table_location}/{month}"))
         return not any(entry.extension == "parquet" and entry.base_name != _SCHEMA_FILE for entry in entries)
 
@@ -133,7 +132,8 @@ class Run:
 
     def add(self, batch: DataFrame, *load_order: str) -> None:
         """Store the new rows of a batch that has the key and any other columns of the table."""
-        self.append(checkpoint(self.new_rows(batch, *load_order)))
+        with Workspace(self.generation.spark, "add") as workspace:
+            self.append(workspace.stage(self.new_rows(batch, *load_order), "new"))
 
     def new_rows(self, batch: DataFrame, *load_order: str) -> DataFrame:
         """For each of the batch's keys that is not stored, its first row in load order."""
@@ -197,6 +197,7 @@ class Store:
         run = self._begin(generation)
         opened = run.event("opened", run.started_at)
         if clean and current:
+            # The first journal entry puts a generation into use, so it waits until the rows are there.
             yield run
             generation.note(opened, run.event("closed"))
         else:
@@ -221,7 +222,8 @@ class Store:
         current = self._current()
         run = self._begin(current)
         successor = self._start_generation()
-        replace(run, generation=successor).append_packed(checkpoint(self.packed_rows()))
+        with Workspace(self.spark, "compaction") as workspace:
+            replace(run, generation=successor).append_packed(workspace.stage(self.packed_rows(), "rows"))
         current.reports().hint("rebalance").write.parquet(successor.report_location)
         successor.note(*current.journal(), run.event("opened", run.started_at), run.event("closed"))
         self.publish_views()

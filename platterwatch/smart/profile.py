@@ -74,8 +74,8 @@ def correlations(rows: DataFrame, attributes: Sequence[int] = HEALTH_ATTRIBUTES)
     return every_pair.join(measured, ["attribute_a", "attribute_b"], "left").fillna({"row_count": 0})
 
 
-def quantiles(rows: DataFrame, sketch_size: int = 4000) -> DataFrame:
-    """Per model and attribute, readings at about the 50%, 90% and 99% marks; by default within 0.1% in rank.
+def quantiles(rows: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Per model and attribute, readings at about the 50%, 90% and 99% marks; by default within 0.2% in rank.
 
     Each task sketches its own rows, and only the sketches are shuffled. They are KLL sketches of
     64-bit integers: ``approx_percentile`` works in doubles and would return values no drive reported.

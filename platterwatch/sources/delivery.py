@@ -63,7 +63,7 @@ def read_delivery(
 
     is_rejected = F.col("status") != SOUND
     units, found = workspace.stage_and_measure(
-        _judge(units, staged, unit_sums), "verdicts", rejected=F.count_if(is_rejected)
+        _verdicts(units, staged, unit_sums), "verdicts", rejected=F.count_if(is_rejected)
     )
     rejected = bounded(units.where(is_rejected).select("unit_id"), found["rejected"])
     records = staged.where("record_no IS NOT NULL").drop(*_FAULTS).join(rejected, "unit_id", "left_anti")
@@ -88,7 +88,7 @@ def split_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _judge(units: DataFrame, staged: DataFrame, unit_sums: dict[str, Column]) -> DataFrame:
+def _verdicts(units: DataFrame, staged: DataFrame, unit_sums: dict[str, Column]) -> DataFrame:
     sums = {"records": F.expr("int(record_no IS NOT NULL)"), **unit_sums}
     # Grouping by the fault texts first keeps the pass over all records a hash aggregation.
     findings = staged.groupBy("unit_id", *_FAULTS).agg(*(F.sum(value).alias(name) for name, value in sums.items()))

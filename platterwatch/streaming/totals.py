@@ -20,7 +20,10 @@ _RATE_COLUMNS = "drive_days bigint, failures bigint, annual_failure_rate double"
 
 
 class LiveFailureRates(StreamJob):
-    """Every model's failure rate over the stored history and the feed rows that extend it."""
+    """Every model's failure rate over the stored history and the feed rows that extend it.
+
+    The first job made on a folder sums the history; later ones find that done.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)

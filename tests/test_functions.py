@@ -45,6 +45,13 @@ def test_exactly_unicode_white_space_is_stripped(spark):
     assert_agrees(spark, texts, f"{cells.is_filled('text')} IS TRUE", lambda text: bool(plain.clean(text)))
 
 
+def test_padding_is_found_in_any_cell_of_a_record(spark):
+    def in_python(text):
+        return [plain.clean(cell) for cell in text.split(",")]
+
+    assert_agrees(spark, all_texts("a |,\xa0", 5), cells.cleaned_all("split(text, ',')"), in_python)
+
+
 def test_csv_records_and_cells(spark):
     records = f"transform({cells.csv_records('text')}, record -> {cells.csv_cells('record')})"
     parsed = f"if(exists({records}, record -> record IS NULL), NULL, {records})"
