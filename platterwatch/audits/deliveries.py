@@ -8,7 +8,7 @@ from platterwatch.functions.smart import smart_columns
 from platterwatch.operators.conform import bind_cells
 from platterwatch.operators.dedup import possible_matches
 from platterwatch.operators.headers import TABLE_COLUMNS, with_column_names
-from platterwatch.operators.joins import measured
+from platterwatch.operators.joins import measured, salt
 from platterwatch.operators.packing import PACKED_COLUMNS, pack
 from platterwatch.operators.validation import SOUND
 from platterwatch.schema import COLUMNS, KEY, LEADING_COLUMNS
@@ -18,9 +18,6 @@ from platterwatch.sources.delivery import read_delivery
 from platterwatch.sources.discovery import path_order
 from platterwatch.workspace import Workspace, spread
 
-# The copies of one key are spread over up to this many tasks.
-KEY_SALTS = 4096
-
 
 def header_drift(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Per column name in any header: which units name it, how well they fill it, and whether the table knows it.
@@ -78,7 +75,7 @@ def ignored_corrections(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """
     values = [name for name in feed.columns if name in COLUMNS and name not in KEY]
     content = f"struct({', '.join(values)})"
-    incoming = feed.selectExpr("load_seq", *KEY, f"{content} AS content", f"pmod(hash(load_seq), {KEY_SALTS}) AS salt")
+    incoming = feed.select("load_seq", *KEY, F.expr(f"{content} AS content"), salt("load_seq"))
     keys = incoming.groupBy(*KEY).agg(
         F.expr("min_by(content, load_seq) AS first_fed"),
         F.expr("collect_set(salt) AS salts"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.rates import is_failure
-from platterwatch.operators.joins import measured
+from platterwatch.operators.joins import bounded, fits_broadcast
 from platterwatch.schema import DRIVE, SLOT
 from platterwatch.workspace import checkpoint_and_count
 
@@ -28,8 +28,12 @@ def placement_history(rows: DataFrame) -> DataFrame:
 
 def slot_replacements(rows: DataFrame) -> DataFrame:
     """For each failure, the next drive with another serial number in its slot, and the days until then."""
-    failed = measured(_placed(rows.where("failure = 1")))
-    slot_days = _two_occupants(_placed(rows).join(failed.select(*SLOT), SLOT, "left_semi"))
+    failed, failure_count = checkpoint_and_count(_placed(rows.where("failure = 1")))
+    failed, placed = bounded(failed, failure_count), _placed(rows)
+    # Leaving out the slots without a failure only saves work. It is not worth a shuffle of all rows by slot.
+    if fits_broadcast(failure_count):
+        placed = placed.join(failed.select(*SLOT), SLOT, "left_semi")
+    slot_days = _two_occupants(placed)
 
     # Looking back from the end, carry along the nearest day on which the slot's occupancy changes.
     backwards = Window.partitionBy(*SLOT).orderBy(F.desc("day"))

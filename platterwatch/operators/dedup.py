@@ -1,5 +1,6 @@
 """Keeping keys unique: the first row of a key wins whole, and a stored row is never replaced."""
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import text_literal
 from platterwatch.functions.days import calendar_day, month_number
-from platterwatch.operators.joins import bounded
+from platterwatch.operators.joins import bounded, fits_broadcast, salt
 from platterwatch.schema import KEY
+from platterwatch.workspace import checkpoint_and_count
 
 # A batch with more distinct date texts than this is matched against the whole table.
 MAX_LISTED_DATES = 10_000
@@ -29,36 +31,44 @@ def first_wins(rows: DataFrame, *load_order: str) -> DataFrame:
 def new_rows_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's rows whose key is not stored. Rows that share a new key all stay.
 
-    A small batch is not shuffled at all. For a large one both sides of the join are plain shuffles,
-    the shape in which adaptive execution splits a much repeated key over many tasks.
+    Usually few of its keys are stored, and the batch is not shuffled at all. Otherwise its rows are
+    salted and each stored key is sent to the salts it has, so no task gets all the copies of a key.
     """
-    return without_keys(batch, possible_matches(stored, batch))
+    matches, _ = _narrowed(stored, batch)
+    taken, count = checkpoint_and_count(matches.select(*KEY))
+    if fits_broadcast(count):
+        return _without(batch, F.broadcast(taken))
+    salted = batch.select("*", salt(*batch.columns))
+    taken = salted.select(*KEY, "salt").distinct().join(taken.hint("merge"), KEY, "left_semi")
+    return _without(salted, taken.hint("merge")).drop("salt")
 
 
 def first_new_rows(batch: DataFrame, stored: DataFrame, *load_order: str) -> DataFrame:
     """The rows that a load adds: per key that is not stored, the first in load order."""
-    return without_keys(first_wins(batch, *load_order), possible_matches(stored, batch))
+    return _without(first_wins(batch, *load_order), possible_matches(stored, batch).select(*KEY))
 
 
-def without_keys(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    """The rows whose key does not occur in ``taken``."""
-    return rows.join(taken.select(*KEY), KEY, "left_anti").selectExpr(*rows.columns)
+def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """A superset of a large table's rows with a key in the batch, marked to be broadcast if the batch is small."""
+    return bounded(*_narrowed(stored, batch))
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a large table, without shuffling it, to a superset of its rows with a key in the batch.
+def _without(rows: DataFrame, taken: DataFrame) -> DataFrame:
+    return rows.join(taken, taken.columns, "left_anti").selectExpr(*rows.columns)
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, float]:
+    """The stored rows that may match the batch, found without shuffling them, and a bound on their number.
 
     Only the batch's dates can match, and only their months are read if the table has ``month``
     partitions. That alone saves little once a few late rows touch every date of the past. So for the
     dates on which the batch has the fewest rows, as many as fit the broadcast bound, stored rows
     must also match the hash of a batch key.
-
-    The result is marked for a join: to be broadcast if the batch is small, and else to be shuffled.
     """
     counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number(calendar_day()))
     dates = counted.orderBy("size", "date").limit(MAX_LISTED_DATES + 1).collect()
     if len(dates) > MAX_LISTED_DATES:
-        return stored.hint("merge")
+        return stored, math.inf
     if "month" in stored.columns:
         stored = stored.where(F.col("month").isin(sorted({row.month for row in dates})))
 
@@ -68,7 +78,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     hashes = batch.where(~on_busy_date).select(F.xxhash64(*KEY).alias("key_hash"))
     on_sparse_dates = stored.where(_date_in(texts[:sparse_count]))
     by_hash = on_sparse_dates.join(F.broadcast(hashes), F.xxhash64(*KEY) == F.col("key_hash"), "left_semi")
-    return bounded(stored.where(on_busy_date).union(by_hash), max_rows=sum(sizes))
+    return stored.where(on_busy_date).union(by_hash), sum(sizes)
 
 
 def _date_in(texts: list[str]) -> Column:

@@ -4,16 +4,29 @@ Spark's own guess is unsafe here. It scales a table's bytes by the share of its
 reads, so it takes a few of the 521 for a sliver, although most of the others are empty.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from platterwatch.workspace import checkpoint_and_count
 
 MAX_BROADCAST_ROWS = 200_000
 
+# The rows of one key are spread over up to this many tasks.
+SALTS = 4096
 
-def bounded(side: DataFrame, max_rows: int) -> DataFrame:
+
+def salt(*columns: str) -> Column:
+    """A ``salt`` to join on beside the key, from columns that tell the key's rows apart."""
+    return F.expr(f"pmod(hash({', '.join(columns)}), {SALTS}) AS salt")
+
+
+def fits_broadcast(max_rows: float) -> bool:
+    return max_rows <= MAX_BROADCAST_ROWS
+
+
+def bounded(side: DataFrame, max_rows: float) -> DataFrame:
     """Mark a side of at most ``max_rows`` rows to be broadcast if that is few, and else to be shuffled."""
-    return side.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "merge")
+    return side.hint("broadcast" if fits_broadcast(max_rows) else "merge")
 
 
 def measured(side: DataFrame) -> DataFrame:

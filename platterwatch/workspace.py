@@ -5,6 +5,7 @@ executor costs only its running tasks.
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from platterwatch import files
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -31,7 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing has used before."""
+    """A location in the shared folder that nothing has used before, for an output that is to last."""
+    location = _unused_location(spark, label)
+    log.info("Location of %s: %s", label, location)
+    return location
+
+
+def _unused_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
@@ -63,7 +72,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
-        self._folder = fresh_location(spark, label)
+        self._folder = _unused_location(spark, label)
 
     def __enter__(self) -> Self:
         return self

@@ -87,15 +87,12 @@ def test_joins_give_the_same_when_their_smaller_side_is_too_large_to_broadcast(s
 
 def test_a_much_repeated_key_is_split_in_the_search_for_new_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    batch = session.range(0, 50_000, 1, 8).selectExpr(
-        "id", "'d' date", "'M' model", "string(if(id % 20 > 0, 1, id)) serial_number"
-    )
+    serial_number = "string(if(id % 20 > 0, 1, id)) AS serial_number"
+    batch = spark.range(0, 50_000, 1, 1).selectExpr("id", "'d' AS date", "'M' AS model", serial_number)
     new_rows = dedup.new_rows_only(batch, batch.where("id % 40 = 0"))
-    assert len(new_rows.collect()) == 50_000 - 1250
-    assert "skew=true" in plan_of(new_rows)
+    assert (new_rows.columns, new_rows.count()) == (batch.columns, 50_000 - 1250)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert largest_share(new_rows) < 0.2
 
 
 def test_the_records_of_one_large_unit_spread_over_tasks(spark):
