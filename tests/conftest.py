@@ -13,9 +13,9 @@ from tests import hostile_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session that retries a task once, in a time zone with daylight saving, on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",

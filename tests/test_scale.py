@@ -19,6 +19,7 @@ from platterwatch.operators.validation import check_units, sound_records
 from platterwatch.reliability.queries import failure_rates, failures
 from platterwatch.schema import KEY
 from platterwatch.session import setting
+from platterwatch.sinks import layout
 from platterwatch.sources.tables import drive_stats, incoming_stats
 from platterwatch.workspace import Workspace, shared_folder
 from tests.support import assert_same_rows, drive_rows, query_terms, run_sql
@@ -102,6 +103,15 @@ def test_the_records_of_one_large_unit_spread_over_tasks(spark):
         assert largest_share(sound_records(check_units(headers, records), records)) < 0.3
 
 
+def test_a_busy_day_is_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_TASK_ROWS", 1000)
+    dates = "elt(int(least(id % 10, 2)) + 1, 'unknown', '2024-01-31', '2024-02-01') AS date"
+    rows = spark.range(10_000).selectExpr(dates, "'M' AS model", "string(id) AS serial_number")
+    arranged = layout.arrange_for_files(rows)
+    assert largest_share(arranged) < 0.12
+    assert_same_rows(arranged.groupBy("month").count(), [(0, 1000), (202401, 1000), (202402, 8000)])
+
+
 def test_running_totals_are_exact_without_one_task_holding_a_group(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 10 = 0, 'small', 'large') AS size", "id % 7 AS value")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -7,6 +7,7 @@ import zipfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platterwatch import files
@@ -98,9 +99,18 @@ def test_no_damage_to_an_archive_stops_the_scan_or_alters_a_record(workspace, tm
     assert {row.status for row in rejects.collect()} == {"unreadable"}
 
 
-def test_a_passing_storage_fault_is_not_blamed_on_the_file():
-    with pytest.raises(TimeoutError):
-        archives.damage_report(OSError(errno.ETIMEDOUT, "timed out"))
+def test_a_passing_storage_fault_is_retried_and_not_blamed_on_the_file(workspace, tmp_path, monkeypatch, tiny_pieces):
+    cut_blocks = blocks._cut_blocks
+
+    def time_out_midway_at_first(*piece):
+        yield from cut_blocks(*piece)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError(errno.ETIMEDOUT, "made-up timeout")
+
+    monkeypatch.setattr(blocks, "_cut_blocks", time_out_midway_at_first)
+    records, rejects = scan(workspace, tmp_path, {"a.csv": "date\n1\n2", "b.zip": zip_bytes(("x.csv", "date\n3"))})
+    assert_same_rows(records, [("in/a.csv", 0, 1, ["1"]), ("in/a.csv", 0, 2, ["2"]), ("in/b.zip", 1, 1, ["3"])])
+    assert rejects.isEmpty()
 
 
 def test_a_listing_in_many_passes_finds_the_same_files(workspace, tmp_path):
