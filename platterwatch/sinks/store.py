@@ -32,7 +32,7 @@ from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, LEADING_COLUMNS, SCHE
 from platterwatch.sinks import catalog
 from platterwatch.sinks.append import append_parquet
 from platterwatch.sinks.layout import arrange_for_files
-from platterwatch.sources.sparse import read_packed, without_empty_columns
+from platterwatch.sources.sparse import read_by_width, read_packed, without_empty_columns
 from platterwatch.workspace import Workspace
 
 REPORT_COUNTS = ["rows_read", "rows_incomplete", "rows_duplicate", "rows_inserted", "cells_uncastable"]
@@ -222,8 +222,8 @@ class Store:
         current = self._current()
         run = self._begin(current)
         successor = self._start_generation()
-        with Workspace(self.spark, "compaction") as workspace:
-            replace(run, generation=successor).append_packed(workspace.stage(self.packed_rows(), "rows"))
+        for part in read_by_width(current.table(LEADING_COLUMNS)):
+            replace(run, generation=successor).append(part)
         current.reports().hint("rebalance").write.parquet(successor.report_location)
         successor.note(*current.journal(), run.event("opened", run.started_at), run.event("closed"))
         self.publish_views()

@@ -31,16 +31,23 @@ def without_empty_columns(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(*_columns_of(_filled_by_file(scan).values()))
 
 
-def read_packed(scan: DataFrame) -> DataFrame:
-    """The scan's rows, packed. Wide files are read apart, so that they do not make every row wide."""
+def read_by_width(scan: DataFrame) -> list[DataFrame]:
+    """The scan's narrow files and its wide ones, where they occur, each without the columns empty in them.
+
+    Read together, a few wide files would make every row wide.
+    """
     filled = _filled_by_file(scan)
     wide = {location for location, bits in filled.items() if bits.bit_count() > MAX_NARROW_CELLS}
-    parts = [
+    return [
         scan.sparkSession.read.schema(subschema(_columns_of(map(filled.get, group)))).parquet(*sorted(group))
         for group in (filled.keys() - wide, wide)
         if group
     ]
-    return reduce(DataFrame.union, map(pack, parts or [scan]))
+
+
+def read_packed(scan: DataFrame) -> DataFrame:
+    """The scan's rows, packed."""
+    return reduce(DataFrame.union, map(pack, read_by_width(scan) or [scan]))
 
 
 def _columns_of(bit_sets: Iterable[int]) -> list[str]:

@@ -207,6 +207,15 @@ def test_compaction_merges_files_and_keeps_everything_else(store, tmp_path):
     assert set(runs) < set(store.runs().collect())
 
 
+def test_a_row_that_fills_every_column_survives_loading_and_compaction(store, tmp_path):
+    reverse = ",".join(COLUMNS[::-1]) + "\n" + ",".join(map(str, reversed(range(len(COLUMNS)))))
+    load([write_files(tmp_path / "in", {"narrow.csv": HEADER + "d,1,M,1,0", "wide.csv": reverse})], store)
+    store.compact()
+    wide, narrow = sorted(store.rows().collect())
+    assert list(map(int, wide)) == list(range(len(COLUMNS)))
+    assert narrow == ("d", "1", "M", 1, 0, *[None] * (len(COLUMNS) - 5))
+
+
 def test_a_catalog_that_never_saw_the_store_can_publish_it(spark, store):
     add_drive(store, "one")
     reopened = Store(spark.newSession(), store.location, database="elsewhere")
