@@ -18,9 +18,8 @@ def drive_lifetimes(rows: DataFrame) -> DataFrame:
         F.count("*").alias("days_reported"),
         F.expr("max_by(smart_9_raw, if(smart_9_raw IS NOT NULL, day, NULL)) AS power_on_hours"),
     )
-    outcome = F.when(F.col("failed"), "failed").when(
-        F.col("last_day") == latest_day(rows), "active"
-    ).otherwise("removed")
+    is_active = F.col("last_day") == latest_day(rows)
+    outcome = F.when(F.col("failed"), "failed").when(is_active, "active").otherwise("removed")
     return drives.select(
         *DRIVE, "first_day", "last_day", "days_reported", "failed_day", "power_on_hours", outcome.alias("outcome")
     )

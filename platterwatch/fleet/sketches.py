@@ -26,9 +26,6 @@ def write_drive_sketches(rows: DataFrame, location: str) -> DataFrame:
 def estimate_drives(sketches: DataFrame) -> DataFrame:
     """Distinct drives per model and month, per model, per month and in the fleet, by merging the sketches."""
     grain = F.expr("elt(int(grouping_id()) + 1, 'model_month', 'model', 'month', 'fleet') AS grain")
-    merged = sketches.cube("model", "month_start").agg(
-        grain, F.sum("drive_days").alias("drive_days"), F.hll_sketch_estimate(
-            F.hll_union_agg("drives")
-        ).alias("drives_estimate")
-    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("drives")).alias("drives_estimate")
+    merged = sketches.cube("model", "month_start").agg(grain, F.sum("drive_days").alias("drive_days"), estimate)
     return merged.select("grain", "model", "month_start", "drive_days", "drives_estimate")

@@ -56,8 +56,7 @@ def backtest(rows: DataFrame, first_day: date) -> DataFrame:
     if learning.isEmpty():
         predicted = F.lit(None).cast("double")
     else:
-        later = LinearRegression(solver="normal", regParam=0.01).fit(
-            learning.withColumn("label", F.log("days_left"))
-        ).transform(later)
+        regression = LinearRegression(solver="normal", regParam=0.01)
+        later = regression.fit(learning.withColumn("label", F.log("days_left"))).transform(later)
         predicted = F.exp(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(MAX_PREDICTED_DAYS))))
     return later.select(*DRIVE, F.col("day").alias("report_day"), "days_left", predicted.alias("predicted_days"))

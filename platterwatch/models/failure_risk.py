@@ -37,8 +37,8 @@ class RiskModel:
     def learn(cls, history: DataFrame) -> Self:
         """Learn from every report whose next ``HORIZON_DAYS`` the history covers.
 
-        The features are coarse, so the reports collapse into counts for a few thousand kinds. The
-        table is read once, and the fit iterates over the counts.
+        The features are coarse, so the reports collapse into counts for a few thousand kinds, and
+        the fit iterates over those counts rather than over the table.
         """
         reports = _with_outcome(history, _features().alias("kind"))
         known = reports.where((F.datediff(latest_day(history), "day") >= HORIZON_DAYS) & ~F.col("has_failed"))
@@ -87,12 +87,8 @@ def backtest(rows: DataFrame, first_day: date, last_day: date, quality_location:
     )
     quality = checkpoint(area_under_roc(rankings, "value", "fails_soon", ["score"], score_bits=32))
     quality.write.parquet(quality_location)
-    log.info(
-        "Area under the ROC curve from %s to %s: %s",
-        first_day,
-        last_day,
-        {row.score: row.auc for row in quality.collect()},
-    )
+    areas = {row.score: row.auc for row in quality.collect()}
+    log.info("Area under the ROC curve from %s to %s: %s", first_day, last_day, areas)
     return scores.withColumnsRenamed({"day": "report_day", "fails_soon": f"fails_in_{HORIZON_DAYS}_days"})
 
 
@@ -109,6 +105,5 @@ def _features() -> Column:
     warnings = (F.expr(f"if({name} > 0, 1, 0)") for name in WARNING_COLUMNS)
     magnitudes = (F.expr(f"if({name} > 0, least(int(log2({name})), 10), 0)") for name in WARNING_COLUMNS)
     age = F.least(F.floor(F.coalesce(power_on_hours(), F.lit(0)) / 8760), F.lit(8))
-    return F.array(
-        *warnings, *magnitudes, (warning_count() > 1).cast("int"), age, F.when(celsius() >= 40, 1).otherwise(0)
-    )
+    several, hot = (warning_count() > 1).cast("int"), F.when(celsius() >= 40, 1).otherwise(0)
+    return F.array(*warnings, *magnitudes, several, age, hot)

@@ -101,9 +101,8 @@ def by_temperature(rows: DataFrame, lookback_days: int = 30, band_width: int = 5
 
 def by_cohort(rows: DataFrame) -> DataFrame:
     """Each model's rate by the month its drives were first seen and the calendar months since."""
-    months = dated(rows, *DRIVE, "failure").groupBy(
-        *DRIVE, F.trunc("day", "month").alias("month")
-    ).agg(*count_exposure())
+    month = F.trunc("day", "month").alias("month")
+    months = dated(rows, *DRIVE, "failure").groupBy(*DRIVE, month).agg(*count_exposure())
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(*DRIVE)))
     months = months.withColumn("months_in_service", F.months_between("month", "cohort_month").cast("int"))
     return _over_drives(months, "model", "cohort_month", "months_in_service")

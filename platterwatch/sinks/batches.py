@@ -58,9 +58,8 @@ class BatchLog:
     def _scan(self, folders: list[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        return self.spark.range(0).select(
-            *(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        ).limit(0)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
 
 
 class VersionedTable(BatchLog):

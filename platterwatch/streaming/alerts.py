@@ -9,23 +9,26 @@ from platterwatch.sinks.batches import BatchLog, VersionedTable
 from platterwatch.streaming.job import StreamJob
 
 _COUNTER = [*DRIVE, "attribute_no"]
-_READING = "load_seq bigint, attribute_no int, model string, serial_number string, date string, raw_value bigint"
+_ALERTS = (
+    "load_seq bigint, attribute_no int, model string, serial_number string, date string, "
+    "raw_value bigint, previous_high bigint"
+)
+_HIGHS = "model string, serial_number string, attribute_no int, raw_value bigint, reached_at bigint"
 
 
 class SmartAlerts(StreamJob):
     """An append-only log of the readings that exceed all earlier ones of their drive and attribute.
 
-    An alert cannot be taken back, so batches must come in ``load_seq`` order; within a batch, order
-    does not matter. The highs are a table with a row per counter that has ever been above 0.
+    The highs are a table with a row per counter that has ever been above 0. An alert cannot be taken
+    back, so batches must come in ``load_seq`` order: a reading from before its counter's latest alert
+    stops the job. Within a batch, order does not matter.
     """
 
     def __init__(self, spark: SparkSession, folder: str, span: int = 1 << 20):
         super().__init__(spark, folder)
         self._span = span
-        self._alerts = BatchLog(spark, f"{self.folder}/alerts", f"{_READING}, previous_high bigint")
-        self._highs = VersionedTable(
-            spark, f"{self.folder}/highs", "model string, serial_number string, attribute_no int, raw_value bigint"
-        )
+        self._alerts = BatchLog(spark, f"{self.folder}/alerts", _ALERTS)
+        self._highs = VersionedTable(spark, f"{self.folder}/highs", _HIGHS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return raw_readings(stream, WARNING_ATTRIBUTES, "load_seq", *KEY).where("raw_value > 0")
@@ -33,8 +36,8 @@ class SmartAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         highs = self._highs.read(before=batch_id)
         self._alerts.write(batch_id, self._new_highs(batch, highs))
-        raised = highs.union(self._alerts.batch(batch_id).select(*highs.columns))
-        self._highs.write(batch_id, raised.groupBy(*_COUNTER).agg(F.max("raw_value").alias("raw_value")))
+        raised = highs.union(self._alerts.batch(batch_id).select(*_COUNTER, "raw_value", "load_seq"))
+        self._highs.write(batch_id, _highest(raised, *_COUNTER))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -46,13 +49,22 @@ class SmartAlerts(StreamJob):
         """
         readings = readings.withColumn("span", F.expr(f"load_seq div {self._span}"))
         # The stored highs have no span, and null sorts first.
-        spans = readings.unionByName(highs, allowMissingColumns=True).groupBy(*_COUNTER, "span").agg(
-            F.max("raw_value").alias("high")
-        )
+        spans = _highest(readings.unionByName(highs, allowMissingColumns=True), *_COUNTER, "span")
         earlier_spans = Window.partitionBy(*_COUNTER).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-        carried = spans.select(*_COUNTER, "span", F.max("high").over(earlier_spans).alias("carried"))
+        carried = spans.select(
+            *_COUNTER,
+            "span",
+            F.max("raw_value").over(earlier_spans).alias("carried"),
+            F.max("reached_at").over(earlier_spans).alias("last_alert"),
+        )
 
         earlier = Window.partitionBy(*_COUNTER, "span").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-        previous_high = F.greatest(F.max("raw_value").over(earlier), "carried", F.lit(0))
+        too_late = F.raise_error(F.format_string("load_seq %d arrived after the alert at %d", "load_seq", "last_alert"))
+        high = F.greatest(F.max("raw_value").over(earlier), "carried", F.lit(0))
+        previous_high = F.when(F.col("load_seq") < F.col("last_alert"), too_late).otherwise(high)
         compared = readings.join(carried.hint("merge"), [*_COUNTER, "span"]).withColumn("previous_high", previous_high)
         return compared.where("raw_value > previous_high")
+
+
+def _highest(readings: DataFrame, *group: str) -> DataFrame:
+    return readings.groupBy(*group).agg(*(F.max(name).alias(name) for name in ("raw_value", "reached_at")))

@@ -87,6 +87,14 @@ def test_a_row_that_should_have_come_first_displaces_its_repeat(spark, tmp_path)
     assert feed(job, {"load_seq": 2, "smart_5_raw": 3}, {"load_seq": 9, "failure": 1}) == [(day, "unknown", 1, 0, 1, 0)]
 
 
+def test_alerts_refuse_a_reading_that_would_undo_one(spark, tmp_path):
+    job = SmartAlerts(spark, tmp_path / "job")
+    alerts = feed(job, {"load_seq": 5, "smart_5_raw": 3})
+    with pytest.raises(StreamingQueryException, match="load_seq 2 arrived after the alert at 5"):
+        feed(job, {"load_seq": 2, "smart_5_raw": 9})
+    assert job.result().collect() == alerts == [(5, 5, "M", "1", "2024-07-01", 3, 0)]
+
+
 def test_followed_roots_are_loaded_by_arrival_and_each_file_once(spark, tmp_path):
     header = "date,serial_number,model,capacity_bytes,failure\n"
     root = write_files(tmp_path / "in", {"a.csv": header + "d,1,M,1,0", "_b.csv": header + "d,1,M,2,1", "c.csv": ""})
