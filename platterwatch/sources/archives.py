@@ -36,12 +36,13 @@ def damage_report(error: Exception) -> str:
 
     Then the task fails and Spark retries it; a timeout must never pass for a bad file.
     """
-    is_bad_offset_or_bzip2 = isinstance(error, OSError) and (
-        error.errno == errno.EINVAL or str(error) == "Invalid data stream"
-    )
-    if is_bad_offset_or_bzip2 or isinstance(error, _LASTING_ERRORS):
+    # zipfile turns any failure to read an archive's end into "not a zip file", so look at what lay behind.
+    cause = error.__context__ if isinstance(error.__context__, OSError) else error
+    is_bad_offset = isinstance(cause, OSError) and cause.errno == errno.EINVAL
+    is_bad_bzip2 = isinstance(cause, OSError) and str(cause) == "Invalid data stream"
+    if is_bad_offset or is_bad_bzip2 or isinstance(cause, _LASTING_ERRORS):
         return f"{type(error).__name__}: {error}"
-    raise error
+    raise cause
 
 
 @contextmanager

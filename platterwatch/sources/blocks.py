@@ -52,7 +52,7 @@ _BLOCKS = pa.schema(
 def read_blocks(units: DataFrame, total_bytes: int, largest_bytes: int) -> DataFrame:
     """At least one row per unit: ``block_at`` (a byte offset), ``header`` and ``text``, or a ``read_error``.
 
-    The sizes, summed and at most over ``text_bytes``, decide how the work is cut. No unit is left to
+    The total and the largest of the units' ``text_bytes`` decide how the work is cut. No unit is left to
     one task because it is large: a loose file is read in byte ranges, and an archive member, which
     can only be inflated from its start, has its blocks dealt out before any is parsed.
     """

@@ -1,6 +1,7 @@
 """Listing and reading files. Damaged text and archives here are made up for the tests."""
 
 import errno
+import io
 import random
 import zipfile
 
@@ -113,6 +114,16 @@ def test_a_passing_storage_fault_is_retried_and_not_blamed_on_the_file(workspace
     assert rejects.isEmpty()
 
 
+def test_a_timeout_while_opening_an_archive_is_not_blamed_on_it(monkeypatch):
+    class Stalled(io.BytesIO):
+        def read(self, size=-1):
+            raise OSError(errno.ETIMEDOUT, "made-up timeout")
+
+    monkeypatch.setattr(files, "open_stream", lambda location: Stalled(zip_bytes(("x.csv", "date\n1"))))
+    with pytest.raises(TimeoutError):
+        archives._members("x.zip")
+
+
 def test_a_listing_in_many_passes_finds_the_same_files(workspace, tmp_path):
     names = [f"{a}/{b}/{c}.csv" for a in "ab" for b in ("c", "d/e", "_f") for c in "gh"]
     root = write_files(tmp_path / "in", dict.fromkeys(names, ""))
