@@ -1,12 +1,26 @@
 """Ready-made jobs over the text tables of a data folder, each at ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterwatch.llm import warc
+from platterwatch.llm.contamination import flag_contaminated
+from platterwatch.llm.language_model import score_texts
 from platterwatch.llm.lines import dedup_lines
 from platterwatch.llm.near_duplicates import near_duplicates
+from platterwatch.llm.pieces import Vocabulary, tokenize
 from platterwatch.llm.quality import fit_quality
+from platterwatch.llm.secret_scan import scan_secrets
 from platterwatch.llm.toxicity import fit_toxicity
+from platterwatch.workspace import fresh_location
+
+
+def sql_definition(job: Callable) -> str:
+    """What ``near_duplicate_groups`` or ``archived_pages`` returns, in plain SQL for DuckDB."""
+    return (resources.files(__package__) / "sql" / f"{job.__name__}.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +57,59 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, and mark one of each to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds credentials, with counts and a digest of those of a known form."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda span: span["kind"] != "random")
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        count("random"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a trigram model from six sevenths of the documents, and give every document its log-probability."""
+    scored = score_texts(read_table(spark, data_dir, "documents"), training=~in_fold(2, 7))
+    return scored.rows.select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(scored.totals.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds half or more of a benchmark item, and where."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document in SentencePiece ids, and check that they decode to its text."""
+    return tokenize(read_table(spark, data_dir, "documents"), Vocabulary.load())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, storing large copies once; index the archives, and list what is read back from them."""
+    folder = fresh_location(spark, "web-archive")
+    streams = warc.write_pages(read_table(spark, data_dir, "pages"), f"{folder}/streams")
+    return warc.read_records(warc.read_index(warc.normalise(streams, f"{folder}/indexed"))).select(
+        F.col("fields")["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("fields")["refers-to-page-id"].cast("long").alias("refers_to"),
+    )
