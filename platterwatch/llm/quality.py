@@ -23,7 +23,7 @@ def fit_quality(
     label: str = "quality",
     max_rows: int = 10_000,
     max_bytes: int = 8 << 20,
-    descent: Descent = Descent(batch_rows=32, steps=400, rate=1.0),
+    descent: Descent = Descent(batch_rows=32, steps=400, rate=2.0, damping=1.0),
 ) -> Classifier:
     """Learn quality from the documents that ``labels`` (``doc_id`` and a 0/1 column) covers.
 

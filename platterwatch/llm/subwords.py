@@ -98,20 +98,24 @@ def probability(bags: Bags, log_odds: np.ndarray) -> np.ndarray:
 
 
 class Descent(NamedTuple):
-    """The settings of stochastic gradient descent."""
+    """The settings of stochastic gradient descent.
+
+    Steps are scaled as in AdaGrad, from a sum of squares that starts at ``damping``. With little damping a
+    rare feature is learnt as fast as a common one; with much, single texts cannot be learnt by heart.
+    """
 
     dimensions: int = 10
     batch_rows: int = 32
     steps: int = 600
-    rate: float = 0.5
+    rate: float = 1.0
+    damping: float = 1e-6
     seed: int = 0
 
 
 def train(batches: Sequence[tuple[Bags, np.ndarray]], feature_count: int, descent: Descent) -> BagSoftmax:
     """Learn the vectors and the softmax together from minibatches of bags and their 0/1 labels.
 
-    Steps are scaled as in AdaGrad, so a rare word is learnt as fast as a common one. Vectors start
-    at zero, so a feature that was never seen says nothing, and without examples every score is 0.5.
+    Vectors start at zero, so a feature that was never seen says nothing, and without examples every score is 0.5.
     """
     random = np.random.default_rng(descent.seed)
     model = BagSoftmax(
@@ -120,7 +124,8 @@ def train(batches: Sequence[tuple[Bags, np.ndarray]], feature_count: int, descen
         np.zeros(2, np.float32),
     )
     embeddings, output, bias = model
-    embedding_squares, output_squares, bias_squares = np.full(feature_count, 1e-6, np.float32), 1e-6, 1e-6
+    embedding_squares = np.full(feature_count, descent.damping, np.float32)
+    output_squares = bias_squares = descent.damping
     used_by = [bags.compact() for bags, _ in batches]
     epochs = [random.permutation(len(batches)) for _ in range(0, descent.steps, max(len(batches), 1))]
     for number in np.concatenate(epochs):

@@ -36,7 +36,7 @@ def fit_toxicity(
     max_cues: int = 60_000,
     max_rows: int = 20_000,
     max_bytes: int = 48 << 20,
-    descent: Descent = Descent(batch_rows=128, steps=1500, rate=1.0),
+    descent: Descent = Descent(batch_rows=128, steps=1500),
 ) -> Classifier:
     """Learn toxicity from the documents that ``labels`` (``doc_id`` and a 0/1 column) covers.
 
