@@ -70,7 +70,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, min
         candidates = texts.join(side, [texts[name].eqNullSafe(side[name]) for name in KEY])
         wanted = candidates.select(texts["*"], "item_ids", "lengths", "words")
         leaks = wanted.mapInArrow(partial(_tile, coverage, min_match), from_arrow_schema(_LEAKS))
-        return stage(Workspace(spark, "leaks"), leaks, "leaks")
+        return stage(Workspace(spark, "leaks"), leaks.distinct(), "leaks")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, min_match: int = 4) -> DataFrame:
