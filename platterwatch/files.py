@@ -1,10 +1,10 @@
 """File access that works the same inside and outside tasks.
 
 A location is written the way Spark writes it: a plain path, or ``scheme://authority/path`` with the
-path left unescaped. It is never read as a glob, so names may hold ``[``, ``%`` or spaces.
+path left unescaped. It is never read as a glob, so names may hold ``[``, ``%`` or spaces; Spark's
+readers get it through ``literal``.
 """
 
-import errno
 import io
 import os
 import posixpath
@@ -32,6 +32,11 @@ def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     return default.rstrip("/") + posixpath.normpath(posixpath.join(home, location))
 
 
+def literal(location: str | os.PathLike) -> str:
+    """A location for Spark's readers, which would otherwise take some of its characters for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", os.fspath(location))
+
+
 def resolve(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system that holds a location, and the location's path on it."""
     match = _LOCATION.fullmatch(location)
@@ -80,11 +85,16 @@ def open_stream(location: str) -> io.BufferedReader:
     return _Stream(open_file(location), buffer_size=1 << 17)
 
 
+class OutsideFile(OSError):
+    """A position before the start of a file or after its end was asked for."""
+
+
 class _Stream(io.BufferedReader):
     def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
-        # zipfile probes before the start of short archives, and expects this error where Arrow has its own.
-        if whence == os.SEEK_END and self.raw.size() + offset < 0 or whence == os.SEEK_SET and offset < 0:
-            raise OSError(errno.EINVAL, "The position lies before the start of the file")
+        # zipfile probes before the start of short archives, and expects an OSError where Arrow has its own.
+        size = self.raw.size()
+        if not 0 <= offset + {os.SEEK_SET: 0, os.SEEK_CUR: self.tell(), os.SEEK_END: size}[whence] <= size:
+            raise OutsideFile("The position lies outside the file")
         return super().seek(offset, whence)
 
 

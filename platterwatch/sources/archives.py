@@ -1,6 +1,5 @@
 """Listing the units of sources: a CSV file is one, and so is each CSV member of a ZIP archive."""
 
-import errno
 import lzma
 import struct
 import zipfile
@@ -15,32 +14,29 @@ from pyspark.sql import functions as F
 from platterwatch import files
 from platterwatch.sources.discovery import RESOURCE_FORKS, source_kind
 
-# What reading a damaged, encrypted, vanished or forbidden file raises.
-_LASTING_ERRORS = (
+# What zipfile and its codecs raise for a damaged archive, or for one in a form that they do not know.
+_DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
     struct.error,
     EOFError,
-    IndexError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-    FileNotFoundError,
-    PermissionError,
+    NotImplementedError,
+    UnicodeDecodeError,
+    files.OutsideFile,
 )
+_ENCRYPTED = 1
 
 
 def damage_report(error: Exception) -> str:
-    """Say what is wrong with a file, or raise the error again if it may be the storage's fault.
+    """Say what is wrong with an archive, or raise the error again if it may be the storage's fault.
 
-    Then the task fails and Spark retries it; a timeout must never pass for a bad file.
+    Then the task fails and Spark retries it; a timeout or a missing mount must never pass for a bad file.
     """
     # zipfile turns any failure to read an archive's end into "not a zip file", so look at what lay behind.
     cause = error.__context__ if isinstance(error.__context__, OSError) else error
-    is_bad_offset = isinstance(cause, OSError) and cause.errno == errno.EINVAL
     is_bad_bzip2 = isinstance(cause, OSError) and str(cause) == "Invalid data stream"
-    if is_bad_offset or is_bad_bzip2 or isinstance(cause, _LASTING_ERRORS):
+    if is_bad_bzip2 or type(cause) in _DAMAGE:
         return f"{type(error).__name__}: {error}"
     raise cause
 
@@ -52,6 +48,13 @@ def open_archive(location: str) -> Iterator[zipfile.ZipFile]:
         yield archive
 
 
+def open_member(archive: zipfile.ZipFile, member_no: int) -> zipfile.ZipExtFile:
+    entry = archive.infolist()[member_no - 1]
+    if entry.flag_bits & _ENCRYPTED:
+        raise NotImplementedError("the member is encrypted")
+    return archive.open(entry)
+
+
 def list_units(sources: DataFrame, file_order: Column) -> DataFrame:
     """The sources' rows once per unit, with ``member_no``, ``member_name``, ``text_bytes`` and ``unit_id``.
 

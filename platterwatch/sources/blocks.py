@@ -10,9 +10,9 @@ quotes pass, and gives a whole file to one task as soon as cells may hold line b
 import codecs
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platterwatch import files
-from platterwatch.sources.archives import damage_report, open_archive
+from platterwatch.sources.archives import damage_report, open_archive, open_member
 
 BLOCK_BYTES = 1 << 20
 MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 128 << 20
 # Several pieces to a task even out the tasks' sizes.
 PIECES_PER_TASK = 4
-# One stray quote makes the rest of a file a single record. Beyond this size the unit counts as malformed.
-MAX_RECORD_BYTES = 64 << 20
+# One stray quote makes the rest of a file a single record. Beyond this size a record is checked before it is held.
+UNCHECKED_BYTES = 32 << 20
+# What one value of Arrow and of the JVM can hold.
+_MAX_VALUE_BYTES = 2**31 - 16
 
 # What tells a user where a record came from.
 ORIGIN = ["file_path", "member_no", "member_name"]
@@ -94,13 +96,9 @@ def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         pieces = batch.to_pylist()
         for piece in pieces:
-            try:
-                with files.open_file(piece["location"]) as file:
-                    for at in range(piece["start"], piece["stop"], BLOCK_BYTES):
-                        piece["quotes"] += file.read_at(min(BLOCK_BYTES, piece["stop"] - at), at).count(b'"')
-            except Exception as error:
-                # Reading the piece will meet the same fault and report it.
-                damage_report(error)
+            with files.open_file(piece["location"]) as file:
+                for at in range(piece["start"], piece["stop"], BLOCK_BYTES):
+                    piece["quotes"] += file.read_at(min(BLOCK_BYTES, piece["stop"] - at), at).count(b'"')
         yield pa.RecordBatch.from_pylist(pieces, batch.schema)
 
 
@@ -123,48 +121,85 @@ def _read_file(location: str, pieces: Iterator[dict]) -> Iterator[dict]:
         archive = None
         for piece in pieces:
             unit = {name: piece[name] for name in ("unit_id", *ORIGIN)}
+            if not piece["member_no"]:
+                with files.open_stream(location) as stream:
+                    blocks = _cut_blocks(stream, piece["start"], piece["stop"], piece["quotes"])
+                    yield from (unit | block for block in blocks)
+                continue
             try:
-                if piece["member_no"]:
-                    archive = archive or opened.enter_context(open_archive(location))
-                    stream, stop = archive.open(archive.infolist()[piece["member_no"] - 1]), math.inf
-                else:
-                    stream, stop = files.open_stream(location), piece["stop"]
-                with stream:
-                    for block in _cut_blocks(stream, piece["start"], stop, piece["quotes"]):
-                        yield unit | block
+                archive = archive or opened.enter_context(open_archive(location))
+                with open_member(archive, piece["member_no"]) as stream:
+                    yield from (unit | block for block in _cut_blocks(stream, 0, math.inf, 0))
+                    # The checksum is compared at the member's end, even if a stray quote has stopped the cutting.
+                    while stream.read(BLOCK_BYTES):
+                        pass
             except Exception as error:
                 yield unit | {"read_error": damage_report(error)}
 
 
 def _cut_blocks(stream: BinaryIO, start: int, stop: float, quotes_before: int) -> Iterator[dict]:
-    """The unit's header, with the data records that begin after offset ``start`` and by offset ``stop``."""
-    header = _rest_of_record(stream, 0).removeprefix(codecs.BOM_UTF8)
+    """The unit's header, with the data records that begin after offset ``start`` and by offset ``stop``.
+
+    A null header or text stands for one with a stray quote.
+    """
+    header = _read_records(stream, 0)
     while header in (b"\n", b"\r\n"):
-        header = _rest_of_record(stream, 0)
-    header = _decode(re.sub(rb"\r?\n\Z", b"", header))
+        header = _read_records(stream, 0)
+    header = _decode(header and re.sub(rb"\r?\n\Z", b"", header))
     if start >= stream.tell():
         stream.seek(start)
-        _rest_of_record(stream, quotes_before)
+        for _ in _rest_of_record(stream, quotes_before):
+            if stream.tell() > stop:
+                break
     while True:
-        at, block = stream.tell(), b""
-        if at <= stop:
-            block = stream.read(min(BLOCK_BYTES, stop - at))
-            block += _rest_of_record(stream, block.count(b'"'))
-        yield {"block_at": at, "header": header, "text": _decode(block)}
-        if stream.tell() > stop or not stream.peek(1):
+        at = stream.tell()
+        text = _decode(_read_records(stream, min(BLOCK_BYTES, stop - at))) if header and at <= stop else ""
+        yield {"block_at": at, "header": header, "text": text}
+        if header is None or text is None or stream.tell() > stop or not stream.peek(1):
+            return
+
+
+def _read_records(stream: BinaryIO, size: int) -> bytes | None:
+    """From a record's start, ``size`` bytes and the rest of the record they end in, however long that is.
+
+    A very long one is first followed to its end without being held; None means that it has a stray quote.
+    """
+    at = stream.tell()
+    mark = b"" if at else codecs.BOM_UTF8
+    held = bytearray(stream.read(size))
+    rest = _rest_of_record(stream, held.count(b'"'))
+    for piece in rest:
+        held += piece
+        if len(held) > UNCHECKED_BYTES:
+            if not _quotes_enclose_cells(chain([held.removeprefix(mark)], rest)):
+                return None
+            length = stream.tell() - at
+            if length > _MAX_VALUE_BYTES:
+                raise OverflowError(f"The record that ends at byte {at + length} is too long for Spark to hold.")
+            stream.seek(at)
+            held = stream.read(length)
+    return bytes(held).removeprefix(mark)
+
+
+def _rest_of_record(stream: BinaryIO, quotes: int) -> Iterator[bytes]:
+    """Read, in pieces, through the next line break that is outside quotes, given how many quotes came before."""
+    while piece := stream.readline(BLOCK_BYTES):
+        yield piece
+        quotes += piece.count(b'"')
+        if quotes % 2 == 0 and piece.endswith(b"\n"):
             return
 
 
-def _rest_of_record(stream: BinaryIO, quotes: int) -> bytes:
-    """Read through the next line break that is outside quotes, given how many quotes came before."""
-    rest = bytearray()
-    while line := stream.readline(MAX_RECORD_BYTES - len(rest)):
-        rest += line
-        quotes += line.count(b'"')
-        if quotes % 2 == 0:
-            break
-    return bytes(rest)
+def _quotes_enclose_cells(pieces: Iterable[bytes]) -> bool:
+    """Whether each opening quote starts a cell and is closed at a cell's end. A doubled quote closes and opens."""
+    inside, last = False, b"\n"
+    for piece in pieces:
+        for part in filter(None, re.split(b'(")', piece)):
+            if not inside and (last not in b',\n"' if part == b'"' else last == b'"' and part[:1] not in b",\r\n"):
+                return False
+            inside, last = inside ^ (part == b'"'), part[-1:]
+    return not inside
 
 
-def _decode(block: bytes) -> str | None:
-    return block.decode(errors="replace").replace("\r\n", "\n") if len(block) < MAX_RECORD_BYTES else None
+def _decode(block: bytes | None) -> str | None:
+    return None if block is None else block.decode(errors="replace").replace("\r\n", "\n")

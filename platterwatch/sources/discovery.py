@@ -9,6 +9,7 @@ import posixpath
 from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileType
@@ -37,8 +38,10 @@ SOURCES_SCHEMA = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
 # Archivers on macOS put resource forks here, under the names of the real files.
 RESOURCE_FORKS = "__MACOSX"
 
-# A task descends into this many folders and hands those it has not reached to the next pass.
-FOLDERS_PER_TASK = 200
+# A task lists the folders it is given. It descends further only until it has met this many entries,
+# and hands the folders it has not reached to the next pass.
+ENTRIES_PER_TASK = 2000
+FOLDERS_PER_TASK = 50
 
 _UNSEARCHED = "unsearched"
 
@@ -48,7 +51,7 @@ def source_kind(name: str) -> str | None:
     return {".csv": "csv", ".zip": "zip"}.get(name[-4:].lower())
 
 
-def find_sources(roots: Roots, workspace: Workspace, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def find_sources(roots: Roots, workspace: Workspace, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """One row per source at any depth below the roots. A root may be a file; a missing one is ignored.
 
     ``file_path`` starts with the root's own name, and ``location`` is where to open the file. A small
@@ -65,12 +68,13 @@ def find_sources(roots: Roots, workspace: Workspace, folders_per_task: int = FOL
     unsearched = F.col("kind") == _UNSEARCHED
     passes = []
     while True:
-        entries = pending.mapInArrow(partial(_search, budget=folders_per_task), SOURCES_SCHEMA)
+        entries = pending.mapInArrow(partial(_search, budget=entries_per_task), SOURCES_SCHEMA)
         entries, left = workspace.stage_and_measure(entries, "listing", folders=F.count_if(unsearched))
         passes.append(entries.where(~unsearched))
         if not left["folders"]:
             return reduce(DataFrame.union, passes)
-        pending = entries.where(unsearched).repartition(min(left["folders"], 4 * spark.sparkContext.defaultParallelism))
+        tasks = max(min(left["folders"], spark.sparkContext.defaultParallelism), left["folders"] // FOLDERS_PER_TASK)
+        pending = entries.where(unsearched).repartition(tasks)
 
 
 def path_order() -> Column:
@@ -82,18 +86,25 @@ def path_order() -> Column:
 
 
 def _search(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pending = deque(_resolve_root(row) if row["kind"] is None else row for row in batch.to_pylist())
-        budget += len(pending)
-        found = []
-        while pending:
-            entry = pending.popleft()
-            if entry["kind"] == _UNSEARCHED and budget:
-                budget -= 1
-                pending.extend(_child(entry, info) for info in files.children(entry["location"]))
+    given = [_resolve_root(row) if row["kind"] is None else row for batch in batches for row in batch.to_pylist()]
+    for entries in batched(_walk(given, budget), ENTRIES_PER_TASK):
+        yield pa.RecordBatch.from_pylist(entries, _LISTING)
+
+
+def _walk(given: list[dict], budget: int) -> Iterator[dict]:
+    """The sources at and below some entries, breadth first, and then the folders that the budget did not reach."""
+    folders = deque(entry for entry in given if entry["kind"] == _UNSEARCHED)
+    yield from (entry for entry in given if entry["kind"] not in (None, _UNSEARCHED))
+    owed = len(folders)
+    while folders and (owed > 0 or budget > 0):
+        folder, owed = folders.popleft(), owed - 1
+        for info in files.children(folder["location"]):
+            entry, budget = _child(folder, info), budget - 1
+            if entry["kind"] == _UNSEARCHED:
+                folders.append(entry)
             elif entry["kind"]:
-                found.append(entry)
-        yield pa.RecordBatch.from_pylist(found, _LISTING)
+                yield entry
+    yield from folders
 
 
 def _resolve_root(root: dict) -> dict:

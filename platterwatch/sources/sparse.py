@@ -6,11 +6,11 @@ row, and beyond a hundred columns gives up whole-stage code. The files' footers
 The functions take a ``scan``: a DataFrame read straight from Parquet files and not yet transformed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -18,65 +18,88 @@ from pyspark.sql import functions as F
 
 from platterwatch import files
 from platterwatch.operators.packing import MAX_NARROW_CELLS, pack
-from platterwatch.schema import LEADING_COLUMNS, SMART_COLUMNS, subschema
+from platterwatch.schema import LEADING_COLUMNS, SMART_COLUMNS
 
 # Reading more footers than this is worth a Spark job.
 FOOTERS_WITHOUT_A_JOB = 128
+# More wide files than this are not worth reading apart from the others.
+MAX_FILES_APART = 1000
 
 _BITS = {name: 1 << index for index, name in enumerate(SMART_COLUMNS)}
 
 
+class _Filled(NamedTuple):
+    """A bit per SMART column that some narrow, or some wide, file fills; and the sizes that tell the wide files."""
+
+    narrow: int = 0
+    wide: int = 0
+    wide_sizes: frozenset[int] = frozenset()
+
+
 def without_empty_columns(scan: DataFrame) -> DataFrame:
     """The scan without the SMART columns that hold no value in any of its files."""
-    return scan.selectExpr(*_columns_of(_filled_by_file(scan).values()))
+    filled = _read_footers(scan)
+    return scan.selectExpr(*_columns_of(filled.narrow | filled.wide))
 
 
 def read_by_width(scan: DataFrame) -> list[DataFrame]:
-    """The scan's narrow files and its wide ones, where they occur, each without the columns empty in them.
+    """The scan's narrow files and, if it has some, its wide ones, each part without the columns empty in it.
 
     Read together, a few wide files would make every row wide.
     """
-    filled = _filled_by_file(scan)
-    wide = {location for location, bits in filled.items() if bits.bit_count() > MAX_NARROW_CELLS}
+    filled = _read_footers(scan)
+    if not filled.wide_sizes:
+        return [scan.selectExpr(*_columns_of(filled.narrow))]
+    # A size needs no escaping, unlike a path, and a narrow file of the same size is merely read as wide.
+    is_wide = scan.metadataColumn("_metadata")["file_size"].isin(sorted(filled.wide_sizes))
     return [
-        scan.sparkSession.read.schema(subschema(_columns_of(map(filled.get, group)))).parquet(*sorted(group))
-        for group in (filled.keys() - wide, wide)
-        if group
+        scan.where(~is_wide).selectExpr(*_columns_of(filled.narrow)),
+        scan.where(is_wide).selectExpr(*_columns_of(filled.narrow | filled.wide)),
     ]
 
 
 def read_packed(scan: DataFrame) -> DataFrame:
     """The scan's rows, packed."""
-    return reduce(DataFrame.union, map(pack, read_by_width(scan) or [scan]))
+    return reduce(DataFrame.union, map(pack, read_by_width(scan)))
 
 
-def _columns_of(bit_sets: Iterable[int]) -> list[str]:
-    bits = reduce(int.__or__, bit_sets, 0)
+def _columns_of(bits: int) -> list[str]:
     return LEADING_COLUMNS + [name for name, bit in _BITS.items() if bits & bit]
 
 
-def _filled_by_file(scan: DataFrame) -> dict[str, int]:
-    """For each file, a bit per SMART column: 64 bytes beside the path that Spark's file index holds anyway."""
+def _read_footers(scan: DataFrame) -> _Filled:
+    """Sum up the files' footers. Each task returns one row of bounded size."""
     locations = [unquote(uri) for uri in scan.inputFiles()]
     if len(locations) <= FOOTERS_WITHOUT_A_JOB:
-        return {location: _filled_in(location) for location in locations}
-
-    @F.pandas_udf("string")
-    def filled_in(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda location: hex(_filled_in(location)))
-
+        return _combined(map(_filled_in, locations))
     spark = scan.sparkSession
     listed = spark.createDataFrame(pa.table({"location": locations})).repartition(spark.sparkContext.defaultParallelism)
-    return {location: int(bits, 16) for location, bits in listed.select("location", filled_in("location")).collect()}
+    found = listed.mapInArrow(_read_footer_share, "narrow string, wide string, wide_sizes array<long>").collect()
+    return _combined(_Filled(int(narrow), int(wide), frozenset(sizes)) for narrow, wide, sizes in found)
+
+
+def _read_footer_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filled = _combined(_filled_in(location) for batch in batches for location in batch["location"].to_pylist())
+    sizes = pa.array([sorted(filled.wide_sizes)], pa.list_(pa.int64()))
+    yield pa.record_batch({"narrow": [str(filled.narrow)], "wide": [str(filled.wide)], "wide_sizes": sizes})
+
+
+def _combined(parts: Iterable[_Filled]) -> _Filled:
+    total = _Filled()
+    for part in parts:
+        total = _Filled(*(so_far | more for so_far, more in zip(total, part)))
+        if len(total.wide_sizes) > MAX_FILES_APART:
+            total = _Filled(total.narrow | total.wide)
+    return total
 
 
-def _filled_in(location: str) -> int:
+def _filled_in(location: str) -> _Filled:
     """The SMART columns that may hold a value in a file. A column without statistics may."""
     with files.open_file(location) as file:
-        footer = pq.read_metadata(file)
+        footer, size = pq.read_metadata(file), file.size()
     bits = 0
     for group in map(footer.row_group, range(footer.num_row_groups)):
         for chunk in map(group.column, range(group.num_columns if group.num_rows else 0)):
             if chunk.statistics is None or chunk.statistics.null_count != group.num_rows:
                 bits |= _BITS.get(chunk.path_in_schema.lower(), 0)
-    return bits
+    return _Filled(0, bits, frozenset([size])) if bits.bit_count() > MAX_NARROW_CELLS else _Filled(bits)

@@ -6,6 +6,7 @@ Their schemas are declared, so opening a table starts no Spark job.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from platterwatch import files
 from platterwatch.functions.smart import raw
 from platterwatch.schema import DRIVE_STATS, LEADING_COLUMNS, SQL_TYPES
 from platterwatch.sources.sparse import without_empty_columns
@@ -17,7 +18,7 @@ FEED_SCHEMA = "load_seq bigint, arrived_at timestamp_ntz, " + ", ".join(
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(files.literal(f"{data_dir}/{name}.parquet"))
 
 
 def drive_stats(spark: SparkSession, data_dir: str) -> DataFrame:

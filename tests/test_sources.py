@@ -3,6 +3,7 @@
 import errno
 import io
 import random
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platterwatch import files
-from platterwatch.schema import DRIVE_STATS, LEADING_COLUMNS
+from platterwatch.schema import DRIVE_STATS, LEADING_COLUMNS, SMART_COLUMNS
 from platterwatch.sources import archives, blocks, sparse
 from platterwatch.sources.discovery import find_sources, path_order
 from platterwatch.sources.scans import scan_text
@@ -53,7 +54,11 @@ def scan(workspace, folder, contents):
     return records, workspace.spark.read.parquet(str(folder / "rejects")).select("file_path", "member_no", "status")
 
 
-def test_files_read_in_pieces_give_the_records_of_files_read_whole(workspace, tmp_path, tiny_pieces):
+@pytest.mark.parametrize("unchecked_bytes", [3, 1 << 20])
+def test_files_read_in_pieces_give_the_records_of_files_read_whole(
+    workspace, tmp_path, tiny_pieces, monkeypatch, unchecked_bytes
+):
+    monkeypatch.setattr(blocks, "UNCHECKED_BYTES", unchecked_bytes)
     rng = random.Random(3)
     contents = {f"{number}.csv": random_csv(rng) for number in range(200)}
     contents["all.zip"] = zip_bytes(*list(contents.items())[:60])
@@ -76,17 +81,37 @@ def test_one_large_unit_is_parsed_by_many_tasks(workspace, tmp_path, tiny_pieces
     assert max(sizes) <= 1.5 * len(text) / workspace.spark.sparkContext.defaultParallelism
 
 
-def test_a_record_beyond_all_bounds_makes_its_unit_malformed(workspace, tmp_path, monkeypatch):
+def test_a_very_long_record_is_sound_unless_it_has_a_stray_quote(workspace, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 10)
-    monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 100)
+    monkeypatch.setattr(blocks, "UNCHECKED_BYTES", 100)
     contents = {
         "long.csv": "date\n" + "x" * 500,
         "stray.csv": 'date\nx"\n' + "y\n" * 500,
         "fine.csv": "date\n" + "y\n" * 500,
     }
     records, rejects = scan(workspace, tmp_path, contents)
-    assert_same_rows(rejects, [("in/long.csv", 0, "malformed"), ("in/stray.csv", 0, "malformed")])
-    assert records.count() == 500
+    assert_same_rows(rejects, [("in/stray.csv", 0, "malformed")])
+    assert records.count() == 501
+
+
+def test_a_cell_of_65_mebibytes_is_read_whole_loose_and_zipped(workspace, tmp_path):
+    text = 'date,model\nd,a\nd,"' + ("x" * 1023 + "\n") * (65 << 10) + '"\nd,b\n'
+    records, rejects = scan(workspace, tmp_path, {"a.csv": text, "b.zip": zip_bytes(("x.csv", text))})
+    assert_same_rows(records.selectExpr("row_no", "length(cells[1])"), [(1, 1), (2, 65 << 20), (3, 1)] * 2)
+    assert rejects.isEmpty()
+
+
+@pytest.mark.parametrize(("first", "last"), [('"x', "z"), ('3.5"', '2.5"'), ('"x', '"z"')])
+def test_a_stray_quote_in_a_large_file_costs_no_memory(tmp_path, monkeypatch, first, last):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1 << 12)
+    monkeypatch.setattr(blocks, "UNCHECKED_BYTES", 1 << 14)
+    write_files(tmp_path, {"a.csv": f"date\n{first}\n" + ("y" * 999 + "\n") * 20_000 + last})
+    with files.open_stream(str(tmp_path / "a.csv")) as stream:
+        tracemalloc.start()
+        texts = [block["text"] for block in blocks._cut_blocks(stream, 0, float("inf"), 0)]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert texts == [None] and peak < 1 << 20
 
 
 def test_no_damage_to_an_archive_stops_the_scan_or_alters_a_record(workspace, tmp_path):
@@ -100,15 +125,18 @@ def test_no_damage_to_an_archive_stops_the_scan_or_alters_a_record(workspace, tm
     assert {row.status for row in rejects.collect()} == {"unreadable"}
 
 
-def test_a_passing_storage_fault_is_retried_and_not_blamed_on_the_file(workspace, tmp_path, monkeypatch, tiny_pieces):
+@pytest.mark.parametrize("code", [errno.ETIMEDOUT, errno.EACCES, errno.ENOENT])
+def test_a_passing_storage_fault_is_retried_and_not_blamed_on_the_file(
+    workspace, tmp_path, monkeypatch, tiny_pieces, code
+):
     cut_blocks = blocks._cut_blocks
 
-    def time_out_midway_at_first(*piece):
+    def fail_midway_at_first(*piece):
         yield from cut_blocks(*piece)
         if TaskContext.get().attemptNumber() == 0:
-            raise OSError(errno.ETIMEDOUT, "made-up timeout")
+            raise OSError(code, "made-up fault")
 
-    monkeypatch.setattr(blocks, "_cut_blocks", time_out_midway_at_first)
+    monkeypatch.setattr(blocks, "_cut_blocks", fail_midway_at_first)
     records, rejects = scan(workspace, tmp_path, {"a.csv": "date\n1\n2", "b.zip": zip_bytes(("x.csv", "date\n3"))})
     assert_same_rows(records, [("in/a.csv", 0, 1, ["1"]), ("in/a.csv", 0, 2, ["2"]), ("in/b.zip", 1, 1, ["3"])])
     assert rejects.isEmpty()
@@ -128,10 +156,16 @@ def test_a_listing_in_many_passes_finds_the_same_files(workspace, tmp_path):
     names = [f"{a}/{b}/{c}.csv" for a in "ab" for b in ("c", "d/e", "_f") for c in "gh"]
     root = write_files(tmp_path / "in", dict.fromkeys(names, ""))
     (root / "a" / "circle").symlink_to(root)
-    found = find_sources([root], workspace, folders_per_task=1)
+    found = find_sources([root], workspace, entries_per_task=1)
     assert_same_rows(found.select("file_path"), [(f"in/{name}",) for name in names])
 
 
+def test_a_large_tree_of_few_folders_is_listed_by_several_tasks(workspace, tmp_path):
+    root = write_files(tmp_path / "in", {f"{folder}/{file}.csv": "" for folder in range(150) for file in range(40)})
+    by_task = [row[1] for row in find_sources([root], workspace).groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == 6000 and max(by_task) < 3000
+
+
 def test_a_bare_path_is_not_taken_for_a_list_of_roots(workspace):
     with pytest.raises(TypeError):
         find_sources("/deliveries", workspace)
@@ -159,3 +193,14 @@ def test_only_columns_proven_empty_are_left_unread(spark, tmp_path, monkeypatch,
     pq.write_table(pa.table({"smart_3_raw": nulls}), tmp_path / "b.parquet", write_statistics=False)
     rows = sparse.without_empty_columns(spark.read.schema(DRIVE_STATS).parquet(str(tmp_path)))
     assert rows.columns == [*LEADING_COLUMNS, "smart_1_raw", "smart_3_raw"]
+
+
+@pytest.mark.parametrize(("footers_without_a_job", "files_apart", "parts"), [(0, 5, 2), (100, 5, 2), (0, 0, 1)])
+def test_wide_files_are_read_apart_while_they_are_few(spark, tmp_path, monkeypatch, footers_without_a_job, files_apart, parts):
+    monkeypatch.setattr(sparse, "FOOTERS_WITHOUT_A_JOB", footers_without_a_job)
+    monkeypatch.setattr(sparse, "MAX_FILES_APART", files_apart)
+    pq.write_table(pa.table({"smart_1_raw": [1]}), tmp_path / "narrow.parquet")
+    pq.write_table(pa.table(dict.fromkeys(SMART_COLUMNS[2:], [1])), tmp_path / "wide [1].parquet")
+    table = spark.read.schema(DRIVE_STATS).parquet(str(tmp_path))
+    assert len(sparse.read_by_width(table)) == parts
+    assert_same_rows(sparse.read_packed(table).select(F.size("smart_nos")), [(1,), (508,)])
