@@ -64,5 +64,5 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "reconciliation")
     sources = find_sources(restored_roots(spark, data_dir), workspace)
     records = read_typed(list_units(sources, path_order()), workspace).records
-    delivered = first_wins(records.where("is_complete"), *LOAD_ORDER)
+    delivered = workspace.stage(first_wins(records.where("is_complete"), *LOAD_ORDER), "delivered")
     return deliveries.reconcile(delivered, tables.populated_drive_stats(spark, data_dir))

@@ -4,14 +4,16 @@ Only dated rows with a whole slot count. A slot should hold one drive, but a pla
 any number, so slots are always reduced to a row per day before they are put in order.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.rates import is_failure
-from platterwatch.operators.joins import bounded, fits_broadcast
+from platterwatch.operators.joins import UNKNOWN_SIZE, Size, fits_broadcast, join_hot, size_measures, sized
 from platterwatch.schema import DRIVE, SLOT
-from platterwatch.workspace import checkpoint_and_count
+from platterwatch.workspace import checkpoint_and_measure
 
 _SLOT_DAY = [*SLOT, "day"]
 
@@ -28,11 +30,10 @@ def placement_history(rows: DataFrame) -> DataFrame:
 
 def slot_replacements(rows: DataFrame) -> DataFrame:
     """For each failure, the next drive with another serial number in its slot, and the days until then."""
-    failed, failure_count = checkpoint_and_count(_placed(rows.where("failure = 1")))
-    failed, placed = bounded(failed, failure_count), _placed(rows)
+    (failed, size), placed = sized(_placed(rows.where("failure = 1"))), _placed(rows)
     # Leaving out the slots without a failure only saves work. It is not worth a shuffle of all rows by slot.
-    if fits_broadcast(failure_count):
-        placed = placed.join(failed.select(*SLOT), SLOT, "left_semi")
+    if fits_broadcast(size):
+        placed = placed.join(F.broadcast(failed.select(*SLOT)), SLOT, "left_semi")
     slot_days = _two_occupants(placed)
 
     # Looking back from the end, carry along the nearest day on which the slot's occupancy changes.
@@ -50,7 +51,7 @@ def slot_replacements(rows: DataFrame) -> DataFrame:
     )
 
     lingers = "next.second IS NULL AND next.first.serial_number = serial_number"
-    found = failed.join(outlook, _SLOT_DAY).withColumn("later", F.expr(f"if({lingers}, change_after_next, next)"))
+    found = _at_slot_day(failed, size, outlook).withColumn("later", F.expr(f"if({lingers}, change_after_next, next)"))
     found = found.withColumn("new", F.expr("if(later.first.serial_number = serial_number, later.second, later.first)"))
     return found.selectExpr(
         *DRIVE,
@@ -69,10 +70,16 @@ def replacement_chains(rows: DataFrame) -> DataFrame:
     chain of n drives takes log2(n) passes. A predecessor always starts earlier: there are no cycles.
     """
     links = _predecessor_links(_placed(rows, is_failure().alias("failed")))
-    links, unfinished = checkpoint_and_count(links, "NOT is_origin")
-    while unfinished:
-        links, unfinished = checkpoint_and_count(_skip_ancestors(links), "NOT is_origin")
-    return links.selectExpr(
+    finished, sizes = [], []
+    while True:
+        links, found = checkpoint_and_measure(links, unfinished=F.count_if(~F.col("is_origin")), **size_measures(links))
+        sizes.append(Size(found["rows"], found["bytes"]))
+        everyone = reduce(DataFrame.union, finished, links)
+        if not found["unfinished"]:
+            break
+        finished.append(links.where("is_origin"))
+        links = _skip_ancestors(links.where("NOT is_origin"), everyone, Size(*map(sum, zip(*sizes))))
+    return everyone.selectExpr(
         *DRIVE,
         "ancestor.model AS origin_model",
         "ancestor.serial_number AS origin_serial_number",
@@ -85,6 +92,13 @@ def _placed(rows: DataFrame, *more: Column) -> DataFrame:
     return dated(rows, *DRIVE, *SLOT, *more).where(" AND ".join(f"{name} IS NOT NULL" for name in SLOT))
 
 
+def _at_slot_day(drives: DataFrame, size: Size, slot_days: DataFrame) -> DataFrame:
+    """Give drives the row of their slot and day, without sending all those of a placeholder slot to one task."""
+    if fits_broadcast(size):
+        return F.broadcast(drives).join(slot_days, _SLOT_DAY)
+    return join_hot(drives, slot_days, UNKNOWN_SIZE, _SLOT_DAY, DRIVE)
+
+
 def _two_occupants(placed: DataFrame) -> DataFrame:
     """Per slot and day, its ``first`` drive in name order and the ``second`` with another serial number.
 
@@ -108,12 +122,13 @@ def _predecessor_links(placed: DataFrame) -> DataFrame:
     ``failed_on_way`` counts failed drives from the drive itself up to its ancestor, which is included
     only once it is known to be the origin.
     """
-    drive = Window.partitionBy(*DRIVE)
-    drives = placed.withColumns({"first_day": F.min("day").over(drive), "failed": F.max("failed").over(drive)})
+    # Grouping by slot first keeps the pass over all rows a hash aggregation.
+    stays = placed.groupBy(*DRIVE, *SLOT).agg(F.min("day").alias("day"), F.max("failed").alias("failed"))
+    drives = stays.groupBy(*DRIVE).agg(F.min(F.struct("day", *SLOT)).alias("first"), F.max("failed").alias("failed"))
     occupants = _top(placed.drop("failed"), 1, _SLOT_DAY, DRIVE)
     earlier = F.lag(F.struct(*DRIVE)).over(Window.partitionBy(*SLOT).orderBy("day"))
     handovers = occupants.select(*_SLOT_DAY, earlier.alias("predecessor"))
-    return drives.where("day = first_day").join(handovers.hint("merge"), _SLOT_DAY).selectExpr(
+    return _at_slot_day(*sized(drives.select(*DRIVE, "first.*", "failed")), handovers).selectExpr(
         *DRIVE,
         "failed",
         "coalesce(predecessor, struct(model, serial_number)) AS ancestor",
@@ -123,17 +138,14 @@ def _predecessor_links(placed: DataFrame) -> DataFrame:
     )
 
 
-def _skip_ancestors(links: DataFrame) -> DataFrame:
-    # Both sides are plain shuffles, so adaptive execution can split an ancestor with very many heirs.
-    is_ancestor = F.expr("heir.ancestor.model = elder.model AND heir.ancestor.serial_number = elder.serial_number")
-    heirs, elders = links.where("NOT is_origin").alias("heir"), links.alias("elder")
-    advanced = heirs.join(elders.hint("merge"), is_ancestor).selectExpr(
-        "heir.model",
-        "heir.serial_number",
-        "heir.failed",
+def _skip_ancestors(heirs: DataFrame, everyone: DataFrame, size: Size) -> DataFrame:
+    elder = F.struct("ancestor", "generation", "failed_on_way", "is_origin")
+    elders = everyone.select(F.struct(*DRIVE).alias("ancestor"), elder.alias("elder"))
+    return join_hot(heirs, elders, size, ["ancestor"], DRIVE).selectExpr(
+        *DRIVE,
+        "failed",
         "elder.ancestor",
-        "heir.generation + elder.generation",
-        "heir.failed_on_way + elder.failed_on_way",
+        "generation + elder.generation AS generation",
+        "failed_on_way + elder.failed_on_way AS failed_on_way",
         "elder.is_origin",
     )
-    return links.where("is_origin").union(advanced)

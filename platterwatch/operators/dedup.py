@@ -5,12 +5,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from platterwatch.functions.cells import text_literal
 from platterwatch.functions.days import calendar_day, month_number
-from platterwatch.operators.joins import bounded, fits_broadcast, salt
+from platterwatch.operators.joins import UNKNOWN_SIZE, Size, bounded, join_hot, row_bytes, sized
 from platterwatch.schema import KEY
-from platterwatch.workspace import checkpoint_and_count
 
 # A batch with more distinct date texts than this is matched against the whole table.
 MAX_LISTED_DATES = 10_000
@@ -35,40 +35,40 @@ def new_rows_only(batch: DataFrame, stored: DataFrame) -> DataFrame:
     salted and each stored key is sent to the salts it has, so no task gets all the copies of a key.
     """
     matches, _ = _narrowed(stored, batch)
-    taken, count = checkpoint_and_count(matches.select(*KEY))
-    if fits_broadcast(count):
-        return _without(batch, F.broadcast(taken))
-    salted = batch.select("*", salt(*batch.columns))
-    taken = salted.select(*KEY, "salt").distinct().join(taken.hint("merge"), KEY, "left_semi")
-    return _without(salted, taken.hint("merge")).drop("salt")
+    return join_hot(batch, *sized(matches.select(*KEY)), KEY, batch.columns, "left_anti").selectExpr(*batch.columns)
 
 
 def first_new_rows(batch: DataFrame, stored: DataFrame, *load_order: str) -> DataFrame:
     """The rows that a load adds: per key that is not stored, the first in load order."""
-    return _without(first_wins(batch, *load_order), possible_matches(stored, batch).select(*KEY))
+    taken = possible_matches(stored, batch).select(*KEY)
+    return first_wins(batch, *load_order).join(taken, KEY, "left_anti").selectExpr(*batch.columns)
 
 
 def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """A superset of a large table's rows with a key in the batch, marked to be broadcast if the batch is small."""
-    return bounded(*_narrowed(stored, batch))
+    """A superset of a large table's rows with a key in the batch, marked to be broadcast if they are surely small.
 
-
-def _without(rows: DataFrame, taken: DataFrame) -> DataFrame:
-    return rows.join(taken, taken.columns, "left_anti").selectExpr(*rows.columns)
+    Their size follows from the batch's keys only if their other columns are of fixed width.
+    """
+    matches, keys = _narrowed(stored, batch)
+    others = [field.dataType for field in stored.schema if field.name not in KEY]
+    is_open = any(isinstance(other, StringType | BinaryType | ArrayType | StructType) for other in others)
+    return bounded(matches, Size(keys.rows, math.inf if is_open else keys.bytes + 8 * len(others) * keys.rows))
 
 
-def _narrowed(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, float]:
-    """The stored rows that may match the batch, found without shuffling them, and a bound on their number.
+def _narrowed(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, Size]:
+    """The stored rows that may match the batch, found without shuffling them, and a bound on their keys' size.
 
     Only the batch's dates can match, and only their months are read if the table has ``month``
     partitions. That alone saves little once a few late rows touch every date of the past. So for the
     dates on which the batch has the fewest rows, as many as fit the broadcast bound, stored rows
     must also match the hash of a batch key.
     """
-    counted = batch.groupBy("date").agg(F.count("*").alias("size")).withColumn("month", month_number(calendar_day()))
+    key_bytes = F.sum(row_bytes(batch.select(*KEY))).alias("key_bytes")
+    counted = batch.groupBy("date").agg(F.count("*").alias("size"), key_bytes)
+    counted = counted.withColumn("month", month_number(calendar_day()))
     dates = counted.orderBy("size", "date").limit(MAX_LISTED_DATES + 1).collect()
     if len(dates) > MAX_LISTED_DATES:
-        return stored, math.inf
+        return stored, UNKNOWN_SIZE
     if "month" in stored.columns:
         stored = stored.where(F.col("month").isin(sorted({row.month for row in dates})))
 
@@ -78,7 +78,7 @@ def _narrowed(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, float]:
     hashes = batch.where(~on_busy_date).select(F.xxhash64(*KEY).alias("key_hash"))
     on_sparse_dates = stored.where(_date_in(texts[:sparse_count]))
     by_hash = on_sparse_dates.join(F.broadcast(hashes), F.xxhash64(*KEY) == F.col("key_hash"), "left_semi")
-    return stored.where(on_busy_date).union(by_hash), sum(sizes)
+    return stored.where(on_busy_date).union(by_hash), Size(sum(sizes), sum(row.key_bytes for row in dates))
 
 
 def _date_in(texts: list[str]) -> Column:

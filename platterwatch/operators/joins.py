@@ -4,35 +4,98 @@ Spark's own guess is unsafe here. It scales a table's bytes by the share of its
 reads, so it takes a few of the 521 for a sliver, although most of the others are empty.
 """
 
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from platterwatch.workspace import checkpoint_and_count
+from platterwatch.workspace import checkpoint_and_measure
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 # The rows of one key are spread over up to this many tasks.
 SALTS = 4096
 
 
+class Size(NamedTuple):
+    """Upper bounds on a side's rows, and on their bytes in memory."""
+
+    rows: float
+    bytes: float
+
+
+UNKNOWN_SIZE = Size(math.inf, math.inf)
+
+
 def salt(*columns: str) -> Column:
     """A ``salt`` to join on beside the key, from columns that tell the key's rows apart."""
     return F.expr(f"pmod(hash({', '.join(columns)}), {SALTS}) AS salt")
 
 
-def fits_broadcast(max_rows: float) -> bool:
-    return max_rows <= MAX_BROADCAST_ROWS
+def quoted(name: str) -> str:
+    """Any column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About the bytes that each of these rows takes in memory."""
+    return F.expr(" + ".join(["16L", *(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)]))
+
+
+def size_measures(rows: DataFrame) -> dict[str, Column]:
+    """The aggregates that make a ``Size``."""
+    return {"rows": F.count("*"), "bytes": F.coalesce(F.sum(row_bytes(rows)), F.lit(0))}
 
 
-def bounded(side: DataFrame, max_rows: float) -> DataFrame:
-    """Mark a side of at most ``max_rows`` rows to be broadcast if that is few, and else to be shuffled."""
-    return side.hint("broadcast" if fits_broadcast(max_rows) else "merge")
+def sized(side: DataFrame) -> tuple[DataFrame, Size]:
+    """Compute a side once and measure it."""
+    kept, found = checkpoint_and_measure(side, **size_measures(side))
+    return kept, Size(**found)
+
+
+def fits_broadcast(size: Size) -> bool:
+    return size.rows <= MAX_BROADCAST_ROWS and size.bytes <= MAX_BROADCAST_BYTES
+
+
+def bounded(side: DataFrame, size: Size) -> DataFrame:
+    """Mark a side of at most that size to be broadcast if that is small, and else to be shuffled."""
+    return side.hint("broadcast" if fits_broadcast(size) else "merge")
 
 
 def measured(side: DataFrame) -> DataFrame:
-    """Compute a side once, count it, and mark it accordingly.
+    """Compute a side once, measure it, and mark it accordingly.
 
     If it is small, the other side is never shuffled. If not, both are plain shuffles, the shape in
     which adaptive execution splits a key that holds much of the other side.
     """
-    return bounded(*checkpoint_and_count(side))
+    return bounded(*sized(side))
+
+
+def join_hot(
+    rows: DataFrame, side: DataFrame, size: Size, on: Sequence[str], apart: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows of which very many may share a key, and which the ``apart`` columns tell apart, to a side.
+
+    A small side is broadcast. Otherwise the rows are salted, and the side's are sent to the salts their key has.
+    """
+    if fits_broadcast(size):
+        return rows.join(F.broadcast(side), list(on), how)
+    salted = rows.select("*", salt(*apart))
+    copies = salted.select(*on, "salt").distinct().join(side.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType):
+        each = _bytes_of("element", data_type.elementType)
+        total = f"aggregate({value}, 0L, (total, element) -> total + {each})" if each != "8" else f"8L * array_size({value})"
+        return f"24 + coalesce({total}, 0)"
+    return "8"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.cells import csv_cells, csv_records
 from platterwatch.operators.headers import LAYOUT, with_layout
-from platterwatch.operators.joins import bounded
+from platterwatch.operators.joins import Size, bounded, join_hot
 from platterwatch.operators.ordering import with_running_total
 from platterwatch.operators.validation import SOUND, unit_status
 from platterwatch.sources.blocks import BLOCK_BYTES, read_blocks
@@ -27,7 +27,7 @@ class Delivery:
     units: DataFrame
     records: DataFrame
     rejected_units: int
-    max_blocks: int
+    blocks_size: Size
 
     def numbered_records(self, load_rank: bool = False) -> DataFrame:
         """The records with ``row_no``, from 1 within their unit, and if asked ``load_rank``, from 1 overall.
@@ -41,7 +41,7 @@ class Delivery:
             blocks = with_running_total(blocks, "load_rank", F.col("block_size"), ["unit_id", "block_at"])
         from_block_end = F.col("block_size") - 1 - F.col("record_no")
         numbers = {name: F.col(name) - from_block_end for name in ("row_no", "load_rank") if name in blocks.columns}
-        placed = self.records.join(bounded(blocks, self.max_blocks), ["unit_id", "block_at"])
+        placed = self.records.join(bounded(blocks, self.blocks_size), ["unit_id", "block_at"])
         return placed.withColumns(numbers).drop("block_size", *LOAD_ORDER)
 
 
@@ -62,12 +62,16 @@ def read_delivery(
     staged = workspace.stage(shape(split_records(read_blocks(units, total_bytes, sizes["largest"] or 0))), "records")
 
     is_rejected = F.col("status") != SOUND
+    # A row about a unit or a block holds the unit's id and a few numbers.
+    widest = F.coalesce(F.max(F.octet_length("unit_id")), F.lit(0)) + 64
     units, found = workspace.stage_and_measure(
-        _verdicts(units, staged, unit_sums), "verdicts", rejected=F.count_if(is_rejected)
+        _verdicts(units, staged, unit_sums), "verdicts", rejected=F.count_if(is_rejected), row_bytes=widest
     )
-    rejected = bounded(units.where(is_rejected).select("unit_id"), found["rejected"])
-    records = staged.where("record_no IS NOT NULL").drop(*_FAULTS).join(rejected, "unit_id", "left_anti")
-    return Delivery(units, records, found["rejected"], sizes["units"] + 2 * total_bytes // BLOCK_BYTES)
+    max_blocks = sizes["units"] + 2 * total_bytes // BLOCK_BYTES
+    rejected_size, blocks_size = (Size(rows, rows * found["row_bytes"]) for rows in (found["rejected"], max_blocks))
+    records, rejected = staged.where("record_no IS NOT NULL").drop(*_FAULTS), units.where(is_rejected).select("unit_id")
+    sound = join_hot(records, rejected, rejected_size, ["unit_id"], ["block_at"], "left_anti")
+    return Delivery(units, sound, found["rejected"], blocks_size)
 
 
 def split_records(blocks: DataFrame) -> DataFrame:

@@ -50,11 +50,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows and take some aggregates of them in the same pass."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return kept, observation.get
+
+
 def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Checkpoint rows and, in the same pass, count those that meet an SQL condition."""
-    observation = Observation()
-    kept = checkpoint(rows.observe(observation, F.expr(f"count_if({condition}) AS matching")))
-    return kept, observation.get["matching"]
+    kept, found = checkpoint_and_measure(rows, matching=F.expr(f"count_if({condition})"))
+    return kept, found["matching"]
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ class Workspace:
         """Write rows to Parquet and read them back; unlike a checkpoint, readers can prune columns."""
         location = f"{self._folder}/{label}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(files.literal(location))
 
     def stage_and_measure(self, rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Stage rows and take some aggregates of them in the same pass."""

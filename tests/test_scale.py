@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platterwatch import Store
 from platterwatch.definitions import sql_definition
+from platterwatch.fleet import placement
 from platterwatch.jobs import all_jobs
 from platterwatch.operators import dedup, joins
 from platterwatch.operators.auc import area_under_roc
@@ -72,6 +73,7 @@ def test_new_rows_are_the_same_beyond_every_size_bound(spark, sample_data, monke
 @pytest.mark.parametrize(
     "name", [
         "slot_replacements",
+        "replacement_chains",
         "failure_bursts",
         "overheating_drives",
         "rows_after_failure",
@@ -96,6 +98,25 @@ def test_a_much_repeated_key_is_split_in_the_search_for_new_rows(spark, monkeypa
         assert largest_share(new_rows) < 0.2
 
 
+def test_few_rows_are_not_broadcast_if_they_are_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    for width, strategy in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
+        side = spark.range(5).selectExpr("id", f"array(struct(repeat('x', {width}))) AS cells")
+        assert strategy in plan_of(spark.range(10**9).join(joins.measured(side), "id"))
+
+
+def test_the_heirs_of_a_placeholder_slot_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    slot = [f"'0' AS {name}" for name in ("vault_id", "pod_id", "pod_slot_num")]
+    rows = spark.range(20_000).selectExpr(
+        "if(id = 0, '2024-01-01', '2024-01-02') AS date", "'M' AS model", "string(id) AS serial_number", "0 AS failure", *slot
+    )
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        chains = placement.replacement_chains(rows)
+        assert largest_share(chains) < 0.2
+    assert_same_rows(chains.groupBy("origin_serial_number", "generation").count(), [("0", 0, 1), ("0", 1, 19_999)])
+
+
 def test_the_records_of_one_large_unit_spread_over_tasks(spark):
     headers = spark.createDataFrame([(1, ["date"])], "unit_id bigint, header_names array<string>")
     records = spark.range(600_000).selectExpr("1L AS unit_id", "id AS row_no", "array('d') AS cells")
