@@ -1,5 +1,6 @@
 """A Cox proportional-hazards model of what a drive's first report says about its risk."""
 
+import logging
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -8,18 +9,23 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.smart import celsius, power_on_hours
-from platterwatch.models.newton import Evaluation, maximize
+from platterwatch.models.newton import Evaluation, NoMaximum, maximize
 from platterwatch.operators.lives import lives
 from platterwatch.schema import DRIVE
 from platterwatch.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 FACTORS = ["age_years", "celsius", "reallocated"]
+# A search that has not ended although a coefficient has passed this is on its way to infinity.
+RUNAWAY_COEFFICIENT = 5
 
 
 def hazard_ratios(rows: DataFrame) -> DataFrame:
     """By how much a year of age, a degree of heat and having reallocated sectors each multiply the hazard.
 
-    Lives whose first report lacks one of the three are left out. Ties are treated as by Breslow.
+    Lives whose first report lacks one of the three are left out. Ties are treated as by Breslow. If a factor
+    parts the failed drives from all others, the likelihood has no maximum and the ratios only show its direction.
     """
     values = [power_on_hours() / 8760, celsius(), F.col("smart_5_raw") > 0]
     reports = dated(
@@ -28,7 +34,13 @@ def hazard_ratios(rows: DataFrame) -> DataFrame:
     subjects = lives(reports, *(F.min_by(name, "day").alias(name) for name in FACTORS))
     subjects = checkpoint(subjects.select("duration_days", "failed", *FACTORS).dropna())
 
-    coefficients = maximize(lambda trial: _partial_likelihood(subjects, trial), np.zeros(len(FACTORS)))
+    try:
+        coefficients = maximize(lambda trial: _partial_likelihood(subjects, trial), np.zeros(len(FACTORS)))
+    except NoMaximum as search:
+        coefficients = search.point
+        if np.abs(coefficients).max() < RUNAWAY_COEFFICIENT:
+            raise
+        log.warning("The partial likelihood has no finite maximum")
     ratios = ", ".join(f"'{name}', exp({value:.17e})" for name, value in zip(FACTORS, coefficients))
     counts = subjects.selectExpr("count(*) AS drives", "count_if(failed) AS failed")
     factors = counts.selectExpr("*", f"stack({len(FACTORS)}, {ratios}) AS (factor, hazard_ratio)")

@@ -25,6 +25,8 @@ RISK_INPUTS = [*WARNING_COLUMNS, "smart_9_raw", "smart_194_raw"]
 # Each kind of report is credited with this fraction of a failure and of a survival, so that a
 # history with only one outcome still has a finite fit.
 SMOOTHING = 0.01
+# Every feature fits this many bits, so a report's kind is one integer.
+_FEATURE_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -34,23 +36,27 @@ class RiskModel:
     regression: GeneralizedLinearRegressionModel
 
     @classmethod
-    def learn(cls, history: DataFrame) -> Self:
+    def learn(cls, history: DataFrame, failed: DataFrame | None = None) -> Self:
         """Learn from every report whose next ``HORIZON_DAYS`` the history covers.
 
         The features are coarse, so the reports collapse into counts for a few thousand kinds, and
-        the fit iterates over those counts rather than over the table.
+        the fit iterates over those counts rather than over the table. A caller that has the history's
+        ``failed_drives`` already may pass them.
         """
-        reports = _with_outcome(history, _features().alias("kind"))
+        shifts = range(0, _FEATURE_BITS * len(_features()), _FEATURE_BITS)
+        kind = sum(F.shiftleft(feature.cast("bigint"), shift) for feature, shift in zip(_features(), shifts))
+        reports = _with_outcome(history, failed_drives(history) if failed is None else failed, kind.alias("kind"))
         known = reports.where((F.datediff(latest_day(history), "day") >= HORIZON_DAYS) & ~F.col("has_failed"))
         # An entry without weight keeps the fit defined when no outcome is known at all.
         blank = history.sparkSession.range(1).selectExpr(*(f"bigint(NULL) AS {name}" for name in RISK_INPUTS))
-        outcomes = known.select("kind", "fails_soon").union(blank.select(_features(), F.lit(None)))
+        outcomes = known.select("kind", "fails_soon").union(blank.select(kind, F.lit(None)))
         kinds = outcomes.groupBy("kind").agg(
             F.expr(f"count(fails_soon) + double({2 * SMOOTHING}) AS reports"),
             F.expr(f"count_if(fails_soon) + double({SMOOTHING}) AS failures"),
         )
+        unpacked = F.array(*(F.shiftright("kind", shift) % (1 << _FEATURE_BITS) for shift in shifts))
         examples = kinds.select(
-            array_to_vector("kind").alias("features"), "reports", F.expr("failures / reports AS label")
+            array_to_vector(unpacked).alias("features"), "reports", F.expr("failures / reports AS label")
         )
         fit = GeneralizedLinearRegression(
             family="binomial", weightCol="reports", predictionCol="risk", regParam=1e-3, tol=1e-3
@@ -66,7 +72,8 @@ class RiskModel:
 
     def score(self, reports: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, to rows that have the ``RISK_INPUTS``."""
-        return self.regression.transform(reports.withColumn("features", array_to_vector(_features()))).drop("features")
+        described = reports.withColumn("features", array_to_vector(F.array(*_features())))
+        return self.regression.transform(described).drop("features")
 
 
 def backtest(rows: DataFrame, first_day: date, last_day: date, quality_location: str) -> DataFrame:
@@ -75,9 +82,11 @@ def backtest(rows: DataFrame, first_day: date, last_day: date, quality_location:
     How well the risk ranks those reports, and how well a plain count of warnings does, is logged and
     written to ``quality_location``.
     """
+    failed = failed_drives(rows)
     # Calendar days sort like their text, and a filter on the text reaches the Parquet scan.
-    model = RiskModel.learn(rows.where(F.col("date") < first_day.isoformat()))
-    reports = _with_outcome(rows, "date", *RISK_INPUTS, warning_count().alias("warning_count"))
+    past = rows.where(F.col("date") < first_day.isoformat())
+    model = RiskModel.learn(past, failed.where(F.col("failed_day") < first_day))
+    reports = _with_outcome(rows, failed, "date", *RISK_INPUTS, warning_count().alias("warning_count"))
     tested = reports.where(F.col("date").between(first_day.isoformat(), last_day.isoformat()) & ~F.col("has_failed"))
     scores = checkpoint(model.score(tested).select(*DRIVE, "day", "fails_soon", "warning_count", "risk"))
 
@@ -92,18 +101,18 @@ def backtest(rows: DataFrame, first_day: date, last_day: date, quality_location:
     return scores.withColumnsRenamed({"day": "report_day", "fails_soon": f"fails_in_{HORIZON_DAYS}_days"})
 
 
-def _with_outcome(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def _with_outcome(rows: DataFrame, failed: DataFrame, *columns: str | Column) -> DataFrame:
     """Dated rows with whether their drive ``has_failed`` by that day, and whether it ``fails_soon`` after."""
     days_left = F.datediff("failed_day", "day")
     outcome = {"has_failed": days_left <= 0, "fails_soon": days_left.between(1, HORIZON_DAYS)}
-    reports = dated(rows, *DRIVE, *columns).join(failed_drives(rows), DRIVE, "left")
+    reports = dated(rows, *DRIVE, *columns).join(failed, DRIVE, "left")
     return reports.withColumns({name: F.coalesce(value, F.lit(False)) for name, value in outcome.items()})
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """For each warning attribute whether it warns and its order of magnitude; then age in years and heat."""
     warnings = (F.expr(f"if({name} > 0, 1, 0)") for name in WARNING_COLUMNS)
     magnitudes = (F.expr(f"if({name} > 0, least(int(log2({name})), 10), 0)") for name in WARNING_COLUMNS)
     age = F.least(F.floor(F.coalesce(power_on_hours(), F.lit(0)) / 8760), F.lit(8))
     several, hot = (warning_count() > 1).cast("int"), F.when(celsius() >= 40, 1).otherwise(0)
-    return F.array(*warnings, *magnitudes, several, age, hot)
+    return [*warnings, *magnitudes, several, age, hot]

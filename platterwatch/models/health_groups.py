@@ -5,8 +5,6 @@ the split into drives with and without errors, which it can only improve on, and
 run empty. It iterates over distinct points with their numbers of drives; most of a fleet is one point.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,13 +13,10 @@ from platterwatch.functions.smart import WARNING_COLUMNS
 from platterwatch.schema import DRIVE
 from platterwatch.workspace import checkpoint, checkpoint_and_count
 
-log = logging.getLogger(__name__)
-
 Point = list[float]
 
 # The groups are settled once no more than this share of the drives would still change theirs.
 SETTLED_SHARE = 0.004
-MAX_PASSES = 200
 
 
 def health_groups(rows: DataFrame, group_count: int = 5) -> DataFrame:
@@ -43,10 +38,13 @@ def health_groups(rows: DataFrame, group_count: int = 5) -> DataFrame:
 
 
 def _settle(points: DataFrame, group_count: int) -> tuple[list[Point], list[Point]]:
-    """Centres that part the points into that many groups, and the means of those groups."""
+    """Centres that part the points into that many groups, and the means of those groups.
+
+    Every pass that moves a point lowers the squared error, so the passes come to an end.
+    """
     groups = _summarize(points, f"int({' + '.join(WARNING_COLUMNS)} > 0)")
     previous, centres = [], [group.mean for group in groups]
-    for _ in range(MAX_PASSES):
+    while True:
         groups = _summarize(points, _nearest(centres), _nearest(previous), f"array_min({_squared_distances(centres)})")
         if previous and sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.drives for group in groups):
             return previous, centres
@@ -56,8 +54,6 @@ def _settle(points: DataFrame, group_count: int) -> tuple[list[Point], list[Poin
             previous, centres = [], [*centres, worst.worst_point]
         elif not groups:
             return [], []
-    log.warning("The health groups did not settle in %d passes", MAX_PASSES)
-    return previous or centres, centres
 
 
 def _summarize(points: DataFrame, group: str, previous_group: str = "NULL", squared_distance: str = "0") -> list[Row]:

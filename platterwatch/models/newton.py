@@ -1,12 +1,24 @@
 """Newton's method for likelihoods whose every evaluation is a Spark job, so that few must do."""
 
-import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-log = logging.getLogger(__name__)
+
+class NoMaximum(ArithmeticError):
+    """The search did not converge; ``point`` is where it had got to."""
+
+    def __init__(self, point: np.ndarray, evaluations: int):
+        super().__init__(f"No maximum was found in {evaluations} evaluations.")
+        self.point = point
+
+
+class Curvature(NamedTuple):
+    """A positive definite matrix too large to hold: its diagonal, and its product with a vector."""
+
+    diagonal: np.ndarray
+    times: Callable[[np.ndarray], np.ndarray]
 
 
 class Evaluation(NamedTuple):
@@ -14,21 +26,47 @@ class Evaluation(NamedTuple):
 
     value: float
     gradient: np.ndarray
-    information: np.ndarray
+    information: np.ndarray | Curvature
+
+    def is_finite(self) -> bool:
+        numbers = self.information.diagonal if isinstance(self.information, Curvature) else self.information
+        return bool(np.isfinite(numbers).all())
+
+    def step(self) -> np.ndarray:
+        if isinstance(self.information, Curvature):
+            return _conjugate_gradients(self.information, self.gradient)
+        return np.linalg.lstsq(self.information, self.gradient, rcond=1e-13)[0]
 
 
 def maximize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray, max_evaluations: int = 60) -> np.ndarray:
-    """The maximum of a concave function. A step that overshoots is halved; flat directions are left alone."""
-    point, here, fraction = start, evaluate(start), 1.0
+    """The maximum of a concave function, or ``NoMaximum``.
+
+    A step that overshoots is halved; flat directions are left alone.
+    """
+    point, here = start, evaluate(start)
+    step, fraction = here.step(), 1.0
     for _ in range(max_evaluations):
-        step = np.linalg.lstsq(here.information, here.gradient, rcond=1e-13)[0]
-        # Near the maximum the error is squared at each step, so this last one needs no evaluation.
+        # Near the maximum a step leaves a far smaller error than its own size, so this last one needs no evaluation.
         if np.abs(step).max(initial=0) < 1e-6:
             return point + step
         trial = evaluate(point + fraction * step)
-        if np.isfinite(trial.information).all() and trial.value >= here.value - 1e-11 * abs(here.value):
-            point, here, fraction = point + fraction * step, trial, 1.0
+        if trial.is_finite() and trial.value >= here.value - 1e-11 * abs(here.value):
+            point, here, step, fraction = point + fraction * step, trial, trial.step(), 1.0
         else:
             fraction /= 2
-    log.warning("No maximum found in %d evaluations; the likelihood may have no finite one", max_evaluations)
-    return point
+    raise NoMaximum(point, max_evaluations)
+
+
+def _conjugate_gradients(matrix: Curvature, target: np.ndarray) -> np.ndarray:
+    """Solve a linear system, scaled by its diagonal: roughly while the target is large, finely once it is small."""
+    solution, residual = np.zeros(len(target)), target
+    direction = scaled = residual / matrix.diagonal
+    error = np.abs(scaled).max(initial=0)
+    good_enough = max(error * min(0.1, error), 1e-11)
+    while np.abs(scaled).max(initial=0) > good_enough:
+        product, progress = matrix.times(direction), residual @ scaled
+        length = progress / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        scaled = residual / matrix.diagonal
+        direction = scaled + (residual @ scaled) / progress * direction
+    return solution

@@ -5,8 +5,9 @@ A row is expected to fail at the fleet's rate times its model's factor times its
 subjects with little evidence toward 1.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.rates import count_exposure, sum_exposure
-from platterwatch.models.newton import Evaluation, maximize
+from platterwatch.models.newton import Curvature, Evaluation, maximize
+from platterwatch.operators.joins import Size, bounded
 from platterwatch.workspace import checkpoint
 
-# Up to this many models, their factors are a vector of parameters. Vaults are never collected.
-MAX_NEWTON_MODELS = 1000
 
-
-def model_and_vault_factors(rows: DataFrame, max_newton_models: int = MAX_NEWTON_MODELS) -> DataFrame:
+def model_and_vault_factors(rows: DataFrame) -> DataFrame:
     """One row per model and per vault with its ``risk_factor``, over the rows that name a vault."""
     cells = checkpoint(rows.where("vault_id IS NOT NULL").groupBy("model", "vault_id").agg(*count_exposure()))
     fleet_rate = cells.selectExpr("coalesce(sum(failures) / sum(drive_days), 0)").first()[0]
     cells = cells.withColumn("expected", F.col("drive_days") * fleet_rate)
 
-    models = cells.groupBy("model").agg(F.sum("failures"), F.sum("expected")).limit(max_newton_models + 1).collect()
-    model_factors = _by_newton(cells, models) if len(models) <= max_newton_models else _by_alternation(cells)
-    vaults = _respond(cells, "vault_id", model_factors, "model")
+    vaults = _respond(cells, "vault_id", _model_factors(cells), "model")
     by_kind = {"model": _respond(cells, "model", vaults, "vault_id"), "vault": vaults}
     model_rows, vault_rows = (side.select(F.lit(kind), "*") for kind, side in by_kind.items())
     return model_rows.union(vault_rows).toDF("kind", "subject", "drive_days", "failures", "risk_factor")
@@ -42,59 +39,81 @@ def _respond(cells: DataFrame, subject: str, other_factors: DataFrame, other: st
     return joined.groupBy(subject).agg(*sum_exposure(), factor)
 
 
-def _by_newton(cells: DataFrame, models: list[tuple[str, int, float]]) -> DataFrame:
-    """The models' factors in a handful of passes, by Newton's method on their logarithms.
+class _Vaults(NamedTuple):
+    """Some vaults at given model factors: for each one its evidence and total rate, and each cell's share of that."""
+
+    evidence: np.ndarray
+    totals: np.ndarray
+    vault: np.ndarray
+    model: np.ndarray
+    share: np.ndarray
+
+
+def _model_factors(cells: DataFrame) -> DataFrame:
+    """The models' factors, by Newton's method on their logarithms with conjugate gradients for each step.
 
     Vaults are mostly of one model, so the two effects are hard to tell apart, and updating the sides
     in turn would take hundreds of passes. Here the vaults' factors are substituted out instead.
+    A pass returns a few numbers per model; neither the vaults nor a matrix are ever collected.
     """
     spark = cells.sparkSession
-    names = pa.array([model[0] for model in models], pa.string())
-    evidence, expected = (1 + np.array([model[column] for model in models], float) for column in (1, 2))
-    numbered = spark.createDataFrame(pa.table({"model": names, "model_no": np.arange(len(names))}))
-    vaults = cells.join(F.broadcast(numbered), "model").groupBy("vault_id").agg(
+    models = cells.groupBy("model").agg(F.sum("failures"), F.sum("expected")).toArrow()
+    evidence, expected = (1.0 + models[column].to_numpy() for column in (1, 2))
+    numbers = pa.table({"model": models["model"], "model_no": np.arange(len(models))})
+    numbered = bounded(spark.createDataFrame(numbers), Size(len(numbers), numbers.nbytes))
+    vaults = cells.join(numbered, "model").groupBy("vault_id").agg(
         F.expr("1 + sum(failures) AS evidence"), F.expr("collect_list(struct(model_no, expected)) AS cells")
     )
     vaults = checkpoint(vaults.drop("vault_id"))
 
     def evaluate(logs: np.ndarray) -> Evaluation:
         factors = np.exp(np.minimum(logs, 100))
-        parts = vaults.mapInArrow(partial(_vault_sums, factors=factors), "position bigint, value double")
-        sums = np.zeros(1 + len(logs) + len(logs) ** 2)
-        for position, value in parts.groupBy("position").sum("value").collect():
-            sums[position] = value
-        explained, coupling = factors + sums[1 : 1 + len(logs)], sums[1 + len(logs) :].reshape(len(logs), len(logs))
-        return Evaluation(
-            evidence @ logs - factors.sum() - sums[0], evidence - explained, np.diag(explained) - coupling
-        )
+        penalty, explained, own = _sum_by_model(vaults, factors, _penalty, _explained, _own_coupling)
+        explained += factors
+
+        def times(vector: np.ndarray) -> np.ndarray:
+            return explained * vector - _sum_by_model(vaults, factors, partial(_coupling, vector))[0]
+
+        value = evidence @ logs - factors.sum() - penalty.sum()
+        return Evaluation(value, evidence - explained, Curvature(explained - own, times))
 
     factors = np.exp(maximize(evaluate, np.log(evidence / expected)))
-    return spark.createDataFrame(pa.table({"model": names, "risk_factor": factors}))
-
-
-def _vault_sums(batches: Iterator[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """What a task's vaults add to the likelihood, its gradient and its curvature, as one sparse vector."""
-    sums = np.zeros(1 + len(factors) + len(factors) ** 2)
-    for batch in batches:
-        model_no, expected = (column.to_numpy() for column in batch["cells"].flatten().flatten())
-        evidence = batch["evidence"].to_numpy()
-        rates = np.zeros((batch.num_rows, len(factors)))
-        rates[batch["cells"].value_parent_indices().to_numpy(), model_no] = expected * factors[model_no]
-        totals = 1 + rates.sum(axis=1)
-        shares = rates / totals[:, None]
-        sums += np.concatenate(
-            [[evidence @ np.log(totals)], evidence @ shares, ((shares.T * evidence) @ shares).ravel()]
-        )
-    positions = np.flatnonzero(sums)
-    yield pa.record_batch({"position": positions, "value": sums[positions]})
-
-
-def _by_alternation(cells: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The models' factors by updating the sides in turn: many passes, but nothing is collected."""
-    factors = cells.select("model", F.lit(1.0).alias("risk_factor")).distinct()
-    while True:
-        updated = _respond(cells, "model", _respond(cells, "vault_id", factors, "model"), "vault_id")
-        updated = checkpoint(updated.join(factors.selectExpr("model", "risk_factor AS previous"), "model"))
-        factors = updated.select("model", "risk_factor")
-        if updated.where(f"abs(risk_factor / previous - 1) > {tolerance}").isEmpty():
-            return factors
+    return spark.createDataFrame(pa.table({"model": models["model"], "risk_factor": factors}))
+
+
+def _penalty(at: _Vaults) -> np.ndarray:
+    """What each vault takes off the log-likelihood, shared evenly among its cells."""
+    return (at.evidence * np.log(at.totals) / np.bincount(at.vault))[at.vault]
+
+
+def _explained(at: _Vaults) -> np.ndarray:
+    return at.evidence[at.vault] * at.share
+
+
+def _own_coupling(at: _Vaults) -> np.ndarray:
+    return _explained(at) * at.share
+
+
+def _coupling(vector: np.ndarray, at: _Vaults) -> np.ndarray:
+    return _explained(at) * np.bincount(at.vault, at.share * vector[at.model])[at.vault]
+
+
+def _sum_by_model(vaults: DataFrame, factors: np.ndarray, *terms: Callable[[_Vaults], np.ndarray]) -> np.ndarray:
+    """One pass that adds up some terms of every cell, giving a vector over the models for each."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(terms), len(factors)))
+        for batch in batches:
+            model, expected = (column.to_numpy() for column in batch["cells"].flatten().flatten())
+            vault, rates = batch["cells"].value_parent_indices().to_numpy(), expected * factors[model]
+            totals = 1 + np.bincount(vault, rates)
+            at = _Vaults(batch["evidence"].to_numpy(), totals, vault, model, rates / totals[vault])
+            sums += [np.bincount(model, term(at), len(factors)) for term in terms]
+        positions = np.flatnonzero(sums)
+        yield pa.record_batch({"position": positions, "value": sums.ravel()[positions]})
+
+    parts = vaults.mapInArrow(add_up, "position bigint, value double")
+    positions, values = parts.groupBy("position").sum("value").toArrow().columns
+    totals = np.zeros((len(terms), len(factors)))
+    totals.put(positions.to_numpy(), values.to_numpy())
+    return totals

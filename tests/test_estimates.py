@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platterwatch.functions.smart import WARNING_COLUMNS
 from platterwatch.models import failure_risk
 from platterwatch.models import queries as models
+from platterwatch.models.newton import Evaluation, NoMaximum, maximize
 from platterwatch.models.risk_factors import model_and_vault_factors
 from platterwatch.sources.tables import drive_stats
 from platterwatch.streaming.queries import stream_failure_risk
@@ -127,14 +128,10 @@ def test_cox_coefficients_zero_the_score(data_dir, result_of):
     assert np.abs(score).max() < 1e-7
 
 
-def test_risk_factors_solve_their_equations(data_dir, result_of):
-    cells = """
-        SELECT model, vault_id, count(*), count(*) FILTER (failure = 1)
-        FROM drive_stats WHERE vault_id IS NOT NULL GROUP BY 1, 2"""
-    rows = result_of("model_vault_risk_factors")
+def assert_risk_equations(rows, cells):
     factors = {row[:2]: row.risk_factor for row in rows}
     days, failures, weighted = Counter(), Counter(), Counter()
-    for model, vault, cell_days, cell_failures in query_terms(data_dir, cells):
+    for model, vault, cell_days, cell_failures in cells:
         for subject, other in ((("model", model), ("vault", vault)), (("vault", vault), ("model", model))):
             days[subject] += cell_days
             failures[subject] += cell_failures
@@ -145,11 +142,26 @@ def test_risk_factors_solve_their_equations(data_dir, result_of):
     )
 
 
-def test_risk_factors_are_the_same_when_models_are_too_many_to_collect(spark):
-    rows = drive_rows(
-        spark, "model vault_id failure", ("A", "1", 1), ("A", "2", 0), ("B", "2", 0), ("B", "3", None), ("C", None, 1)
+def test_risk_factors_solve_their_equations(data_dir, result_of):
+    cells = """
+        SELECT model, vault_id, count(*), count(*) FILTER (failure = 1)
+        FROM drive_stats WHERE vault_id IS NOT NULL GROUP BY 1, 2"""
+    assert_risk_equations(result_of("model_vault_risk_factors"), query_terms(data_dir, cells))
+
+
+def test_risk_factors_solve_their_equations_for_thousands_of_models(spark):
+    rows = spark.range(200_000).selectExpr(
+        "string(id % 5000) AS model",
+        "string(if(id % 7 = 0, pmod(hash(id), 900), id % 5000 % 900)) AS vault_id",
+        "int(pmod(hash(id, 1), 100) <= id % 5000 % 9) AS failure",
     )
-    assert_same_rows(model_and_vault_factors(rows, max_newton_models=1), model_and_vault_factors(rows).collect(), 1e-8)
+    cells = rows.groupBy("model", "vault_id").agg(F.count("*"), F.sum("failure"))
+    assert_risk_equations(model_and_vault_factors(rows).collect(), cells.collect())
+
+
+def test_a_search_that_does_not_converge_says_so():
+    with pytest.raises(NoMaximum):
+        maximize(lambda x: Evaluation(-np.exp(-x[0]), np.exp(-x), np.exp(-x)[None]), np.zeros(1))
 
 
 def test_prior_strength_maximizes_the_likelihood(data_dir, result_of):
@@ -207,6 +219,14 @@ def test_anomaly_scores_are_root_mean_square_z_scores(data_dir, result_of):
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
 
 
+def test_anomaly_scores_rank_failed_drives_above_the_others(spark, sample_data):
+    data_dir = sample_data / "sf0.1"
+    failed = set(query_terms(data_dir, "SELECT model, serial_number FROM lives WHERE failed"))
+    scores = models.smart_anomaly_scores(spark, data_dir).toPandas()
+    labels = pd.Series([drive in failed for drive in zip(scores.model, scores.serial_number)])
+    assert auc(scores.anomaly_score, labels) > 0.8
+
+
 def test_failure_risk_covers_the_working_drives_of_the_test_months(data_dir, result_of):
     expected = f"""
         SELECT model, serial_number, day, coalesce(failed_day - day <= 30, false), {WARNING_COUNT}
