@@ -1,5 +1,6 @@
 """Dirt in the stored history that distorts drive days and failure counts."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +43,18 @@ def serial_model_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def model_name_variants(rows: DataFrame) -> DataFrame:
-    """Model names that differ only in case, spacing or invisible characters, and so split one model's record.
+    """Model names that differ only in case, spacing, invisible characters or Unicode form, and so split a record.
 
     Each comes with the spelling that has the most rows, and with the rate of all spellings together.
     """
-    alike = Window.partitionBy(F.lower(F.regexp_replace("model", r"[\p{Z}\p{C}]", "")))
-    spellings = with_annual_rate(model_exposure(rows)).select(
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    plain_name = composed(F.lower(F.regexp_replace("model", r"[\p{Z}\p{C}]", "")))
+    alike = Window.partitionBy("plain_name")
+    spellings = with_annual_rate(model_exposure(rows)).withColumn("plain_name", plain_name).select(
         "model",
         F.first("model").over(alike.orderBy(F.desc("drive_days"), "model")).alias("usual_name"),
         F.count("*").over(alike).alias("spellings"),

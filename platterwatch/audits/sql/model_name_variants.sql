@@ -7,5 +7,5 @@ SELECT model,
        100 * sum(failures) OVER alike / (sum(drive_days) OVER alike / 365) AS merged_rate
 FROM drive_stats
 GROUP BY model
-WINDOW alike AS (PARTITION BY lower(regexp_replace(model, '[\pZ\pC]', '', 'g')))
+WINDOW alike AS (PARTITION BY nfc_normalize(lower(regexp_replace(model, '[\pZ\pC]', '', 'g'))))
 QUALIFY spellings > 1

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
+from platterwatch.operators.joins import measured
 from platterwatch.operators.lives import lives
 from platterwatch.schema import DRIVE
+from platterwatch.workspace import checkpoint
 
 
 def life_table(rows: DataFrame) -> DataFrame:
@@ -29,23 +31,31 @@ def kaplan_meier(rows: DataFrame) -> DataFrame:
 
 
 def log_rank(rows: DataFrame) -> DataFrame:
-    """The log-rank test of each model against the rest of the fleet."""
-    # A model's number at risk holds for every duration since its previous ending.
-    previous = F.lag("duration_days", default=0).over(Window.partitionBy("model").orderBy("duration_days"))
-    steps = life_table(rows).withColumn("covered", F.sequence(previous + 1, "duration_days"))
-    days = steps.withColumn("duration", F.explode("covered")).selectExpr(
-        "model", "duration", "at_risk", "if(duration = duration_days, failed, 0) AS failed"
+    """The log-rank test of each model against the rest of the fleet.
+
+    Only durations at which some drive failed add to it, so these are numbered and the others skipped.
+    """
+    steps = checkpoint(life_table(rows))
+    # At most one row per day of the calendar, so a single task puts them in order.
+    durations = steps.groupBy("duration_days").agg(F.sum("failed").alias("failed"))
+    so_far = F.count_if(F.col("failed") > 0).over(Window.orderBy("duration_days"))
+    steps = steps.join(measured(durations.select("duration_days", so_far.alias("reached"))), "duration_days")
+    # A model's number at risk holds for every such duration since its previous ending.
+    previous = F.lag("reached", default=0).over(Window.partitionBy("model").orderBy("duration_days"))
+    steps = steps.withColumn("covered", F.when(F.col("reached") > previous, F.sequence(previous + 1, "reached")))
+    days = steps.withColumn("failure_no", F.explode("covered")).selectExpr(
+        "model", "failure_no", "at_risk", "if(failure_no = reached, failed, 0) AS failed"
     )
-    fleet = Window.partitionBy("duration")
+    fleet = Window.partitionBy("failure_no")
     fleet_at_risk, fleet_failed = F.sum("at_risk").over(fleet), F.sum("failed").over(fleet)
     share = F.col("at_risk") / fleet_at_risk
     tie_correction = F.coalesce(F.try_divide(fleet_at_risk - fleet_failed, fleet_at_risk - 1), F.lit(0.0))
-    terms = days.withColumns(
-        {"expected": fleet_failed * share, "variance": fleet_failed * share * (1 - share) * tie_correction}
-    )
-    models = terms.groupBy("model").agg(
-        F.sum("failed").alias("observed"), F.sum("expected").alias("expected"), F.sum("variance").alias(
-            "score_variance"
-        )
+    terms = days.select(
+        "model",
+        F.col("failed").alias("observed"),
+        (fleet_failed * share).alias("expected"),
+        (fleet_failed * share * (1 - share) * tie_correction).alias("score_variance"),
     )
+    with_every_model = terms.union(steps.selectExpr("model", "0L", "0e0", "0e0"))
+    models = with_every_model.groupBy("model").agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
     return models.withColumn("chi_square", F.expr("try_divide(pow(observed - expected, 2), score_variance)"))
