@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from platterwatch import LoadHalted, SchemaTooNew, Store, build_session, load
+from platterwatch import LoadHalted, SchemaTooNew, Store, StoreBusy, build_session, load
 from platterwatch.jobs import all_jobs
 
 
@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         result = _execute(arguments)
-    except (LoadHalted, SchemaTooNew, FileNotFoundError, AnalysisException) as error:
+    except (LoadHalted, SchemaTooNew, StoreBusy, FileNotFoundError, AnalysisException) as error:
         print(str(error).partition(";\n")[0], file=sys.stderr)
         return 1
     if arguments.output:
@@ -39,8 +39,8 @@ def _execute(arguments: argparse.Namespace) -> DataFrame:
     if arguments.command == "sql":
         store.publish_views()
         return store.sql(arguments.query)
-    options = {name: getattr(arguments, name) for name in ("clean", "strict", "resume", "installments")}
-    report = load(arguments.roots, store, **options)
+    options = ("clean", "strict", "resume", "take_over", "installments", "row_limit")
+    report = load(arguments.roots, store, **{name: getattr(arguments, name) for name in options})
     return spark.sql(
         "SELECT status, count(*) AS units, sum(rows_read) AS rows_read, sum(rows_inserted) AS rows_inserted "
         "FROM {report} GROUP BY status ORDER BY status",
@@ -70,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--clean", action="store_true", help="discard what the store holds")
     loading.add_argument("--strict", action="store_true", help="fail at the first header that does not fit")
     loading.add_argument("--resume", action="store_true", help="skip files that an earlier run has loaded")
+    loading.add_argument("--take-over", action="store_true", help="overrule a run that died with the store open")
+    loading.add_argument("--row-limit", type=_positive, help="stop after the file that brings this many new rows")
     loading.add_argument("--installments", type=_positive, default=1, help="commit in this many steps")
 
     querying = commands.add_parser("sql", parents=[store, result], help="query a store's table and views")

@@ -10,9 +10,11 @@ stored and the report on them cannot disagree.
 """
 
 import logging
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platterwatch.operators.conform import typed_records
@@ -21,7 +23,7 @@ from platterwatch.operators.ordering import with_running_total
 from platterwatch.operators.packing import PACKED_COLUMNS
 from platterwatch.operators.validation import BAD_HEADER, SOUND
 from platterwatch.sinks.jdbc import DatabaseTable
-from platterwatch.sinks.store import Run, Store
+from platterwatch.sinks.store import REPORT_COUNTS, Run, Store
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.blocks import ORIGIN
 from platterwatch.sources.delivery import LOAD_ORDER, Delivery, read_delivery
@@ -53,7 +55,9 @@ def load(
     clean: bool = False,
     strict: bool = False,
     resume: bool = False,
+    take_over: bool = False,
     installments: int = 1,
+    row_limit: int | None = None,
     on_commit: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Load the files below the roots into a store, publish its views, and return this run's report.
@@ -66,41 +70,56 @@ def load(
         A clean load that breaks off changes nothing, and has to start over.
     :param strict: stop at the first bad header and raise ``LoadHalted``, rather than skip that unit.
     :param resume: do not read units again that an earlier run has loaded, unless their file changed.
+    :param take_over: overrule a run that was killed with the store open, rather than raise ``StoreBusy``.
     :param installments: commit in this many steps, so that a crash loses only the current one.
+    :param row_limit: stop after the unit that brings the new rows to this many, as for a trial.
     :param on_commit: called after each installment with the number of rows it stored.
     """
     if installments < 1:
         raise ValueError("A load needs at least one installment.")
-    halted_at = None
-    with store.run(clean) as run, Workspace(store.spark, "load") as listing:
+    halted_at, rows_left = None, math.inf if row_limit is None else row_limit
+    with store.run(clean, take_over) as run, Workspace(store.spark, "load") as listing:
         units = list_units(find_sources(roots, listing), path_order())
         if resume:
-            units = _not_loaded_yet(units, run.generation.reports())
-        for installment in _in_installments(units, installments, listing):
+            units = not_reported(units, run.generation.reports().where(F.col("status") == LOADED))
+        for installment in in_installments(units, listing, count=installments):
+            if halted_at or rows_left <= 0:
+                run.append_packed(None, _unread(installment))
+                continue
             with Workspace(store.spark, "installment") as staging:
                 delivery = read_typed(installment, staging)
-                if strict:
-                    halted_at = delivery.units.where(F.col("status") == BAD_HEADER).orderBy("unit_id").first()
-                stored_rows = commit(delivery, run, staging, halted_at and halted_at.unit_id)
+                halted_at = _first_bad_header(delivery) if strict else None
+                stored = commit(delivery, run, staging, halted_at and halted_at.unit_id, rows_left)
+            if halted_at and stored.last_unit_id != halted_at.unit_id:
+                halted_at = None
+            rows_left -= stored.rows
             if on_commit:
-                on_commit(stored_rows)
-            if halted_at:
-                break
+                on_commit(stored.rows)
     if halted_at:
         raise LoadHalted(halted_at, run.report())
     return run.report()
 
 
-def load_database(roots: Roots, table: DatabaseTable) -> DataFrame:
+def load_database(roots: Roots, table: DatabaseTable, *, clean: bool = False, strict: bool = False) -> DataFrame:
     """Load the files below the roots into a relational database instead, by the same rules and with the same views.
 
-    Returns each unit's ``status``, ``reason`` and number of ``records``.
+    Returns each unit's ``status``, ``reason`` and number of ``records``. ``clean`` and ``strict`` are as for
+    ``load``, but that a clean load discards the old table as soon as the files have been read. A database
+    with a newer schema version is refused unless the load is clean.
     """
+    if not clean:
+        table.schema_version()
     with Workspace(table.spark, "load") as workspace:
         delivery = read_typed(list_units(find_sources(roots, workspace), path_order()), workspace)
-        table.deliver(first_wins(delivery.records.where("is_complete"), *LOAD_ORDER))
-        table.publish_views()
-        return checkpoint(delivery.units.select(*ORIGIN, "status", "reason", "records"))
+        halted_at = _first_bad_header(delivery) if strict else None
+        reached = _up_to(halted_at and halted_at.unit_id)
+        with table.run(clean):
+            table.deliver(first_wins(delivery.records.where(reached & F.col("is_complete")), *LOAD_ORDER))
+        status = F.when(reached, F.col("status")).otherwise(NOT_REACHED).alias("status")
+        report = checkpoint(delivery.units.select(*ORIGIN, status, F.when(reached, F.col("reason")).alias("reason"), "records"))
+    if halted_at:
+        raise LoadHalted(halted_at, report)
+    return report
 
 
 def read_typed(units: DataFrame, workspace: Workspace) -> Delivery:
@@ -114,23 +133,67 @@ def read_typed(units: DataFrame, workspace: Workspace) -> Delivery:
     )
 
 
-def commit(delivery: Delivery, run: Run, workspace: Workspace, last_unit_id: str | None = None) -> int:
-    """Append a typed delivery's new rows and its report to the store; return how many rows were new.
+class Committed(NamedTuple):
+    """How many rows a commit stored, and the unit after which it stopped, if it did."""
+
+    rows: int
+    last_unit_id: str | None
+
 
-    Units after ``last_unit_id`` are not loaded. The report is appended last, so a unit that it calls
-    loaded has all of its rows stored.
+def commit(
+    delivery: Delivery, run: Run, workspace: Workspace, last_unit_id: str | None = None, row_limit: float = math.inf
+) -> Committed:
+    """Append a typed delivery's new rows and its report to the store, both or neither.
+
+    Units after ``last_unit_id``, or after the one that brings the new rows to ``row_limit``, are not loaded.
     """
-    reached = F.col("unit_id") <= last_unit_id if last_unit_id else F.lit(True)
-    candidates = delivery.records.where(reached & F.col("is_complete"))
+    candidates = delivery.records.where(_up_to(last_unit_id) & F.col("is_complete"))
     new_rows = run.new_rows(candidates, *LOAD_ORDER).selectExpr("unit_id", *PACKED_COLUMNS)
     new_rows, totals = workspace.stage_and_measure(new_rows, "new", rows=F.count("*"))
-    if inserted := totals["rows"]:
-        run.append_packed(new_rows)
-    run.append_report(_account(delivery.units.withColumn("reached", reached), new_rows))
+    if (inserted := totals["rows"]) >= row_limit:
+        so_far = with_running_total(new_rows.groupBy("unit_id").count(), "rows", F.col("count"), ["unit_id"])
+        last_unit_id, _, inserted = so_far.where(F.col("rows") >= row_limit).orderBy("unit_id").first()
+        new_rows = new_rows.where(_up_to(last_unit_id))
+    report = _account(delivery.units.withColumn("reached", _up_to(last_unit_id)), new_rows)
+    run.append_packed(new_rows if inserted else None, report)
     log.info("Run %s stored %d rows", run.run_id, inserted)
     if delivery.rejected_units:
         log.warning("Run %s rejected %d files or members; see load_report", run.run_id, delivery.rejected_units)
-    return inserted
+    return Committed(inserted, last_unit_id)
+
+
+def not_reported(units: DataFrame, reports: DataFrame) -> DataFrame:
+    """The units that are not in these reports, or whose file has changed since."""
+    return units.join(reports, ["location", "size_bytes", "modified_at", "member_no"], "left_anti")
+
+
+def in_installments(units: DataFrame, workspace: Workspace, count: int = 1, max_bytes: float = math.inf) -> list[DataFrame]:
+    """Cut units, in load order, into at least ``count`` runs of about equally many bytes, and about ``max_bytes`` at most."""
+    if count == 1 and max_bytes == math.inf:
+        return [units]
+    weight = F.col("text_bytes") + 1
+    units, totals = workspace.stage_and_measure(units, "units", weight=F.coalesce(F.sum(weight), F.lit(1)))
+    share = min(totals["weight"] / count, max_bytes)
+    if share >= totals["weight"]:
+        return [units]
+    placed = with_running_total(units, "installment", weight, ["unit_id"])
+    placed = placed.withColumn("installment", F.floor((F.col("installment") - weight / 2) / share))
+    placed, found = workspace.stage_and_measure(placed, "installments", numbers=F.collect_set("installment"))
+    return [placed.where(F.col("installment") == number).drop("installment") for number in sorted(found["numbers"])]
+
+
+def _first_bad_header(delivery: Delivery) -> Row | None:
+    return delivery.units.where(F.col("status") == BAD_HEADER).orderBy("unit_id").first()
+
+
+def _up_to(last_unit_id: str | None) -> Column:
+    return F.col("unit_id") <= last_unit_id if last_unit_id else F.lit(True)
+
+
+def _unread(units: DataFrame) -> DataFrame:
+    """The account of units that a load stopped before."""
+    nothing = dict.fromkeys(REPORT_COUNTS, F.lit(0))
+    return units.withColumns({"status": F.lit(NOT_REACHED), "reason": F.lit(None).cast("string"), **nothing})
 
 
 def _account(units: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -149,19 +212,3 @@ def _account(units: DataFrame, new_rows: DataFrame) -> DataFrame:
         "if(reached, reason, NULL) AS reason",
         *(f"if(reached AND status = '{SOUND}', {value}, 0L) AS {name}" for name, value in counts.items()),
     )
-
-
-def _not_loaded_yet(units: DataFrame, reports: DataFrame) -> DataFrame:
-    same_unit = ["location", "size_bytes", "modified_at", "member_no"]
-    return units.join(reports.where(F.col("status") == LOADED), same_unit, "left_anti")
-
-
-def _in_installments(units: DataFrame, count: int, workspace: Workspace) -> list[DataFrame]:
-    """Cut units, in load order, into runs of about equally many bytes."""
-    if count == 1:
-        return [units]
-    weight = F.col("text_bytes") + 1
-    units, totals = workspace.stage_and_measure(units, "units", weight=F.sum(weight))
-    placed = with_running_total(units, "weight_so_far", weight, ["unit_id"])
-    number = F.floor((F.col("weight_so_far") - weight / 2) / (totals["weight"] or 1) * count)
-    return [placed.where(number == wanted).drop("weight_so_far") for wanted in range(count)]

@@ -1,7 +1,7 @@
 """Loads over the tables of a data folder. Each writes a store in a fresh place and reads its result back."""
 
 import logging
-from contextlib import nullcontext, suppress
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +77,9 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break a load off once it has stored some rows, resume it from disk, and return control totals."""
-
-    def break_off(stored_rows: int) -> None:
-        if stored_rows:
-            raise InterruptedError
-
+    """Stop a load after the first file that adds rows, resume it from disk, and return control totals."""
     location, roots = fresh_location(spark, "store"), restored_roots(spark, data_dir)
-    with suppress(InterruptedError):
-        load(roots, Store(spark, location), installments=3, on_commit=break_off)
+    load(roots, Store(spark, location), installments=3, row_limit=1)
     reopened = Store(spark, location)
     load(roots, reopened, resume=True)
     return control_totals(reopened.packed_rows())

@@ -43,3 +43,16 @@ def subschema(names: Iterable[str]) -> StructType:
     """The named columns of the drive table, in table order."""
     wanted = set(names)
     return StructType([field for field in DRIVE_STATS if field.name in wanted])
+
+
+class SchemaTooNew(Exception):
+    """The table was written under a newer schema version than this library knows."""
+
+
+def accepted_version(stored: int | None, table: str) -> int:
+    """The version to go on with: a stored one that is not too new, or else this library's."""
+    if stored is not None and stored > SCHEMA_VERSION:
+        raise SchemaTooNew(
+            f"The schema of {table} is too new: it has version {stored}, and this library knows up to {SCHEMA_VERSION}."
+        )
+    return SCHEMA_VERSION if stored is None else stored

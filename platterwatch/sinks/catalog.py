@@ -1,9 +1,11 @@
 """A store's table and views in the Spark catalog. The views are not materialized, so they follow every load."""
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
+from platterwatch import files
 from platterwatch.schema import SQL_TYPES
 
 _TABLE_PREFIX = "platterwatch_files_"
@@ -48,7 +50,9 @@ def publish(spark: SparkSession, database: str, database_location: str, table_lo
         columns = ", ".join(f"{column} {sql_type}" for column, sql_type in SQL_TYPES.items())
         layout = f"USING parquet PARTITIONED BY (month int) LOCATION {_quoted(table_location)}"
         spark.sql(f"CREATE TABLE {table} ({columns}) {layout}")
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    # Recovering the partitions would list every file of every month.
+    months = [entry.base_name for entry in files.children(table_location) if re.fullmatch("month=[0-9]+", entry.base_name)]
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(f'PARTITION ({month})' for month in months)}")
     for view, query in VIEWS.items():
         if view not in known:
             definition = query.format(table=table, model="model", failure="failure")

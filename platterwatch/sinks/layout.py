@@ -5,14 +5,17 @@ month, each file holds a short run of days in key order, so readers can skip fil
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Mapping
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import calendar_day, month_number
-from platterwatch.schema import KEY
+from platterwatch.operators.packing import MAX_NARROW_CELLS, unpack
+from platterwatch.schema import COLUMNS, KEY
 
 # Small loads are cut only as far as keeps the cores busy; large ones into files of about 100 MB.
 MIN_TASK_ROWS = 5_000
@@ -22,23 +25,43 @@ _NO_DAY = -(2**31)
 _SPANS = pa.schema(dict.fromkeys(["day_no", "day_start", "day_size"], pa.int64()))
 
 
-def arrange_for_files(rows: DataFrame) -> DataFrame:
+def arrange_packed(packed: DataFrame) -> list[DataFrame]:
+    """Arrange staged, packed rows as a narrow and a wide part, each widened after its shuffle to the columns it fills.
+
+    One pass finds both the sizes of the days and the filled columns.
+    """
+    is_wide = F.size("smart_nos") > MAX_NARROW_CELLS
+    layouts = packed.groupBy("date", "smart_nos").agg(F.count("*").alias("size"))
+    # Column 0 stands for the row itself, and is the only one that is counted by day.
+    cells = layouts.select(is_wide.alias("wide"), _day_no(), "size", F.explode(F.array_prepend("smart_nos", 0)).alias("no"))
+    days, filled = defaultdict(dict), defaultdict(set)
+    for wide, number, day_no, size in cells.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size").collect():
+        if number:
+            filled[wide].add(COLUMNS[number - 1])
+        else:
+            days[wide][day_no] = size
+    return [unpack(arrange_for_files(packed.where(is_wide == wide), days[wide]), filled[wide]) for wide in days]
+
+
+def arrange_for_files(rows: DataFrame, day_sizes: Mapping[int, int] | None = None) -> DataFrame:
     """Staged rows with their ``month``, sorted, in equal tasks that each cover consecutive days.
 
     The days are laid end to end, each as long as it has rows, and a row's hash places it within its
     day, so a busy day spans many tasks. Range partitioning would do the same but read every column twice.
     """
     spark = rows.sparkSession
-    day_no = F.coalesce(F.unix_date(calendar_day()), F.lit(_NO_DAY)).cast("bigint").alias("day_no")
     # At most one row per calendar day, so this is safe to collect and to broadcast.
-    days = sorted(rows.groupBy(day_no).agg(F.count("*").alias("size")).collect())
-    sizes = [day.size for day in days]
-    *starts, total = accumulate(sizes, initial=0)
-    spans = pa.table([[day.day_no for day in days], starts, sizes], schema=_SPANS)
+    days = dict(sorted(day_sizes.items() if day_sizes else rows.groupBy(_day_no()).count().collect()))
+    *starts, total = accumulate(days.values(), initial=0)
+    spans = pa.table([list(days), starts, list(days.values())], schema=_SPANS)
 
     task_rows = min(max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
     task_no = F.expr(f"int((day_start + pmod(xxhash64({', '.join(KEY)}), day_size)) div {task_rows})")
-    placed = rows.select("*", day_no).join(F.broadcast(spark.createDataFrame(spans)), "day_no")
+    placed = rows.select("*", _day_no()).join(F.broadcast(spark.createDataFrame(spans)), "day_no")
     tasks = placed.repartitionById(max(math.ceil(total / task_rows), 1), task_no)
     month = month_number(F.date_from_unix_date(F.nullif("day_no", F.lit(_NO_DAY)).cast("int")))
     return tasks.withColumn("month", month).drop(*_SPANS.names).sortWithinPartitions("month", *KEY)
+
+
+def _day_no() -> Column:
+    return F.coalesce(F.unix_date(calendar_day()), F.lit(_NO_DAY)).cast("bigint").alias("day_no")

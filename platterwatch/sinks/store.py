@@ -5,21 +5,29 @@
     <store>/generation-000001/drive_stats/month=202407/*.parquet
                               load_report/*.parquet
                               journal/*.json
+                              pending/
+            writers/
 
 Files are only ever added. A clean load fills the next generation, which replaces the old one at the
-moment its journal is written, so a reload that fails costs nothing. A store takes one writer at a time.
+moment its journal is written, so a reload that fails costs nothing. Rows and the report on them are
+written to ``pending`` and moved into place once all are whole; if a run dies while moving them, the next
+one finishes that first. A second writer is refused.
 """
 
 import hashlib
 import json
+import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,11 +35,11 @@ from pyspark.sql.types import StructType
 
 from platterwatch import files
 from platterwatch.operators.dedup import first_new_rows, first_wins
-from platterwatch.operators.packing import PACKED_COLUMNS, split_by_width, unpack
-from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, LEADING_COLUMNS, SCHEMA_VERSION, subschema
+from platterwatch.operators.packing import PACKED_COLUMNS
+from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, accepted_version, subschema
 from platterwatch.sinks import catalog
-from platterwatch.sinks.append import append_parquet
-from platterwatch.sinks.layout import arrange_for_files
+from platterwatch.sinks.claims import Claim, sole_writer
+from platterwatch.sinks.layout import arrange_for_files, arrange_packed
 from platterwatch.sources.sparse import read_by_width, read_packed, without_empty_columns
 from platterwatch.workspace import Workspace
 
@@ -43,10 +51,7 @@ _REPORT_SCHEMA = (
 )
 _JOURNAL_SCHEMA = "event string, run_id string, at timestamp, schema_version int"
 _SCHEMA_FILE = "all-columns.parquet"
-
-
-class SchemaTooNew(Exception):
-    """The store was written under a newer schema version than this library knows."""
+_WHOLE = "_WHOLE"
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,10 @@ class Generation:
     def journal_location(self) -> str:
         return f"{self.location}/journal"
 
+    @property
+    def pending_location(self) -> str:
+        return f"{self.location}/pending"
+
     def create_table(self) -> None:
         """Start the table with a file that has all 521 columns and no rows.
 
@@ -82,7 +91,7 @@ class Generation:
         # Spark takes scans of one folder to be equal, whatever files they listed, and would reuse the
         # result of an earlier moment for a later one. An option of its own keeps each scan apart.
         reader = self.spark.read.option("moment", uuid.uuid4().hex)
-        return reader.schema(subschema(columns).add("month", "integer")).parquet(self.table_location)
+        return reader.schema(subschema(columns).add("month", "integer")).parquet(files.literal(self.table_location))
 
     def is_empty(self) -> bool:
         names = (entry.base_name for entry in files.children(self.table_location))
@@ -92,7 +101,7 @@ class Generation:
 
     def reports(self) -> DataFrame:
         if files.exists(self.report_location):
-            return self.spark.read.schema(_REPORT_SCHEMA).parquet(self.report_location)
+            return self.spark.read.schema(_REPORT_SCHEMA).parquet(files.literal(self.report_location))
         return self.spark.createDataFrame([], _REPORT_SCHEMA)
 
     def schema_version(self) -> int | None:
@@ -108,6 +117,20 @@ class Generation:
         location = f"{self.journal_location}/{len(self._journal_files()) + 1:09d}.json"
         files.write_bytes(location, "\n".join(map(json.dumps, entries)).encode())
 
+    def publish_pending(self) -> None:
+        """Move the files of every pending folder that is whole to the same paths in the generation."""
+        folders = (f"{self.pending_location}/{entry.base_name}" for entry in files.children(self.pending_location))
+        filesystem, top = files.resolve(self.location)
+        for folder in (folder for folder in folders if files.exists(f"{folder}/{_WHOLE}")):
+            _, pending = files.resolve(folder)
+            found = filesystem.get_file_info(FileSelector(pending, recursive=True))
+            paths = [entry.path.removeprefix(f"{pending}/") for entry in found if entry.extension == "parquet"]
+            # Each write has a numbered folder of its own, and that of the report comes last.
+            for path in sorted(path for path in paths if "/_" not in path):
+                target = f"{top}/{path.partition('/')[2]}"
+                filesystem.create_dir(posixpath.dirname(target))
+                filesystem.move(f"{pending}/{path}", target)
+
     def _journal_files(self) -> list[str]:
         return sorted(entry.base_name for entry in files.children(self.journal_location) if entry.extension == "json")
 
@@ -122,6 +145,7 @@ class Run:
 
     generation: Generation
     schema_version: int
+    claim: Claim
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
@@ -147,15 +171,10 @@ class Run:
         Such columns are left out of the files and read back as null, because encoding 450 empty
         columns takes several times as long as all the rest.
         """
-        self._write(arrange_for_files(rows.to(subschema(rows.columns))))
+        self._commit([arrange_for_files(rows.to(subschema(rows.columns)))])
 
-    def append_packed(self, packed: DataFrame) -> None:
-        """The same for packed rows, which are widened only after the shuffle."""
-        for part, columns in split_by_width(packed.selectExpr(*PACKED_COLUMNS)):
-            self._write(unpack(arrange_for_files(part), columns))
-
-    def append_report(self, units: DataFrame) -> None:
-        """Add an account of some units to the store's ``load_report``."""
+    def append_packed(self, packed: DataFrame | None, units: DataFrame) -> None:
+        """The same for packed rows, if there are any, together with an account of their units for ``load_report``."""
         stamps = {
             "run_id": F.lit(self.run_id),
             "schema_version": F.lit(self.schema_version),
@@ -163,14 +182,32 @@ class Run:
             "finished_at": F.current_timestamp(),
         }
         report = units.withColumns(stamps).to(StructType.fromDDL(_REPORT_SCHEMA))
-        append_parquet(report, self.generation.report_location)
+        self._commit([] if packed is None else arrange_packed(packed.selectExpr(*PACKED_COLUMNS)), report)
 
     def report(self) -> DataFrame:
         """This run's rows of ``load_report``."""
         return self.generation.reports().where(F.col("run_id") == self.run_id)
 
-    def _write(self, arranged: DataFrame) -> None:
-        append_parquet(arranged, self.generation.table_location, "month")
+    def _commit(self, arranged: Sequence[DataFrame], report: DataFrame | None = None) -> None:
+        """Write parts of the table and a report side by side, and publish all of them or none."""
+        spark, folder = self.generation.spark, f"{self.generation.pending_location}/{uuid.uuid4().hex}"
+        drafts = [Generation(spark, f"{folder}/{number}") for number in range(len(arranged) + 1)]
+        writes = [(part.write.partitionBy("month"), draft.table_location) for part, draft in zip(arranged, drafts)]
+        writes += [] if report is None else [(report.write, drafts[-1].report_location)]
+        filesystem, path = files.resolve(folder)
+        filesystem.create_dir(path)
+        try:
+            with ThreadPoolExecutor() as pool:
+                started = [pool.submit(inheritable_thread_target(spark)(writer.parquet), to) for writer, to in writes]
+            for write in started:
+                write.result()
+            self.claim.confirm()
+        except Exception:
+            filesystem.delete_dir(path)
+            raise
+        files.write_bytes(f"{folder}/{_WHOLE}", b"")
+        self.generation.publish_pending()
+        filesystem.delete_dir(path)
 
 
 class Store:
@@ -186,25 +223,25 @@ class Store:
         self.database = database or f"drives_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
     @contextmanager
-    def run(self, clean: bool = False) -> Iterator[Run]:
+    def run(self, clean: bool = False, take_over: bool = False) -> Iterator[Run]:
         """Open the store for writing; on success, record the close and publish the views.
 
         Raises ``SchemaTooNew`` before anything is written, unless ``clean`` discards the old content
-        first. An older version is accepted and kept.
+        first. An older version is accepted and kept. Raises ``StoreBusy`` if another run has the store open
+        or was killed while it had; ``take_over`` overrules that run, which can then store no more.
         """
-        current = self._find_current()
-        generation = self._start_generation() if clean or not current else current
-        run = self._begin(generation)
-        opened = run.event("opened", run.started_at)
-        if clean and current:
-            # The first journal entry puts a generation into use, so it waits until the rows are there.
+        with self._sole_writer(take_over) as claim:
+            current = self._find_current()
+            generation = self._start_generation() if clean or not current else current
+            run = self._begin(generation, claim)
+            entries = [run.event("opened", run.started_at)]
+            # The first journal entry puts a generation into use, so that of a clean load waits for the rows.
+            if not (clean and current):
+                generation.note(entries.pop())
             yield run
-            generation.note(opened, run.event("closed"))
-        else:
-            generation.note(opened)
-            yield run
-            generation.note(run.event("closed"))
-        self.publish_views()
+            claim.confirm()
+            generation.note(*entries, run.event("closed"))
+            self.publish_views()
 
     def import_history(self, rows: DataFrame) -> None:
         """Fill an empty store with typed rows whose keys are already unique, such as an export."""
@@ -219,14 +256,16 @@ class Store:
         Rows, reports, journal and schema version carry over to a new generation, which takes over
         only once it is whole.
         """
-        current = self._current()
-        run = self._begin(current)
-        successor = self._start_generation()
-        for part in read_by_width(current.table(LEADING_COLUMNS)):
-            replace(run, generation=successor).append(part)
-        current.reports().hint("rebalance").write.parquet(successor.report_location)
-        successor.note(*current.journal(), run.event("opened", run.started_at), run.event("closed"))
-        self.publish_views()
+        with self._sole_writer() as claim:
+            current = self._current()
+            run = self._begin(current, claim)
+            successor = self._start_generation()
+            for part in read_by_width(current.table()):
+                replace(run, generation=successor).append(part)
+            current.reports().hint("rebalance").write.parquet(successor.report_location)
+            claim.confirm()
+            successor.note(*current.journal(), run.event("opened", run.started_at), run.event("closed"))
+            self.publish_views()
 
     def rows(self) -> DataFrame:
         """The rows stored at this moment, in all 521 columns."""
@@ -238,7 +277,7 @@ class Store:
 
     def packed_rows(self) -> DataFrame:
         """The same packed, for jobs that treat all SMART cells alike."""
-        return read_packed(self._current().table(LEADING_COLUMNS))
+        return read_packed(self._current().table())
 
     def load_report(self) -> DataFrame:
         """What every run did with every file and archive member."""
@@ -246,7 +285,7 @@ class Store:
 
     def runs(self) -> DataFrame:
         """When each run opened and closed the store. One that broke off has no ``closed_at``."""
-        journal = self.spark.read.schema(_JOURNAL_SCHEMA).json(self._current().journal_location)
+        journal = self.spark.read.schema(_JOURNAL_SCHEMA).json(files.literal(self._current().journal_location))
         times = (F.expr(f"max(if(event = '{event}', at, NULL)) AS {event}_at") for event in ("opened", "closed"))
         return journal.where("event != 'migrated'").groupBy("run_id", "schema_version").agg(*times)
 
@@ -255,8 +294,9 @@ class Store:
 
     def set_schema_version(self, version: int) -> None:
         """Record a new schema version, as a migration does when it has finished."""
-        current = self._current()
-        current.note(Run(current, version).event("migrated"))
+        with self._sole_writer() as claim:
+            current = self._current()
+            current.note(Run(current, version, claim).event("migrated"))
 
     def retired_locations(self) -> list[str]:
         """Generations that a clean load or a compaction has replaced. Remove them once no reader needs them."""
@@ -280,14 +320,13 @@ class Store:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
-    def _begin(self, generation: Generation) -> Run:
-        version = generation.schema_version()
-        if version is not None and version > SCHEMA_VERSION:
-            raise SchemaTooNew(
-                f"The schema of {self.location} is too new: it has version {version}, "
-                f"and this library knows up to {SCHEMA_VERSION}."
-            )
-        return Run(generation, SCHEMA_VERSION if version is None else version)
+    def _sole_writer(self, take_over: bool = False) -> AbstractContextManager[Claim]:
+        return sole_writer(f"{self.location}/writers", take_over)
+
+    def _begin(self, generation: Generation, claim: Claim) -> Run:
+        version = accepted_version(generation.schema_version(), self.location)
+        generation.publish_pending()
+        return Run(generation, version, claim)
 
     def _generations(self) -> list[Generation]:
         names = sorted(entry.base_name for entry in files.children(self.location))

@@ -1,14 +1,15 @@
 """The load and the store, on small trees with results worked out by hand. The damaged files are made up."""
 
-import itertools
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from platterwatch import LoadHalted, SchemaTooNew, Store, load
+from platterwatch import LoadHalted, SchemaTooNew, Store, StoreBusy, files, load
 from platterwatch.plans import load as load_module
 from platterwatch.schema import COLUMNS, DRIVE_STATS
-from platterwatch.sinks.store import Run
+from platterwatch.sinks import layout
+from platterwatch.sinks.store import Generation
 from tests.support import assert_same_rows, drive_rows, write_files, zip_bytes
 
 HEADER = "date,serial_number,model,capacity_bytes,failure\n"
@@ -41,12 +42,13 @@ BETA,2024-01-01,B1,1,8000,dc2,,5,
     "__MACOSX/m.csv": HEADER + "2024-01-01,Z1,SKIPPED,1,1\n",
     "notes.txt": HEADER + "2024-01-01,Z1,SKIPPED,1,1\n",
 }
+WIDE_FILE = ",".join(COLUMNS[::-1]) + "\n" + ",".join(map(str, reversed(range(len(COLUMNS)))))
 CORRECTION = {"f.csv": HEADER + "2024-01-01,C1,GAMMA,2000,1\n2024-01-04,C1,GAMMA,2000,1\n"}
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, tmp_path / "the fleet's store")
+    return Store(spark, tmp_path / "the fleet's store[2]{*}")
 
 
 def add_drive(store, serial_number, **options):
@@ -113,7 +115,8 @@ def test_a_load_without_roots_still_makes_the_table_and_views(spark, store):
     assert load([], store).count() == store.view("failure_rates").count() == 0
     assert store.rows().schema == DRIVE_STATS
     assert store.view("drive_stats").columns == COLUMNS
-    assert spark.read.parquet(f"{store.location}/generation-000001/drive_stats").drop("month").columns == COLUMNS
+    inferred = spark.read.parquet(files.literal(f"{store.location}/generation-000001/drive_stats"))
+    assert inferred.drop("month").columns == COLUMNS
 
 
 def test_a_strict_load_keeps_what_came_before_the_bad_header(store, tmp_path):
@@ -129,24 +132,80 @@ def test_a_strict_load_keeps_what_came_before_the_bad_header(store, tmp_path):
     assert serial_numbers(store) == ["1", "2"]
 
 
+def test_a_strict_load_in_installments_reports_every_unit(store, tmp_path):
+    contents = {f"{n}.csv": f"{HEADER}d,{n},M,1,0" for n in range(6)} | {"1.csv": HEADER.replace("date", "when") + "d,1,M,1,0"}
+    with pytest.raises(LoadHalted) as halt:
+        load([write_files(tmp_path / "in", contents)], store, strict=True, installments=3)
+    statuses = [row.status for row in halt.value.report.orderBy("file_path").collect()]
+    assert statuses == ["loaded", "bad_header", *["not_reached"] * 4]
+
+
+def test_a_row_limit_stops_among_the_units_that_add_rows(store, tmp_path):
+    contents = {"a.csv": HEADER, "b.csv": HEADER + "d,1,M,1,0", "c.csv": HEADER + "d,2,M,1,0", "d.csv": "bad\n" * 999}
+    root = write_files(tmp_path / "in", contents)
+    report = load([root], store, installments=3, row_limit=1)
+    assert [row.status for row in report.orderBy("file_path").collect()] == ["empty", "loaded", *["not_reached"] * 2]
+    assert serial_numbers(store) == ["1"]
+    load([root], store, resume=True)
+    assert serial_numbers(store) == ["1", "2"]
+
+
+def test_a_second_writer_is_refused_before_it_writes_unless_it_takes_over(spark, store):
+    with pytest.raises(StoreBusy, match="taken the store over"), store.run() as first:
+        before = files_in(store.location)
+        for attempt in (lambda: add_drive(store, "refused"), lambda: load([], store, clean=True), store.compact):
+            with pytest.raises(StoreBusy, match="Another run is writing"):
+                attempt()
+        assert files_in(store.location) == before
+        add_drive(store, "second", take_over=True)
+        first.append(drive_rows(spark, "date model serial_number", ("d", "M", "second")))
+    add_drive(store, "third")
+    assert serial_numbers(store) == ["second", "third"]
+
+
+def test_simultaneous_loads_store_each_key_once(store, tmp_path):
+    root = write_files(tmp_path / "in", {"a.csv": HEADER + "d,1,M,1,0"})
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(load, [root], store) for _ in range(2)]
+    assert sorted(type(outcome.exception()).__name__ for outcome in outcomes) == ["NoneType", "StoreBusy"]
+    assert serial_numbers(store) == ["1"]
+
+
+def test_a_failed_write_of_a_units_wide_rows_leaves_none_of_its_rows(store, tmp_path, monkeypatch):
+    unpack = layout.unpack
+
+    def fail_if_wide(packed, columns):
+        return unpack(packed.where("assert_true(size(smart_nos) = 0, 'made-up fault') IS NULL"), ())
+
+    monkeypatch.setattr(layout, "unpack", fail_if_wide)
+    root = write_files(tmp_path / "in", {"a.csv": WIDE_FILE + "\n" + "," * 516 + "0,1,M,narrow,d"})
+    with pytest.raises(Exception, match="made-up fault"):
+        load([root], store)
+    assert store.rows().count() == store.load_report().count() == 0
+
+
 def test_a_resumed_load_reads_only_what_was_not_reported(spark, store, tmp_path, monkeypatch):
     contents = {f"{n}.csv": f"{HEADER}d,shared,M,{n},0\nd,{n},M,{n},0\n" for n in range(3)}
     root = write_files(tmp_path / "in", contents)
-    append_report, calls = Run.append_report, itertools.count()
+    publish_pending = Generation.publish_pending
 
-    def crash_before_the_second_report(run, units):
-        if next(calls) == 1:
+    def crash_before_the_second_report(generation):
+        if any(Path(generation.report_location).glob("*.parquet")):
+            for path in Path(generation.pending_location).rglob("month=0/*.parquet"):
+                path.rename(Path(generation.table_location, "month=0", path.name))
             raise ConnectionError
-        append_report(run, units)
+        publish_pending(generation)
 
-    monkeypatch.setattr(Run, "append_report", crash_before_the_second_report)
-    with pytest.raises(ConnectionError):
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Generation, "publish_pending", crash_before_the_second_report)
         load([root], store, installments=3)
     assert store.rows().count() == 3
 
     reopened = Store(spark.newSession(), store.location)
     report = load([root], reopened, resume=True)
-    assert_same_rows(report.select("file_path", "rows_inserted"), [("in/1.csv", 0), ("in/2.csv", 1)])
+    assert_same_rows(report.select("file_path", "rows_inserted"), [("in/2.csv", 1)])
+    credited = reopened.load_report().select("file_path", "rows_inserted")
+    assert_same_rows(credited, [("in/0.csv", 2), ("in/1.csv", 1), ("in/2.csv", 1)])
     stored = reopened.rows().select("serial_number", "capacity_bytes")
     assert_same_rows(stored, [("shared", 0), ("0", 0), ("1", 1), ("2", 2)])
     assert sorted(run.closed_at is None for run in reopened.runs().collect()) == [False, True]
@@ -157,6 +216,7 @@ def test_tasks_left_by_a_killed_run_are_not_published_by_the_next(store):
     table = Path(store.location, "generation-000001", "drive_stats")
     [stored_file] = table.glob("month=0/part-*.parquet")
     write_files(table, {"_temporary/0/task_1_0001_m_000000/month=0/part-left.parquet": stored_file.read_bytes()})
+    write_files(table.parent, {"pending/killed/0/drive_stats/month=0/part-left.parquet": stored_file.read_bytes()})
     add_drive(store, "2")
     assert serial_numbers(store) == ["1", "2"]
 
@@ -208,8 +268,7 @@ def test_compaction_merges_files_and_keeps_everything_else(store, tmp_path):
 
 
 def test_a_row_that_fills_every_column_survives_loading_and_compaction(store, tmp_path):
-    reverse = ",".join(COLUMNS[::-1]) + "\n" + ",".join(map(str, reversed(range(len(COLUMNS)))))
-    load([write_files(tmp_path / "in", {"narrow.csv": HEADER + "d,1,M,1,0", "wide.csv": reverse})], store)
+    load([write_files(tmp_path / "in", {"narrow.csv": HEADER + "d,1,M,1,0", "wide.csv": WIDE_FILE})], store)
     store.compact()
     wide, narrow = sorted(store.rows().collect())
     assert list(map(int, wide)) == list(range(len(COLUMNS)))
