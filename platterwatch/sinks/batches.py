@@ -1,96 +1,159 @@
 """Parquet tables written one numbered batch at a time, each batch exactly once.
 
-``foreachBatch`` may hand over a batch again after a failure. Every attempt writes a folder of its own,
-``<batch id>_<attempt>``, which counts once Spark has marked it complete. Nothing is overwritten, so
+``foreachBatch`` may hand over its latest batch again after a failure. Every attempt writes a folder of its
+own, ``<batch id>_<attempt>``, which counts once Spark has marked it complete. Nothing is overwritten, so
 readers never see half a batch, and this holds on object stores too.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platterwatch import files
 
-_ATTEMPT = re.compile(r"(-?[0-9]+)_[0-9a-f]+")
+# This many folders of about equally many batches are merged into one, named after its first batch as well.
+MERGED_AT_ONCE = 4
+
+_FOLDER = re.compile(r"(?P<last>-?[0-9]+)_[0-9a-f]+(?:_from_(?P<first>-?[0-9]+))?")
+
+
+class _Folder(NamedTuple):
+    first: int
+    last: int
+    location: str
 
 
 class BatchLog:
-    """An append-only table: the rows of all its batches together."""
+    """An append-only table: the rows of all its batches together, partitioned by ``month`` if it has that column.
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | StructType):
+    Earlier batches are merged as new ones come, so a table of n batches is read from about log(n) folders.
+    Of the folders that this object wrote, it removes those that have been out of use for ``kept_for`` batches;
+    others it leaves alone.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, kept_for: int = 4):
         self.spark = spark
         self.location = files.qualify(spark, location)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._complete: dict[int, str] = {}
-
-    def batches(self) -> dict[int, str]:
-        """The folder of each complete batch."""
-        for entry in files.children(self.location):
-            attempt = _ATTEMPT.fullmatch(entry.base_name)
-            folder = f"{self.location}/{entry.base_name}"
-            if attempt and int(attempt[1]) not in self._complete and files.exists(f"{folder}/_SUCCESS"):
-                self._complete[int(attempt[1])] = folder
-        return dict(self._complete)
+        self.schema = StructType.fromDDL(schema)
+        self._kept_for = kept_for
+        self._complete: set[str] = set()
+        self._written: list[str] = []
+
+    def is_applied(self, batch_id: int) -> bool:
+        """Whether the table already reflects a batch. Batch ids only rise."""
+        return any(folder.last >= batch_id for folder in self._in_use())
+
+    def is_empty(self, before: float = math.inf) -> bool:
+        return not self._in_use(before)
 
     def write(self, batch_id: int, rows: DataFrame) -> str | None:
         """Write a batch unless it is there already; return the new folder, if any."""
-        if batch_id in self.batches():
+        if self.is_applied(batch_id):
             return None
-        folder = f"{self.location}/{batch_id}_{uuid.uuid4().hex[:12]}"
-        rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return folder
+        location = self._write(rows, batch_id)
+        self._merge(self._in_use(before=batch_id))
+        self._remove_own(before=batch_id + 1 - self._kept_for)
+        return location
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._scan([self.batches()[batch_id]])
+        """The rows of the latest batch."""
+        [folder] = (folder for folder in self._in_use() if folder.first == folder.last == batch_id)
+        return self._scan([folder])
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as it is now, or as it was before the latest batch."""
+        return self._condensed(self._scan(self._in_use(before)))
+
+    def retired_locations(self) -> list[str]:
+        """Folders that not even a replay of the latest batch needs. Remove them once no reader does."""
+        return self._replaced(before=max((folder.last for folder in self._in_use()), default=-math.inf))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _merge(self, folders: list[_Folder]) -> None:
+        """Merge the folders from the oldest one that holds only a small share of the batches since its start."""
+        for start, oldest in enumerate(folders[: 1 - MERGED_AT_ONCE]):
+            if MERGED_AT_ONCE * (oldest.last - oldest.first + 1) <= folders[-1].last - oldest.first + 1:
+                self._write(self._condensed(self._scan(folders[start:])), folders[-1].last, f"_from_{oldest.first}")
+                return
+
+    def _write(self, rows: DataFrame, batch_id: int, suffix: str = "") -> str:
+        location = f"{self.location}/{batch_id}_{uuid.uuid4().hex[:12]}{suffix}"
+        rows, partitions = rows.to(self.schema), {"month"}.intersection(self.schema.names)
+        writer = (rows.hint("rebalance", *partitions) if partitions else rows).write.partitionBy(*partitions)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
+        self._written.append(location)
+        return location
+
+    def _remove_own(self, before: int) -> None:
+        for location in set(self._written).intersection(self._replaced(before)):
+            self._written.remove(location)
+            filesystem, path = files.resolve(location)
+            filesystem.delete_dir(path)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The table as it was before a batch, by default as it is now."""
-        return self._scan(self._folders(before))
+    def _replaced(self, before: float) -> list[str]:
+        in_use = self._in_use(before)
+        return [folder.location for folder in self._listed() if folder.last < before and folder not in in_use]
 
-    def _folders(self, before: float) -> list[str]:
-        return [folder for batch_id, folder in sorted(self.batches().items()) if batch_id < before]
+    def _listed(self) -> list[_Folder]:
+        names = filter(None, (_FOLDER.fullmatch(entry.base_name) for entry in files.children(self.location)))
+        return [_Folder(int(name["first"] or name["last"]), int(name["last"]), f"{self.location}/{name[0]}") for name in names]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+    def _in_use(self, before: float = math.inf, limit: float = math.inf) -> list[_Folder]:
+        """The fewest complete folders that hold each batch before the given one exactly once, oldest first."""
+        chosen = []
+        for folder in sorted(self._listed(), key=lambda folder: (-folder.last, folder)):
+            if folder.last < before and len(chosen) < limit and self._is_complete(folder.location):
+                chosen.insert(0, folder)
+                before = folder.first
+        return chosen
+
+    def _is_complete(self, location: str) -> bool:
+        if location not in self._complete and files.exists(f"{location}/_SUCCESS"):
+            self._complete.add(location)
+        return location in self._complete
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        scans = (self.spark.read.schema(self.schema).parquet(files.literal(folder.location)) for folder in folders)
+        return reduce(DataFrame.unionByName, scans)
 
 
 class VersionedTable(BatchLog):
-    """A table that every batch replaces by a new version.
+    """A small table that every batch replaces by a new version."""
 
-    Of the versions that this object wrote, it removes all but the latest few; others it leaves alone.
-    """
+    def _in_use(self, before: float = math.inf, limit: float = 1) -> list[_Folder]:
+        return super()._in_use(before, limit)
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | StructType, versions_kept: int = 5):
-        super().__init__(spark, location, schema)
-        self._versions_kept = versions_kept
-        self._written: list[tuple[int, str]] = []
 
-    def is_applied(self, batch_id: int) -> bool:
-        """Whether the table already reflects a batch. Batch ids only rise."""
-        return any(applied >= batch_id for applied in self.batches())
+class KeyedTable(BatchLog):
+    """A table with a row per key, to which a batch writes only the rows that it changes."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
+        super().__init__(spark, location, f"{schema}, batch_id bigint")
+        self._key = list(key)
 
     def write(self, batch_id: int, rows: DataFrame) -> str | None:
-        if self.is_applied(batch_id):
-            return None
-        folder = super().write(batch_id, rows)
-        self._written.append((batch_id, folder))
-        if len(self._written) > self._versions_kept:
-            old_id, old_folder = self._written.pop(0)
-            self._complete.pop(old_id, None)
-            filesystem, path = files.resolve(old_folder)
-            filesystem.delete_dir(path)
-        return folder
+        return super().write(batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def rows_for(self, changes: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before a batch, whose key occurs among its changes."""
+        stored = self._scan(self._in_use(before))
+        return self._condensed(stored.join(changes.select(*self._key).distinct(), self._key, "left_semi"))
 
-    def _folders(self, before: float) -> list[str]:
-        return super()._folders(before)[-1:]
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))
+        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
 
 
 def add_up(totals: DataFrame, changes: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platterwatch.functions.smart import WARNING_ATTRIBUTES, raw_readings
 from platterwatch.schema import DRIVE, KEY
-from platterwatch.sinks.batches import BatchLog, VersionedTable
+from platterwatch.sinks.batches import BatchLog, KeyedTable
 from platterwatch.streaming.job import StreamJob
 
 _COUNTER = [*DRIVE, "attribute_no"]
@@ -20,23 +20,24 @@ class SmartAlerts(StreamJob):
     """An append-only log of the readings that exceed all earlier ones of their drive and attribute.
 
     The highs are a table with a row per counter that has ever been above 0. An alert cannot be taken
-    back, so batches must come in ``load_seq`` order: a reading from before its counter's latest alert
-    stops the job. Within a batch, order does not matter.
+    back, so deliveries must come in ``load_seq`` order: a reading from before its counter's latest alert
+    stops the job. The files of a backlog may be in any order; it is worked through in ranges of ``span`` values.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, span: int = 1 << 20):
         super().__init__(spark, folder)
         self._span = span
         self._alerts = BatchLog(spark, f"{self.folder}/alerts", _ALERTS)
-        self._highs = VersionedTable(spark, f"{self.folder}/highs", _HIGHS)
+        self._highs = KeyedTable(spark, f"{self.folder}/highs", _HIGHS, _COUNTER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return raw_readings(stream, WARNING_ATTRIBUTES, "load_seq", *KEY).where("raw_value > 0")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        highs = self._highs.read(before=batch_id)
-        self._alerts.write(batch_id, self._new_highs(batch, highs))
-        raised = highs.union(self._alerts.batch(batch_id).select(*_COUNTER, "raw_value", "load_seq"))
+        self._alerts.write(batch_id, self._new_highs(batch, self._highs.rows_for(batch, before=batch_id)))
+        raised = self._alerts.batch(batch_id).withColumnRenamed("load_seq", "reached_at")
         self._highs.write(batch_id, _highest(raised, *_COUNTER))
 
     def result(self) -> DataFrame:

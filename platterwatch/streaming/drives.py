@@ -1,19 +1,18 @@
 """Jobs that follow each drive through the feed: its state, its warnings before a failure, its silences.
 
 Rows are aggregated before they are shuffled, so a drive that floods the feed burdens no single task.
+A batch writes only the drives that it changes.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from platterwatch.functions.days import dated
 from platterwatch.functions.smart import warns
 from platterwatch.schema import DRIVE, KEY, SQL_TYPES
-from platterwatch.session import setting
-from platterwatch.sinks.batches import VersionedTable
+from platterwatch.sinks.batches import KeyedTable
 from platterwatch.streaming.job import StreamJob
 from platterwatch.streaming.ledger import Ledger
 
@@ -30,7 +29,7 @@ class DriveStatus(StreamJob):
         latest = [f"{name} {SQL_TYPES[name]}" for name in self.LATEST]
         self._ledger = Ledger(spark, f"{self.folder}/ledger", ["failure smallint", *latest])
         state = f"days_reported bigint, failed_days array<date>, last_day date, load_seq bigint, {', '.join(latest)}"
-        self._drives = VersionedTable(spark, f"{self.folder}/drives", f"{_DRIVE_COLUMNS}, {state}")
+        self._drives = KeyedTable(spark, f"{self.folder}/drives", f"{_DRIVE_COLUMNS}, {state}", DRIVE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("load_seq", *KEY, "failure", *self.LATEST)
@@ -48,7 +47,8 @@ class DriveStatus(StreamJob):
         # A withdrawn row shares its day with the row that displaced it, so the lower load_seq decides.
         latest = f"max_by(struct(last_day, load_seq, {', '.join(self.LATEST)}), struct(last_day, ~load_seq))"
         still_failed = "array_except(coalesce(first(failed_days, true), array()), collect_set(withdrawn))"
-        merged = self._drives.read().unionByName(changes, allowMissingColumns=True).groupBy(*DRIVE).agg(
+        known = self._drives.rows_for(changes, before=batch_id)
+        merged = known.unionByName(changes, allowMissingColumns=True).groupBy(*DRIVE).agg(
             F.expr("sum(days_reported) AS days_reported"),
             F.expr(f"array_union({still_failed}, collect_set(newly_failed)) AS failed_days"),
             F.expr(f"{latest} AS latest"),
@@ -63,38 +63,33 @@ class DriveStatus(StreamJob):
 class WarnedFailures(StreamJob):
     """Each failure with the warnings its drive sent in the days before, in whatever order they arrive.
 
-    Spark's state holds the verdict on every drive day and emits those that a batch touched. The
-    table keeps, for drives that have any, their days of failure and of warning.
+    A ledger decides which row counts for each drive day. The table keeps, for drives that have had any,
+    their days of failure and of warning.
     """
 
-    output_mode = "update"
+    SIGNALS = ["failed", "warned"]
 
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int = 14):
         super().__init__(spark, folder)
         self._lookback_days = lookback_days
+        self._ledger = Ledger(spark, f"{self.folder}/ledger", [f"{name} boolean" for name in self.SIGNALS])
         schema = f"{_DRIVE_COLUMNS}, failed_days array<date>, warned_days array<date>"
-        self._signals = VersionedTable(spark, f"{self.folder}/signals", schema)
+        self._signals = KeyedTable(spark, f"{self.folder}/signals", schema, DRIVE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reports = dated(stream, *DRIVE, "load_seq", F.expr("failure <=> 1 AS failed"), warns().alias("warned"))
-        return reports.groupBy(*DRIVE, "day").agg(
-            *(F.min_by(name, "load_seq").alias(name) for name in ("failed", "warned"))
-        )
+        return stream.select("load_seq", *KEY, F.expr("failure <=> 1 AS failed"), warns().alias("warned"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        signals = ("failed", "warned")
-        news = batch.groupBy(*DRIVE).agg(
-            F.expr("collect_list(day) AS touched"), *(
-                F.expr(f"collect_list(if({name}, day, NULL)) AS {name}") for name in signals
-            )
-        )
+        changes = dated(self._ledger.record(batch, batch_id).where("failed OR warned"), *DRIVE, "weight", *self.SIGNALS)
         revised = (
-            f"CASE WHEN touched IS NULL THEN {name}_days WHEN {name}_days IS NULL THEN {name} "
-            f"ELSE concat(array_except({name}_days, touched), {name}) END AS {name}_days"
-            for name in signals
+            F.expr(f"""
+                array_union(
+                    array_except(flatten(collect_list({name}_days)), collect_set(if({name} AND weight < 0, day, NULL))),
+                    collect_set(if({name} AND weight > 0, day, NULL))) AS {name}_days""")
+            for name in self.SIGNALS
         )
-        merged = self._signals.read().join(news, DRIVE, "full").selectExpr(*DRIVE, *revised)
-        self._signals.write(batch_id, merged.where("size(failed_days) + size(warned_days) > 0"))
+        known = self._signals.rows_for(changes, before=batch_id)
+        self._signals.write(batch_id, known.unionByName(changes, allowMissingColumns=True).groupBy(*DRIVE).agg(*revised))
 
     def result(self) -> DataFrame:
         failures = self._signals.read().selectExpr(*DRIVE, "explode(failed_days) AS failed_day", "warned_days")
@@ -111,40 +106,38 @@ class WarnedFailures(StreamJob):
 class SilentDrives(StreamJob):
     """Drives that fall silent without having failed. A silence is listed while it lasts and closed when they return.
 
-    Spark's state holds each drive's spells of regular contact as session windows; the silences are
-    what lies between them. The clock is the feed's latest arrival, so a stalled feed raises no alarm.
+    The table keeps each drive's spells of regular contact; the silences are what lies between them. The
+    clock is the feed's latest arrival, so a stalled feed raises no alarm.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=72)):
         super().__init__(spark, folder)
-        self._patience = f"{int(patience.total_seconds())} seconds"
-        schema = f"{_DRIVE_COLUMNS}, last_heard timestamp_ntz, heard_again timestamp_ntz"
-        self._silences = VersionedTable(spark, f"{self.folder}/silences", schema)
-
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        # Without this, sessions are merged only after the shuffle. A query copies its settings as it starts.
-        with setting(
-            stream.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true"
-        ):
-            return super().start(stream, **trigger)
+        self._patience = f"INTERVAL '{int(patience.total_seconds())}' SECOND"
+        spell = "struct<first_heard timestamp_ntz, last_heard timestamp_ntz, failed boolean>"
+        self._spells = KeyedTable(spark, f"{self.folder}/spells", f"{_DRIVE_COLUMNS}, spells array<{spell}>", DRIVE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(*DRIVE, F.session_window("arrived_at", self._patience)).agg(
-            F.expr("min(arrived_at) AS first_heard"),
-            F.expr("max(arrived_at) AS last_heard"),
-            F.expr("min(if(failure = 1, arrived_at, NULL)) AS failed_at"),
-        )
+        heard = stream.where("arrived_at IS NOT NULL")
+        return heard.selectExpr(*DRIVE, "arrived_at AS first_heard", "arrived_at AS last_heard", "failure <=> 1 AS failed")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        in_order = Window.partitionBy(*DRIVE).orderBy("last_heard")
-        spells = batch.withColumns(
-            {"heard_again": F.lead("first_heard").over(in_order), "failed_at": F.min("failed_at").over(in_order)}
-        )
-        now = batch.select(F.max("last_heard")).scalar()
-        overdue = F.coalesce("heard_again", now) > F.expr(f"last_heard + INTERVAL {self._patience}")
-        self._silences.write(batch_id, spells.where(overdue & F.col("failed_at").isNull()))
+        joined = [F.min("first_heard").alias("first_heard"), *(F.max(name).alias(name) for name in ("last_heard", "failed"))]
+        # No silence fits into a period as long as the patience, so a period's arrivals are part of one spell.
+        period = F.expr(f"(first_heard - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {self._patience} AS period")
+        parts = batch.groupBy(*DRIVE, period).agg(*joined).drop("period")
+        parts = parts.union(self._spells.rows_for(batch, before=batch_id).select(*DRIVE, F.inline("spells")))
+
+        in_order = Window.partitionBy(*DRIVE).orderBy("first_heard")
+        heard_until = F.max("last_heard").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.withColumn("returns", F.col("first_heard") > heard_until + F.expr(self._patience))
+        spells = parts.withColumn("spell", F.count_if("returns").over(in_order)).groupBy(*DRIVE, "spell").agg(*joined)
+        listed = F.sort_array(F.collect_list(F.struct("first_heard", "last_heard", "failed")))
+        self._spells.write(batch_id, spells.groupBy(*DRIVE).agg(listed.alias("spells")))
 
     def result(self) -> DataFrame:
-        return self._silences.read()
+        drives = self._spells.read()
+        now = drives.select(F.max(F.array_max("spells.last_heard"))).scalar()
+        healthy = "slice(spells, 1, int(array_position(array_append(spells.failed, true), true)) - 1)"
+        gap = "struct(spell.last_heard AS last_heard, get(spells, i + 1).first_heard AS heard_again)"
+        gaps = drives.selectExpr(*DRIVE, f"inline(transform({healthy}, (spell, i) -> {gap}))")
+        return gaps.where(F.coalesce("heard_again", now) > F.expr(f"last_heard + {self._patience}"))

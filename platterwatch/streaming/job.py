@@ -7,8 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from platterwatch import files
+from platterwatch.sinks.batches import BatchLog
 from platterwatch.sources.tables import FEED_SCHEMA
-from platterwatch.workspace import Workspace
+from platterwatch.streaming.ledger import Ledger
+
+MAX_BATCH_BYTES = 1 << 38
 
 
 class StreamJob(ABC):
@@ -19,7 +22,8 @@ class StreamJob(ABC):
     """
 
     input_schema: str | StructType = FEED_SCHEMA
-    output_mode = "append"
+    # Spark cuts a backlog by file, in no useful order. A job that depends on the order takes it whole and cuts it itself.
+    needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -39,19 +43,20 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run the job on any stream with the input's columns. ``trigger`` is passed on to Spark."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str, max_batch_bytes: int = 1 << 38) -> None:
-        """Process the Parquet files that have arrived in a folder since the last run, then stop."""
-        reader = self.spark.readStream.schema(self.input_schema).option("maxBytesPerTrigger", max_batch_bytes)
-        self.start(reader.parquet(inbox), availableNow=True).awaitTermination()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.output_mode == "append":
-            self.process(batch, batch_id)
-            return
-        # Reading an aggregated batch updates Spark's state, so it must be read exactly once and to its end.
-        with Workspace(self.spark, "batch") as workspace:
-            self.process(workspace.stage(batch, "rows"), batch_id)
+    def catch_up(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """Process the Parquet files that have arrived in a folder since the last run, then stop.
+
+        The size of the batches has no effect on the result.
+        """
+        limits = {} if self.needs_order else {"maxBytesPerTrigger": max_batch_bytes}
+        stream = self.spark.readStream.schema(self.input_schema).options(**limits).parquet(files.literal(inbox))
+        self.start(stream, availableNow=True).awaitTermination()
+
+    def retired_locations(self) -> list[str]:
+        """Folders of the job's tables that later ones have replaced. Remove them once no reader needs them."""
+        tables = (part for part in vars(self).values() if isinstance(part, BatchLog | Ledger))
+        return [location for table in tables for location in table.retired_locations()]

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platterwatch.functions.days import calendar_day, month_number
 from platterwatch.operators.dedup import first_new_rows, first_wins, possible_matches
 from platterwatch.schema import KEY
 from platterwatch.sinks.batches import BatchLog
@@ -19,32 +20,37 @@ class Ledger:
     """A log of the rows that began to count (``weight`` 1) and ceased to (``weight`` -1).
 
     Besides the key and ``load_seq`` it keeps the columns declared in ``values``, such as
-    ``"failure smallint"``. Rows whose key occurs in ``history`` never count.
+    ``"failure smallint"``. Rows whose key occurs in ``history`` never count. The log is partitioned
+    by month, so a batch reads only the months that it has rows for.
     """
 
     def __init__(self, spark: SparkSession, location: str, values: Sequence[str], history: DataFrame | None = None):
         columns = [*(f"{name} string" for name in KEY), "load_seq bigint", *values]
-        self._log = BatchLog(spark, location, ", ".join([*columns, "weight int"]))
-        self._values = [name for name in self._log.schema.names if name not in (*KEY, "weight")]
+        self._log = BatchLog(spark, location, ", ".join([*columns, "weight int", "month int"]))
+        self._values = [name for name in self._log.schema.names if name not in (*KEY, "weight", "month")]
         self._history = None if history is None else history.select(*KEY, *{"month"}.intersection(history.columns))
 
     def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enter a batch, once, and return the weighted changes that it made."""
-        if batch_id not in self._log.batches():
-            self._log.write(batch_id, self._changes(batch.selectExpr(*KEY, *self._values), batch_id))
-        return self._log.batch(batch_id)
+        if not self._log.is_applied(batch_id):
+            changes = self._changes(batch.selectExpr(*KEY, *self._values), batch_id)
+            self._log.write(batch_id, changes.withColumn("month", month_number(calendar_day())))
+        return self._log.batch(batch_id).drop("month")
 
     def counted(self) -> DataFrame:
         """The rows that count now."""
-        entries = self._log.read()
+        entries = self._log.read().drop("month")
         return entries.where("weight = 1").join(entries.where("weight = -1"), "load_seq", "left_anti").drop("weight")
 
+    def retired_locations(self) -> list[str]:
+        return self._log.retired_locations()
+
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if self._history is None:
             challengers = first_wins(batch, "load_seq")
         else:
             challengers = first_new_rows(batch, self._history, "load_seq")
-        if not self._log.batches():
+        if self._log.is_empty():
             return challengers.withColumn("weight", F.lit(1))
 
         holders = first_wins(possible_matches(self._log.read(before=batch_id).where("weight = 1"), batch), "load_seq")

@@ -8,28 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch import files
-from platterwatch.plans.load import commit, read_typed
+from platterwatch.plans.load import NOT_REACHED, commit, in_installments, not_reported, read_typed
 from platterwatch.sinks.append import append_parquet
 from platterwatch.sinks.store import Store
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.discovery import SOURCES_SCHEMA, Roots, find_sources, path_order
-from platterwatch.streaming.job import StreamJob
+from platterwatch.streaming.job import MAX_BATCH_BYTES, StreamJob
 from platterwatch.workspace import Workspace
 
 
 class StreamLoader(StreamJob):
     """Loads announced files by time of arrival, ties in load order. The earliest record of a key wins.
 
-    The store itself says which keys are taken, so a replayed batch adds nothing, and rows of any age
-    are accepted. Rejected units go to the store's load report.
+    The store itself says which keys are taken and which units are reported, so a replayed batch adds
+    nothing to either, and rows of any age are accepted. Rejected units go to the store's load report.
     """
 
     input_schema = SOURCES_SCHEMA
+    needs_order = True
 
     def __init__(self, store: Store, folder: str):
         super().__init__(store.spark, folder)
         self.store = store
         self.inbox = f"{self.folder}/notices"
+        self._max_batch_bytes = MAX_BATCH_BYTES
 
     def follow(self, roots: Roots) -> None:
         """Announce the files below the roots that are new or changed, load them, and stop."""
@@ -40,14 +42,23 @@ class StreamLoader(StreamJob):
     def announce(self, sources: DataFrame) -> None:
         """Add a notice for each of these sources that has none yet."""
         if files.exists(self.inbox):
-            announced = self.spark.read.schema(SOURCES_SCHEMA).parquet(self.inbox)
+            announced = self.spark.read.schema(SOURCES_SCHEMA).parquet(files.literal(self.inbox))
             sources = sources.join(announced, ["location", "size_bytes", "modified_at"], "left_anti")
         append_parquet(sources.to(SOURCES_SCHEMA), self.inbox)
 
+    def catch_up(self, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> None:
+        """Load all announced files, in order of arrival, committing after about ``max_batch_bytes`` of their text."""
+        self._max_batch_bytes = max_batch_bytes
+        super().catch_up(inbox)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrival_order = F.concat(F.expr("rpad(coalesce(string(modified_at), ''), 26)"), path_order())
         with self.store.run() as run, Workspace(self.spark, "arrivals") as workspace:
-            commit(read_typed(list_units(batch, arrival_order), workspace), run, workspace)
+            reported = run.generation.reports().where(F.col("status") != NOT_REACHED)
+            units = not_reported(list_units(batch, arrival_order), reported)
+            for installment in in_installments(units, workspace, max_bytes=self._max_batch_bytes):
+                with Workspace(self.spark, "installment") as staging:
+                    commit(read_typed(installment, staging), run, staging)
 
     def result(self) -> DataFrame:
         return self.store.rows()

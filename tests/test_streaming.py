@@ -5,19 +5,24 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from platterwatch import Store
 from platterwatch.definitions import sql_definition
 from platterwatch.sinks.batches import BatchLog, VersionedTable
+from platterwatch.sources.discovery import find_sources
 from platterwatch.sources.tables import FEED_SCHEMA, drive_stats, incoming_stats
 from platterwatch.streaming import queries
 from platterwatch.streaming.alerts import SmartAlerts
 from platterwatch.streaming.drives import DriveStatus, SilentDrives, WarnedFailures
 from platterwatch.streaming.loader import StreamLoader
 from platterwatch.streaming.replay import in_waves
-from platterwatch.streaming.totals import ArrivalMonitor, DailyFleet, LiveFailureRates
+from platterwatch.streaming.totals import ArrivalMonitor, DailyFleet, LiveFailureRates, MonthlySummary
+from platterwatch.workspace import Workspace
 from tests import hostile_tables
 from tests.support import assert_same_rows, run_sql, write_files
 
@@ -71,6 +76,28 @@ def test_other_cuts_and_a_replayed_batch_change_nothing(spark, tmp_path, job_cla
     assert_same_rows(make_job().result(), run_sql(tmp_path, sql_definition(query))[1])
 
 
+@pytest.mark.parametrize(
+    ("job_class", "query"),
+    [
+        (LiveFailureRates, queries.stream_failure_rates),
+        (MonthlySummary, queries.refresh_failure_summary),
+        (DailyFleet, queries.stream_daily_fleet),
+        (ArrivalMonitor, queries.stream_arrival_lag),
+        (DriveStatus, queries.stream_drive_status),
+        (WarnedFailures, queries.stream_warned_failures),
+        (SilentDrives, queries.stream_silent_drives),
+        (SmartAlerts, queries.stream_smart_alerts),
+    ],
+)
+def test_the_smallest_batches_of_a_shuffled_delivery_give_the_same_rows(spark, tmp_path, job_class, query):
+    hostile_tables.write(tmp_path, seed=12)
+    history = [drive_stats(spark, tmp_path)] if job_class in (LiveFailureRates, MonthlySummary) else []
+    incoming_stats(spark, tmp_path).repartition(3).write.parquet(str(tmp_path / "inbox"))
+    job = job_class(spark, tmp_path / "job", *history)
+    job.catch_up(str(tmp_path / "inbox"), max_batch_bytes=1)
+    assert_same_rows(job.result(), run_sql(tmp_path, sql_definition(query))[1])
+
+
 def test_a_silence_is_listed_while_it_lasts_and_closed_on_return(spark, tmp_path):
     job, limit = SilentDrives(spark, tmp_path / "job"), NOON + timedelta(hours=72)
     assert feed(job, {}, {"serial_number": "2", "arrived_at": limit}) == []
@@ -106,13 +133,45 @@ def test_followed_roots_are_loaded_by_arrival_and_each_file_once(spark, tmp_path
     write_files(root, {"0.csv": header + "d,1,M,3,0\nd,2,M,3,0"})
     StreamLoader(store, tmp_path / "job").follow([root])
     assert_same_rows(store.sql("SELECT serial_number, capacity_bytes FROM drive_stats"), [("1", 2), ("2", 3)])
-    report = store.load_report().groupBy("file_path", "status").agg({"*": "count"})
     assert_same_rows(
-        report,
-        [("in/a.csv", "loaded", 2), ("in/_b.csv", "loaded", 2), ("in/c.csv", "empty", 2), ("in/0.csv", "loaded", 1)],
+        store.load_report().select("file_path", "status", "rows_inserted"),
+        [("in/a.csv", "loaded", 0), ("in/_b.csv", "loaded", 1), ("in/c.csv", "empty", 0), ("in/0.csv", "loaded", 1)],
     )
 
 
+def test_the_earliest_file_wins_however_notices_and_batches_are_cut(spark, tmp_path):
+    header = "date,serial_number,model,capacity_bytes,failure\n"
+    root = write_files(tmp_path / "in", {"later.csv": header + "d,1,M,2,0", "sooner.csv": header + "d,1,M,1,0"})
+    os.utime(root / "sooner.csv", (1000, 1000))
+    loader = StreamLoader(Store(spark, tmp_path / "store"), tmp_path / "job[1]")
+    with Workspace(spark, "test") as workspace:
+        for name in ("later.csv", "sooner.csv"):
+            loader.announce(find_sources([root / name], workspace))
+    loader.catch_up(loader.inbox, max_batch_bytes=1)
+    assert_same_rows(loader.result().select("capacity_bytes"), [(1,)])
+    assert loader.store.load_report().select("finished_at").distinct().count() == 2
+
+
+def test_a_batch_reads_only_its_month_from_few_files_and_writes_only_its_drives(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(days=6 * number) for number in range(30)]
+    for batch_id, day in enumerate(days):
+        if batch_id % 8 == 0:
+            job = DriveStatus(spark, tmp_path)
+        if day == days[-1]:
+            # Made-up damage, which the last batch would meet if it opened a file of another month.
+            for path in tmp_path.glob("ledger/*/month=20240[1-5]/*.parquet"):
+                path.write_bytes(b"damaged")
+        drives = ["steady", f"passing {batch_id}"]
+        rows = [{"load_seq": 2 * batch_id + n, "date": str(day), "model": "M", "serial_number": drives[n]} for n in (0, 1)]
+        job.process(spark.createDataFrame(pa.Table.from_pylist(rows)).to(StructType.fromDDL(FEED_SCHEMA)), batch_id)
+        assert len(job._ledger.counted().inputFiles()) <= 12 and len(job.result().inputFiles()) <= 8
+        assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob(f"drives/{batch_id}_*/*.parquet")) == 2
+    status = job.result().select("serial_number", "days_reported")
+    assert_same_rows(status, [("steady", 30), *((f"passing {number}", 1) for number in range(30))])
+    in_use = "".join(status.inputFiles() + job._ledger.counted().inputFiles())
+    assert job.retired_locations() and not any(f"{location}/" in in_use for location in job.retired_locations())
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     log = BatchLog(spark, tmp_path, "id bigint")
     Path(log.write(0, spark.range(5)), "_SUCCESS").unlink()
@@ -125,7 +184,7 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 
 def test_a_versioned_table_removes_only_old_versions_of_its_own(spark, tmp_path):
     VersionedTable(spark, tmp_path, "id bigint").write(0, spark.range(1))
-    table = VersionedTable(spark, tmp_path, "id bigint", versions_kept=1)
+    table = VersionedTable(spark, tmp_path, "id bigint", kept_for=0)
     for batch_id in (1, 2, 1):
         table.write(batch_id, spark.range(10 * batch_id))
-    assert (sorted(table.batches()), table.read().count()) == ([0, 2], 20)
+    assert (sorted(path.name[0] for path in tmp_path.iterdir()), table.read().count()) == (["0", "2"], 20)
