@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
+from platterwatch.operators.joins import size_measures
 from platterwatch.session import setting
 from platterwatch.workspace import Workspace
 
@@ -45,27 +44,13 @@ class Table:
 
 def stage(workspace: Workspace, rows: DataFrame, label: str, **measures: Column) -> Table:
     """Write rows to the shared folder, which cuts their lineage and outlives any executor."""
-    row_bytes = sum(map(_bytes_of, rows.schema), F.lit(16).cast("long"))
     with ExitStack() as settings:
         for key, value in _WHILE_STAGING.items():
             settings.enter_context(setting(rows.sparkSession, key, value))
-        staged, found = workspace.stage_and_measure(rows, label, count=F.count("*"), size=F.sum(row_bytes), **measures)
-    return Table(staged, found["count"], found["size"] or 0, found)
+        staged, found = workspace.stage_and_measure(rows, label, **size_measures(rows), **measures)
+    return Table(staged, found["rows"], found["bytes"], found)
 
 
 def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
     """How many tasks share an amount of work so that none gets over ``per_task`` and no core is idle."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
-
-
-def _bytes_of(field: StructField) -> Column:
-    """The bytes of a value in one of Spark's rows. Arrays and structs must hold values of fixed width."""
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
-    if isinstance(field.dataType, ArrayType):
-        return F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * _width(field.dataType.elementType) + 24
-    return F.lit(_width(field.dataType))
-
-
-def _width(data_type: object) -> int:
-    return 16 + 8 * len(data_type) if isinstance(data_type, StructType) else 8
