@@ -52,8 +52,11 @@ class StreamJob(ABC):
 
         The size of the batches has no effect on the result.
         """
+        if files.literal(inbox) != str(inbox):
+            # Spark's file stream would read each file of a batch as many times as the batch has files.
+            raise ValueError(f"An inbox's path may hold no brackets, braces or wildcards: {inbox}")
         limits = {} if self.needs_order else {"maxBytesPerTrigger": max_batch_bytes}
-        stream = self.spark.readStream.schema(self.input_schema).options(**limits).parquet(files.literal(inbox))
+        stream = self.spark.readStream.schema(self.input_schema).options(**limits).parquet(inbox)
         self.start(stream, availableNow=True).awaitTermination()
 
     def retired_locations(self) -> list[str]:

@@ -143,7 +143,7 @@ def test_the_earliest_file_wins_however_notices_and_batches_are_cut(spark, tmp_p
     header = "date,serial_number,model,capacity_bytes,failure\n"
     root = write_files(tmp_path / "in", {"later.csv": header + "d,1,M,2,0", "sooner.csv": header + "d,1,M,1,0"})
     os.utime(root / "sooner.csv", (1000, 1000))
-    loader = StreamLoader(Store(spark, tmp_path / "store"), tmp_path / "job[1]")
+    loader = StreamLoader(Store(spark, tmp_path / "store"), tmp_path / "job")
     with Workspace(spark, "test") as workspace:
         for name in ("later.csv", "sooner.csv"):
             loader.announce(find_sources([root / name], workspace))
@@ -152,6 +152,11 @@ def test_the_earliest_file_wins_however_notices_and_batches_are_cut(spark, tmp_p
     assert loader.store.load_report().select("finished_at").distinct().count() == 2
 
 
+def test_an_inbox_whose_files_spark_would_read_twice_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="no brackets"):
+        feed(ArrivalMonitor(spark, tmp_path / "job[1]"), {})
+
+
 def test_a_batch_reads_only_its_month_from_few_files_and_writes_only_its_drives(spark, tmp_path):
     days = [date(2024, 1, 1) + timedelta(days=6 * number) for number in range(30)]
     for batch_id, day in enumerate(days):
