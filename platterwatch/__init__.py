@@ -11,7 +11,9 @@ from platterwatch.sinks.claims import StoreBusy
 from platterwatch.sinks.jdbc import DatabaseTable
 from platterwatch.sinks.store import Store
 
-__all__ = ["DatabaseTable", "LoadHalted", "SchemaTooNew", "Store", "StoreBusy", "build_session", "load", "load_database"]
+__all__ = [
+    "DatabaseTable", "LoadHalted", "SchemaTooNew", "Store", "StoreBusy", "build_session", "load", "load_database"
+]
 
 # The few functions that run in Python tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

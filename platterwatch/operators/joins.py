@@ -96,6 +96,7 @@ def _bytes_of(value: str, data_type: DataType) -> str:
         return " + ".join(["16", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
     if isinstance(data_type, ArrayType):
         each = _bytes_of("element", data_type.elementType)
-        total = f"aggregate({value}, 0L, (total, element) -> total + {each})" if each != "8" else f"8L * array_size({value})"
-        return f"24 + coalesce({total}, 0)"
+        if each == "8":
+            return f"24 + coalesce(8L * array_size({value}), 0)"
+        return f"24 + coalesce(aggregate({value}, 0L, (total, element) -> total + {each}), 0)"
     return "8"

@@ -116,7 +116,9 @@ def load_database(roots: Roots, table: DatabaseTable, *, clean: bool = False, st
         with table.run(clean):
             table.deliver(first_wins(delivery.records.where(reached & F.col("is_complete")), *LOAD_ORDER))
         status = F.when(reached, F.col("status")).otherwise(NOT_REACHED).alias("status")
-        report = checkpoint(delivery.units.select(*ORIGIN, status, F.when(reached, F.col("reason")).alias("reason"), "records"))
+        report = checkpoint(
+            delivery.units.select(*ORIGIN, status, F.when(reached, F.col("reason")).alias("reason"), "records")
+        )
     if halted_at:
         raise LoadHalted(halted_at, report)
     return report
@@ -167,8 +169,10 @@ def not_reported(units: DataFrame, reports: DataFrame) -> DataFrame:
     return units.join(reports, ["location", "size_bytes", "modified_at", "member_no"], "left_anti")
 
 
-def in_installments(units: DataFrame, workspace: Workspace, count: int = 1, max_bytes: float = math.inf) -> list[DataFrame]:
-    """Cut units, in load order, into at least ``count`` runs of about equally many bytes, and about ``max_bytes`` at most."""
+def in_installments(
+    units: DataFrame, workspace: Workspace, count: int = 1, max_bytes: float = math.inf
+) -> list[DataFrame]:
+    """Cut units, in load order, into ``count`` runs of about equally many bytes, or more of about ``max_bytes``."""
     if count == 1 and max_bytes == math.inf:
         return [units]
     weight = F.col("text_bytes") + 1

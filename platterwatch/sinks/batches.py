@@ -105,7 +105,10 @@ class BatchLog:
 
     def _listed(self) -> list[_Folder]:
         names = filter(None, (_FOLDER.fullmatch(entry.base_name) for entry in files.children(self.location)))
-        return [_Folder(int(name["first"] or name["last"]), int(name["last"]), f"{self.location}/{name[0]}") for name in names]
+        return [
+            _Folder(int(name["first"] or name["last"]), int(name["last"]), f"{self.location}/{name[0]}")
+            for name in names
+        ]
 
     def _in_use(self, before: float = math.inf, limit: float = math.inf) -> list[_Folder]:
         """The fewest complete folders that hold each batch before the given one exactly once, oldest first."""

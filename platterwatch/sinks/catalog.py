@@ -51,7 +51,9 @@ def publish(spark: SparkSession, database: str, database_location: str, table_lo
         layout = f"USING parquet PARTITIONED BY (month int) LOCATION {_quoted(table_location)}"
         spark.sql(f"CREATE TABLE {table} ({columns}) {layout}")
     # Recovering the partitions would list every file of every month.
-    months = [entry.base_name for entry in files.children(table_location) if re.fullmatch("month=[0-9]+", entry.base_name)]
+    months = [
+        entry.base_name for entry in files.children(table_location) if re.fullmatch("month=[0-9]+", entry.base_name)
+    ]
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(f'PARTITION ({month})' for month in months)}")
     for view, query in VIEWS.items():
         if view not in known:

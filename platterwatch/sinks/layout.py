@@ -33,9 +33,12 @@ def arrange_packed(packed: DataFrame) -> list[DataFrame]:
     is_wide = F.size("smart_nos") > MAX_NARROW_CELLS
     layouts = packed.groupBy("date", "smart_nos").agg(F.count("*").alias("size"))
     # Column 0 stands for the row itself, and is the only one that is counted by day.
-    cells = layouts.select(is_wide.alias("wide"), _day_no(), "size", F.explode(F.array_prepend("smart_nos", 0)).alias("no"))
+    cells = layouts.select(
+        is_wide.alias("wide"), _day_no(), "size", F.explode(F.array_prepend("smart_nos", 0)).alias("no")
+    )
+    totals = cells.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size")
     days, filled = defaultdict(dict), defaultdict(set)
-    for wide, number, day_no, size in cells.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size").collect():
+    for wide, number, day_no, size in totals.collect():
         if number:
             filled[wide].add(COLUMNS[number - 1])
         else:

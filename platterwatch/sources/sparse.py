@@ -14,7 +14,6 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platterwatch import files
 from platterwatch.operators.packing import MAX_NARROW_CELLS, pack

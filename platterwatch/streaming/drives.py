@@ -89,7 +89,9 @@ class WarnedFailures(StreamJob):
             for name in self.SIGNALS
         )
         known = self._signals.rows_for(changes, before=batch_id)
-        self._signals.write(batch_id, known.unionByName(changes, allowMissingColumns=True).groupBy(*DRIVE).agg(*revised))
+        self._signals.write(
+            batch_id, known.unionByName(changes, allowMissingColumns=True).groupBy(*DRIVE).agg(*revised)
+        )
 
     def result(self) -> DataFrame:
         failures = self._signals.read().selectExpr(*DRIVE, "explode(failed_days) AS failed_day", "warned_days")
@@ -118,10 +120,14 @@ class SilentDrives(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         heard = stream.where("arrived_at IS NOT NULL")
-        return heard.selectExpr(*DRIVE, "arrived_at AS first_heard", "arrived_at AS last_heard", "failure <=> 1 AS failed")
+        return heard.selectExpr(
+            *DRIVE, "arrived_at AS first_heard", "arrived_at AS last_heard", "failure <=> 1 AS failed"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        joined = [F.min("first_heard").alias("first_heard"), *(F.max(name).alias(name) for name in ("last_heard", "failed"))]
+        joined = [
+            F.min("first_heard").alias("first_heard"), *(F.max(name).alias(name) for name in ("last_heard", "failed"))
+        ]
         # No silence fits into a period as long as the patience, so a period's arrivals are part of one spell.
         period = F.expr(f"(first_heard - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {self._patience} AS period")
         parts = batch.groupBy(*DRIVE, period).agg(*joined).drop("period")

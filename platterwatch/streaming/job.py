@@ -22,7 +22,7 @@ class StreamJob(ABC):
     """
 
     input_schema: str | StructType = FEED_SCHEMA
-    # Spark cuts a backlog by file, in no useful order. A job that depends on the order takes it whole and cuts it itself.
+    # Spark cuts a backlog by file, in no useful order. A job that needs one takes it whole and cuts it itself.
     needs_order = False
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -17,7 +17,7 @@ from platterwatch.models.newton import Evaluation, NoMaximum, maximize
 from platterwatch.models.risk_factors import model_and_vault_factors
 from platterwatch.sources.tables import drive_stats
 from platterwatch.streaming.queries import stream_failure_risk
-from tests.support import assert_same_rows, drive_rows, query_terms
+from tests.support import assert_same_rows, query_terms
 
 WARNING_COUNT = " + ".join(f"if({name} > 0, 1, 0)" for name in WARNING_COLUMNS)
 MODEL_COUNTS = "SELECT model, count(*), count(*) FILTER (failure = 1) FROM drive_stats GROUP BY model"

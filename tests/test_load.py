@@ -133,7 +133,9 @@ def test_a_strict_load_keeps_what_came_before_the_bad_header(store, tmp_path):
 
 
 def test_a_strict_load_in_installments_reports_every_unit(store, tmp_path):
-    contents = {f"{n}.csv": f"{HEADER}d,{n},M,1,0" for n in range(6)} | {"1.csv": HEADER.replace("date", "when") + "d,1,M,1,0"}
+    contents = {f"{n}.csv": f"{HEADER}d,{n},M,1,0" for n in range(6)} | {
+        "1.csv": HEADER.replace("date", "when") + "d,1,M,1,0"
+    }
     with pytest.raises(LoadHalted) as halt:
         load([write_files(tmp_path / "in", contents)], store, strict=True, installments=3)
     statuses = [row.status for row in halt.value.report.orderBy("file_path").collect()]

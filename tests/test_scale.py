@@ -108,8 +108,9 @@ def test_few_rows_are_not_broadcast_if_they_are_large(spark, monkeypatch):
 def test_the_heirs_of_a_placeholder_slot_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     slot = [f"'0' AS {name}" for name in ("vault_id", "pod_id", "pod_slot_num")]
+    dates = "if(id = 0, '2024-01-01', '2024-01-02') AS date"
     rows = spark.range(20_000).selectExpr(
-        "if(id = 0, '2024-01-01', '2024-01-02') AS date", "'M' AS model", "string(id) AS serial_number", "0 AS failure", *slot
+        dates, "'M' AS model", "string(id) AS serial_number", "0 AS failure", *slot
     )
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         chains = placement.replacement_chains(rows)

@@ -196,7 +196,9 @@ def test_only_columns_proven_empty_are_left_unread(spark, tmp_path, monkeypatch,
 
 
 @pytest.mark.parametrize(("footers_without_a_job", "files_apart", "parts"), [(0, 5, 2), (100, 5, 2), (0, 0, 1)])
-def test_wide_files_are_read_apart_while_they_are_few(spark, tmp_path, monkeypatch, footers_without_a_job, files_apart, parts):
+def test_wide_files_are_read_apart_while_they_are_few(
+    spark, tmp_path, monkeypatch, footers_without_a_job, files_apart, parts
+):
     monkeypatch.setattr(sparse, "FOOTERS_WITHOUT_A_JOB", footers_without_a_job)
     monkeypatch.setattr(sparse, "MAX_FILES_APART", files_apart)
     pq.write_table(pa.table({"smart_1_raw": [1]}), tmp_path / "narrow.parquet")

@@ -167,7 +167,9 @@ def test_a_batch_reads_only_its_month_from_few_files_and_writes_only_its_drives(
             for path in tmp_path.glob("ledger/*/month=20240[1-5]/*.parquet"):
                 path.write_bytes(b"damaged")
         drives = ["steady", f"passing {batch_id}"]
-        rows = [{"load_seq": 2 * batch_id + n, "date": str(day), "model": "M", "serial_number": drives[n]} for n in (0, 1)]
+        rows = [
+            {"load_seq": 2 * batch_id + n, "date": str(day), "model": "M", "serial_number": drives[n]} for n in (0, 1)
+        ]
         job.process(spark.createDataFrame(pa.Table.from_pylist(rows)).to(StructType.fromDDL(FEED_SCHEMA)), batch_id)
         assert len(job._ledger.counted().inputFiles()) <= 12 and len(job.result().inputFiles()) <= 8
         assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob(f"drives/{batch_id}_*/*.parquet")) == 2

@@ -58,7 +58,9 @@ def test_names_that_differ_in_unicode_form_case_or_spacing_are_variants(spark):
     composed, decomposed = "D\N{LATIN SMALL LETTER I WITH DIAERESIS}sk", "Di\N{COMBINING DIAERESIS}sk"
     unspaced = "AB\N{ZERO WIDTH SPACE}1"
     names = [composed, composed, decomposed, "Disk", "ab 1", unspaced]
-    variants = model_name_variants(drive_rows(spark, "model failure", *((name, int(name == decomposed)) for name in names)))
+    variants = model_name_variants(
+        drive_rows(spark, "model failure", *((name, int(name == decomposed)) for name in names))
+    )
     assert_same_rows(
         variants.select("model", "usual_name", "spellings", "merged_rate"),
         [
