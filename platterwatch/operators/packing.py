@@ -51,17 +51,21 @@ def smart_cell(name: str) -> str:
     return f"get(smart_values, int(array_position(smart_nos, {_SMART_NOS[name]})) - 1)"
 
 
+def is_wide() -> Column:
+    """Whether a packed row is ``wide``."""
+    return (F.size("smart_nos") > MAX_NARROW_CELLS).alias("wide")
+
+
 def split_by_width(packed: DataFrame) -> list[tuple[DataFrame, set[str]]]:
     """Staged, packed rows as a narrow and a wide part, where they occur, each with the SMART columns it fills.
 
     Once unpacked, every column costs every row time, filled or not. A few rows that fill hundreds of
     columns must not make all the others as wide.
     """
-    is_wide = F.size("smart_nos") > MAX_NARROW_CELLS
     filled = defaultdict(set)
-    for wide, number in packed.select(is_wide, F.explode_outer("smart_nos")).distinct().collect():
+    for wide, number in packed.select(is_wide(), F.explode_outer("smart_nos")).distinct().collect():
         filled[wide].update([COLUMNS[number - 1]] if number else [])
-    return [(packed.where(is_wide == wide), columns) for wide, columns in sorted(filled.items())]
+    return [(packed.where(is_wide() == wide), columns) for wide, columns in sorted(filled.items())]
 
 
 def align_schema(packed: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@
       -> complete records of sound units -> first per key -> minus stored keys -> append, report
 
 Every file is read once. Everything after that works from the staged records, so the rows that are
-stored and the report on them cannot disagree.
+stored and the report on them cannot disagree. The new rows are chosen on their keys alone; the cells
+are shuffled once, into the layout of the files, and not at all if nothing is new.
 """
 
 import logging
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 from platterwatch.operators.conform import typed_records
 from platterwatch.operators.dedup import first_wins
 from platterwatch.operators.ordering import with_running_total
-from platterwatch.operators.packing import PACKED_COLUMNS
+from platterwatch.operators.packing import is_wide
 from platterwatch.operators.validation import BAD_HEADER, SOUND
+from platterwatch.schema import KEY
 from platterwatch.sinks.jdbc import DatabaseTable
+from platterwatch.sinks.layout import arrange_chosen
 from platterwatch.sinks.store import REPORT_COUNTS, Run, Store
 from platterwatch.sources.archives import list_units
 from platterwatch.sources.blocks import ORIGIN
@@ -84,7 +87,7 @@ def load(
             units = not_reported(units, run.generation.reports().where(F.col("status") == LOADED))
         for installment in in_installments(units, listing, count=installments):
             if halted_at or rows_left <= 0:
-                run.append_packed(None, _unread(installment))
+                run.append_reported([], _unread(installment))
                 continue
             with Workspace(store.spark, "installment") as staging:
                 delivery = read_typed(installment, staging)
@@ -150,14 +153,14 @@ def commit(
     Units after ``last_unit_id``, or after the one that brings the new rows to ``row_limit``, are not loaded.
     """
     candidates = delivery.records.where(_up_to(last_unit_id) & F.col("is_complete"))
-    new_rows = run.new_rows(candidates, *LOAD_ORDER).selectExpr("unit_id", *PACKED_COLUMNS)
+    new_rows = run.new_rows(candidates.select(*KEY, *LOAD_ORDER, is_wide()), *LOAD_ORDER)
     new_rows, totals = workspace.stage_and_measure(new_rows, "new", rows=F.count("*"))
     if (inserted := totals["rows"]) >= row_limit:
         so_far = with_running_total(new_rows.groupBy("unit_id").count(), "rows", F.col("count"), ["unit_id"])
         last_unit_id, _, inserted = so_far.where(F.col("rows") >= row_limit).orderBy("unit_id").first()
         new_rows = new_rows.where(_up_to(last_unit_id))
     report = _account(delivery.units.withColumn("reached", _up_to(last_unit_id)), new_rows)
-    run.append_packed(new_rows if inserted else None, report)
+    run.append_reported(arrange_chosen(candidates.where(_up_to(last_unit_id)), new_rows) if inserted else [], report)
     log.info("Run %s stored %d rows", run.run_id, inserted)
     if delivery.rejected_units:
         log.warning("Run %s rejected %d files or members; see load_report", run.run_id, delivery.rejected_units)

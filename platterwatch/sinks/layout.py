@@ -6,15 +6,15 @@ month, each file holds a short run of days in key order, so readers can skip fil
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import calendar_day, month_number
-from platterwatch.operators.packing import MAX_NARROW_CELLS, unpack
+from platterwatch.operators.packing import PACKED_COLUMNS, is_wide, unpack
 from platterwatch.schema import COLUMNS, KEY
 
 # Small loads are cut only as far as keeps the cores busy; large ones into files of about 100 MB.
@@ -25,45 +25,60 @@ _NO_DAY = -(2**31)
 _SPANS = pa.schema(dict.fromkeys(["day_no", "day_start", "day_size"], pa.int64()))
 
 
-def arrange_packed(packed: DataFrame) -> list[DataFrame]:
-    """Arrange staged, packed rows as a narrow and a wide part, each widened after its shuffle to the columns it fills.
+def arrange_for_files(rows: DataFrame) -> DataFrame:
+    """Staged rows with their ``month``, sorted, in equal tasks that each cover consecutive days."""
+    day_sizes = dict(rows.groupBy(_day_no()).count().collect())
+    return _dealt_out(rows, day_sizes, KEY).drop("task_no").sortWithinPartitions("month", *KEY)
 
-    One pass finds both the sizes of the days and the filled columns.
+
+def arrange_chosen(packed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
+    """Arrange those staged, packed rows that ``chosen`` names, by key, ``wide`` and what else tells them apart.
+
+    The names go through the same shuffle as the rows and meet them in the sort that the files need anyway, so the
+    cells are shuffled only once. The result is a narrow and a wide part, each widened to the columns it may fill.
     """
-    is_wide = F.size("smart_nos") > MAX_NARROW_CELLS
     layouts = packed.groupBy("date", "smart_nos").agg(F.count("*").alias("size"))
     # Column 0 stands for the row itself, and is the only one that is counted by day.
-    cells = layouts.select(
-        is_wide.alias("wide"), _day_no(), "size", F.explode(F.array_prepend("smart_nos", 0)).alias("no")
-    )
+    numbers = F.array_prepend("smart_nos", 0)
+    cells = layouts.select(is_wide(), _day_no(), "size", F.explode(numbers).alias("no"))
     totals = cells.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size")
-    days, filled = defaultdict(dict), defaultdict(set)
+    day_sizes, filled = defaultdict(dict), defaultdict(set)
     for wide, number, day_no, size in totals.collect():
         if number:
             filled[wide].add(COLUMNS[number - 1])
         else:
-            days[wide][day_no] = size
-    return [unpack(arrange_for_files(packed.where(is_wide == wide), days[wide]), filled[wide]) for wide in days]
+            day_sizes[wide][day_no] = size
+
+    apart = [name for name in chosen.columns if name not in (*KEY, "wide")]
+    together = Window.partitionBy("month", *KEY, *apart, "task_no")
+
+    def part(wide: bool) -> DataFrame:
+        both = packed.select("*", is_wide()).unionByName(chosen, allowMissingColumns=True).where(F.col("wide") == wide)
+        met = _dealt_out(both, day_sizes[wide], chosen.columns).withColumn("met", F.count("*").over(together) > 1)
+        rows = met.where("met AND smart_nos IS NOT NULL").select(*PACKED_COLUMNS, "month")
+        return unpack(rows.sortWithinPartitions("month", *KEY), filled[wide])
+
+    return list(map(part, day_sizes))
 
 
-def arrange_for_files(rows: DataFrame, day_sizes: Mapping[int, int] | None = None) -> DataFrame:
-    """Staged rows with their ``month``, sorted, in equal tasks that each cover consecutive days.
+def _dealt_out(rows: DataFrame, day_sizes: Mapping[int, int], by: Sequence[str]) -> DataFrame:
+    """The rows of the given days with their ``month``, partitioned by ``task_no``.
 
-    The days are laid end to end, each as long as it has rows, and a row's hash places it within its
+    The days are laid end to end, each as long as it has rows, and a hash of some columns places a row within its
     day, so a busy day spans many tasks. Range partitioning would do the same but read every column twice.
     """
     spark = rows.sparkSession
     # At most one row per calendar day, so this is safe to collect and to broadcast.
-    days = dict(sorted(day_sizes.items() if day_sizes else rows.groupBy(_day_no()).count().collect()))
+    days = dict(sorted(day_sizes.items()))
     *starts, total = accumulate(days.values(), initial=0)
     spans = pa.table([list(days), starts, list(days.values())], schema=_SPANS)
 
     task_rows = min(max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
-    task_no = F.expr(f"int((day_start + pmod(xxhash64({', '.join(KEY)}), day_size)) div {task_rows})")
+    task_no = F.expr(f"int((day_start + pmod(xxhash64({', '.join(by)}), day_size)) div {task_rows})")
     placed = rows.select("*", _day_no()).join(F.broadcast(spark.createDataFrame(spans)), "day_no")
-    tasks = placed.repartitionById(max(math.ceil(total / task_rows), 1), task_no)
+    tasks = placed.withColumn("task_no", task_no).repartitionById(max(math.ceil(total / task_rows), 1), "task_no")
     month = month_number(F.date_from_unix_date(F.nullif("day_no", F.lit(_NO_DAY)).cast("int")))
-    return tasks.withColumn("month", month).drop(*_SPANS.names).sortWithinPartitions("month", *KEY)
+    return tasks.withColumn("month", month).drop(*_SPANS.names)
 
 
 def _day_no() -> Column:

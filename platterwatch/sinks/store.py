@@ -35,11 +35,10 @@ from pyspark.sql.types import StructType
 
 from platterwatch import files
 from platterwatch.operators.dedup import first_new_rows, first_wins
-from platterwatch.operators.packing import PACKED_COLUMNS
 from platterwatch.schema import COLUMNS, DRIVE_STATS, KEY, accepted_version, subschema
 from platterwatch.sinks import catalog
 from platterwatch.sinks.claims import Claim, sole_writer
-from platterwatch.sinks.layout import arrange_for_files, arrange_packed
+from platterwatch.sinks.layout import arrange_for_files
 from platterwatch.sources.sparse import read_by_width, read_packed, without_empty_columns
 from platterwatch.workspace import Workspace
 
@@ -173,8 +172,8 @@ class Run:
         """
         self._commit([arrange_for_files(rows.to(subschema(rows.columns)))])
 
-    def append_packed(self, packed: DataFrame | None, units: DataFrame) -> None:
-        """The same for packed rows, if there are any, together with an account of their units for ``load_report``."""
+    def append_reported(self, arranged: Sequence[DataFrame], units: DataFrame) -> None:
+        """The same for any rows already arranged for files, with an account of their units for ``load_report``."""
         stamps = {
             "run_id": F.lit(self.run_id),
             "schema_version": F.lit(self.schema_version),
@@ -182,7 +181,7 @@ class Run:
             "finished_at": F.current_timestamp(),
         }
         report = units.withColumns(stamps).to(StructType.fromDDL(_REPORT_SCHEMA))
-        self._commit([] if packed is None else arrange_packed(packed.selectExpr(*PACKED_COLUMNS)), report)
+        self._commit(arranged, report)
 
     def report(self) -> DataFrame:
         """This run's rows of ``load_report``."""

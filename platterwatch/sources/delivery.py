@@ -17,6 +17,9 @@ from platterwatch.workspace import Workspace
 # Together these sort records in load order.
 LOAD_ORDER = ["unit_id", "block_at", "record_no"]
 
+# Up to this many rejected units are left out by a filter, which unlike a join costs each reader nothing.
+MAX_LISTED_UNITS = 1000
+
 _FAULTS = ["read_error", "is_malformed", "bad_name"]
 
 
@@ -70,8 +73,7 @@ def read_delivery(
     max_blocks = sizes["units"] + 2 * total_bytes // BLOCK_BYTES
     rejected_size, blocks_size = (Size(rows, rows * found["row_bytes"]) for rows in (found["rejected"], max_blocks))
     records, rejected = staged.where("record_no IS NOT NULL").drop(*_FAULTS), units.where(is_rejected).select("unit_id")
-    sound = join_hot(records, rejected, rejected_size, ["unit_id"], ["block_at"], "left_anti")
-    return Delivery(units, sound, found["rejected"], blocks_size)
+    return Delivery(units, _without_units(records, rejected, rejected_size), found["rejected"], blocks_size)
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
@@ -92,6 +94,12 @@ def split_records(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _without_units(records: DataFrame, units: DataFrame, size: Size) -> DataFrame:
+    if size.rows > MAX_LISTED_UNITS:
+        return join_hot(records, units, size, ["unit_id"], ["block_at"], "left_anti")
+    return records.where(~F.col("unit_id").isin([row.unit_id for row in units.collect()])) if size.rows else records
+
+
 def _verdicts(units: DataFrame, staged: DataFrame, unit_sums: dict[str, Column]) -> DataFrame:
     sums = {"records": F.expr("int(record_no IS NOT NULL)"), **unit_sums}
     # Grouping by the fault texts first keeps the pass over all records a hash aggregation.

@@ -16,9 +16,10 @@ from platterwatch.jobs import all_jobs
 from platterwatch.operators import dedup, joins
 from platterwatch.operators.auc import area_under_roc
 from platterwatch.operators.ordering import with_running_total
+from platterwatch.operators.packing import pack
 from platterwatch.operators.validation import check_units, sound_records
 from platterwatch.reliability.queries import failure_rates, failures
-from platterwatch.schema import KEY
+from platterwatch.schema import KEY, LEADING_COLUMNS, subschema
 from platterwatch.session import setting
 from platterwatch.sinks import layout
 from platterwatch.sources.tables import drive_stats, incoming_stats
@@ -134,6 +135,16 @@ def test_a_busy_day_is_written_by_many_tasks(spark, monkeypatch):
     assert_same_rows(arranged.groupBy("month").count(), [(0, 1000), (202401, 1000), (202402, 8000)])
 
 
+def test_a_load_shuffles_and_sorts_its_cells_once_even_if_most_rows_repeat_one_key(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id", "'d' AS date", "'M' AS model", "string(least(id, 4000)) AS serial_number"
+    )
+    packed = pack(rows.to(subschema(LEADING_COLUMNS).add("id", "long")))
+    [arranged] = layout.arrange_chosen(packed, rows.where("id <= 4000").withColumn("wide", F.lit(False)))
+    assert re.findall(r"\b(Sort|Exchange)\b", plan_of(arranged)) == ["Sort", "Exchange"]
+    assert arranged.count() == 4001 and largest_share(arranged) < 1.5 / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_running_totals_are_exact_without_one_task_holding_a_group(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 10 = 0, 'small', 'large') AS size", "id % 7 AS value")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

@@ -13,8 +13,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platterwatch import files
+from platterwatch.operators import joins
 from platterwatch.schema import DRIVE_STATS, LEADING_COLUMNS, SMART_COLUMNS
-from platterwatch.sources import archives, blocks, sparse
+from platterwatch.sources import archives, blocks, delivery, sparse
 from platterwatch.sources.discovery import find_sources, path_order
 from platterwatch.sources.scans import scan_text
 from platterwatch.sources.tree import restore_files
@@ -114,6 +115,15 @@ def test_a_stray_quote_in_a_large_file_costs_no_memory(tmp_path, monkeypatch, fi
     assert texts == [None] and peak < 1 << 20
 
 
+def test_rejected_units_too_many_to_list_or_broadcast_are_left_out_too(workspace, tmp_path, monkeypatch, tiny_pieces):
+    monkeypatch.setattr(delivery, "MAX_LISTED_UNITS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    records, _ = scan(
+        workspace, tmp_path, {"ragged.csv": "date\n" + "x\n" * 50 + "x,y", "fine.csv": "date\n" + "y\n" * 50}
+    )
+    assert_same_rows(records, [("in/fine.csv", 0, number, ["y"]) for number in range(1, 51)])
+
+
 def test_no_damage_to_an_archive_stops_the_scan_or_alters_a_record(workspace, tmp_path):
     contents = {}
     for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
