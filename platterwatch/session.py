@@ -12,11 +12,6 @@ DEFAULTS = {
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state has an entry per drive day, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load compiles more than the default 100 classes, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column triples the time it takes to build a plan.
