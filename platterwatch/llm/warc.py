@@ -15,7 +15,7 @@ import json
 import posixpath
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, chain, groupby
@@ -74,12 +74,18 @@ def write_pages(
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"),
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
+    )
     digested = spread(rows).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     copies = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     latest = copies.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
     with Workspace(spark, "originals") as workspace:
-        shared = latest.where("copies > 1").selectExpr("digest", "original.page_id AS original_id", "original.url AS original_url")
+        shared = latest.where("copies > 1").selectExpr(
+            "digest", "original.page_id AS original_id", "original.url AS original_url"
+        )
         joined = digested.join(stage(workspace, shared, "originals").lookup(), "digest", "left")
         original = F.struct(F.col("original_id").alias("page_id"), F.col("original_url").alias("url"))
         revisits = F.col("original_id").isNotNull() & ~F.col("original_id").eqNullSafe(F.col("page_id"))
@@ -100,19 +106,23 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     workspace = Workspace(spark, "archives")
     sources = stage(workspace, archives.select("path").dropna().distinct(), "sources")
     dealt = sources.rows.repartitionByRange(task_count(spark, sources.count, 1), "path")
-    done = dealt.mapInArrow(partial(_normalise, files.qualify(spark, folder)), "source string, path string, n_records long")
+    done = dealt.mapInArrow(
+        partial(_normalise, files.qualify(spark, folder)), "source string, path string, n_records long"
+    )
     return stage(workspace, done, "normalised").rows
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """The sidecars of normalised archives: ``path``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url``."""
+    """Normalised archives' sidecars: ``path``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url``."""
     return spread(archives.select("path").dropna()).mapInArrow(_read_sidecars, from_arrow_schema(_INDEX))
 
 
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records of some rows of an index, adding the columns that ``warc_records.parse_record`` describes."""
     located = index.select(*_INDEX.names).dropna(subset=["path", "offset", "length"])
-    runs = located.repartition("path", F.floor(F.col("offset") / RUN_BYTES))
+    # Rows of an index are tiny beside their records, so the number of tasks must not be left to their size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = located.repartition(tasks, "path", F.floor(F.col("offset") / RUN_BYTES))
     return runs.sortWithinPartitions("path", "offset").mapInArrow(_fetch, from_arrow_schema(_RECORDS))
 
 
@@ -141,15 +151,15 @@ def _write(folder: str, date: str, archive_bytes: int, batches: Iterator[pa.Reco
     records = (warc_records.page_record(**page, date=date) for page in pages)
     for first in records:
         archive, content = _Draft(folder), hashlib.sha1()
-        archive.write_member(_up_to(archive_bytes, chain([first], records), content), zlib.Z_BEST_SPEED)
+        archive.write_member(_up_to(archive_bytes, chain([first], records), content.update), zlib.Z_BEST_SPEED)
         archive.publish(name := f"pages-{content.hexdigest()}.warc.gz")
         yield pa.record_batch({"path": [f"{folder}/{name}"]})
 
 
-def _up_to(size: int, records: Iterator[bytes], content: "hashlib._Hash") -> Iterator[bytes]:
-    """Records until they add up to a size, each also fed to a hash."""
+def _up_to(size: int, records: Iterator[bytes], note: Callable[[bytes], None]) -> Iterator[bytes]:
+    """Records until they add up to a size, each of which is also noted."""
     for record in records:
-        content.update(record)
+        note(record)
         yield record
         if (size := size - len(record)) <= 0:
             return

@@ -30,16 +30,24 @@ def paths(spark, *names):
 
 def test_every_record_becomes_a_member_that_the_sidecar_locates(spark, tmp_path):
     whole = b"".join(RECORDS)
-    forms = {"a/x.warc.gz": gzip.compress(whole), "b/x.warc.gz": gzip.compress(whole[:99]) + gzip.compress(whole[99:]), "x.warc": whole}
+    forms = {
+        "a/x.warc.gz": gzip.compress(whole),
+        "b/x.warc.gz": gzip.compress(whole[:99]) + gzip.compress(whole[99:]),
+        "x.warc": whole,
+    }
     write_files(tmp_path, forms | {"empty.warc.gz": b""})
     sources = paths(spark, None, tmp_path / "x.warc", *(tmp_path / name for name in [*forms, "empty.warc.gz"]))
     done = warc.normalise(sources, tmp_path / "out [1]")
     assert sorted(row.n_records for row in done.collect()) == [0, 3, 3, 3]
     for row in done.where("n_records > 0").collect():
-        content, index = Path(row.path).read_bytes(), map(json.loads, Path(row.path + warc.INDEX_SUFFIX).read_text().splitlines())
+        content, index = Path(row.path).read_bytes(), map(
+            json.loads, Path(row.path + warc.INDEX_SUFFIX).read_text().splitlines()
+        )
         assert [gzip.decompress(content[entry["offset"] :][: entry["length"]]) for entry in index] == RECORDS
         assert gzip.decompress(content) == whole
-    fetched = warc.read_records(warc.read_index(done).where("length < 200")).select("payload", F.col("fields")["x-note"])
+    fetched = warc.read_records(warc.read_index(done).where("length < 200")).select(
+        "payload", F.col("fields")["x-note"]
+    )
     assert_same_rows(fetched, [(b"", "one two"), (b"\xff\r\n\r\nWARC/1.0\r\n", None)] * 3)
 
 
