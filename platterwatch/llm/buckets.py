@@ -66,10 +66,11 @@ def tiles(workspace: Workspace, members: DataFrame, weight: Column, block_weight
         F.ceil(F.max("weight") / block_weight).alias("inner"),
     )
     placed = members.join(stage(workspace, layout.where("outer > 0"), "layout").lookup(), "bucket")
-    inside, outer, inner, draw = F.col("component") == F.col("largest"), F.col("outer"), F.col("inner"), F.xxhash64("node")
+    inside, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
+    outer, inner = F.col("outer"), F.col("inner")
     copies = placed.select(
         *members.columns,
         F.when(inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
-    return copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).drop("partner")
+    return copies.selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")

@@ -27,8 +27,9 @@ class Classifier:
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """A row of ``doc_id``, ``score`` (the probability of label 1) and ``predicted`` for every row.
 
-        Only the text counts, all of it, and a null text scores as an empty one. Null and repeated ids pass
-        through. A score equal to the threshold predicts 1.
+        Only the text counts, all of it however long, and a null text scores as an empty one. Null ids and repeated
+        rows pass through, other columns are ignored, and an empty table gives an empty result. A score equal to
+        the threshold predicts 1.
         """
         scored = spread(texts_of(docs)).select("doc_id", self._scorer()("text").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -79,7 +80,6 @@ def fit(
     draws = first["draw"].to_numpy()[np.cumsum(first["bytes"].to_numpy()) <= max_bytes]
     drawn = eligible.where(F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False))
     sample = drawn.toArrow().sort_by("draw").combine_chunks()
-    batches = [
-        (bags_of(batch["text"]), batch["label"].to_numpy()) for batch in sample.to_batches(descent.batch_rows) if len(batch)
-    ]
+    minibatches = filter(len, sample.to_batches(descent.batch_rows))
+    batches = [(bags_of(batch["text"]), batch["label"].to_numpy()) for batch in minibatches]
     return Classifier(bags_of, train(batches, feature_count, descent))

@@ -44,14 +44,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, min
     without case and punctuation; a tile gives its length and its starts, in such words from 0. A pair
     exactly at the threshold counts. Texts of any length are read whole. Null and empty texts, and items
     shorter than ``min_match`` words, match nothing. Repeated rows on either side count once, ids may be null,
-    and if either table is empty so is the result.
+    other columns are ignored, and if either table is empty so is the result.
     """
     if not 0 < coverage <= 1 or min_match < 1:
         raise ValueError("The coverage must lie above 0 and at most at 1, and a match needs a word.")
     spark, texts = docs.sparkSession, spread(keyed_texts(docs))
     with Workspace(spark, "seeds") as workspace:
         distinct = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-        split = distinct.mapInArrow(partial(_split_items, min_match), "item_id long, words array<long>, seeds array<long>")
+        split = distinct.mapInArrow(
+            partial(_split_items, min_match), "item_id long, words array<long>, seeds array<long>"
+        )
         items = stage(workspace, split.withColumn("item", F.monotonically_increasing_id()), "items")
         seeds = _item_seeds(workspace, items, coverage, min_match)
 
@@ -63,7 +65,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, min
         shelf = F.pmod(F.xxhash64("item"), F.lit(math.ceil((items.size + 1) / SHELF_BYTES)))
         shelved = promising.groupBy(*KEY, shelf).agg(F.collect_list(F.struct("item_id", "words")).alias("items"))
         lengths = F.transform("items.words", lambda words: F.size(words)).alias("lengths")
-        flat = shelved.select(*KEY, F.col("items.item_id").alias("item_ids"), lengths, F.flatten("items.words").alias("words"))
+        flat = shelved.select(
+            *KEY, F.col("items.item_id").alias("item_ids"), lengths, F.flatten("items.words").alias("words")
+        )
         side = stage(workspace, flat, "candidates").lookup()
         seed_filter.unpersist()
 
@@ -81,7 +85,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0
     """
     leaks = find_leaks(docs, benchmark, coverage, min_match).rows
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
-    by_document = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), best.alias("best")).select(*KEY, "n_items", "best.*")
+    counted = leaks.groupBy(*KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
+    by_document = counted.select(*KEY, "n_items", "best.*")
     side = stage(Workspace(docs.sparkSession, "leaks"), by_document, "contaminated").lookup()
     return docs.join(side, is_about(side, docs), "left").select(
         docs["doc_id"],
@@ -114,13 +119,15 @@ def _item_seeds(workspace: Workspace, items: Table, coverage: float, min_match:
     credits = covered.agg(F.count_distinct("word").alias("credit")).where(F.col("credit") / F.col("n_words") < coverage)
     credited = marked.join(stage(workspace, credits.drop("n_words"), "credits").lookup(), "item", "left")
     joined = credited.where("common IS NULL OR credit IS NULL").fillna({"credit": 0})
-    return stage(workspace, joined.groupBy("seed", "item", "n_words", "credit").agg(F.count("*").alias("places")), "seeds")
+    return stage(
+        workspace, joined.groupBy("seed", "item", "n_words", "credit").agg(F.count("*").alias("places")), "seeds"
+    )
 
 
 def _seed_filter(seeds: Table) -> np.ndarray:
     """A Bloom filter of the seeds, of at most ``MAX_FILTER_WORDS`` 64-bit words. A seed sets two bits of one."""
     size = min(2 << seeds.count.bit_length(), MAX_FILTER_WORDS)
-    bits = F.expr("bit_or(shiftleft(1L, int(shiftrightunsigned(seed, 58))) | shiftleft(1L, int(shiftright(seed, 52) & 63)))")
+    bits = F.expr("bit_or(1L << int(seed >> 58 & 63) | 1L << int(seed >> 52 & 63))")
     filled = seeds.rows.groupBy(F.col("seed").bitwiseAND(size - 1).alias("word")).agg(bits.alias("bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()

@@ -58,6 +58,7 @@ def compare_documents(docs: DataFrame, revision: str, other_id: str, carried: Se
     a struct of the ``carried`` columns. Texts are hashed once, and only fingerprints are shuffled. Null texts
     are empty. ``near_other`` is null if the other id is null or unknown; of several texts with that id, the one
     with the smallest fingerprint counts. Repeated rows get the same result, and an empty table an empty one.
+    Columns that are not named are ignored.
     """
     workspace = Workspace(docs.sparkSession, "fingerprints")
     hashed = docs.select(

@@ -32,7 +32,7 @@ _SCORES = "doc_id long, training boolean, n_tokens long, n_known long, unigram_s
 
 
 class Scored(NamedTuple):
-    """The scores, the size of the training text, and the weights by context length, frequency class and n-gram length."""
+    """The scores, the training text's size, and the weights by context length, frequency class and n-gram length."""
 
     rows: DataFrame
     totals: Totals
@@ -47,10 +47,13 @@ def score_texts(docs: DataFrame, training: Column) -> Scored:
     probability of the whole text) and ``unigram_score`` (the same under add-one unigrams, to compare with).
     All unseen words share one probability. A null or empty text is just an end, and a null ``training`` is
     false. Repeated rows count as often as they occur, and null ids pass through. Without training rows every
-    score is 0. N-grams are told apart by 63-bit hashes.
+    score is 0, and an empty table gives an empty result. Other columns are ignored, and no text is cut.
+    N-grams are told apart by 63-bit hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training.eqNullSafe(True).alias("training"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"), whole_text().alias("text"), training.eqNullSafe(True).alias("training")
+    )
     with Workspace(spark, "ngrams") as workspace:
         corpus = count_ngrams(workspace, spread(texts), ORDER)
         by_block = corpus.map_blocks(partial(_held_out_cells, corpus.totals), _CELLS)

@@ -122,7 +122,9 @@ def count_ngrams(workspace: Workspace, texts: DataFrame, order: int) -> CountedC
         answered = requests.groupBy("shard").applyInArrow(_answer, _ANSWERS).withColumn("length", F.lit(length))
         answers[length] = stage(workspace, answered, "counts", n_distinct=F.sum("n_distinct"))
     totals = Totals(documents, tokens, answers[1].measures["n_distinct"] or 0)
-    return CountedCorpus(blocks.rows, reduce(DataFrame.union, (table.rows for table in answers.values())), order, totals)
+    return CountedCorpus(
+        blocks.rows, reduce(DataFrame.union, (table.rows for table in answers.values())), order, totals
+    )
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,9 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = np.insert(words.ids, offsets_of(words.lengths)[1:], len(words.vocabulary)).astype("<i4")
         # The ids' high bytes are mostly zero, and compress best when they lie together.
         planes = ids.view(np.uint8).reshape(-1, 4).T.tobytes()
-        listed = {"doc_ids": batch["doc_id"], "training": batch["training"], "lengths": words.lengths.astype(np.int64) + 1}
+        listed = {
+            "doc_ids": batch["doc_id"], "training": batch["training"], "lengths": words.lengths.astype(np.int64) + 1
+        }
         yield pa.record_batch(
             {
                 **{name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in listed.items()},
@@ -145,14 +149,18 @@ def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         for row in range(len(batch)):
             block = Block.read(batch, row)
-            marked = np.sort(block.keys(length).view(np.uint64) << np.uint64(1) | np.repeat(block.training, block.lengths))
+            marked = np.sort(
+                block.keys(length).view(np.uint64) << np.uint64(1) | np.repeat(block.training, block.lengths)
+            )
             keys = (marked >> np.uint64(1)).view(np.int64)
             firsts = np.flatnonzero(np.diff(keys, prepend=-1))
             keys, counts = keys[firsts], np.add.reduceat(marked.view(np.int64) & 1, firsts)
             shard, sizes = np.unique((keys >> 32) * shards >> 31, return_counts=True)
             bounds = offsets_of(sizes)
             sender = pa.repeat(batch["block"][row], len(shard))
-            yield pa.record_batch({"shard": shard, "block": sender, "keys": _cut(keys, bounds), **_pack(counts, bounds)})
+            yield pa.record_batch(
+                {"shard": shard, "block": sender, "keys": _cut(keys, bounds), **_pack(counts, bounds)}
+            )
 
 
 def _answer(requests: pa.Table) -> pa.Table:

@@ -52,7 +52,12 @@ class Bags:
     """
 
     def __init__(
-        self, texts: np.ndarray, terms: np.ndarray, owners: np.ndarray, features: np.ndarray, weights: np.ndarray | float
+        self,
+        texts: np.ndarray,
+        terms: np.ndarray,
+        owners: np.ndarray,
+        features: np.ndarray,
+        weights: np.ndarray | float,
     ):
         self.texts, self.terms, self.owners, self.features = (
             indexes.astype(np.int32, copy=False) for indexes in (texts, terms, owners, features)

@@ -25,7 +25,9 @@ class Tokens:
 
     def __init__(self, hashes: np.ndarray):
         self.hashes = hashes
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)))])
+        self._sums = np.concatenate(
+            [np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(len(hashes), GOLDEN)))]
+        )
         self._shifts = np.cumprod(np.full(len(hashes), _INVERSE))
 
     def windows(self, width: int, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

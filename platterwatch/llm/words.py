@@ -15,7 +15,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Slice batches so that a slice holds about ``size`` bytes of a column. A row is never cut."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = "ba ke li mo nu ra se ti vo wa dé fü go hi ja".split()
 # Names that the operators use for columns of their own, and two that need quoting.
-CLASHING = "node root text_key line line_nos score label first stays copies item_id coverage tiles n_items a.b c`d".split()
+CLASHING = "node root text_key line line_nos score label first stays copies item_id coverage n_items a.b c`d".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:

@@ -24,7 +24,8 @@ def test_unseen_misspellings_and_an_insult_in_a_long_text_are_toxic(spark, rng):
     texts = [f"{prose(rng, rng.randint(5, 400))} {rng.choice(INSULTS) if n % 4 == 0 else ''}" for n in range(240)]
     model = fit_toxicity(documents(spark, *texts), labels(spark, *((n, int(n % 4 == 0)) for n in range(240))))
     unseen = ["you grumbelworth", "SNORKPUDING!", "dribbblefax", f"{prose(rng, 3000)} dribblefax", prose(rng, 3000), ""]
-    assert [row.predicted for row in model.score(documents(spark, *unseen)).orderBy("doc_id").collect()] == [1, 1, 1, 1, 0, 0]
+    scored = model.score(documents(spark, *unseen)).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [1, 1, 1, 1, 0, 0]
 
 
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
@@ -45,7 +46,9 @@ def test_without_labels_every_score_is_a_half_and_nothing_is_dropped(spark):
 
 
 def test_the_sample_keeps_its_bounds_and_does_not_depend_on_partitioning(spark, rng):
-    docs, known = documents(spark, *(prose(rng, 10) for _ in range(200))), labels(spark, *((n, n % 2) for n in range(200)))
+    docs, known = documents(spark, *(prose(rng, 10) for _ in range(200))), labels(
+        spark, *((n, n % 2) for n in range(200))
+    )
 
     def sample(rows, max_rows, max_bytes):
         seen = []

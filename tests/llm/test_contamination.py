@@ -57,10 +57,16 @@ def test_leaks_are_those_of_tiling_every_pair(spark, rng, monkeypatch, request,
 
 def test_reordered_and_restyled_items_are_caught_but_a_repeated_fragment_is_not(spark, rng):
     item = words(rng, 20)
-    texts = [item[15:] + ["and"] + item[5:15] + item[:5], [f"“{word.upper()}” -" for word in item], item[:10], item[:9] * 5]
-    flags = flag_contaminated(documents(spark, *map(" ".join, texts)), benchmark(spark, (4, " ".join(item)), (3, " ".join(item))))
+    texts = [
+        item[15:] + ["and"] + item[5:15] + item[:5], [f"“{word.upper()}” -" for word in item], item[:10], item[:9] * 5
+    ]
+    flags = flag_contaminated(
+        documents(spark, *map(" ".join, texts)), benchmark(spark, (4, " ".join(item)), (3, " ".join(item)))
+    )
     assert_same_rows(
-        flags.drop("tiles"), [(0, True, 2, 3, 1.0), (1, True, 2, 3, 1.0), (2, True, 2, 3, 0.5), (3, False, 0, None, 0.0)]
+        flags.drop("tiles"), [
+            (0, True, 2, 3, 1.0), (1, True, 2, 3, 1.0), (2, True, 2, 3, 0.5), (3, False, 0, None, 0.0)
+        ]
     )
 
 

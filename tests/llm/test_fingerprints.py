@@ -49,7 +49,9 @@ def test_odd_rows_are_compared_with_their_revision_and_the_document_they_name(sp
     docs = documents(spark, *odd_rows()).withColumns({"revision": F.concat("text", F.lit("!")), "other": named})
     rows = compare_documents(docs, "revision", "other", carried=["score"]).collect()
     by_id = {row.doc_id: row for row in rows}
-    assert len(rows) == len(odd_rows()) and all(0 <= row.near_revision <= 1 and row.carried.score == "extra" for row in rows)
+    assert len(rows) == len(odd_rows()) and all(
+        0 <= row.near_revision <= 1 and row.carried.score == "extra" for row in rows
+    )
     assert by_id[900][:5] == (900, "3::", "3::", 1.0, 1.0)
     assert by_id[904].fingerprint == fingerprint_of(odd_rows()[4][1].encode()) and by_id[904].near_revision > 0.9
     assert (by_id[904].near_other, by_id[905].near_other, by_id[None].near_other) == (0, None, None)

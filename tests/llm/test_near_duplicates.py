@@ -35,7 +35,9 @@ def test_the_sketch_of_a_union_is_the_merged_sketches(hashes):
     assert (setsketch.merge(one, other) == both).all() and one.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("one", "other", "similarity"), [(slice(350), slice(50, 400), 0.75), (slice(200), slice(80, 400), 0.3)])
+@pytest.mark.parametrize(
+    ("one", "other", "similarity"), [(slice(350), slice(50, 400), 0.75), (slice(200), slice(80, 400), 0.3)]
+)
 def test_the_joint_estimate_is_close_and_rules_out_only_unlike_sets(hashes, one, other, similarity):
     sizes = (np.full(len(hashes), len(hashes[0, part])) for part in (one, other))
     estimates, evidence = setsketch.joint_estimate(sketches(*hashes[:, one]), sketches(*hashes[:, other]), *sizes, 0.75)
@@ -65,7 +67,12 @@ def test_groups_around_the_threshold_are_those_of_comparing_all_pairs(spark, rng
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark, rng):
     long_text, shared = odd_rows()[4][1], prose(rng, 50)
-    copies = [(None, shared), (None, shared.upper().replace("É", "é").replace("Ü", "ü")), (8, shared), (999, edited(rng, long_text, 9))]
+    copies = [
+        (None, shared),
+        (None, shared.upper().replace("É", "é").replace("Ü", "ü")),
+        (8, shared),
+        (999, edited(rng, long_text, 9)),
+    ]
     docs = documents(spark, *odd_rows(), *copies)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -7,7 +7,9 @@ from tests.support import assert_same_rows
 
 
 def data_folder(spark, folder, rows, labels, items):
-    documents(spark, *rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    documents(spark, *rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(
+        f"{folder}/documents.parquet"
+    )
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -27,7 +29,9 @@ def test_each_stage_takes_effect_and_clean_and_odd_rows_come_through(spark, tmp_
     labels = [(number, int(number >= 60)) for number in range(80)]
     folder = data_folder(spark, tmp_path, [*clean, *toxic, *planted, *odd_rows()], labels, [(0, item)])
     results, stage = {}, corpus_pipeline.stage
-    monkeypatch.setattr(corpus_pipeline, "stage", lambda *arguments: results.setdefault(arguments[2], stage(*arguments)))
+    monkeypatch.setattr(
+        corpus_pipeline, "stage", lambda *arguments: results.setdefault(arguments[2], stage(*arguments))
+    )
 
     tokens = corpus_pipeline.run(spark, folder)
     decoded = tokens.select("doc_id", Vocabulary.load().decode("token_ids"))
