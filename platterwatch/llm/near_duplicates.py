@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ SURE_EVIDENCE = 12.5
 TILE_SHINGLES = 200_000
 _LEAST_WEIGHT = 1000
 _PAIRS_AT_ONCE = 4096
+_PAIRS = "a long, b long"
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -114,35 +116,36 @@ def _linked_sets(workspace: Workspace, texts: DataFrame, nodes: Table, similarit
     described = nodes.rows.join(candidates.lookup(), "node").select("node", "first.*", "n_shingles", "registers")
     wanted = stage(workspace, described, "wanted")
     side = wanted.lookup()
-    found = texts.join(side, [texts[name].eqNullSafe(side[name]) for name in KEY]).select("node", "registers", "text")
-    schema = "node long, registers binary, n_shingles long, shingles array<long>"
-    sets = stage(workspace, found.dropDuplicates(["node"]).mapInArrow(partial(_shingle, width), schema), "sets")
+    found = texts.join(side, [texts[name].eqNullSafe(side[name]) for name in KEY])
+    found = found.select("node", "n_shingles", "registers", "text").dropDuplicates(["node"])
+    sets = stage(workspace, found.mapInArrow(_pack, "node long, n_shingles long, registers binary, packed binary"), "sets")
 
     components = Components(workspace)
     sketched = buckets.with_both(buckets.leader_pairs(members), wanted, "n_shingles", "registers")
-    likely = sketched.mapInArrow(partial(_likely_pairs, similarity), "a long, b long")
-    links = buckets.with_both(likely, sets, "shingles").mapInArrow(partial(_similar_pairs, similarity), "a long, b long")
+    likely = sketched.mapInArrow(partial(_likely_pairs, similarity), _PAIRS)
+    links = buckets.with_both(likely, sets, "packed").mapInArrow(partial(_similar_pairs, similarity, width), _PAIRS)
     components.add(stage(workspace, links, "links"))
 
     rest = buckets.unsettled(workspace, members, components)
     if rest.count:
-        hopeful = _hopeful_sets(workspace, rest, sets, similarity)
+        hopeful = _hopeful_sets(workspace, rest, sets, similarity, width)
         sized = rest.rows.join(hopeful.lookup("node", "n_shingles"), "node")
         tiles = buckets.tiles(workspace, sized, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), TILE_SHINGLES)
-        filled = tiles.join(hopeful.lookup("node", "registers", "shingles"), "node").groupBy("bucket", "low", "high")
-        links = filled.applyInArrow(lambda tile: _tile_links(similarity, tile), "a long, b long")
+        filled = tiles.join(hopeful.lookup("node", "registers", "packed"), "node").groupBy("bucket", "low", "high")
+        links = filled.applyInArrow(lambda tile: _tile_links(similarity, width, tile), _PAIRS)
         components.add(stage(workspace, links, "links"))
     return components
 
 
-def _hopeful_sets(workspace: Workspace, members: Table, sets: Table, similarity: float) -> Table:
+def _hopeful_sets(workspace: Workspace, members: Table, sets: Table, similarity: float, width: int) -> Table:
     """The members' sets, less those with too many shingles that no other member has to be linked with any.
 
     This empties the buckets that only a shared passage has filled, in time linear in their size.
     """
     nodes = stage(workspace, members.rows.select("node").distinct(), "nodes")
     present = sets.rows.join(nodes.lookup(), "node")
-    holders = present.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    shingled = spread(present.select("node", "packed")).mapInArrow(partial(_shingle, width), "node long, shingles array<long>")
+    holders = shingled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
     own_counts = stage(workspace, own.groupBy("node").agg(F.count("*").alias("own")), "own")
     shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
@@ -165,12 +168,22 @@ def _sketch(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A set travels as its compressed text, which takes a third of the room of its shingles' hashes."""
+    compress = zstandard.ZstdCompressor().compress
     for batch in chunks(batches):
-        sets = shingle_sets(batch["text"], width)
-        sizes = np.array([len(shingles) for shingles in sets])
-        sized = batch.drop_columns("text").append_column("n_shingles", pa.array(sizes))
-        yield sized.append_column("shingles", list_array(np.concatenate(sets), sizes))
+        packed = pa.array(map(compress, batch["text"].cast(pa.binary()).to_pylist()), pa.binary())
+        yield batch.drop_columns("text").append_column("packed", packed)
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
+    return shingle_sets(pa.array(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()), pa.string()), width)
+
+
+def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "packed", size=1 << 20):
+        sets = _unpack(batch["packed"], width)
+        yield pa.record_batch({"node": batch["node"], "shingles": list_array(np.concatenate(sets), list(map(len, sets)))})
 
 
 def _likely_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,24 +194,24 @@ def _likely_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Itera
         yield batch.select(["a", "b"]).filter(evidence < SURE_EVIDENCE)
 
 
-def _similar_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(_sets(batch["a_shingles"]), _sets(batch["b_shingles"]))
+def _similar_pairs(similarity: float, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "a_packed", size=1 << 20):
+        pairs = zip(_unpack(batch["a_packed"], width), _unpack(batch["b_packed"], width))
         yield batch.select(["a", "b"]).filter([_jaccard(one, [other])[0] >= similarity for one, other in pairs])
 
 
-def _tile_links(similarity: float, tile: pa.Table) -> pa.Table:
+def _tile_links(similarity: float, width: int, tile: pa.Table) -> pa.Table:
     """Links between the components in a tile: no more than it takes to join those that are linked."""
     block, component, sizes = (tile[name].to_numpy() for name in ("block", "component", "n_shingles"))
     low, high, band = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["bucket"][0].as_py() & 255
-    registers, sets = _registers(tile["registers"]), _sets(tile["shingles"].combine_chunks())
+    registers = _registers(tile["registers"])
     lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
     wanted = (component[lows, None] != component[highs]) & ((low < high) | (lows[:, None] < highs))
     # A pair that shares an earlier band is compared in that band's bucket.
     for earlier in window_hashes(registers.T, BAND_REGISTERS)[: band * BAND_REGISTERS : BAND_REGISTERS]:
         wanted &= earlier[lows, None] != earlier[highs]
     rows, columns = np.nonzero(wanted)
-    component, links = component.copy(), []
+    component, sets, links = component.copy(), _unpack(tile["packed"], width) if len(rows) else [], []
     for first in range(0, len(rows), _PAIRS_AT_ONCE):
         ones, others = lows[rows[first:][:_PAIRS_AT_ONCE]], highs[columns[first:][:_PAIRS_AT_ONCE]]
         _, evidence = setsketch.joint_estimate(registers[ones], registers[others], sizes[ones], sizes[others], similarity)
@@ -223,7 +236,3 @@ def _jaccard(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 def _registers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), setsketch.REGISTER_TYPE).reshape(-1, setsketch.REGISTERS)
-
-
-def _sets(column: pa.ListArray) -> list[np.ndarray]:
-    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
