@@ -14,7 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import Self
 
 import ahocorasick
@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.documents import texts_of, whole_text
+from platterwatch.llm.documents import texts_of
 from platterwatch.llm.words import chunks, list_array, offsets_of, ranges
 from platterwatch.workspace import spread
 
@@ -60,30 +60,22 @@ class Vocabulary:
         surfaces = dict(zip(ids, map(str.encode, texts))) | {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
         return cls(dict(zip(texts, zip(ids, scores))), byte_ids, [surfaces.get(piece, b"") for piece in range(len(model))])
 
-    def encode(self, text: str | Column) -> Column:
-        """The ids of a whole text, which is not normalised but gets a space in front. Null and empty texts have none."""
+    def encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
+        """A function from texts to their ids, which remembers the paths of recent words."""
+        # Where no piece reaches from a word into the space after it, a word's path is the same everywhere.
+        by_word = not any(re.search("[^ ] ", piece) for piece in self.pieces)
+        return partial(_encode, lru_cache(CACHED_WORDS)(self.segmenter()) if by_word else self.segmenter(), by_word)
 
-        @F.arrow_udf("array<int>")
-        def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            segment = lru_cache(CACHED_WORDS)(self.segmenter())
-            # Where no piece reaches from a word into the space after it, a word's path is the same everywhere.
-            by_word = not any(re.search("[^ ] ", piece) for piece in self.pieces)
-            for texts in batches:
-                slices = chunks([pa.record_batch({"text": texts})])
-                yield pa.concat_arrays([_encode(segment, by_word, part["text"]) for part in slices])
-
-        return piece_ids(whole_text(text))
+    def decoder(self) -> Callable[[pa.ListArray], pa.StringArray]:
+        return partial(_decode, pa.array([*self.surfaces, b""], pa.binary()))
 
     def decode(self, ids: str | Column) -> Column:
         """The text of some ids. Null, control and unknown ids add nothing, and bytes that are not UTF-8 give U+FFFD."""
-        surfaces = self.surfaces
+        decode = self.decoder()
 
         @F.arrow_udf("string")
-        def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.array([*surfaces, b""], pa.binary())
-            for lists in batches:
-                texts = (text for start in range(0, len(lists), 256) for text in _decode(table, lists.slice(start, 256)))
-                yield pa.array(texts, pa.string(), size=len(lists))
+        def piece_text(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays([decode(lists.slice(start, 256)) for start in range(0, len(lists), 256)])
 
         return piece_text(ids)
 
@@ -121,13 +113,21 @@ class Vocabulary:
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trip``, that the ids decode to the text.
 
-    Texts of any length are encoded whole; null and empty ones have no tokens and decode to the empty text.
+    Texts of any length are encoded whole, with a space in front and without normalising. Null and empty ones
+    have no tokens and decode to the empty text.
     Characters without a piece are spelled in bytes, and the names of special tokens are ordinary text. Null
     and repeated ids pass through, and an empty table gives an empty result.
     """
-    encoded = spread(texts_of(docs)).withColumn("token_ids", vocabulary.encode("text"))
-    round_trip = vocabulary.decode("token_ids") == F.col("text")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+
+    def encode_and_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = vocabulary.encoder(), vocabulary.decoder()
+        for batch in chunks(batches, size=2 << 20):
+            ids = encode(batch["text"])
+            round_trip = pc.equal(decode(ids), batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": round_trip})
+
+    encoded = spread(texts_of(docs)).mapInArrow(encode_and_check, "doc_id long, token_ids array<int>, round_trip boolean")
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def _encode(segment: Callable[[str], bytes], by_word: bool, texts: pa.StringArray) -> pa.ListArray:
@@ -146,8 +146,8 @@ def _encode(segment: Callable[[str], bytes], by_word: bool, texts: pa.StringArra
     return list_array(ids, np.diff(offsets_of(sizes[word_ids])[np.searchsorted(starts, text_starts)]))
 
 
-def _decode(surfaces: pa.BinaryArray, lists: pa.ListArray) -> list[str]:
+def _decode(surfaces: pa.BinaryArray, lists: pa.ListArray) -> pa.StringArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     parts = surfaces.take(np.where((ids < 0) | (ids >= len(surfaces)), len(surfaces) - 1, ids))
     joined = pc.binary_join(list_array(parts, lists.value_lengths().fill_null(0).to_numpy()), b"")
-    return [data.decode(errors="replace").removeprefix(" ") for data in joined.to_pylist()]
+    return pa.array([data.decode(errors="replace").removeprefix(" ") for data in joined.to_pylist()], pa.string())

@@ -1,6 +1,7 @@
 import os
 from array import array
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -46,9 +47,9 @@ def test_every_text_comes_back_and_sentencepiece_reads_the_ids_too(spark, rng, v
     assert sum(map(len, in_one_pass)) <= 1.02 * sum(len(model.encode(text or "")) for _, text in rows)
 
 
-def test_pieces_may_span_words(spark):
+def test_pieces_may_span_words():
     spanning = Vocabulary({" a b": (256, -1.0), " a": (257, -1.0), " b": (258, -1.0)}, list(range(256)), [])
-    assert documents(spark, "a b b").select(spanning.encode("text")).first()[0] == [256, 258]
+    assert spanning.encoder()(pa.array(["a b b"])).to_pylist() == [[256, 258]]
 
 
 def test_odd_ids_decode_to_a_defined_text(spark, vocabulary):
