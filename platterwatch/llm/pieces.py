@@ -3,18 +3,18 @@
 An Aho-Corasick automaton over the pieces reads a text once. At every position its output links give the
 pieces that end there, and each relaxes that position's best score, so the Viterbi path is known at the end.
 
-A unigram model's scores are its pieces' log-probabilities. A BPE model only ranks its pieces, so they get
-the log-probabilities that Zipf's law gives those ranks. The ids decode with SentencePiece as usual, but
-for a BPE model the best path need not be the split that its merges would make.
+That alone is how a unigram model is meant to be read. A BPE model's scores only rank its merges, so there a
+piece relaxes a position only if merging would let it follow the piece before; the path is then the model's own.
+Texts are not normalised, and a literal U+2581 is spelled in bytes, where SentencePiece would take it for a space.
 """
 
 import math
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import Self
 
 import ahocorasick
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.llm.documents import texts_of
+from platterwatch.llm.merges import neighbour_rule
 from platterwatch.llm.words import chunks, list_array, offsets_of, ranges
 from platterwatch.workspace import spread
 
@@ -42,6 +43,7 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     byte_ids: list[int]
     surfaces: list[bytes]
+    follows_merges: bool = False
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -54,17 +56,24 @@ class Vocabulary:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ids = [piece for piece in range(len(model)) if not any(is_special(piece) for is_special in special)]
         texts, scores = [piece.replace("▁", " ") for piece in model.id_to_piece(ids)], model.get_score(ids)
-        if all(score.is_integer() for score in scores):
-            harmonic = sum(1 / rank for rank in range(1, len(ids) + 1))
-            scores = [-math.log(rank * harmonic) for rank in range(1, len(ids) + 1)]
-        surfaces = dict(zip(ids, map(str.encode, texts))) | {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
-        return cls(dict(zip(texts, zip(ids, scores))), byte_ids, [surfaces.get(piece, b"") for piece in range(len(model))])
+        spelled = dict(zip(ids, map(str.encode, texts))) | {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)}
+        surfaces = [spelled.get(piece, b"") for piece in range(len(model))]
+        are_ranks = all(score.is_integer() for score in scores)
+        return cls(dict(zip(texts, zip(ids, scores))), byte_ids, surfaces, follows_merges=are_ranks)
 
     def encoder(self) -> Callable[[pa.StringArray], pa.ListArray]:
-        """A function from texts to their ids, which remembers the paths of recent words."""
-        # Where no piece reaches from a word into the space after it, a word's path is the same everywhere.
-        by_word = not any(re.search("[^ ] ", piece) for piece in self.pieces)
-        return partial(_encode, lru_cache(CACHED_WORDS)(self.segmenter()) if by_word else self.segmenter(), by_word)
+        """A function from texts to their ids.
+
+        Every path passes between two bytes that stand together in no piece. So texts are cut there into
+        **words**, whose paths are the same wherever they occur, and those of recent words are remembered.
+        """
+        joined = np.zeros((256, 256), bool)
+        # These bytes continue a character.
+        joined[:, 0x80:0xC0] = True
+        for piece in self.pieces:
+            for pair in pairwise(piece.encode()):
+                joined[pair] = True
+        return partial(_encode, lru_cache(CACHED_WORDS)(self.segmenter()), joined)
 
     def decoder(self) -> Callable[[pa.ListArray], pa.StringArray]:
         return partial(_decode, pa.array([*self.surfaces, b""], pa.binary()))
@@ -81,29 +90,32 @@ class Vocabulary:
 
     def segmenter(self) -> Callable[[str], bytes]:
         """A function from a string to the 32-bit ids of its best path. Of equal paths the longer last piece wins."""
+        scores = {piece: score for piece, (_, score) in self.pieces.items()}
         automaton = ahocorasick.Automaton()
-        for text, (piece, score) in self.pieces.items():
-            automaton.add_word(text, (len(text), score, piece))
+        for piece, score in scores.items():
+            automaton.add_word(piece, (piece, -1 - len(piece), score))
         automaton.make_automaton()
-        fallback = min(score for _, score in self.pieces.values()) - FALLBACK_PENALTY
+        fallback = min(scores.values()) - FALLBACK_PENALTY
+        may_follow = neighbour_rule(scores) if self.follows_merges else lambda *_: True
 
         def segment(text: str) -> bytes:
-            best, last_pieces, reached = [0.0], [None] * len(text), -1
-            for last, match in automaton.iter(text):
+            # For each prefix read so far, its best score and last piece; an empty one is a character in bytes.
+            best, endings, reached = [0.0], [""], -1
+            for last, (piece, start, score) in automaton.iter(text):
                 while reached < last:
-                    best.append(best[-1] + fallback)
                     reached += 1
-                score = best[-1 - match[0]] + match[1]
-                if score > best[-1]:
-                    best[-1], last_pieces[last] = score, match
-            ids, last = array("i"), len(text) - 1
-            while last >= 0:
-                if match := last_pieces[last]:
-                    ids.append(match[2])
-                    last -= match[0]
+                    best.append(-math.inf if text[reached] in scores else best[-1] + fallback)
+                    endings.append("")
+                if (total := best[start] + score) > best[-1] and may_follow(endings[start], piece):
+                    best[-1], endings[-1] = total, piece
+            endings += [""] * (len(text) - 1 - reached)
+            ids, end = array("i"), len(text)
+            while end:
+                if piece := endings[end]:
+                    ids.append(self.pieces[piece][0])
                 else:
-                    ids.extend(self.byte_ids[byte] for byte in reversed(text[last].encode()))
-                    last -= 1
+                    ids.extend(self.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
+                end -= len(piece) or 1
             ids.reverse()
             return ids.tobytes()
 
@@ -113,10 +125,10 @@ class Vocabulary:
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids``, ``n_tokens``, and ``round_trip``, that the ids decode to the text.
 
-    Texts of any length are encoded whole, with a space in front and without normalising. Null and empty ones
-    have no tokens and decode to the empty text.
-    Characters without a piece are spelled in bytes, and the names of special tokens are ordinary text. Null
-    and repeated ids pass through, and an empty table gives an empty result.
+    Texts of any length are encoded whole, with a space in front. Null and empty ones have no tokens and
+    decode to the empty text. Characters without a piece are spelled in bytes, and the names of special tokens
+    are ordinary text. Null ids and repeated rows pass through, other columns are ignored, and an empty table
+    gives an empty result.
     """
 
     def encode_and_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +138,22 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             round_trip = pc.equal(decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, "round_trip": round_trip})
 
-    encoded = spread(texts_of(docs)).mapInArrow(encode_and_check, "doc_id long, token_ids array<int>, round_trip boolean")
+    encoded = spread(texts_of(docs)).mapInArrow(
+        encode_and_check, "doc_id long, token_ids array<int>, round_trip boolean"
+    )
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip")
 
 
-def _encode(segment: Callable[[str], bytes], by_word: bool, texts: pa.StringArray) -> pa.ListArray:
+def _encode(segment: Callable[[str], bytes], joined: np.ndarray, texts: pa.StringArray) -> pa.ListArray:
     spaced = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts.cast(pa.string()), "")
     text_starts = offsets_of(pc.binary_length(spaced).to_numpy())
     data = np.frombuffer(spaced.buffers()[2], np.uint8, text_starts[-1])
     is_start = np.zeros(len(data) + 1, bool)
-    if by_word:
-        is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    is_start[1:-1] = ~joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_start[text_starts] = True
     starts = np.flatnonzero(is_start)
-    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+    cut = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    words = cut.dictionary_encode()
     paths = list(map(segment, words.dictionary.to_numpy(zero_copy_only=False)))
     sizes, word_ids = np.fromiter(map(len, paths), np.int64, len(paths)) // 4, words.indices.to_numpy()
     ids = np.frombuffer(b"".join(paths), np.int32)[ranges(offsets_of(sizes)[word_ids], sizes[word_ids])]

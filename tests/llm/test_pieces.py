@@ -2,6 +2,7 @@ import os
 from array import array
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 from platterwatch.llm.pieces import DEFAULT_MODEL, FALLBACK_PENALTY, Vocabulary, tokenize
 from tests.llm.support import documents, odd_rows, prose
 
-TEXTS = ["Hello world", "  two  spaces \n\ttab ", " " * 40, "a▁b <s> </s> <unk> <0x41>", "ﬁ 日本語 \U0001fae0 \N{REPLACEMENT CHARACTER}"]
+TEXTS = [
+    "Hello world",
+    "  two  spaces \n\ttab ",
+    " " * 40,
+    "a▁b <s> </s> <unk> <0x41>",
+    "ﬁ 日本語 \U0001fae0 \N{REPLACEMENT CHARACTER}",
+]
 
 
 @pytest.fixture(scope="module")
@@ -18,9 +25,30 @@ def vocabulary():
     return Vocabulary.load()
 
 
+@pytest.fixture(scope="module")
+def model():
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+
+
+def test_the_ids_are_those_that_sentencepiece_gives(rng, sample_data, vocabulary, model):
+    pieces = list(vocabulary.pieces)
+
+    def fragment():
+        return rng.choice(
+            [rng.choice(pieces), rng.choice(pieces[:500]), rng.choice(" =-\n\0\U0001fae0") * rng.randrange(40)]
+        )
+
+    texts = ["".join(fragment() for _ in range(rng.randrange(12))) for _ in range(5000)]
+    texts += pq.read_table(sample_data / "sf0.01" / "documents.parquet")["text"].drop_null().to_pylist()
+    assert vocabulary.encoder()(pa.array(texts)).to_pylist() == model.encode(texts)
+
+
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.text("ab ", min_size=1, max_size=4), st.integers(-9, -1), min_size=1), st.text("ab c", max_size=9))
-def test_the_path_scores_as_well_as_the_best_of_all_splits(scores, text):
+@given(
+    st.dictionaries(st.text("ab ", min_size=1, max_size=4), st.integers(-9, -1), min_size=1),
+    st.text("ab c", max_size=9),
+)
+def test_a_unigram_path_scores_as_well_as_the_best_of_all_splits(scores, text):
     fallback = min(scores.values()) - FALLBACK_PENALTY
 
     def best(rest):
@@ -34,17 +62,14 @@ def test_the_path_scores_as_well_as_the_best_of_all_splits(scores, text):
     assert "".join(piece for piece, _ in path) == text and sum(score for _, score in path) == best(text)
 
 
-def test_every_text_comes_back_and_sentencepiece_reads_the_ids_too(spark, rng, vocabulary):
+def test_every_text_comes_back_and_sentencepiece_reads_the_ids_too(spark, rng, vocabulary, model):
     rows = [*enumerate([*TEXTS, *(prose(rng, 30) for _ in range(600))]), *odd_rows()]
     encoded = tokenize(documents(spark, *rows), vocabulary).collect()
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     assert sorted(model.decode(row.token_ids) for row in encoded) == sorted(text or "" for _, text in rows)
     segment = vocabulary.segmenter()
     in_one_pass = [array("i", segment(f" {text}" if text else "")).tolist() for _, text in rows]
     assert sorted(row.token_ids for row in encoded) == sorted(in_one_pass)
-    assert in_one_pass[0] == model.encode("Hello world")
-    assert sum(map(len, in_one_pass)) <= 1.02 * sum(len(model.encode(text or "")) for _, text in rows)
 
 
 def test_pieces_may_span_words():
@@ -55,5 +80,7 @@ def test_pieces_may_span_words():
 def test_odd_ids_decode_to_a_defined_text(spark, vocabulary):
     word, half = vocabulary.pieces[" a"][0], vocabulary.byte_ids[0xC3]
     ids = spark.createDataFrame([(None,), ([],), ([1, word, None, -5, 10**6, word, 2],), ([half],)], "ids array<int>")
-    assert [row[0] for row in ids.select(vocabulary.decode("ids")).collect()] == ["", "", "a a", "\N{REPLACEMENT CHARACTER}"]
+    assert [row[0] for row in ids.select(vocabulary.decode("ids")).collect()] == [
+        "", "", "a a", "\N{REPLACEMENT CHARACTER}"
+    ]
     assert tokenize(documents(spark), vocabulary).collect() == []
