@@ -1,7 +1,7 @@
 """Finding which members of hash buckets are connected, without listing all pairs of a bucket.
 
-1. Every member is compared with its bucket's **leader**. That is linear work, and joins nearly all of a
-   group of near copies, however large.
+1. Every member is compared with its bucket's **leader**, the one with the most company over all its buckets.
+   Among near copies that is the one closest to the original, so this linear work joins nearly all of them.
 2. A bucket whose other members are then in one component is settled: no link in it could change anything.
 3. In the other buckets, members outside the largest component are compared with all members, in **tiles**
    of bounded size that are spread over the tasks.
@@ -19,16 +19,19 @@ from platterwatch.workspace import Workspace
 ENTRIES_PER_TASK = 1_000_000
 
 
-def shared_buckets(workspace: Workspace, nodes: Table, keys: list[Column], *carried: str) -> Table:
+def shared_buckets(workspace: Workspace, nodes: Table, keys: list[Column], *carried: str) -> tuple[Table, Table]:
     """Put each ``node`` in one bucket per key, and keep the buckets that hold two nodes or more.
 
-    Returns ``bucket``, ``node``, the carried columns, and the bucket's smallest node as its ``leader``.
+    Returns their members (``bucket``, ``node``, ``leader``) and those nodes once each, both with the carried columns.
     """
     tasks = task_count(workspace.spark, nodes.count * len(keys), ENTRIES_PER_TASK)
     entries = nodes.rows.repartition(tasks).select(F.explode(F.array(*keys)).alias("bucket"), "node", *carried)
-    spans = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    leaders = stage(workspace, spans.where("members > 1").drop("members"), "leaders")
-    return stage(workspace, entries.join(leaders.lookup(), "bucket"), "members")
+    sizes = stage(workspace, entries.groupBy("bucket").count().where("count > 1"), "buckets")
+    shared = stage(workspace, entries.join(sizes.lookup(), "bucket"), "entries").rows
+    candidates = stage(workspace, shared.groupBy("node", *carried).agg(F.sum("count").alias("company")), "candidates")
+    rivals = shared.join(candidates.lookup("node", "company"), "node").groupBy("bucket")
+    leaders = stage(workspace, rivals.agg(F.max_by("node", "company").alias("leader")), "leaders")
+    return stage(workspace, shared.drop("count").join(leaders.lookup(), "bucket"), "members"), candidates
 
 
 def leader_pairs(members: Table) -> DataFrame:

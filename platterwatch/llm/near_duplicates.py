@@ -57,7 +57,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle_word
     ids. Rows without words all stay.
     """
     sketches, groups = _grouped(docs, similarity, shingle_words)
-    grouped = sketches.rows.join(groups.lookup(), "set_key").select(*KEY, (precedence() == F.col("first")).alias("stays"))
+    grouped = sketches.rows.join(groups.lookup(), "set_key").select(
+        *KEY, (precedence() == F.col("first")).alias("stays")
+    )
     counted = grouped.groupBy(*KEY).agg(F.max("stays").alias("stays"), F.count("*").alias("copies"))
     workspace = Workspace(docs.sparkSession, "near-duplicates")
     surplus = stage(workspace, counted.where("NOT stays OR copies > 1"), "surplus", repeated=F.count_if("stays"))
@@ -111,14 +113,15 @@ def _linked_sets(workspace: Workspace, texts: DataFrame, nodes: Table, similarit
     bands = [F.xxhash64(F.substring("registers", band * band_bytes + 1, band_bytes)) for band in range(BANDS)]
     # A bucket's low byte is the number of its band.
     keys = [values.bitwiseAND(-256) + band for band, values in enumerate(bands)]
-    members = buckets.shared_buckets(workspace, nodes, keys)
-    candidates = stage(workspace, members.rows.select("node").distinct(), "candidates")
+    members, candidates = buckets.shared_buckets(workspace, nodes, keys)
     described = nodes.rows.join(candidates.lookup(), "node").select("node", "first.*", "n_shingles", "registers")
     wanted = stage(workspace, described, "wanted")
     side = wanted.lookup()
     found = texts.join(side, [texts[name].eqNullSafe(side[name]) for name in KEY])
     found = found.select("node", "n_shingles", "registers", "text").dropDuplicates(["node"])
-    sets = stage(workspace, found.mapInArrow(_pack, "node long, n_shingles long, registers binary, packed binary"), "sets")
+    sets = stage(
+        workspace, found.mapInArrow(_pack, "node long, n_shingles long, registers binary, packed binary"), "sets"
+    )
 
     components = Components(workspace)
     sketched = buckets.with_both(buckets.leader_pairs(members), wanted, "n_shingles", "registers")
@@ -129,8 +132,11 @@ def _linked_sets(workspace: Workspace, texts: DataFrame, nodes: Table, similarit
     rest = buckets.unsettled(workspace, members, components)
     if rest.count:
         hopeful = _hopeful_sets(workspace, rest, sets, similarity, width)
-        sized = rest.rows.join(hopeful.lookup("node", "n_shingles"), "node")
-        tiles = buckets.tiles(workspace, sized, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), TILE_SHINGLES)
+        sized = rest.rows.join(hopeful.lookup("node", "n_shingles", "shared"), "node")
+        smallest = stage(workspace, sized.groupBy("bucket").agg(F.min("n_shingles").alias("smallest")), "smallest")
+        at_best = F.expr("shared / (n_shingles + greatest(smallest - shared, 0))")
+        placed = sized.join(smallest.lookup(), "bucket").where(at_best >= similarity).drop("smallest")
+        tiles = buckets.tiles(workspace, placed, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), TILE_SHINGLES)
         filled = tiles.join(hopeful.lookup("node", "registers", "packed"), "node").groupBy("bucket", "low", "high")
         links = filled.applyInArrow(lambda tile: _tile_links(similarity, width, tile), _PAIRS)
         components.add(stage(workspace, links, "links"))
@@ -138,19 +144,21 @@ def _linked_sets(workspace: Workspace, texts: DataFrame, nodes: Table, similarit
 
 
 def _hopeful_sets(workspace: Workspace, members: Table, sets: Table, similarity: float, width: int) -> Table:
-    """The members' sets, less those with too many shingles that no other member has to be linked with any.
+    """The members' sets with the number of their shingles ``shared`` with any other, if that allows a link at all.
 
     This empties the buckets that only a shared passage has filled, in time linear in their size.
     """
     nodes = stage(workspace, members.rows.select("node").distinct(), "nodes")
     present = sets.rows.join(nodes.lookup(), "node")
-    shingled = spread(present.select("node", "packed")).mapInArrow(partial(_shingle, width), "node long, shingles array<long>")
+    shingled = spread(present.select("node", "packed")).mapInArrow(
+        partial(_shingle, width), "node long, shingles array<long>"
+    )
     holders = shingled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     own = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
     own_counts = stage(workspace, own.groupBy("node").agg(F.count("*").alias("own")), "own")
     shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    hopeful = present.join(own_counts.lookup(), "node", "left").where(shared / F.col("n_shingles") >= similarity)
-    return stage(workspace, hopeful.drop("own"), "hopeful")
+    counted = present.join(own_counts.lookup(), "node", "left").withColumn("shared", shared).drop("own")
+    return stage(workspace, counted.where(F.col("shared") / F.col("n_shingles") >= similarity), "hopeful")
 
 
 def _sketch(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +191,9 @@ def _unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
 def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "packed", size=1 << 20):
         sets = _unpack(batch["packed"], width)
-        yield pa.record_batch({"node": batch["node"], "shingles": list_array(np.concatenate(sets), list(map(len, sets)))})
+        yield pa.record_batch(
+            {"node": batch["node"], "shingles": list_array(np.concatenate(sets), list(map(len, sets)))}
+        )
 
 
 def _likely_pairs(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,11 +212,13 @@ def _similar_pairs(similarity: float, width: int, batches: Iterator[pa.RecordBat
 
 def _tile_links(similarity: float, width: int, tile: pa.Table) -> pa.Table:
     """Links between the components in a tile: no more than it takes to join those that are linked."""
-    block, component, sizes = (tile[name].to_numpy() for name in ("block", "component", "n_shingles"))
+    block, component, sizes, shared = (tile[name].to_numpy() for name in ("block", "component", "n_shingles", "shared"))
     low, high, band = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["bucket"][0].as_py() & 255
     registers = _registers(tile["registers"])
     lows, highs = np.flatnonzero(block == low), np.flatnonzero(block == high)
     wanted = (component[lows, None] != component[highs]) & ((low < high) | (lows[:, None] < highs))
+    overlap = np.minimum(shared[lows, None], shared[highs])
+    wanted &= overlap / (sizes[lows, None] + sizes[highs] - overlap) >= similarity
     # A pair that shares an earlier band is compared in that band's bucket.
     for earlier in window_hashes(registers.T, BAND_REGISTERS)[: band * BAND_REGISTERS : BAND_REGISTERS]:
         wanted &= earlier[lows, None] != earlier[highs]
@@ -214,7 +226,9 @@ def _tile_links(similarity: float, width: int, tile: pa.Table) -> pa.Table:
     component, sets, links = component.copy(), _unpack(tile["packed"], width) if len(rows) else [], []
     for first in range(0, len(rows), _PAIRS_AT_ONCE):
         ones, others = lows[rows[first:][:_PAIRS_AT_ONCE]], highs[columns[first:][:_PAIRS_AT_ONCE]]
-        _, evidence = setsketch.joint_estimate(registers[ones], registers[others], sizes[ones], sizes[others], similarity)
+        _, evidence = setsketch.joint_estimate(
+            registers[ones], registers[others], sizes[ones], sizes[others], similarity
+        )
         likely = evidence < SURE_EVIDENCE
         for one in np.unique(ones[likely]):
             partners = others[likely & (ones == one) & (component[others] != component[one])]

@@ -65,6 +65,18 @@ def test_groups_around_the_threshold_are_those_of_comparing_all_pairs(spark, rng
     assert_same_rows(near_duplicates(documents(spark, *texts)), plain_groups(texts))
 
 
+def test_a_large_family_of_copies_on_both_sides_of_the_threshold_needs_no_tiles(spark, rng, monkeypatch):
+    monkeypatch.setattr(module, "_tile_links", None)
+    original = words(rng, 100)
+
+    def copy(number):
+        places = rng.sample(range(4, 95, 5), 1 + number % 3)
+        return " ".join(f"own{number}" if place in places else word for place, word in enumerate(original))
+
+    groups = near_duplicates(documents(spark, *map(copy, range(3000)), " ".join(original)))
+    assert sorted(row.doc_id for row in groups.where("kept").collect()) == [0, *range(2, 3000, 3)]
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark, rng):
     long_text, shared = odd_rows()[4][1], prose(rng, 50)
     copies = [
