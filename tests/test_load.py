@@ -7,6 +7,7 @@ import pytest
 
 from platterwatch import LoadHalted, SchemaTooNew, Store, StoreBusy, files, load
 from platterwatch.plans import load as load_module
+from platterwatch.plans import queries
 from platterwatch.schema import COLUMNS, DRIVE_STATS
 from platterwatch.sinks import layout
 from platterwatch.sinks.store import Generation
@@ -152,6 +153,18 @@ def test_a_row_limit_stops_among_the_units_that_add_rows(store, tmp_path):
     assert serial_numbers(store) == ["1", "2"]
 
 
+def test_the_resuming_job_stops_with_some_but_not_all_rows_stored(spark, sample_data, monkeypatch):
+    counts = []
+
+    def load_and_count(roots, store, **options):
+        load(roots, store, **options)
+        counts.append(store.rows().count())
+
+    monkeypatch.setattr(queries, "load", load_and_count)
+    queries.resume_load(spark, sample_data / "sf0.001")
+    assert 0 < counts[0] < counts[1]
+
+
 def test_a_second_writer_is_refused_before_it_writes_unless_it_takes_over(spark, store):
     with pytest.raises(StoreBusy, match="taken the store over"), store.run() as first:
         before = files_in(store.location)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from platterwatch import Store
 from platterwatch.definitions import sql_definition
+from platterwatch.models.failure_risk import RiskModel
 from platterwatch.sinks.batches import BatchLog, VersionedTable
 from platterwatch.sources.discovery import find_sources
 from platterwatch.sources.tables import FEED_SCHEMA, drive_stats, incoming_stats
@@ -21,6 +22,7 @@ from platterwatch.streaming.alerts import SmartAlerts
 from platterwatch.streaming.drives import DriveStatus, SilentDrives, WarnedFailures
 from platterwatch.streaming.loader import StreamLoader
 from platterwatch.streaming.replay import in_waves
+from platterwatch.streaming.scoring import RiskScores
 from platterwatch.streaming.totals import ArrivalMonitor, DailyFleet, LiveFailureRates, MonthlySummary
 from platterwatch.workspace import Workspace
 from tests import hostile_tables
@@ -98,6 +100,17 @@ def test_the_smallest_batches_of_a_shuffled_delivery_give_the_same_rows(spark, t
     assert_same_rows(job.result(), run_sql(tmp_path, sql_definition(query))[1])
 
 
+def test_risk_scores_are_the_same_in_the_smallest_batches(spark, tmp_path):
+    hostile_tables.write(tmp_path, seed=12)
+    model, inbox = str(tmp_path / "model"), str(tmp_path / "inbox")
+    RiskModel.learn(drive_stats(spark, tmp_path)).save(model)
+    incoming_stats(spark, tmp_path).repartition(3).write.parquet(inbox)
+    whole, cut = (RiskScores(spark, tmp_path / name, model) for name in ("whole", "cut"))
+    whole.catch_up(inbox)
+    cut.catch_up(inbox, max_batch_bytes=1)
+    assert_same_rows(cut.result(), whole.result().collect())
+
+
 def test_a_silence_is_listed_while_it_lasts_and_closed_on_return(spark, tmp_path):
     job, limit = SilentDrives(spark, tmp_path / "job"), NOON + timedelta(hours=72)
     assert feed(job, {}, {"serial_number": "2", "arrived_at": limit}) == []
