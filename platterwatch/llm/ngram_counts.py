@@ -119,12 +119,13 @@ def count_ngrams(workspace: Workspace, texts: DataFrame, order: int) -> CountedC
     # One length at a time, so that only one exchange is on disk at once.
     for length in range(order, 0, -1):
         requests = blocks.rows.mapInArrow(partial(_ask, length, shards), _REQUESTS)
-        answered = requests.groupBy("shard").applyInArrow(_answer, _ANSWERS).withColumn("length", F.lit(length))
+        answered = requests.repartition(shards, "shard").groupBy("shard").applyInArrow(_answer, _ANSWERS)
+        answered = answered.withColumn("length", F.lit(length))
         answers[length] = stage(workspace, answered, "counts", n_distinct=F.sum("n_distinct"))
     totals = Totals(documents, tokens, answers[1].measures["n_distinct"] or 0)
-    return CountedCorpus(
-        blocks.rows, reduce(DataFrame.union, (table.rows for table in answers.values())), order, totals
-    )
+    parts = blocks.rows, reduce(DataFrame.union, (table.rows for table in answers.values()))
+    tasks = task_count(workspace.spark, blocks.count, 1)
+    return CountedCorpus(*(part.repartition(tasks, "block") for part in parts), order, totals)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

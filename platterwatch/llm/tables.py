@@ -18,6 +18,8 @@ _WHILE_STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Nothing reads a step's shuffle files once its table is written, so they need not wait for a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds several copies of its batch, and a task may have two workers.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
