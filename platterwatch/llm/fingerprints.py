@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platterwatch.llm.documents import whole_text
 from platterwatch.llm.tables import stage
 from platterwatch.llm.words import GOLDEN, mix
 from platterwatch.workspace import Workspace
@@ -35,9 +34,9 @@ def fingerprint(text: str | Column) -> Column:
 
     @F.arrow_udf("string")
     def piecewise_hash(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(text.as_py()) for text in texts.cast(pa.large_binary())], pa.string())
+        return pa.array([fingerprint_of(text.as_py() or b"") for text in texts.cast(pa.large_binary())], pa.string())
 
-    return piecewise_hash(whole_text(text))
+    return piecewise_hash(text)
 
 
 def likeness(one: str | Column, other: str | Column) -> Column:
