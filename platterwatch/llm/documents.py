@@ -21,7 +21,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``KEY`` and whole ``text`` of every row."""
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), whole_text().alias("text"))
+    return docs.select(*key_columns(), whole_text().alias("text"))
+
+
+def key_columns() -> list[Column]:
+    return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key")]
 
 
 def is_about(results: DataFrame, docs: DataFrame) -> Column:
