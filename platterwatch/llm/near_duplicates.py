@@ -125,7 +125,7 @@ def _linked_sets(workspace: Workspace, texts: DataFrame, nodes: Table, similarit
 
     components = Components(workspace)
     sketched = buckets.with_both(buckets.leader_pairs(members), wanted, "n_shingles", "registers")
-    likely = sketched.mapInArrow(partial(_likely_pairs, similarity), _PAIRS)
+    likely = stage(workspace, sketched.mapInArrow(partial(_likely_pairs, similarity), _PAIRS), "likely").rows
     links = buckets.with_both(likely, sets, "packed").mapInArrow(partial(_similar_pairs, similarity, width), _PAIRS)
     components.add(stage(workspace, links, "links"))
 
