@@ -35,20 +35,10 @@ def arrange_chosen(packed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
     """Arrange those staged, packed rows that ``chosen`` names, by key, ``wide`` and what else tells them apart.
 
     The names go through the same shuffle as the rows and meet them in the sort that the files need anyway, so the
-    cells are shuffled only once. The result is a narrow and a wide part, each widened to the columns it may fill.
+    cells are shuffled once, and only on days that have a chosen row. The result is a narrow and a wide part, where
+    they occur, each widened to the columns it may fill.
     """
-    layouts = packed.groupBy("date", "smart_nos").agg(F.count("*").alias("size"))
-    # Column 0 stands for the row itself, and is the only one that is counted by day.
-    numbers = F.array_prepend("smart_nos", 0)
-    cells = layouts.select(is_wide(), _day_no(), "size", F.explode(numbers).alias("no"))
-    totals = cells.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size")
-    day_sizes, filled = defaultdict(dict), defaultdict(set)
-    for wide, number, day_no, size in totals.collect():
-        if number:
-            filled[wide].add(COLUMNS[number - 1])
-        else:
-            day_sizes[wide][day_no] = size
-
+    day_sizes, filled = _days_and_columns(packed, chosen)
     apart = [name for name in chosen.columns if name not in (*KEY, "wide")]
     together = Window.partitionBy("month", *KEY, *apart, "task_no")
 
@@ -61,6 +51,23 @@ def arrange_chosen(packed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
     return list(map(part, day_sizes))
 
 
+def _days_and_columns(packed: DataFrame, chosen: DataFrame) -> tuple[dict[bool, dict[int, int]], dict[bool, set[str]]]:
+    """For narrow and for wide rows: their number on each day with a chosen one, and the columns they fill."""
+    layouts = packed.groupBy("date", "smart_nos").agg(F.count("*").alias("size"))
+    # Column 0 stands for the row itself, and is the only one that is counted by day.
+    numbers = F.explode(F.array_prepend("smart_nos", 0)).alias("no")
+    cells = layouts.select(is_wide(), numbers, _day_no(), "size", F.lit(0).alias("chosen"))
+    both = cells.union(chosen.select("wide", F.lit(0), _day_no(), F.lit(0), F.lit(1)))
+    totals = both.groupBy("wide", "no", F.expr("if(no = 0, day_no, 0)")).sum("size", "chosen")
+    day_sizes, filled = defaultdict(dict), defaultdict(set)
+    for wide, number, day_no, size, chosen_rows in totals.collect():
+        if number:
+            filled[wide].add(COLUMNS[number - 1])
+        elif chosen_rows:
+            day_sizes[wide][day_no] = size
+    return day_sizes, filled
+
+
 def _dealt_out(rows: DataFrame, day_sizes: Mapping[int, int], by: Sequence[str]) -> DataFrame:
     """The rows of the given days with their ``month``, partitioned by ``task_no``.
 

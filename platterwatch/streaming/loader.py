@@ -22,6 +22,7 @@ class StreamLoader(StreamJob):
 
     The store itself says which keys are taken and which units are reported, so a replayed batch adds
     nothing to either, and rows of any age are accepted. Rejected units go to the store's load report.
+    A loader that is killed within a batch leaves the store claimed; ``load([], store, take_over=True)`` frees it.
     """
 
     input_schema = SOURCES_SCHEMA
