@@ -24,6 +24,8 @@ def chunks(
         firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and would hold on to what Arrow has freed while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
