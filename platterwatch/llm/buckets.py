@@ -28,6 +28,11 @@ def shared_buckets(workspace: Workspace, nodes: Table, keys: list[Column], *carr
     entries = nodes.rows.repartition(tasks).select(F.explode(F.array(*keys)).alias("bucket"), "node", *carried)
     sizes = stage(workspace, entries.groupBy("bucket").count().where("count > 1"), "buckets")
     shared = stage(workspace, entries.join(sizes.lookup(), "bucket"), "entries").rows
+    return with_leaders(workspace, shared, *carried)
+
+
+def with_leaders(workspace: Workspace, shared: DataFrame, *carried: str) -> tuple[Table, Table]:
+    """What ``shared_buckets`` returns, from written rows of a ``bucket``, its ``count`` and a ``node`` in it."""
     candidates = stage(workspace, shared.groupBy("node", *carried).agg(F.sum("count").alias("company")), "candidates")
     rivals = shared.join(candidates.lookup("node", "company"), "node").groupBy("bucket")
     leaders = stage(workspace, rivals.agg(F.max_by("node", "company").alias("leader")), "leaders")
