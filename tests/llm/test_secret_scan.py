@@ -32,15 +32,20 @@ def found(spark, *texts):
 def test_known_forms_are_found_by_code_point_and_short_matches_still_use_up_their_text(spark):
     digits, access = "0a" * 16, "AKIA" + "Z" * 12
     cases = {
-        f"\U0001f600é API_KEY' : \"{digits}\"": [("assign", digits), ("hex", digits)],
+        f"\U0001f600é API_KEY' : \"{digits}\"": [("assign", f"API_KEY' : \"{digits}"), ("hex", digits)],
         f"passwd=1234567 {digits[1:]} {access[:-1]}": [],
-        f"token={access} x{access}": [("assign", access), ("access", access), ("access", access)],
+        f"token={access} x{access}": [("assign", f"token={access}"), ("access", access), ("access", access)],
         "secret=token: 12345678": [],
         "to\N{KELVIN SIGN}en=12345678 password\t=12345678": [],
     }
     assert found(spark, *cases) == list(cases.values())
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_counts_towards_the_length(spark):
+    texts = ["db_password = '12345678'", "db_password = '1234567'"]
+    assert found(spark, *texts) == [[("assign", "password = '12345678")], []]
+
+
 def test_random_keys_of_every_encoding_are_found_and_ordinary_tokens_are_not(spark, rng):
     keys = ["".join(rng.choices(alphabet, k=length)) for alphabet in ENCODINGS.values() for length in (28, 40, 64) * 8]
     spans = found(spark, " ".join(ORDINARY), *(f"see {key}, and {rng.choice(ORDINARY)}" for key in keys))
@@ -82,14 +87,14 @@ def test_odd_rows_have_no_spans_and_a_long_text_is_scanned_to_its_end(spark):
     docs = documents(spark, *odd_rows(), (1, "word " * 200_000 + "token=12345678"))
     rows = scan_secrets(docs).collect()
     assert len(rows) == len(odd_rows()) + 1
-    assert [row for row in rows if row.spans] == [(1, [("assign", 1_000_006, 1_000_014)])]
+    assert [row for row in rows if row.spans] == [(1, [("assign", 1_000_000, 1_000_014)])]
     assert scan_secrets(docs.limit(0)).collect() == []
 
 
 def test_the_job_digests_only_the_spans_of_known_forms(spark, tmp_path, rng):
     text = f"token={'ab' * 16} {''.join(rng.choices(ENCODINGS['base62'], k=40))}"
     documents(spark, text, None).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
-    known = "assign:6:38,hex:6:38"
+    known = "assign:0:38,hex:6:38"
     assert sorted(queries.secret_findings(spark, tmp_path).collect()) == [
         (0, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"{known},random:39:79", 1),
         (1, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
