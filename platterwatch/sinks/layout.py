@@ -17,9 +17,11 @@ from platterwatch.functions.days import calendar_day, month_number
 from platterwatch.operators.packing import PACKED_COLUMNS, is_wide, unpack
 from platterwatch.schema import COLUMNS, KEY
 
-# Small loads are cut only as far as keeps the cores busy; large ones into files of about 100 MB.
+# Small loads are cut only as far as keeps the cores busy; large ones into what a task can sort in memory.
 MIN_TASK_ROWS = 5_000
 MAX_TASK_ROWS = 3_000_000
+# In a sort every cell takes at least 8 bytes, even a null.
+MAX_TASK_CELLS = 24_000_000
 
 _NO_DAY = -(2**31)
 _SPANS = pa.schema(dict.fromkeys(["day_no", "day_start", "day_size"], pa.int64()))
@@ -28,7 +30,7 @@ _SPANS = pa.schema(dict.fromkeys(["day_no", "day_start", "day_size"], pa.int64()
 def arrange_for_files(rows: DataFrame) -> DataFrame:
     """Staged rows with their ``month``, sorted, in equal tasks that each cover consecutive days."""
     day_sizes = dict(rows.groupBy(_day_no()).count().collect())
-    return _dealt_out(rows, day_sizes, KEY).drop("task_no").sortWithinPartitions("month", *KEY)
+    return _dealt_out(rows, day_sizes, KEY, len(rows.columns)).drop("task_no").sortWithinPartitions("month", *KEY)
 
 
 def arrange_chosen(packed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
@@ -44,7 +46,8 @@ def arrange_chosen(packed: DataFrame, chosen: DataFrame) -> list[DataFrame]:
 
     def part(wide: bool) -> DataFrame:
         both = packed.select("*", is_wide()).unionByName(chosen, allowMissingColumns=True).where(F.col("wide") == wide)
-        met = _dealt_out(both, day_sizes[wide], chosen.columns).withColumn("met", F.count("*").over(together) > 1)
+        dealt = _dealt_out(both, day_sizes[wide], chosen.columns, len(both.columns) + len(filled[wide]))
+        met = dealt.withColumn("met", F.count("*").over(together) > 1)
         rows = met.where("met AND smart_nos IS NOT NULL").select(*PACKED_COLUMNS, "month")
         return unpack(rows.sortWithinPartitions("month", *KEY), filled[wide])
 
@@ -68,8 +71,8 @@ def _days_and_columns(packed: DataFrame, chosen: DataFrame) -> tuple[dict[bool,
     return day_sizes, filled
 
 
-def _dealt_out(rows: DataFrame, day_sizes: Mapping[int, int], by: Sequence[str]) -> DataFrame:
-    """The rows of the given days with their ``month``, partitioned by ``task_no``.
+def _dealt_out(rows: DataFrame, day_sizes: Mapping[int, int], by: Sequence[str], row_cells: int) -> DataFrame:
+    """The rows of the given days, each of up to ``row_cells`` cells, with their ``month``, partitioned by ``task_no``.
 
     The days are laid end to end, each as long as it has rows, and a hash of some columns places a row within its
     day, so a busy day spans many tasks. Range partitioning would do the same but read every column twice.
@@ -80,7 +83,8 @@ def _dealt_out(rows: DataFrame, day_sizes: Mapping[int, int], by: Sequence[str])
     *starts, total = accumulate(days.values(), initial=0)
     spans = pa.table([list(days), starts, list(days.values())], schema=_SPANS)
 
-    task_rows = min(max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS), MAX_TASK_ROWS)
+    core_rows = max(math.ceil(total / spark.sparkContext.defaultParallelism), MIN_TASK_ROWS)
+    task_rows = min(core_rows, MAX_TASK_ROWS, MAX_TASK_CELLS // row_cells)
     task_no = F.expr(f"int((day_start + pmod(xxhash64({', '.join(by)}), day_size)) div {task_rows})")
     placed = rows.select("*", _day_no()).join(F.broadcast(spark.createDataFrame(spans)), "day_no")
     tasks = placed.withColumn("task_no", task_no).repartitionById(max(math.ceil(total / task_rows), 1), "task_no")
