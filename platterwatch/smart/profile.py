@@ -1,13 +1,15 @@
 """Profiles of the SMART attributes. Rows may lack SMART columns; those count as null."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
+from itertools import batched, combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platterwatch.functions.smart import raw, raw_attributes, raw_readings, smart_columns
 from platterwatch.schema import ATTRIBUTES, KEY
+from platterwatch.session import setting
 from platterwatch.workspace import spread
 
 # The warning attributes, with power-on hours, power cycles and temperature.
@@ -15,26 +17,41 @@ HEALTH_ATTRIBUTES = (5, 9, 12, 187, 188, 194, 197, 198)
 
 QUANTILES = {"raw_p50": 0.5, "raw_p90": 0.9, "raw_p99": 0.99}
 
+# Every open file buffers a row group, so these two bound the memory of a task that writes the long table.
+ATTRIBUTES_PER_TASK = 16
+ROW_GROUP_BYTES = 8 << 20
+
 
 def write_long_table(rows: DataFrame, location: str) -> DataFrame:
-    """Write one row per drive day and reported attribute, partitioned by attribute, and return that table."""
+    """Write one row per drive day and reported attribute, partitioned by attribute, and return that table.
+
+    A task reads the columns of a few attributes and keeps a file open for each, so the readings are never sorted.
+    """
+    spark = rows.sparkSession
+    reported = sorted({int(name.split("_")[1]) for name in smart_columns(rows)}) or [min(ATTRIBUTES)]
+    readings = reduce(DataFrame.union, (_readings(rows, group) for group in batched(reported, ATTRIBUTES_PER_TASK)))
+    # Spark goes back to sorting as soon as this many files are open.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(ATTRIBUTES_PER_TASK + 1)):
+        writer = readings.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.partitionBy("attribute_no").parquet(location, compression="zstd")
+    return spark.read.schema(readings.schema).parquet(location).select(*readings.columns)
+
+
+def _readings(rows: DataFrame, attributes: Sequence[int]) -> DataFrame:
     present = smart_columns(rows)
-    reported = sorted({int(name.split("_")[1]) for name in present}) or [min(ATTRIBUTES)]
 
     def cells(kind: str) -> str:
-        names = (f"smart_{number}_{kind}" for number in reported)
+        names = (f"smart_{number}_{kind}" for number in attributes)
         return f"array({', '.join(name if name in present else 'bigint(NULL)' for name in names)})"
 
     arrays = spread(rows.selectExpr(*KEY, f"{cells('raw')} AS raws", f"{cells('normalized')} AS normalized"))
     readings = arrays.selectExpr(*KEY, "normalized", "posexplode(raws) AS (place, raw_value)").selectExpr(
         *KEY,
-        f"array({', '.join(map(str, reported))})[place] AS attribute_no",
+        f"array({', '.join(map(str, attributes))})[place] AS attribute_no",
         "raw_value",
         "normalized[place] AS normalized_value",
     )
-    readings = readings.where("coalesce(raw_value, normalized_value) IS NOT NULL")
-    readings.write.partitionBy("attribute_no").parquet(location)
-    return rows.sparkSession.read.schema(readings.schema).parquet(location).select(*readings.columns)
+    return readings.where("coalesce(raw_value, normalized_value) IS NOT NULL")
 
 
 def coverage(rows: DataFrame) -> DataFrame:
