@@ -1,6 +1,6 @@
 """Ranking drives by how far their SMART values depart from what is normal for their model."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platterwatch.functions.days import dated
@@ -27,8 +27,7 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
     normal = normal.groupBy("model", "attribute_no").agg(
         F.avg("level").alias("usual"), F.greatest(F.stddev_pop("level"), F.lit(MIN_SPREAD)).alias("spread")
     )
-    recency = F.row_number().over(Window.partitionBy(*DRIVE).orderBy(F.desc("day")))
-    latest = dated(rows, *DRIVE, *map(raw, attributes)).withColumn("recency", recency).where("recency = 1")
+    latest = _latest_reports(rows, list(map(raw, attributes)))
 
     # Attribute 0 has no normal level and so no z-score; it keeps drives without readings in the result.
     readings = raw_readings(latest.withColumn(raw(0), F.expr("0L")), [0, *attributes], *DRIVE, "day")
@@ -42,3 +41,12 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
     )
     scores = drives.selectExpr("* EXCEPT (top)", "top.attribute_no AS top_attribute", "top.raw_value AS top_raw_value")
     return with_rank(scores, "anomaly_rank", F.desc("anomaly_score"), *DRIVE)
+
+
+def _latest_reports(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each drive's last ``day``, and its numeric columns on that day, nulls included.
+
+    Taken column by column they fit a hash aggregate, so a task holds a row per drive and sorts no history.
+    """
+    cells = (F.expr(f"max_by({name}, day) AS {name}") for name in columns)
+    return dated(rows, *DRIVE, *columns).groupBy(*DRIVE).agg(*cells, F.max("day").alias("day"))
