@@ -1,4 +1,5 @@
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -142,3 +143,26 @@ def test_odd_rows_keep_their_columns_and_no_python_runs(spark, monkeypatch):
     )
     assert plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """The numbers of rows of the working tables that were written, by label."""
+    counts, write = defaultdict(list), lines.stage
+
+    def note_count(workspace, rows, label, **measures):
+        table = write(workspace, rows, label, **measures)
+        counts[label].append(table.count)
+        return table
+
+    monkeypatch.setattr(lines, "stage", note_count)
+    return counts
+
+
+def test_counting_in_passes_finds_every_copy_and_keeps_no_keys_of_unrelated_lines(spark, rng, monkeypatch, staged):
+    monkeypatch.setattr(lines, "MIN_PASS_RUNS", 30_000)
+    vocabulary = [f"w{number}" for number in range(40)]
+    originals = [" ".join(rng.choices(vocabulary, k=40)) for _ in range(2000)]
+    texts = ["\n".join(originals), "\n".join(edited(rng, line, 8) for line in originals[:50])]
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert len(staged["runs"]) == 3 and sum(staged["entries"]) < 500
