@@ -166,3 +166,23 @@ def test_counting_in_passes_finds_every_copy_and_keeps_no_keys_of_unrelated_line
     texts = ["\n".join(originals), "\n".join(edited(rng, line, 8) for line in originals[:50])]
     assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
     assert len(staged["runs"]) == 3 and sum(staged["entries"]) < 500
+
+
+def test_a_family_whose_bucket_is_led_by_a_line_that_quotes_it_is_not_compared_pair_by_pair(
+    spark, rng, monkeypatch, staged
+):
+    monkeypatch.setattr(lines, "FEW_PAIRS", 100)
+    passage, other = prose(rng, 30), prose(rng, 30)
+    family, others = ([f"{text} {number}" for number in range(200)] for text in (passage, other))
+    texts = [f"{passage} {other}", "\n".join(family), "\n".join(others)]
+    result = dedup_lines(documents(spark, *texts)).select("doc_id", "text")
+    assert_same_rows(result, enumerate([texts[0], family[0], others[0]]))
+    assert staged["peers"] and sum(staged["pairs"]) < 2000
+
+
+def test_lines_of_a_few_repeated_words_are_told_apart_by_their_outlines(spark, rng, monkeypatch, staged):
+    monkeypatch.setattr(lines, "MIN_PASS_BYTES", 1)
+    originals = [" ".join(f"w{word}" for word in few for _ in range(30)) for few in combinations(range(9), 3)]
+    texts = ["\n".join(originals), "\n".join(edited(rng, line, 18) for line in originals)]
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert sum(staged["pairs"]) < 500
