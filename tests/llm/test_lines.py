@@ -186,3 +186,11 @@ def test_lines_of_a_few_repeated_words_are_told_apart_by_their_outlines(spark, r
     texts = ["\n".join(originals), "\n".join(edited(rng, line, 18) for line in originals)]
     assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
     assert sum(staged["pairs"]) < 500
+
+
+def test_keys_come_from_counts_over_all_texts_and_not_from_a_sample(spark, rng, monkeypatch, staged):
+    texts = [prose(rng, 12) for _ in range(6000)]
+    docs = documents(spark, *texts, edited(rng, texts[-1], 2))
+    monkeypatch.setattr(type(docs), "sample", lambda *_, **__: pytest.fail("The texts were sampled."))
+    assert_same_rows(dedup_lines(docs).select("doc_id", "text"), enumerate([*texts, ""]))
+    assert staged["compared"] == [2]
