@@ -1,5 +1,7 @@
 """What the text classifiers share: joining labels, drawing a bounded sample, and scoring a corpus."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -79,7 +81,20 @@ def fit(
     first = eligible.select("draw", "bytes").orderBy("draw").limit(max_rows).toArrow()
     draws = first["draw"].to_numpy()[np.cumsum(first["bytes"].to_numpy()) <= max_bytes]
     drawn = eligible.where(F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False))
+    model = train(_minibatches(drawn, bags_of, descent.batch_rows), feature_count, descent)
+    _release_freed_memory()
+    return Classifier(bags_of, model)
+
+
+def _minibatches(
+    drawn: DataFrame, bags_of: Callable[[pa.StringArray], Bags], batch_rows: int
+) -> list[tuple[Bags, np.ndarray]]:
     sample = drawn.toArrow().sort_by("draw").combine_chunks()
-    minibatches = filter(len, sample.to_batches(descent.batch_rows))
-    batches = [(bags_of(batch["text"]), batch["label"].to_numpy()) for batch in minibatches]
-    return Classifier(bags_of, train(batches, feature_count, descent))
+    return [(bags_of(batch["text"]), batch["label"].to_numpy()) for batch in filter(len, sample.to_batches(batch_rows))]
+
+
+def _release_freed_memory() -> None:
+    """Arrow and the GNU C library would hold on to the memory of the training for as long as the driver runs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

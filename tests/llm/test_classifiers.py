@@ -1,5 +1,7 @@
 """Toxicity and quality. The insults and the junk here are made up for the tests."""
 
+import weakref
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -93,3 +95,20 @@ def test_held_out_labels_have_no_effect_on_any_score(spark, tmp_path, rng, job,
         docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         table.write.parquet(f"{tmp_path}/{name}/labels.parquet")
     assert_same_rows(job(spark, tmp_path / "true"), job(spark, tmp_path / "false").collect())
+
+
+def test_memory_goes_back_to_the_system_once_nothing_holds_the_training_texts(spark, rng, monkeypatch):
+    bags, alive, release = [], [], classifier._release_freed_memory
+
+    def note_bags(batches, *settings):
+        bags.extend(weakref.ref(bag) for bag, _ in batches)
+        return train(batches, *settings)
+
+    def note_alive():
+        alive.extend(bag() is not None for bag in bags)
+        release()
+
+    monkeypatch.setattr(classifier, "train", note_bags)
+    monkeypatch.setattr(classifier, "_release_freed_memory", note_alive)
+    fit_quality(documents(spark, prose(rng, 9), prose(rng, 9)), labels(spark, (0, 0), (1, 1)))
+    assert alive == [False]

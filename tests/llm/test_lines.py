@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from platterwatch.llm import edit_similarity, lines
+from platterwatch.llm import edit_similarity, lines, tables
 from platterwatch.llm.lines import dedup_lines
 from platterwatch.workspace import Workspace
 from tests.llm.support import CLASHING, documents, edited, odd_rows, prose, words
@@ -194,3 +194,19 @@ def test_keys_come_from_counts_over_all_texts_and_not_from_a_sample(spark, rng,
     monkeypatch.setattr(type(docs), "sample", lambda *_, **__: pytest.fail("The texts were sampled."))
     assert_same_rows(dedup_lines(docs).select("doc_id", "text"), enumerate([*texts, ""]))
     assert staged["compared"] == [2]
+
+
+def test_outlines_and_spellings_of_many_lines_do_not_pass_through_the_driver(spark, rng, monkeypatch):
+    broadcast, lookup = [], tables.Table.lookup
+
+    def note_size(table, *columns):
+        side = lookup(table, *columns)
+        if "strategy=broadcast" in side._jdf.queryExecution().analyzed().toString():
+            broadcast.append(table.size)
+        return side
+
+    monkeypatch.setattr(tables.Table, "lookup", note_size)
+    originals = [prose(rng, 20) for _ in range(11_000)]
+    texts = ["\n".join(originals), "\n".join(edited(rng, line, 1) for line in originals)]
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert 0 < max(broadcast) <= 2 << 20
