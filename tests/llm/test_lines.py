@@ -210,3 +210,19 @@ def test_outlines_and_spellings_of_many_lines_do_not_pass_through_the_driver(spa
     texts = ["\n".join(originals), "\n".join(edited(rng, line, 1) for line in originals)]
     assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
     assert 0 < max(broadcast) <= 2 << 20
+
+
+def test_pairs_of_a_crowd_just_short_of_the_threshold_are_not_written(spark, rng, staged):
+    passage, own = prose(rng, 40), [f"w{number}" for number in range(30)]
+    originals = [f"{' '.join(rng.sample(own, len(own)))} {passage}" for _ in range(300)]
+    texts = ["\n".join(originals), "\n".join(edited(rng, line, 14) for line in originals[:40])]
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert sum(staged["pairs"] + staged["met"]) < 3000
+
+
+def test_a_crowd_of_lines_with_and_without_spellings_is_grouped_as_by_comparing_all_pairs(spark, rng, monkeypatch):
+    monkeypatch.setattr(lines, "PART_WORDS", 20)
+    passage = prose(rng, 12)
+    texts = [f"{' '.join(rng.choices('abcdefgh', k=rng.randint(7, 10)))} {passage}" for _ in range(120)]
+    result = dedup_lines(documents(spark, *texts))
+    assert_same_rows(result.select("doc_id", "text"), enumerate(plain_dedup(texts, 0.8)))
