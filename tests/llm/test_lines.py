@@ -226,3 +226,45 @@ def test_a_crowd_of_lines_with_and_without_spellings_is_grouped_as_by_comparing_
     texts = [f"{' '.join(rng.choices('abcdefgh', k=rng.randint(7, 10)))} {passage}" for _ in range(120)]
     result = dedup_lines(documents(spark, *texts))
     assert_same_rows(result.select("doc_id", "text"), enumerate(plain_dedup(texts, 0.8)))
+
+
+def shuffled_rows(plan):
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_runs_are_counted_without_shuffling_a_row_for_each(spark, rng, monkeypatch):
+    shuffled, write = [], Workspace.stage
+
+    def note_shuffle(workspace, rows, label):
+        if label == "runs":
+            rows.collect()
+            shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return write(workspace, rows, label)
+
+    monkeypatch.setattr(Workspace, "stage", note_shuffle)
+    originals = [prose(rng, 50) for _ in range(1000)]
+    texts = ["\n".join(originals), edited(rng, originals[0], 10)]
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert 0 < sum(shuffled) < 500
+
+
+def test_lines_that_take_several_numbers_are_grouped_as_by_comparing_all_pairs(spark, rng, monkeypatch):
+    monkeypatch.setattr(lines, "OFFSET_BITS", 4)
+    originals = {count: prose(rng, count) for count in (14, 15, 16, 17, 31, 32, 33, 70)}
+    texts = [edited(rng, line, edits) for count, line in originals.items() for edits in (0, count // 5, count // 2)]
+    result = dedup_lines(documents(spark, *texts))
+    assert_same_rows(result.select("doc_id", "text"), enumerate(plain_dedup(texts, 0.8)))
+
+
+def test_words_are_the_runs_of_letters_marks_and_digits_of_any_script(spark, rng):
+    alphabet = "aZ7 ,_\t\u00a0é\u0301Σİ中\u0663½\U0001d400\U0001f600"
+    texts = ["".join(rng.choices(alphabet, k=count % 40)) for count in range(400)]
+    rows = spark.createDataFrame([(text,) for text in [*texts, None, "aé " * 100_000]], "line string")
+    plain = F.transform(F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), lambda w: F.xxhash64(w))
+    assert rows.where(~lines.word_hashes(F.col("line")).eqNullSafe(plain)).isEmpty()
