@@ -11,8 +11,8 @@ _ANCHOR_WORDS = 6
 
 
 def spelling(words: Column) -> Column:
-    """A text with one of 2**20 characters for each hashed word, so that its edit distance counts words."""
-    units = F.transform(words, lambda word: F.lpad(F.hex(F.shiftrightunsigned(word, 44) + 0x10000), 8, "0"))
+    """A text with one of 2**20 characters for each word's 32-bit hash, so that its edit distance counts words."""
+    units = F.transform(words, lambda word: F.lpad(F.hex(F.shiftrightunsigned(word, 12) + 0x10000), 8, "0"))
     return F.decode(F.unhex(F.array_join(units, "")), "UTF-32")
 
 

@@ -1,6 +1,8 @@
 import re
 from collections import defaultdict
 from itertools import combinations
+from os.path import getsize
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -268,3 +270,30 @@ def test_words_are_the_runs_of_letters_marks_and_digits_of_any_script(spark, rng
     rows = spark.createDataFrame([(text,) for text in [*texts, None, "aé " * 100_000]], "line string")
     plain = F.transform(F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), lambda w: F.xxhash64(w))
     assert rows.where(~lines.word_hashes(F.col("line")).eqNullSafe(plain)).isEmpty()
+
+
+def test_each_latin_character_parts_words_only_if_it_is_no_letter_or_digit(spark):
+    rows = spark.createDataFrame([(f"a{chr(code)}b",) for code in range(0x250)], "line string")
+    plain = F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    assert rows.where(lines.word_hashes(F.col("line"), lambda word: word) != plain).isEmpty()
+
+
+def test_a_word_takes_about_four_bytes_of_the_working_table_and_the_settings_are_restored(spark, rng, monkeypatch):
+    sizes, write = {}, Workspace.stage
+
+    def note_size(workspace, rows, label):
+        written = write(workspace, rows, label)
+        sizes[label] = sum(getsize(urlparse(file).path) for file in written.inputFiles())
+        return written
+
+    monkeypatch.setattr(Workspace, "stage", note_size)
+    originals = [" ".join(f"w{line}x{place}" for place in range(200)) for line in range(500)]
+    texts, before = ["\n".join(originals), edited(rng, originals[0], 40)], spark.conf.getAll
+    assert_same_rows(dedup_lines(documents(spark, *texts)).select("doc_id", "text"), enumerate([texts[0], ""]))
+    assert sizes["lines"] < 4.5 * 200 * 500
+    assert spark.conf.getAll == before
+
+
+def test_the_level_of_a_count_is_its_binary_logarithm_rounded_up(spark):
+    levels = spark.range(2, 300).select("id", lines._level(F.col("id")))
+    assert_same_rows(levels, [(count, (count - 1).bit_length()) for count in range(2, 300)])
